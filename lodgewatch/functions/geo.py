@@ -56,7 +56,7 @@ class Grid:
     def cell(self, place: Coordinates = PLACE) -> Column:
         """The number of the cell that holds the place."""
         up, across = self._position(place)
-        return F.expr(f"shiftleft(floor({up}), 32) + floor({across})")
+        return F.expr(f"coalesce(shiftleft(floor({up}), 32) + floor({across}), -1L)")
 
     def sixteenth(self, place: Coordinates, depth: int) -> Column:
         """Which part, 0 to 15, holds the place when its cell is cut four by four for the `depth`th time."""
@@ -79,7 +79,7 @@ class Grid:
 
     def cell_at(self, band: str, column: str) -> Column:
         """The number of the cell in a band and one of its `columns_around`."""
-        return F.expr(f"shiftleft({band}, 32) + pmod({column}, {self._column_count(band)})")
+        return F.expr(f"coalesce(shiftleft({band}, 32) + pmod({column}, {self._column_count(band)}), -1L)")
 
     def _position(self, place: Coordinates) -> tuple[str, str]:
         latitude, longitude = place

@@ -56,12 +56,31 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
 
 
-def with_place(rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
-    """Set the doubles `latitude` and `longitude` from text or double columns; both are null if they form no place."""
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions that are filtered on afterwards.
+
+    Spark would copy such an expression into every condition that uses it and push the copies down to the scan.
+    It does not push a condition below a generator, even one that yields a single row.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
+
+
+def _coordinates(rows: DataFrame, latitude: str, longitude: str) -> dict[str, Column]:
     types = dict(rows.dtypes)
-    numbers = {
+    return {
         name: to_number(source) if types[source] == "string" else F.col(source)
         for name, source in zip(PLACE, (latitude, longitude))
     }
+
+
+def with_place(rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
+    """Set the doubles `latitude` and `longitude` from text or double columns; both are null if they form no place."""
     on_globe = is_place()
-    return rows.withColumns(numbers).withColumns({name: F.when(on_globe, F.col(name)) for name in PLACE})
+    numbers = rows.withColumns(_coordinates(rows, latitude, longitude))
+    return numbers.withColumns({name: F.when(on_globe, F.col(name)) for name in PLACE})
+
+
+def keep_places(rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
+    """The rows of `with_place` that have one."""
+    return compute_once(rows, _coordinates(rows, latitude, longitude)).where(is_place())

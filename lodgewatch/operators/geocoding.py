@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import PLACE, is_place
 from lodgewatch.functions.text import extract_zip
-from lodgewatch.operators.cleaning import with_place
+from lodgewatch.operators.cleaning import keep_places
 from lodgewatch.operators.combine import join_lookup
 from lodgewatch.operators.spatial import NearestIndex
 
@@ -54,15 +54,15 @@ class KnownAddresses:
 
 
 def distinct_coordinates(rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
-    """Each distinct pair of coordinates in the `GIVEN` columns, with its place or nulls."""
-    return with_place(rows.select(latitude, longitude).toDF(*GIVEN).distinct(), *GIVEN)
+    """Each distinct pair of coordinates that forms a place, in the `GIVEN` columns, with that place."""
+    return keep_places(rows.select(latitude, longitude).toDF(*GIVEN).distinct(), *GIVEN)
 
 
 def with_address(
     rows: DataFrame, geocoder: Geocoder, latitude: str = "latitude", longitude: str = "longitude"
 ) -> DataFrame:
     """Add `address` and `zip_code` by text or double coordinates. No row is dropped."""
-    places = distinct_coordinates(rows, latitude, longitude).where("latitude IS NOT NULL")
+    places = distinct_coordinates(rows, latitude, longitude)
     answers = geocoder.lookup(places, GIVEN).select(*GIVEN, "address", extract_zip("address"))
     answers = answers.toDF(latitude, longitude, "address", "zip_code")
     return join_lookup(rows, answers, [latitude, longitude], "left").select(*rows.columns, "address", "zip_code")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import PLACE, is_place
 from lodgewatch.functions.text import extract_zip
-from lodgewatch.operators.cleaning import with_place
+from lodgewatch.operators.cleaning import compute_once, keep_places
 from lodgewatch.operators.combine import join_lookup
 from lodgewatch.operators.geocoding import GIVEN, Geocoder, distinct_coordinates
 from lodgewatch.operators.ranking import first_per_group
@@ -39,7 +39,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     is_one_object = r"size(values) = 1 AND body RLIKE '^\\s*+[{]'"
     result_count = "coalesce(array_size(try_variant_get(reply, '$.results', 'array<variant>')), 0)"
     return (
-        replies.withColumn("values", F.expr(values))
+        compute_once(replies, {"values": F.expr(values)})
         .withColumn("reply", F.expr(f"if({is_one_object}, values[0], NULL)"))
         .selectExpr(
             *replies.drop("body").columns,
@@ -78,7 +78,7 @@ def place_demand(crimes: DataFrame, listings: DataFrame) -> DataFrame:
     )
     totals = [F.sum(name).alias(name) for name in ("crime_rows", "listing_rows")]
     by_text = rows.groupBy(*PLACE).agg(*totals)
-    return with_place(by_text).groupBy(*PLACE).agg(*totals).where("latitude IS NOT NULL")
+    return keep_places(by_text).groupBy(*PLACE).agg(*totals)
 
 
 def rank_backlog(demand: DataFrame, answers: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def rank_backlog(demand: DataFrame, answers: DataFrame) -> DataFrame:
 
 def address_crimes(crimes: DataFrame, answers: DataFrame, fallback: Geocoder) -> DataFrame:
     """Each report's address and zip_code, and their `source`: the 'cache', else the 'register', else 'none'."""
-    places = distinct_coordinates(crimes, "lat", "lon").where("latitude IS NOT NULL")
+    places = distinct_coordinates(crimes, "lat", "lon")
     places = materialize(places.join(answers.select(*PLACE, "address"), list(PLACE), "left"), "places")
     cached = places.where("address IS NOT NULL").selectExpr(*GIVEN, "'cache' AS source", "address")
     looked_up = fallback.lookup(places.where("address IS NULL").drop("address"), GIVEN).where("address IS NOT NULL")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgewatch.functions.geo import PLACE
 from lodgewatch.functions.text import extract_zip
-from lodgewatch.operators.geocoding import GIVEN, Geocoder, StreetRegister, distinct_coordinates
+from lodgewatch.operators.cleaning import keep_places
+from lodgewatch.operators.geocoding import GIVEN, Geocoder, StreetRegister
 from lodgewatch.operators.spreading import spread_labels
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.scratch import materialize
@@ -13,20 +14,20 @@ NEIGHBOUR_M = 200.0
 
 
 def all_coordinates(crimes: DataFrame, listings: DataFrame) -> DataFrame:
-    """The distinct coordinate texts of both feeds, each with its place or nulls."""
-    return distinct_coordinates(listings.select(*PLACE).union(crimes.select("lat", "lon")))
+    """The distinct pairs of coordinate texts in both feeds."""
+    return listings.select(*PLACE).union(crimes.select("lat", "lon")).distinct()
 
 
 def match_addresses(coordinates: DataFrame, register: StreetRegister) -> DataFrame:
     """Each pair of coordinate texts with its nearest address point in range, or nulls."""
     coordinates = materialize(coordinates, "coordinates")
-    found = register.lookup(coordinates.where("latitude IS NOT NULL"), GIVEN).drop(*PLACE)
-    return coordinates.select(*GIVEN).join(found, list(GIVEN), "left").withColumnsRenamed(dict(zip(GIVEN, PLACE)))
+    found = register.lookup(keep_places(coordinates.toDF(*GIVEN), *GIVEN), GIVEN).drop(*PLACE)
+    return coordinates.join(found.withColumnsRenamed(dict(zip(GIVEN, PLACE))), list(PLACE), "left")
 
 
 def fill_zips(coordinates: DataFrame, geocoder: Geocoder, radius_m: float = NEIGHBOUR_M) -> DataFrame:
     """Give each place without a zip that of the geocoded place the fewest `hops` away; ties go to the least zip."""
-    places = materialize(coordinates.select(*PLACE).where("latitude IS NOT NULL").distinct(), "places")
+    places = materialize(keep_places(coordinates).distinct(), "places")
     zips = geocoder.lookup(places, PLACE).select(*PLACE, extract_zip("address").alias("label"))
     sources = materialize(zips.where("label IS NOT NULL"), "geocoded")
     filled = spread_labels(sources, places.join(sources, list(PLACE), "anti"), radius_m)

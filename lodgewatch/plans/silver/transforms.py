@@ -6,7 +6,14 @@ from lodgewatch.functions.geo import PLACE
 from lodgewatch.functions.temporal import assemble_timestamp
 from lodgewatch.functions.text import MISSING_TEXT, null_to_text
 from lodgewatch.operators.catalog import with_column_comments
-from lodgewatch.operators.cleaning import drop_missing, drop_unparseable, keep_integer_keys, project, require_columns
+from lodgewatch.operators.cleaning import (
+    compute_once,
+    drop_missing,
+    drop_unparseable,
+    keep_integer_keys,
+    project,
+    require_columns,
+)
 from lodgewatch.operators.collect import collect_in_order, collect_pages
 from lodgewatch.operators.gaps import gap_statistics, half_day_slots, with_gaps
 from lodgewatch.operators.geocoding import Geocoder, with_address
@@ -64,12 +71,9 @@ def trim_crimes(crimes: DataFrame) -> DataFrame:
 def locate_crimes(trimmed: DataFrame, geocoder: Geocoder) -> DataFrame:
     """The reports of `trim_crimes` that have a victim's sex and a zip code, in the `EVENT_COLUMNS`."""
     located = with_address(drop_missing(trimmed, "vict_sex", [MISSING_TEXT]), geocoder)
-    return (
-        drop_missing(located, "zip_code")
-        .withColumnRenamed("address", "crime_address")
-        .withColumn("occur_timestamp", assemble_timestamp("date_occur", "time_occur"))
-        .select(*EVENT_COLUMNS)
-    )
+    located = drop_missing(located, "zip_code").withColumnRenamed("address", "crime_address")
+    timed = compute_once(located, {"occur_timestamp": assemble_timestamp("date_occur", "time_occur")})
+    return timed.select(*EVENT_COLUMNS)
 
 
 def add_crime_gaps(events: DataFrame) -> DataFrame:

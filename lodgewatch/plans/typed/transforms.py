@@ -9,7 +9,7 @@ from lodgewatch.functions.geo import PLACE
 from lodgewatch.functions.parsing import to_day, to_integer, to_price
 from lodgewatch.functions.temporal import assemble_timestamp
 from lodgewatch.operators.cleaning import with_place
-from lodgewatch.operators.ranking import first_per_group
+from lodgewatch.operators.ranking import drop_copies, first_per_group
 
 # Of several versions of a comment, the greatest in these columns counts. Null is less than any value.
 COMMENT_VERSION = ("review_date", "comments", "listing_id", "reviewer_id")
@@ -51,7 +51,7 @@ def parse_crimes(crimes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def type_crimes(crimes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per report. Rows that share a report number are copies, so any of them will do."""
-    return parse_crimes(crimes, keep).dropDuplicates(["id_crime"])
+    return drop_copies(parse_crimes(crimes, keep), "id_crime")
 
 
 def parse_comments(comments: DataFrame) -> DataFrame:

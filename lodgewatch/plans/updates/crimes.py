@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.parsing import to_day
 from lodgewatch.operators.combine import union_all
-from lodgewatch.operators.ranking import first_per_group
+from lodgewatch.operators.ranking import drop_copies, first_per_group
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.schemas import CRIME_COLUMNS, CRIME_UPDATE_SCHEMA, text_schema
 from lodgewatch.scratch import materialize
@@ -19,7 +19,7 @@ REPORT_VERSION = ("received_at", "update_id")
 
 def distinct_reports(crimes: DataFrame) -> DataFrame:
     """The crime feed without its repeated rows."""
-    return crimes.select(*CRIME_COLUMNS).distinct()
+    return drop_copies(crimes.select(*CRIME_COLUMNS), "dr_no")
 
 
 def as_first_versions(reports: DataFrame) -> DataFrame:
