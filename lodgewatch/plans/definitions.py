@@ -22,6 +22,11 @@ def _needed_by(name: str) -> list[str]:
     return list(dict.fromkeys(other for used in direct for other in [*_needed_by(used), used]))
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions: those of jobs, and the parts that several of them share."""
+    return set(_definitions())
+
+
 def sql_definition(name: str) -> str:
     """One statement that computes the result `name` from views named like the tables of a data folder."""
     parts = [f"{part} AS MATERIALIZED (\n{_definitions()[part]})" for part in [*_needed_by(name), name]]

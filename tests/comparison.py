@@ -1,25 +1,58 @@
-"""Comparing results as multisets of rows."""
+"""Running the SQL definitions in DuckDB, and comparing results as multisets of rows."""
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import pytest
+from pyspark.sql import Row
 
-TABLES = (
-    "crimes", "crime_updates", "listings", "listing_snapshots", "listing_comments", "address_points",
-    "geocode_replies", "feed_files",
-)
+from lodgewatch.plans.definitions import sql_definition
+from tests.tables import SCHEMAS
 
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
-def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a copy of each table of the data folder."""
+
+class Result(NamedTuple):
+    """The names and types of a result's columns, and its rows."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+
+def runs(job: str, *data: str) -> pytest.MarkDecorator:
+    """Give a test the `result` of an entry point on each of the named data folders."""
+    return pytest.mark.parametrize(("job", "data"), [(job, name) for name in data], ids=data)
+
+
+@cache
+def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         connection.execute(f"CREATE TABLE {name} AS FROM '{Path(data_dir) / name}.parquet'")
     return connection
 
 
+def _spark_type(name: str) -> str:
+    return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else SPARK_TYPES.get(name, name.lower())
+
+
+def duck(data_dir: str, sql: str) -> Result:
+    """What DuckDB gives for a statement over the tables of a data folder."""
+    relation = _connection(data_dir).sql(sql)
+    dtypes = [(name, _spark_type(str(kind))) for name, kind in zip(relation.columns, relation.types)]
+    named = Row(*relation.columns)
+    return Result(dtypes, [named(*values) for values in relation.fetchall()])
+
+
+def defined(data_dir: str, name: str) -> list[Row]:
+    """The rows that the SQL definition of that name gives."""
+    return duck(data_dir, sql_definition(name)).rows
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(True, "") if isinstance(value, float) else (False, repr(value)) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
