@@ -1,5 +1,6 @@
 """What a pipeline run reads and where it writes, keyed by dataset name."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, fields
 from pathlib import Path
@@ -35,6 +36,19 @@ class AddressServiceConfig:
     daily_quota: int
     requests_per_second: float = 50.0
 
+    def __post_init__(self) -> None:
+        for name in ("daily_quota", "requests_per_second"):
+            value = getattr(self, name)
+            if not isinstance(value, int | float) or value <= 0:
+                raise ConfigError(f"{name} must be a number above zero.")
+
+    def read_key(self) -> str:
+        """The key, which never has to be written into a configuration file."""
+        key = os.environ.get(self.key_variable)
+        if not key:
+            raise ConfigError(f"The environment variable {self.key_variable} must hold the address service's key.")
+        return key
+
 
 @dataclass(frozen=True)
 class PipelineConfig:

@@ -1,8 +1,4 @@
-"""Places, great-circle distances and a grid over the whole globe. Columns are passed by name.
-
-The grid cuts the globe into bands of equal height. Each band has just enough columns to keep its cells no wider
-than high, so cells have about the same size everywhere, poles included.
-"""
+"""Places, great-circle distances and a grid over the whole globe. Columns are passed by name."""
 
 import math
 
@@ -12,8 +8,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
-# Distances are compared in whole millimetres, so anything less than half a millimetre beyond a limit is within it.
-HALF_MILLIMETRE = 0.0005
+# Cells this small still have a number that fits in 64 bits.
+SMALLEST_CELL_M = 0.01
 
 Coordinates = tuple[str, str]
 PLACE: Coordinates = ("latitude", "longitude")
@@ -24,49 +20,59 @@ def is_place(latitude: str = "latitude", longitude: str = "longitude") -> Column
     return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} != 0 OR {longitude} != 0)")
 
 
-def _haversine(a: Coordinates, b: Coordinates) -> str:
-    return (
+def distance_m(a: Coordinates, b: Coordinates) -> Column:
+    """Great-circle metres between two places."""
+    haversine = (
         f"pow(sin(radians({b[0]} - {a[0]}) / 2), 2)"
         f" + cos(radians({a[0]})) * cos(radians({b[0]})) * pow(sin(radians({b[1]} - {a[1]}) / 2), 2)"
     )
+    return F.expr(f"{2 * EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, 1D)))")
 
 
-def distance_m(a: Coordinates, b: Coordinates) -> Column:
-    """Great-circle metres between two places."""
-    return F.expr(f"{2 * EARTH_RADIUS_M}D * asin(sqrt(least({_haversine(a, b)}, 1D)))")
+def millimetres(metres: Column) -> Column:
+    """A distance as it is compared: rounded to whole millimetres."""
+    return F.floor(metres * 1000 + 0.5)
 
 
-def is_within(a: Coordinates, b: Coordinates, radius_m: float) -> Column:
-    """Whether two places are at most `radius_m` apart. Cheaper than computing the distance."""
-    angle = (radius_m + HALF_MILLIMETRE) / EARTH_RADIUS_M
-    return F.expr(f"abs({b[0]} - {a[0]}) <= {math.degrees(angle)}D AND {_haversine(a, b)} < {math.sin(angle / 2) ** 2}D")
+def is_within(metres: Column, radius_m: float) -> Column:
+    """Whether a distance, rounded to millimetres, is at most the radius."""
+    return millimetres(metres) <= round(radius_m * 1000)
 
 
-def millimetres(metres: str) -> Column:
-    """A distance as it is compared: rounded to whole millimetres."""
-    return F.expr(f"floor({metres} * 1000 + 0.5D)")
+def position(place: Coordinates) -> list[Column]:
+    """The place as x, y and z in metres from the Earth's centre. Chords between these need no trigonometry."""
+    latitude, longitude = (f"radians({axis})" for axis in place)
+    axes = (f"cos({latitude}) * cos({longitude})", f"cos({latitude}) * sin({longitude})", f"sin({latitude})")
+    return [F.expr(f"coalesce({EARTH_RADIUS_M}D * {axis}, 0D)") for axis in axes]
+
+
+def chord_m(arc_m: float) -> float:
+    """The length of the straight line between two places that are `arc_m` apart on the ground."""
+    return 2 * EARTH_RADIUS_M * math.sin(arc_m / EARTH_RADIUS_M / 2)
 
 
 class Grid:
-    """Cells that are at most `size_m` high and wide."""
+    """Cells that are at most `size_m` high and wide, each of which can be cut four by four down to `max_depth`.
+
+    The globe is cut into bands of equal height. Each band has just enough columns to keep its cells no wider than
+    high, so cells have about the same size everywhere, poles included. Cell numbers are never null, which spares
+    a join the filter that would compute them a second time.
+    """
 
     def __init__(self, size_m: float):
+        self.max_depth = int(math.log(size_m / SMALLEST_CELL_M, 4))
         self._step = f"{size_m / METRES_PER_DEGREE}D"
 
-    def cell(self, place: Coordinates = PLACE) -> Column:
-        """The number of the cell that holds the place."""
-        up, across = self._position(place)
-        return F.expr(f"coalesce(shiftleft(floor({up}), 32) + floor({across}), -1L)")
-
-    def sixteenth(self, place: Coordinates, depth: int) -> Column:
-        """Which part, 0 to 15, holds the place when its cell is cut four by four for the `depth`th time."""
-        up, across = self._position(place)
-        return F.expr(f"(floor({up} * {4**depth}) & 3) * 4 + (floor({across} * {4**depth}) & 3)")
+    def cell(self, place: Coordinates = PLACE, depth: int = 0) -> Column:
+        """The number of the cell that holds the place after `depth` cuts. No number occurs at two depths."""
+        up = self._height(place)
+        across = f"least(({place[1]} + 180) / 360, 1 - 1e-15D) * {self._column_count(f'floor({up})')}"
+        return self._number(f"floor({up} * {4**depth})", f"floor({across} * {4**depth})", depth)
 
     def bands_around(self, place: Coordinates, reach_m: float) -> Column:
         """The bands that come within `reach_m` of the place."""
-        up, reach = self._position(place)[0], f"{reach_m / METRES_PER_DEGREE}D / {self._step}"
-        return F.expr(f"sequence(floor({up} - {reach}), floor({up} + {reach}))")
+        up, reach = self._height(place), f"{reach_m / METRES_PER_DEGREE}D / {self._step}"
+        return F.expr(f"sequence(greatest(0L, floor({up} - {reach})), floor({up} + {reach}))")
 
     def columns_around(self, place: Coordinates, reach_m: float, band: str) -> Column:
         """The columns of `band` that may come within `reach_m` of the place, counted on past the date line."""
@@ -79,13 +85,14 @@ class Grid:
 
     def cell_at(self, band: str, column: str) -> Column:
         """The number of the cell in a band and one of its `columns_around`."""
-        return F.expr(f"coalesce(shiftleft({band}, 32) + pmod({column}, {self._column_count(band)}), -1L)")
+        return self._number(band, f"pmod({column}, {self._column_count(band)})", depth=0)
 
-    def _position(self, place: Coordinates) -> tuple[str, str]:
-        latitude, longitude = place
-        up = f"(({latitude} + 90) / {self._step})"
-        turn = f"least(({longitude} + 180) / 360, 1 - 1e-15D)"
-        return up, f"({turn} * {self._column_count(f'floor({up})')})"
+    def _number(self, row: str, column: str, depth: int) -> Column:
+        """The upper half is the height of the cell's middle, whose last set bit tells the depth."""
+        return F.expr(f"coalesce(shiftleft(2 * {row} + 1, {32 + 2 * (self.max_depth - depth)}) | {column}, 0L)")
+
+    def _height(self, place: Coordinates) -> str:
+        return f"(({place[0]} + 90) / {self._step})"
 
     def _column_count(self, band: str) -> str:
         widest_at = f"greatest(0D, abs(({band} + 0.5D) * {self._step} - 90) - {self._step} / 2)"

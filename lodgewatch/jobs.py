@@ -2,7 +2,8 @@
 
 from lodgewatch.plans.bronze.exports import bronze_comments_round_trip, crimes_export_by_area
 from lodgewatch.plans.bronze.landing import feed_file_audit, landing_to_bronze
-from lodgewatch.plans.crime.hot_spots import approx_frequent_locations, crime_density_clusters, crime_hotspot_grid
+from lodgewatch.plans.crime.clusters import crime_density_clusters
+from lodgewatch.plans.crime.hot_spots import approx_frequent_locations, crime_hotspot_grid
 from lodgewatch.plans.crime.near_repeats import near_repeat_crimes
 from lodgewatch.plans.crime.offences import frequent_method_sets, victim_profile_cube, zip_top_crime_types
 from lodgewatch.plans.crime.timing import crime_bursts, mtbc_by_crime_type, zip_crime_summary, zip_gap_distribution

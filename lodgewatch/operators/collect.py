@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.running import running_sum, sorted_slices, with_preceding
+from lodgewatch.operators.skew import ROWS_PER_TASK, split_by_group_size
 from lodgewatch.scratch import materialize
 
-# The most rows of one key that a single task gathers and sorts.
-ROWS_PER_TASK = 100_000
-
 
 def _in_order(order: Sequence[str], value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
@@ -28,18 +26,18 @@ def collect_in_order(
     def gather(part: DataFrame, *groups: str) -> DataFrame:
         return part.groupBy(*groups).agg(_in_order(order, value).alias(name))
 
-    large_keys = rows.groupBy(key).count().where(F.col("count") > rows_per_task).select(key)
-    if large_keys.isEmpty():
-        return gather(rows, key)
-    large_keys = materialize(large_keys, "large-keys")
-    slices = sorted_slices(_with_copy_number(rows.join(large_keys, key, "semi")), [key, *order, value, "copy"])
+    small, large = split_by_group_size(rows, [key], rows_per_task)
+    if large is None:
+        return gather(small, key)
+    slices = sorted_slices(_with_copy_number(large), [key, *order, value, "copy"])
     joined = gather(slices, key, "slice").groupBy(key).agg(F.flatten(_in_order(["slice"], name)).alias(name))
-    return gather(rows.join(large_keys, key, "anti"), key).unionByName(joined)
+    return gather(small, key).unionByName(joined)
 
 
 def collect_pages(rows: DataFrame, key: str, value: str, order: Sequence[str], name: str, page_size: int) -> DataFrame:
     """The arrays of `collect_in_order`, cut into rows of at most `page_size` values with `page` counting from 1."""
-    numbered = with_preceding(_with_copy_number(rows), [key], [*order, value, "copy"], {"before": running_sum(F.lit(1))})
+    before = {"before": running_sum(F.lit(1))}
+    numbered = with_preceding(_with_copy_number(rows), [key], [*order, value, "copy"], before)
     page = (F.floor(F.col("before") / page_size) + 1).alias("page")
     return numbered.groupBy(key, page).agg(_in_order(["before"], value).alias(name))
 

@@ -1,7 +1,7 @@
 """The time between consecutive events of a key, and runs of events that follow each other closely.
 
-A plain window would sort all events of a busy key in one task. Here events are first reduced to distinct times or
-to time slots, so the size of every window is set by the calendar and not by the number of events.
+A plain window would sort all events of a busy key in one task. Here they are first reduced to distinct times or
+to time slots, so that the size of a window is set by the calendar and not by the number of events.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.temporal import DAY, days_between, round_half_up, seconds_between, time_slot
 from lodgewatch.operators.combine import join_lookup, union_all
+from lodgewatch.operators.skew import ROWS_PER_TASK, split_by_group_size
 from lodgewatch.scratch import materialize
 
 # The stretch of one key's events that a task sorts.
@@ -38,11 +39,28 @@ def distinct_times(events: DataFrame, keys: Sequence[str], time: str, *aggregate
     )
 
 
-def with_gaps(events: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
+def with_gaps(
+    events: DataFrame, keys: Sequence[str], time: str, tie_break: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Give each event the `previous_time` of its key, the `gap_days` since then and the key's `mean_gap_days`.
 
-    Events are ordered by time, nulls first, then by `tie_break`. Keys must not be null. Of the events that share a
-    time only the first follows an earlier time, so only that one is looked up, by a number of its own.
+    Events are ordered by time, nulls first, then by `tie_break`. Keys must not be null. A key that is known to fit
+    in one task takes a plain window: one shuffle and one sort.
+    """
+    quiet, busy = split_by_group_size(events, keys, rows_per_task)
+    in_order = Window.partitionBy(*keys).orderBy(time, tie_break)
+    spaced = (
+        quiet.withColumn("previous_time", F.lag(time).over(in_order))
+        .withColumn("gap_days", days_between("previous_time", time).cast("double"))
+        .withColumn("mean_gap_days", round_half_up(F.avg("gap_days").over(Window.partitionBy(*keys))).cast("double"))
+    )
+    return spaced if busy is None else spaced.unionByName(_with_gaps_of_busy_keys(busy, keys, time, tie_break))
+
+
+def _with_gaps_of_busy_keys(events: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
+    """Of the events that share a time only the first follows an earlier time, so only that one is looked up.
+
+    The lookup goes by a number that each event gets, so even a flood of copies is spread over all tasks.
     """
     numbered = materialize(events.withColumn("event_number", F.monotonically_increasing_id()), "events")
     first_event = F.min(F.struct(tie_break, "event_number"))["event_number"].alias("event_number")

@@ -1,167 +1,185 @@
 """Exact neighbour search on the globe, as equi-joins on grid cells.
 
-Points are keyed by the grid cell they lie in, and each probe is joined to the cells around it. A cell with more
-than `capacity` points is cut into sixteen blocks, again and again, so no join key ever holds a crowd. A probe then
-meets such blocks before their points, and opens only those whose points it must see one by one:
+Points are keyed by the grid cell they lie in, and each probe is joined to the cells around it. Where no cell has more
+than `capacity` points, that one join is the whole search. A crowded cell is cut into blocks, level by level, and a
+probe meets the blocks before their points:
 
-* `RangeIndex` skips blocks out of range and takes blocks that lie wholly in range as one summary row;
-* `NearestIndex` skips blocks that cannot hold one of the nearest points.
+* blocks out of range are skipped;
+* `RangeIndex` takes a block that lies wholly in range as one merged row;
+* `NearestIndex` first walks down to the most promising block, and then searches no farther than the points there.
 
-Where nothing is crowded, either search is a single join. Points and probes have the doubles `latitude` and
-`longitude`; in a result those of the point are `point_latitude` and `point_longitude`.
+Points and probes have the doubles `latitude` and `longitude`. In a result, those of the point are `point_latitude`
+and `point_longitude`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.functions.geo import METRES_PER_DEGREE, PLACE, Grid, distance_m, is_within, millimetres
-from lodgewatch.operators.combine import join_lookup, union_all
+from lodgewatch.functions.geo import PLACE, Grid, chord_m, distance_m, is_within, millimetres, position
+from lodgewatch.operators.combine import union_all
+from lodgewatch.operators.crowds import POINT, Merge, subdivide
 from lodgewatch.operators.ranking import top_per_group
+from lodgewatch.operators.skew import split_by_group_size, spread_evenly
 from lodgewatch.scratch import materialize
 
-POINT = ("point_latitude", "point_longitude")
-
-# Up to this many points, looking at each is cheaper than another level of blocks.
+# Up to this many points in a cell, looking at each is cheaper than cutting it up. Blocks hold an eighth as many.
 CAPACITY = 512
 
 # Cells are this many search radii wide. Wider cells send a probe to fewer of them, but hold more points to reject.
 CELL_WIDTH = 2
 
-# Each cut takes four bits of a block's 64-bit number. The last blocks are about a micrometre wide.
-MAX_DEPTH = 15
-WHOLE_CELL = 1
-
 # Bounds are widened by this much, to cover rounding to millimetres.
 SLACK_M = 0.002
 
+_PROBE_AXES = ("probe_x", "probe_y", "probe_z")
+_POINT_AXES = ("point_x", "point_y", "point_z")
+
+# Straight lines from a probe: to a point or the centre of a block, and to the near and the far end of a block.
+_CHORD = f"sqrt({' + '.join(f'({a} - {b}) * ({a} - {b})' for a, b in zip(_PROBE_AXES, _POINT_AXES))})"
+_NEAR_END = f"({_CHORD} - spread_m - {SLACK_M}D)"
+_FAR_END = f"({_CHORD} + spread_m + {SLACK_M}D)"
+
 
 class _PlaceIndex:
-    """Points keyed by (cell, block), and the blocks of crowded cells level by level."""
+    """What both searches share: the points by cell, the blocks of crowded cells, and the ways down through them."""
 
     def __init__(
         self,
         points: DataFrame,
         radius_m: float,
         by: Sequence[str],
-        summary: Sequence[Column],
-        capacity: int | None,
+        merge: Merge | None,
+        capacity: int,
         cell_width: float = CELL_WIDTH,
     ):
         self._radius_m = radius_m
         self._by = list(by)
-        self._key = [*by, "cell", "block"]
+        self._key = [*by, "cell"]
         self._grid = Grid(radius_m * cell_width)
-        self._levels: list[DataFrame] = []
 
-        pending = points.withColumnsRenamed(dict(zip(PLACE, POINT))).withColumns(
-            {"cell": self._grid.cell(POINT), "block": F.lit(WHOLE_CELL).cast("bigint")}
-        )
-        settled = []
-        for depth in range(1, MAX_DEPTH + 1):
-            sizes = pending.groupBy(*self._key).agg(F.count("*").alias("crowd"))
-            crowded = sizes.where(F.col("crowd") > (capacity or CAPACITY))
-            if crowded.isEmpty():
-                break
-            marked = join_lookup(pending, crowded, self._key, "left")
-            settled.append(marked.where("crowd IS NULL").drop("crowd"))
-            inside = marked.where("crowd IS NOT NULL").drop("crowd")
-            inside = materialize(self._thin(inside) if depth == 1 else inside, "crowded-points")
-            inside = inside.withColumn("part", F.col("block") * 16 + self._grid.sixteenth(POINT, depth))
-            self._levels.append(materialize(self._outline(inside, summary), "blocks"))
-            pending = inside.withColumn("block", F.col("part")).drop("part")
-        self._points = materialize(union_all([*settled, pending]), "points") if settled else pending
+        points = points.withColumnsRenamed(dict(zip(PLACE, POINT)))
+        self._point_columns = [name for name in points.columns if name not in by]
+        by_cell = points.withColumns({"cell": self._grid.cell(POINT), "size": F.lit(1)})
+        self._scattered, crowded = split_by_group_size(by_cell, self._key, capacity)
+        self.has_crowds = crowded is not None
+        if self.has_crowds:
+            self._crowds = subdivide(self._thin(crowded), self._grid, by, max(capacity // 8, 1), merge)
 
     def _thin(self, points: DataFrame) -> DataFrame:
         """Leave out the points of a crowd that no search can return."""
         return points
 
-    def _outline(self, points: DataFrame, summary: Sequence[Column]) -> DataFrame:
-        """One row per block: its centre, how far from there its points can lie, and their summary."""
-        south, north, west, east = (f"{end}({axis})" for axis in POINT for end in ("min", "max"))
-        width = f"({east} - {west}) * cos(radians(greatest({south}, -{north}, 0D)))"
-        return points.groupBy(*self._key, "part").agg(
-            F.expr(f"({south} + {north}) / 2 AS {POINT[0]}"),
-            F.expr(f"({west} + {east}) / 2 AS {POINT[1]}"),
-            F.expr(f"hypot({north} - {south}, {width}) * {METRES_PER_DEGREE / 2}D + {SLACK_M}D AS spread_m"),
-            *summary,
+    def _findable(self) -> Column:
+        """At least how many points of a block the probe may find. It is 0 only if there are none."""
+        return F.col("size")
+
+    def _enter(self, probes: DataFrame) -> DataFrame:
+        """Each probe once for every cell around it."""
+        reach_m = self._radius_m + SLACK_M
+        return (
+            probes.withColumns(dict(zip(_PROBE_AXES, position(PLACE))))
+            .withColumn("band", F.explode(self._grid.bands_around(PLACE, reach_m)))
+            .withColumn("column", F.explode(self._grid.columns_around(PLACE, reach_m, "band")))
+            .select(*probes.columns, *_PROBE_AXES, self._grid.cell_at("band", "column").alias("cell"))
         )
 
-    def _search(self, probes: DataFrame, triage: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
-        """The probes paired with single points in range, and with the blocks that they take whole.
+    def _enter_crowds(self, probes: DataFrame) -> DataFrame:
+        """Each probe once for every crowded cell around it. These probes cost the most, so all tasks share them."""
+        return self._enter(spread_evenly(probes)).join(self._crowds.levels[0], self._key, "semi")
+
+    def _meet(self, entered: DataFrame, contents: DataFrame, how: str = "inner") -> DataFrame:
+        """Pair probes with the points or blocks in the cells that they have entered."""
+        return entered.join(contents.withColumns(dict(zip(_POINT_AXES, position(POINT)))), self._key, how)
+
+    def _with_distance(self, pairs: DataFrame, probes: DataFrame) -> DataFrame:
+        return pairs.select(*probes.columns, *self._point_columns, distance_m(PLACE, POINT).alias("distance_m"))
+
+    def _is_in_range(self) -> Column:
+        """Only at the very limit does the distance itself have to be computed."""
+        range_m = chord_m(self._radius_m)
+        surely, maybe = (F.expr(f"{_CHORD} < {range_m + slack_m}D") for slack_m in (-SLACK_M, SLACK_M))
+        return maybe & (surely | is_within(distance_m(PLACE, POINT), self._radius_m))
+
+    def _search_scattered(self, probes: DataFrame) -> DataFrame:
+        """Pair each probe with the points in range that lie in no crowd."""
+        pairs = self._meet(self._enter(probes), self._scattered)
+        return self._with_distance(pairs.where(self._is_in_range() & (self._findable() > 0)), probes)
 
-        `triage` gets probes paired with blocks between `near_m` and `far_m` away. It drops the pairs that do not
-        matter and tells in the column `opened` which of the others must be looked into.
+    def _search_crowds(self, probes: DataFrame, limit_m: Column, opened: Column | None) -> DataFrame:
+        """Pair each probe with the crowded points in range and within the chord `limit_m`.
+
+        Blocks that do not meet the condition `opened` are returned in place of their points.
         """
-        reach_m = self._radius_m + SLACK_M
-        entering = (
-            probes.withColumn("band", F.explode(self._grid.bands_around(PLACE, reach_m)))
-            .withColumn("slot", F.explode(self._grid.columns_around(PLACE, reach_m, "band")))
-            .select(*probes.columns, self._grid.cell_at("band", "slot").alias("cell"))
-            .withColumn("block", F.lit(WHOLE_CELL).cast("bigint"))
-        )
-        entered, taken_whole = [entering], []
-        for blocks in self._levels:
-            met = self._meet(entering, blocks).withColumn("distance_m", distance_m(PLACE, POINT))
-            met = met.selectExpr("*", "distance_m - spread_m AS near_m", "distance_m + spread_m AS far_m")
-            met = materialize(triage(met.where(F.col("near_m") <= self._radius_m)), "met-blocks")
-            taken_whole.append(met.where("NOT opened"))
-            entering = met.where("opened").select(*probes.columns, "cell", F.col("part").alias("block"))
-            entered.append(entering)
-        pairs = self._meet(union_all(entered), self._points).where(is_within(PLACE, POINT, self._radius_m))
-        pairs = pairs.withColumn("distance_m", distance_m(PLACE, POINT)).drop("cell", "block")
-        return pairs, [blocks.select(pairs.columns) for blocks in taken_whole]
-
-    def _meet(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
-        """Pair probes with the contents of the blocks that they have entered."""
-        return probes.join(contents, self._key)
-
-
-def _may_hold_nearest(probe_key: Sequence[str], k: int) -> Column:
-    """Whether fewer than `k` of the probe's blocks lie wholly nearer than this one."""
-    by_far_end = Window.partitionBy(*probe_key).orderBy("far_m")
-    enough_within = F.nth_value("far_m", k).over(
-        by_far_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return F.coalesce(F.col("near_m") <= enough_within, F.lit(True))
+        findable = self._findable() > 0
+        entered, found = [materialize(self._enter_crowds(probes), "entered")], []
+        for blocks in self._crowds.levels:
+            met = self._meet(entered[-1], blocks).where((F.expr(_NEAR_END) <= limit_m) & findable)
+            if opened is not None:
+                found.append(met.where(~opened))
+                met = met.where(opened)
+            entered.append(met.select(*probes.columns, *_PROBE_AXES, F.col("block").alias("cell")))
+        pairs = self._meet(union_all(entered[1:]), self._crowds.points)
+        found.append(pairs.where((F.expr(_CHORD) <= limit_m) & self._is_in_range() & findable))
+        return union_all(self._with_distance(part, probes) for part in found).drop("horizon_m")
+
+    def _with_horizon(self, probes: DataFrame, k: int) -> DataFrame:
+        """The distinct probes near a crowd with `horizon_m`: a chord within which they find `k` points, or null.
+
+        Each probe keeps stepping into the block with enough points whose far end is nearest.
+        """
+        far_m = F.when(self._findable() >= k, F.expr(_FAR_END))
+        walks = self._enter_crowds(probes).withColumn("horizon_m", F.lit(None).cast("double"))
+        points = self._crowds.points.selectExpr("*", "cell AS block", "0D AS spread_m")
+        for contents in [*self._crowds.levels, points]:
+            choices = self._meet(walks, contents, "left").groupBy(*probes.columns, *_PROBE_AXES)
+            walks = choices.agg(
+                F.coalesce(F.min_by("block", far_m), F.min("cell")).alias("cell"),
+                F.min(F.least(far_m, "horizon_m")).alias("horizon_m"),
+            )
+        return walks.select(*probes.columns, "horizon_m")
 
 
 class RangeIndex(_PlaceIndex):
     """Aggregates over the points within a radius.
 
-    `points` has one row per place and value of the `by` columns, which a probe must share. `summary` tells how the
-    other columns of several points merge, each aggregate under the column's own name. Without a summary, blocks are
-    never taken whole and `within` returns every single pair.
+    `points` has one row per place and value of the `by` columns, which a probe must share. `merge` tells how the
+    other columns of several points combine. Without it, `within` returns every single pair.
     """
 
     def __init__(
         self,
         points: DataFrame,
         radius_m: float,
-        summary: Sequence[Column] = (),
+        merge: Merge | None = None,
         by: Sequence[str] = (),
-        capacity: int | None = None,
+        capacity: int = CAPACITY,
         cell_width: float = CELL_WIDTH,
     ):
-        self._has_summary = bool(summary)
-        super().__init__(points, radius_m, by, summary, capacity, cell_width)
+        self._merges = merge is not None
+        super().__init__(points, radius_m, by, merge, capacity, cell_width)
 
-    def within(
-        self, probes: DataFrame, inner_radii_m: Sequence[float] = (), nearest_per: Sequence[str] = ()
-    ) -> DataFrame:
-        """Pair each probe with rows that hold every point in range exactly once, with their `distance_m`.
+    def within(self, probes: DataFrame, inner_radii_m: Sequence[float] = (), with_nearest: bool = False) -> DataFrame:
+        """Pair each of the distinct probes with rows that hold every point in range once, with their `distance_m`.
 
-        A summary row lies on one side of each inner radius, as its distance tells. If `nearest_per` names the key of
-        the probes, the least distance of each probe is that of its nearest point.
+        A merged row lies on one side of each inner radius, as its distance tells. If `with_nearest` is set, the least
+        distance of each probe is that of its nearest point.
         """
-        opened = F.lit(not self._has_summary)
-        for radius_m in (self._radius_m, *inner_radii_m):
-            opened |= F.expr(f"{radius_m} BETWEEN near_m AND far_m")
-        if nearest_per:
-            opened |= _may_hold_nearest(nearest_per, 1)
-        pairs, blocks = self._search(probes, lambda met: met.withColumn("opened", opened))
-        return union_all([pairs, *blocks])
+        if not self.has_crowds:
+            return self._search_scattered(probes)
+        probes = materialize(probes, "probes")
+        reasons_to_open = [
+            f"{chord_m(radius_m)}D BETWEEN {_NEAR_END} AND {_FAR_END}" for radius_m in (self._radius_m, *inner_radii_m)
+        ]
+        if with_nearest:
+            reasons_to_open.append(f"{_NEAR_END} <= horizon_m")
+        in_crowds = self._search_crowds(
+            self._with_horizon(probes, k=1) if with_nearest else probes,
+            limit_m=F.lit(self._radius_m + SLACK_M),
+            opened=F.expr(" OR ".join(reasons_to_open)) if self._merges else None,
+        )
+        return self._search_scattered(probes).unionByName(in_crowds)
 
 
 class NearestIndex(_PlaceIndex):
@@ -179,27 +197,27 @@ class NearestIndex(_PlaceIndex):
         k: int = 1,
         by: Sequence[str] = (),
         owner: str | None = None,
-        capacity: int | None = None,
+        capacity: int = CAPACITY,
     ):
         self._tie_break, self._k, self._owner = tie_break, k, owner
-        summary = []
         if owner:
-            points = points.withColumnRenamed(owner, "point_owner")
-            summary = [F.expr("if(min(point_owner) = max(point_owner), min(point_owner), NULL) AS point_owner")]
-        super().__init__(points, radius_m, by, summary, capacity)
+            points = points.withColumnRenamed(owner, "point_owner").withColumn("owned", F.lit(1))
+        super().__init__(points, radius_m, by, _largest_owner if owner else None, capacity)
 
     def nearest(self, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
         """Pair each probe with its nearest points, with `rank` from 1 and the unrounded `distance_m`."""
-
-        def triage(met: DataFrame) -> DataFrame:
-            return self._of_others(met).withColumn("opened", _may_hold_nearest(probe_key, self._k)).where("opened")
-
-        pairs, _ = self._search(probes, triage)
-        order = [millimetres("distance_m"), self._tie_break]
-        return top_per_group(self._of_others(pairs), probe_key, order, self._k)
-
-    def _of_others(self, pairs: DataFrame) -> DataFrame:
-        return pairs.where(f"NOT {self._owner} <=> point_owner") if self._owner else pairs
+        if self.has_crowds:
+            probes = materialize(probes, "probes")
+        pairs = self._search_scattered(probes)
+        if self.has_crowds:
+            limit_m = F.least("horizon_m", F.lit(self._radius_m + SLACK_M))
+            pairs = pairs.unionByName(self._search_crowds(self._with_horizon(probes, self._k), limit_m, opened=None))
+        return top_per_group(pairs, probe_key, [millimetres(F.col("distance_m")), self._tie_break], self._k)
+
+    def _findable(self) -> Column:
+        if not self._owner:
+            return super()._findable()
+        return F.expr(f"size - if({self._owner} = point_owner, owned, least(owned, size - owned))")
 
     def _thin(self, points: DataFrame) -> DataFrame:
         """At one spot only the first k points can be found, or the first 2k where k may be the probe's own."""
@@ -208,3 +226,9 @@ class NearestIndex(_PlaceIndex):
             points = top_per_group(points, [*spot, "point_owner"], [self._tie_break], self._k)
             findable = 2 * self._k
         return top_per_group(points, spot, [self._tie_break], findable).drop("rank")
+
+
+def _largest_owner(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the `point_owner` with the most points, and how many are `owned` by it."""
+    holdings = points.groupBy(*keys, "point_owner").count().groupBy(*keys)
+    return holdings.agg(F.max_by("point_owner", "count").alias("point_owner"), F.max("count").alias("owned"))

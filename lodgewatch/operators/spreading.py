@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import EARTH_RADIUS_M, PLACE, Grid
 from lodgewatch.operators.combine import union_all
+from lodgewatch.operators.crowds import merge_by
 from lodgewatch.operators.spatial import RangeIndex
 from lodgewatch.scratch import materialize
 
@@ -66,18 +67,18 @@ def spread_labels(
     `sources` has a text `label`; places are distinct. Both results are null where no source can be reached.
     """
     tiles = Grid(radius_m * LINKS_PER_TILE)
-    neighbours_together = [tiles.cell(), *(tiles.sixteenth(PLACE, depth) for depth in (1, 2, 3))]
+    neighbours_together = [tiles.cell(PLACE, depth) for depth in range(4)]
     spread = partial(_spread_in_patches, radius_m=radius_m, patch_size=patch_size)
+    best_offer = merge_by(offer=F.min)
 
     changed = sources.withColumn("hops", F.lit(0))
     unsettled = targets.selectExpr(*PLACE, "int(NULL) AS hops", "string(NULL) AS label")
     settled = []
     for passes in count(1):
         offering = changed.selectExpr(*PLACE, "struct(hops + 1 AS hops, label) AS offer")
-        best_offer = F.min("offer").alias("offer")
-        offers = RangeIndex(offering, radius_m, [best_offer]).within(unsettled.select(*PLACE))
+        offers = RangeIndex(offering, radius_m, best_offer).within(unsettled.select(*PLACE))
         offered = (
-            unsettled.join(offers.groupBy(*PLACE).agg(best_offer), list(PLACE), "left")
+            unsettled.join(best_offer(offers, PLACE), list(PLACE), "left")
             .withColumn("changed", F.expr("offer IS NOT NULL AND (hops IS NULL OR offer < struct(hops, label))"))
             .selectExpr(
                 *PLACE, "if(changed, offer.hops, hops) AS hops", "if(changed, offer.label, label) AS label", "changed"

@@ -48,7 +48,8 @@ def load_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     write_bronze(spark, {dataset: feeds.records(dataset) for dataset in config.datasets}, config)
     rejected = feeds.files.where("outcome != 'ok'").selectExpr("file_id", "dataset", "url", "outcome AS reason")
     rejected = overwrite_table(rejected, config.rejected_files)
-    log.info("Rejected files are listed in %s", config.rejected_files)
+    for reason, count in sorted(rejected.groupBy("reason").count().collect()):
+        log.info("%d files rejected as %s; they are listed in %s", count, reason, config.rejected_files)
     return rejected
 
 

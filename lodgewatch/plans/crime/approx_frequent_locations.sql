@@ -1,6 +1,7 @@
 WITH reports AS (
     SELECT DISTINCT dr_no, area, translate(
-        trim(regexp_replace(location, '[[:space:]]+', ' ', 'g'), ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+        trim(regexp_replace(location, '[[:space:]]+', ' ', 'g'), ' '),
+        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
     ) AS block
     FROM crimes
     WHERE area IS NOT NULL AND block != ''

@@ -10,7 +10,9 @@ WITH RECURSIVE used AS MATERIALIZED (
     WHERE code > coalesce(codes[-1], '')
     QUALIFY count(*) OVER (PARTITION BY codes, code) >= greatest(5, (FROM total) / 200)
 )
-SELECT array_to_string(codes, ' ') AS methods, len(codes)::INT AS size, count(*) AS reports, count(*) / (FROM total) AS support
+SELECT
+    array_to_string(codes, ' ') AS methods, len(codes)::INT AS size,
+    count(*) AS reports, count(*) / (FROM total) AS support
 FROM contained
 WHERE len(codes) > 0
 GROUP BY codes

@@ -1,10 +1,12 @@
 """Crimes that follow one of the same kind, close by and soon after.
 
 Reports are never paired with each other. Each place gets a timeline of running totals per offence and period, and a
-report reads its count off the timelines around it with two binary searches. A timeline has at most one entry per
-minute of two periods, however busy its place is.
+report reads its count off the timelines around it with two binary searches. Where places crowd, whole blocks of them
+share a timeline. A timeline has at most one entry per minute of two periods, however many reports it stands for.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +24,20 @@ _CELL_WIDTH = 6
 
 
 def count_forerunners(crimes: DataFrame, radius_m: float = NEAR_M, days: int = SOON_DAYS) -> DataFrame:
-    """For each typed report: the earlier ones of its offence within `radius_m` and `days`, and the time since the last."""
+    """Per typed report: the earlier ones of its offence within `radius_m` and `days`, and the time since the last."""
     span = days * DAY // MINUTE
     reports = crimes.select("id_crime", "crime_code", *PLACE, time_slot("occur_timestamp", MINUTE).alias("minute"))
     reports = materialize(reports.dropna().withColumn("period", F.expr(f"floor(minute / {span})")), "reports")
 
-    timelines = RangeIndex(_timelines(reports), radius_m, by=["crime_code", "period"], cell_width=_CELL_WIDTH)
-    met = _with_entries_before(timelines.within(reports), {"too_old": f"minute - {span}", "earlier": "minute"}, 2 * span)
+    by = ["crime_code", "period"]
+    entries = reports.withColumn("period", F.expr("explode(array(period, period + 1))")).withColumn("reports", F.lit(1))
+    timelines = materialize(_timelines(entries, [*by, *PLACE]), "timelines")
+    index = RangeIndex(timelines, radius_m, _merge_timelines, by, cell_width=_CELL_WIDTH)
+    # The inner radius of 0 keeps a report's own place out of any merged block.
+    met = index.within(reports, inner_radii_m=[0])
     return (
-        met.withColumn("found", F.expr("totals[earlier] - totals[too_old]"))
+        _with_entries_before(met, {"too_old": f"minute - {span}", "earlier": "minute"}, 2 * span)
+        .withColumn("found", F.expr("totals[earlier] - totals[too_old]"))
         .groupBy("id_crime")
         .agg(
             F.sum("found").alias("forerunners"),
@@ -40,23 +47,24 @@ def count_forerunners(crimes: DataFrame, radius_m: float = NEAR_M, days: int = S
     )
 
 
-def _timelines(reports: DataFrame) -> DataFrame:
-    """Per offence, place and period: the sorted `minutes` with reports in that period or the one before.
-
-    `totals[n]` is the number of reports in the first n of these minutes.
-    """
-    keys = ["crime_code", *PLACE, "period"]
-    counted = reports.withColumn("period", F.expr("explode(array(period, period + 1))")).groupBy(*keys, "minute").count()
-    timelines = (
-        counted.withColumn("total", F.sum("count").over(Window.partitionBy(*keys).orderBy("minute")))
+def _timelines(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the sorted `minutes` with reports, and in `totals[n]` the reports in the first n of them."""
+    return (
+        entries.groupBy(*keys, "minute")
+        .agg(F.sum("reports").alias("reports"))
+        .withColumn("total", F.sum("reports").over(Window.partitionBy(*keys).orderBy("minute")))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("minute", "total"))).alias("entries"))
         .selectExpr(*keys, "entries.minute AS minutes", "concat(array(0L), entries.total) AS totals")
     )
-    return materialize(timelines, "timelines")
 
 
-def _with_entries_before(rows: DataFrame, limits: dict[str, str], max_entries: int) -> DataFrame:
+def _merge_timelines(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    entries = "inline(transform(minutes, (minute, n) -> struct(minute, totals[n + 1] - totals[n] AS reports)))"
+    return _timelines(timelines.selectExpr(*keys, entries), keys)
+
+
+def _with_entries_before(rows: DataFrame, limits: Mapping[str, str], max_entries: int) -> DataFrame:
     """Add, for each limit, the number of `minutes` below it. The search is unrolled to stay in generated code."""
     rows = rows.withColumns({name: F.lit(0) for name in limits})
     for step in (2**bit for bit in reversed(range(max_entries.bit_length()))):

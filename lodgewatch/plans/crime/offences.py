@@ -38,9 +38,8 @@ def top_offences(events: DataFrame, k: int = TOP_OFFENCES) -> DataFrame:
         join_by_zip(top, totals("of_zip", "zip_code"))
         .join(codes, "crime_code")
         .withColumns({"share": F.expr("crimes / of_zip"), "usual_share": F.col("of_code") / totals("all").scalar()})
-        .selectExpr(
-            "zip_code", "rank", "crime_code", "usual.crime_description", "crimes", "share", "share / usual_share AS lift"
-        )
+        .withColumn("lift", F.col("share") / F.col("usual_share"))
+        .select("zip_code", "rank", "crime_code", "usual.crime_description", "crimes", "share", "lift")
     )
 
 
@@ -53,9 +52,8 @@ def victim_cube(events: DataFrame) -> DataFrame:
     dimensions = ["zip_code", "sex", "age_band"]
     return (
         as_reported.withColumns({"sex": upper_ascii(strip_ascii("vict_sex")), "age": to_integer("vict_age")})
-        .selectExpr(
-            "zip_code", "crimes", "if(sex IN ('F', 'M'), sex, 'other') AS sex", "if(age BETWEEN 1 AND 120, age, NULL) AS age"
-        )
+        .withColumn("sex", F.expr("if(sex IN ('F', 'M'), sex, 'other')"))
+        .withColumn("age", F.expr("if(age BETWEEN 1 AND 120, age, NULL)"))
         .withColumn("age_band", F.expr(age_band))
         .cube(*dimensions)
         .agg(

@@ -79,8 +79,10 @@ def find_spikes(
                 "squares": F.zeroifnull(F.sum(F.expr("cast(crimes AS decimal(14)) * crimes")).over(baseline)),
             }
         )
-        .selectExpr("*", f"{baseline_days} * crimes - total AS lead", f"{baseline_days} * squares - total * total AS spread")
-        .where(f"age >= {baseline_days} AND crimes >= {min_crimes} AND lead > 0 AND lead * lead > {deviations**2} * spread")
+        .withColumn("lead", F.expr(f"{baseline_days} * crimes - total"))
+        .withColumn("spread", F.expr(f"{baseline_days} * squares - total * total"))
+        .where(f"age >= {baseline_days} AND crimes >= {min_crimes}")
+        .where(f"lead > 0 AND lead * lead > {deviations**2} * spread")
         .selectExpr(
             "zip_code",
             "day",

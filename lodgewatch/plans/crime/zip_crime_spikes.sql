@@ -10,4 +10,5 @@ SELECT zip_code, day, n AS crimes, avg(earlier) AS baseline_mean, stddev_pop(ear
 FROM baselines
 GROUP BY zip_code, day, n
 HAVING n >= 3 AND 28 * n > sum(earlier)
-    AND (28 * n - sum(earlier)) * (28 * n - sum(earlier)) > 9 * (28 * sum(earlier * earlier) - sum(earlier) * sum(earlier))
+    AND (28 * n - sum(earlier)) * (28 * n - sum(earlier))
+        > 9 * (28 * sum(earlier * earlier) - sum(earlier) * sum(earlier))

@@ -5,7 +5,8 @@ WITH hourly AS (
     GROUP BY 1, 2, 3
 )
 SELECT
-    zip_code, weekday, sum(n)::BIGINT AS crimes, list(n ORDER BY h) AS by_hour, first(h ORDER BY n DESC, h)::INT AS peak_hour,
+    zip_code, weekday, sum(n)::BIGINT AS crimes, list(n ORDER BY h) AS by_hour,
+    first(h ORDER BY n DESC, h)::INT AS peak_hour,
     sum(n) FILTER (h >= 22 OR h <= 5) / sum(n) AS night_share
 FROM hourly
 GROUP BY zip_code, weekday

@@ -53,7 +53,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def usable_answers(replies: DataFrame) -> DataFrame:
     """The replies that really answer a question about a place. Errors and broken bodies are left out."""
-    return parse_replies(replies.where(is_place())).where(F.col("status").isin(*ANSWERED)).drop("status", "result_count")
+    parsed = parse_replies(replies.where(is_place()))
+    return parsed.where(F.col("status").isin(*ANSWERED)).drop("status", "result_count")
 
 
 def latest_answers(replies: DataFrame) -> DataFrame:

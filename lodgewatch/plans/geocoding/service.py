@@ -5,14 +5,13 @@ so a run that failed or ran out of quota is resumed by running it again.
 """
 
 import logging
-import os
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewatch.config import AddressServiceConfig, ConfigError
+from lodgewatch.config import AddressServiceConfig
 from lodgewatch.operators.geocoding import KnownAddresses
 from lodgewatch.plans.geocoding.cache import latest_answers, parse_replies, place_demand, rank_backlog, usable_answers
 from lodgewatch.scratch import materialize
@@ -77,12 +76,10 @@ def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: App
 
 def service_geocoder(config: AddressServiceConfig, crimes: DataFrame, listings: DataFrame) -> KnownAddresses:
     """Fetch what the two feeds need from the configured service, and offer the answers as a geocoder."""
-    key = os.environ.get(config.key_variable)
-    if not key:
-        raise ConfigError(f"The environment variable {config.key_variable} must hold the address service's key.")
+    service = HttpAddressService(config.endpoint, config.read_key())
     answers = fetch_addresses(
         materialize(place_demand(crimes, listings), "demand"),
-        HttpAddressService(config.endpoint, key),
+        service,
         open_reply_log(crimes.sparkSession, config.reply_log),
         Allowance(config.daily_quota, config.requests_per_second),
     )

@@ -9,7 +9,8 @@ WITH judged AS (
     WHERE comments IS NOT NULL AND zip_code IS NOT NULL
 )
 SELECT
-    zip_code, count(*) AS comments, count(*) FILTER (uneasy) AS worried, count(*) FILTER (calm AND NOT uneasy) AS reassured,
+    zip_code, count(*) AS comments, count(*) FILTER (uneasy) AS worried,
+    count(*) FILTER (calm AND NOT uneasy) AS reassured,
     worried / count(*) AS worried_share, coalesce(max(z.crimes), 0) AS crimes, max(mtbc_in_days) AS mtbc_in_days
 FROM judged LEFT JOIN zip_figures z USING (zip_code)
 GROUP BY zip_code

@@ -1,8 +1,11 @@
 """Guest sentiment in six languages, from a small list of opinion words about places to stay."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewatch.operators.cleaning import compute_once
 from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.plans.guests.reviews import with_listing_column
 from lodgewatch.plans.inputs import Inputs
@@ -39,37 +42,49 @@ NEGATION = """
 # A negation turns round the opinion words among this many words after it, up to the next punctuation mark.
 NEGATION_REACH = 3
 
+_CHINESE = "一-鿿"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_CHINESE}]]"
+
+
+def _is_chinese(word: str) -> bool:
+    return re.match(f"[{_CHINESE}]", word) is not None
+
+
+def _word_pattern() -> str:
+    """Chinese has no spaces between words, so its listed words are picked out of the running text."""
+    return "|".join([f"{_LETTER}++", *filter(_is_chinese, PRAISE + COMPLAINT)])
+
+
+def _negated_phrase_pattern() -> str:
+    spaced = "|".join(word for word in NEGATION if not _is_chinese(word))
+    negation = "|".join([rf"(?<!{_LETTER})(?:{spaced})(?!{_LETTER})", "n['’]t", *filter(_is_chinese, NEGATION)])
+    return rf"(?:{negation})(?:[^,.;!?，。！？]*?(?:{_word_pattern()})){{1,{NEGATION_REACH}}}"
+
 
-def sentiment(text: Column | str) -> Column:
-    """From -1 if every opinion word complains to 1 if every one praises; null for a text without any."""
-    # Chinese has no spaces between words, so its listed words are picked out of the running text.
-    chinese = "|".join(word for word in PRAISE + COMPLAINT + NEGATION if "一" <= word[0] <= "鿿")
-    spelled_out = F.regexp_replace(F.lower(text), "n['’]t", " not")
-    tokens = F.regexp_extract_all(spelled_out, F.lit(rf"[\p{{L}}\p{{M}}&&[^一-鿿]]++|[,.;!?，。！？]|{chinese}"), 0)
+def _opinions(text: Column) -> Column:
+    """1 for each word of praise in a lower-case text, and -1 for each complaint."""
+    words = F.regexp_extract_all(text, F.lit(_word_pattern()), 0)
+    opinions = F.filter(words, lambda word: word.isin(PRAISE + COMPLAINT))
+    return F.transform(opinions, lambda word: F.when(word.isin(PRAISE), 1).otherwise(-1))
 
-    def read(state: Column, token: Column) -> Column:
-        opinion = F.when(token.isin(PRAISE), 1).when(token.isin(COMPLAINT), -1).otherwise(0)
-        negated = F.when(token.isin(NEGATION), NEGATION_REACH).when(token.isin(list(",.;!?，。！？")), 0)
-        return F.struct(
-            (state.balance + F.when(state.negated > 0, -opinion).otherwise(opinion)).alias("balance"),
-            (state.opinions + F.abs(opinion)).alias("opinions"),
-            negated.otherwise(state.negated - 1).alias("negated"),
-        )
 
-    start = F.expr("struct(0 AS balance, 0 AS opinions, 0 AS negated)")
-    return F.aggregate(tokens, start, read, lambda state: F.try_divide(state.balance, state.opinions))
+def with_sentiment(rows: DataFrame, text: str) -> DataFrame:
+    """Add `sentiment`, from -1 if every opinion word complains to 1 if every one praises; null without any."""
+    negated = F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_negated_phrase_pattern()), 0), " ")
+    counted = compute_once(rows, {"opinions": _opinions(F.lower(text)), "negated": _opinions(negated)})
+    stated, turned = (F.aggregate(name, F.lit(0), lambda total, one: total + one) for name in ("opinions", "negated"))
+    return counted.select(*rows.columns, F.try_divide(stated - 2 * turned, F.size("opinions")).alias("sentiment"))
 
 
 def sentiment_by_zip(comments: DataFrame, listings: DataFrame, zip_figures: DataFrame) -> DataFrame:
     """Per zip: its typed comments, those that are `rated`, `positive` or `negative`, their mean, and recorded crime."""
     written = with_listing_column(comments.dropna(subset="comments"), listings, "zip_code")
-    scored = written.select("zip_code", F.explode(F.array(sentiment("comments"))).alias("score"))
-    zips = scored.groupBy("zip_code").agg(
+    zips = with_sentiment(written, "comments").groupBy("zip_code").agg(
         F.count("*").alias("comments"),
-        F.count("score").alias("rated"),
-        F.expr("count_if(score > 0) AS positive"),
-        F.expr("count_if(score < 0) AS negative"),
-        F.avg("score").alias("mean_sentiment"),
+        F.count("sentiment").alias("rated"),
+        F.expr("count_if(sentiment > 0) AS positive"),
+        F.expr("count_if(sentiment < 0) AS negative"),
+        F.avg("sentiment").alias("mean_sentiment"),
     )
     return join_by_zip(zips, zip_figures.select("zip_code", "crimes", "mtbc_in_days"), "left").fillna(0, ["crimes"])
 

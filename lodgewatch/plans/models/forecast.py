@@ -44,7 +44,8 @@ def forecast_crimes(crimes: DataFrame, first_month: date, horizon: int = HORIZON
     month = F.expr(f"int(months_between(trunc(date(occur_timestamp), 'month'), {start})) AS step")
     counts = materialize(crimes.groupBy("zip_code", month).count().dropna(), "monthly-counts")
     # Whole-number weights keep the sums exact, and so the same for any partitioning.
-    counts = counts.withColumn("weighted", F.expr(f"if(step < 0, count * ceil(1e4 * pow(2, step / {HALF_LIFE_MONTHS})), 0)"))
+    weight = f"ceil(1e4 * pow(2, step / {HALF_LIFE_MONTHS}))"
+    counts = counts.withColumn("weighted", F.expr(f"if(step < 0, count * {weight}, 0)"))
 
     history = counts.where("step < 0").groupBy("step").agg(F.sum("count"), F.sum("weighted")).collect()
     months, totals, weighted = np.array(sorted(history), dtype=np.int64).reshape(-1, 3).T

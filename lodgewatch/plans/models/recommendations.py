@@ -38,9 +38,10 @@ def recommend(comments: DataFrame, before: date, k: int = RECOMMENDATIONS) -> Da
     stays = materialize(stays, "stays")
 
     guests = stays.groupBy("reviewer_id").agg(F.count("*").alias("known")).where("known >= 2")
+    lists = f"array_compact(array(string(listing_id), if(turn = 0, '{_EVERYONE}', NULL)))"
     reading = (
         join_lookup(stays, guests, ["reviewer_id"])
-        .withColumn("list", F.expr(f"explode(array_compact(array(string(listing_id), if(turn = 0, '{_EVERYONE}', NULL))))"))
+        .withColumn("list", F.explode(F.expr(lists)))
         .selectExpr("reviewer_id", "list", f"explode(sequence(0, {_section(f'known + {k - 1}')})) AS section")
     )
     entries = _ranked_lists(stays).withColumn("section", F.expr(_section("position")))
@@ -64,7 +65,8 @@ def _section(position: str) -> str:
 
 def _ranked_lists(stays: DataFrame) -> DataFrame:
     """Each `list` with its entries by `position` from 0. `strength` is the damped share of its guests who link them."""
-    later = stays.selectExpr("reviewer_id", f"explode(sequence(turn - {LINKED_STAYS}, turn - 1)) AS turn", "listing_id AS next")
+    earlier_turns = f"explode(sequence(turn - {LINKED_STAYS}, turn - 1))"
+    later = stays.selectExpr("reviewer_id", f"{earlier_turns} AS turn", "listing_id AS next")
     links = (
         stays.join(later, ["reviewer_id", "turn"])
         .selectExpr("stack(2, listing_id, next, next, listing_id) AS (origin, listing_id)")

@@ -24,9 +24,10 @@ def offence_mixes(crimes: DataFrame, min_crimes: int) -> DataFrame:
     """Each zip with enough typed `crimes`, and its `mix`: the share of every offence code, in code order."""
     counts = materialize(crimes.groupBy("zip_code", "crime_code").count().dropna(), "offence-counts")
     codes = counts.agg(F.sort_array(F.collect_set("crime_code"))).scalar()
+    by_code = F.map_from_entries(F.collect_list(F.struct("crime_code", "count")))
     return (
         counts.groupBy("zip_code")
-        .agg(F.sum("count").alias("crimes"), F.expr("map_from_entries(collect_list(struct(crime_code, count))) AS counts"))
+        .agg(F.sum("count").alias("crimes"), by_code.alias("counts"))
         .where(F.col("crimes") >= min_crimes)
         .withColumn("codes", codes)
         .selectExpr("zip_code", "crimes", "transform(codes, code -> coalesce(counts[code], 0) / crimes) AS mix")

@@ -36,7 +36,8 @@ def listing_topics(comments: DataFrame, topics: int = TOPICS) -> DataFrame:
     vocabulary = [row.word for row in usage.orderBy(F.desc("count"), "word").take(VOCABULARY)]
     if not vocabulary:
         return documents.selectExpr("listing_id", "0 AS topic", "words AS keywords", "0L AS comments", "0D AS share")
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features").transform(documents)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    counted = vectorizer.transform(documents)
 
     per_step = min(1.0, max(1 / STEPS, MIN_COMMENTS_PER_STEP / documents.count()))
     model = LDA(k=topics, maxIter=STEPS, subsamplingRate=per_step, learningOffset=1.0, seed=1).fit(counted)

@@ -69,7 +69,9 @@ def profile_columns(bronze: Mapping[str, DataFrame]) -> DataFrame:
 def reconcile_reviews(listings: DataFrame, comments: DataFrame, scraped_on: date) -> DataFrame:
     """Per listing of either typed feed: the reviews it `stated` when scraped, those `found` by then, and a verdict."""
     after_scrape = F.count_if(F.col("review_date") > scraped_on)
-    counted = comments.groupBy("listing_id").agg((F.count("*") - after_scrape).alias("found"), after_scrape.alias("later"))
+    counted = comments.groupBy("listing_id").agg(
+        (F.count("*") - after_scrape).alias("found"), after_scrape.alias("later")
+    )
     stated = listings.selectExpr("listing_id", "number_of_reviews AS stated", "true AS listed")
     verdict = """CASE
         WHEN listed IS NULL THEN 'orphan'

@@ -4,7 +4,8 @@ SELECT
     count(id_crime) FILTER (metres <= 250) AS crimes_250m,
     count(id_crime) AS crimes_500m,
     count(id_crime) FILTER (serious) AS serious_500m,
-    count(id_crime) FILTER (occur_timestamp >= DATE '2023-03-11' AND occur_timestamp < DATE '2024-03-11') AS recent_500m,
+    count(id_crime) FILTER (occur_timestamp >= DATE '2023-03-11' AND occur_timestamp < DATE '2024-03-11')
+        AS recent_500m,
     min(distance_m) FILTER (id_crime IS NOT NULL) AS nearest_m
 FROM typed_listings
 JOIN place_pairs USING (latitude, longitude)

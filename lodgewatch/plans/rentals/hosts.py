@@ -16,7 +16,8 @@ def licence_networks(listings: DataFrame) -> DataFrame:
     A licence without a digit, such as 'Exempt', ties nobody. The holders of a licence are linked to the least of
     them and not to each other, so links grow no faster than listings.
     """
-    held = listings.where("host_id IS NOT NULL").groupBy("host_id", upper_ascii(strip_ascii("license")).alias("licence"))
+    licence = upper_ascii(strip_ascii("license")).alias("licence")
+    held = listings.where("host_id IS NOT NULL").groupBy("host_id", licence)
     held = materialize(held.agg(F.count("*").alias("listings")), "licences")
     numbered = held.where("licence RLIKE '[0-9]'").selectExpr("licence", "host_id AS a")
     shared = numbered.groupBy("licence").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")

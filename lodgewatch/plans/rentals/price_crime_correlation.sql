@@ -13,5 +13,7 @@ WITH observed AS (
     FROM observed
     GROUP BY room_type
 )
-SELECT room_type, listings, if(varies, b, NULL) AS slope, if(varies, r, NULL) AS pearson, if(varies, rho, NULL) AS spearman
+SELECT
+    room_type, listings,
+    if(varies, b, NULL) AS slope, if(varies, r, NULL) AS pearson, if(varies, rho, NULL) AS spearman
 FROM fitted

@@ -7,5 +7,6 @@ WITH offers AS (
 SELECT * FROM offers a WHERE NOT EXISTS (
     FROM offers b
     WHERE b.neighbourhood = a.neighbourhood AND b.room_type = a.room_type
-        AND b.price <= a.price AND b.crimes_500m <= a.crimes_500m AND (b.price < a.price OR b.crimes_500m < a.crimes_500m)
+        AND b.price <= a.price AND b.crimes_500m <= a.crimes_500m
+        AND (b.price < a.price OR b.crimes_500m < a.crimes_500m)
 )

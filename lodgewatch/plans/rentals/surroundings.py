@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewatch.functions.geo import PLACE, millimetres
+from lodgewatch.functions.geo import PLACE, is_within
 from lodgewatch.operators.combine import join_lookup
+from lodgewatch.operators.crowds import merge_by
 from lodgewatch.operators.running import running_min, with_preceding
 from lodgewatch.operators.spatial import NearestIndex, RangeIndex
 from lodgewatch.plans.inputs import LISTINGS_SCRAPED_ON, Inputs
@@ -22,7 +23,7 @@ def _index_crimes(crimes: DataFrame, counts: dict[str, str]) -> RangeIndex:
     """Typed crimes reduced to their places, with the number of reports that meet each named condition."""
     places = crimes.where("latitude IS NOT NULL").groupBy(*PLACE)
     places = places.agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
-    return RangeIndex(materialize(places, "crime-places"), WALK_M, [F.sum(name).alias(name) for name in counts])
+    return RangeIndex(materialize(places, "crime-places"), WALK_M, merge_by(**dict.fromkeys(counts, F.sum)))
 
 
 def crimes_around(listings: DataFrame, crimes: DataFrame, scraped_on: date) -> DataFrame:
@@ -34,13 +35,13 @@ def crimes_around(listings: DataFrame, crimes: DataFrame, scraped_on: date) -> D
     last_year = f"date(occur_timestamp) BETWEEN add_months(date'{scraped_on}', -12) AND date'{scraped_on}' - 1"
     index = _index_crimes(crimes, {"reports": "true", "grave": "serious", "recent": last_year})
     counts = {
-        "crimes_250m": F.when(millimetres("distance_m") <= SHORT_WALK_M * 1000, F.col("reports")),
+        "crimes_250m": F.when(is_within(F.col("distance_m"), SHORT_WALK_M), F.col("reports")),
         "crimes_500m": "reports",
         "serious_500m": "grave",
         "recent_500m": "recent",
     }
     figures = (
-        index.within(homes.select(*PLACE).distinct(), inner_radii_m=[SHORT_WALK_M], nearest_per=PLACE)
+        index.within(homes.select(*PLACE).distinct(), inner_radii_m=[SHORT_WALK_M], with_nearest=True)
         .groupBy(*PLACE)
         .agg(*(F.sum(value).alias(name) for name, value in counts.items()), F.min("distance_m").alias("nearest_m"))
     )

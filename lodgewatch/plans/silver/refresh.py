@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewatch.config import PipelineConfig
+from lodgewatch.config import ConfigError, PipelineConfig
 from lodgewatch.operators.combine import union_all
 from lodgewatch.operators.geocoding import Geocoder, StreetRegister
 from lodgewatch.plans.bronze.landing import load_bronze, read_bronze, write_bronze
 from lodgewatch.plans.geocoding.service import service_geocoder
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.publish import publish_silver
+from lodgewatch.plans.silver.resumable import RefreshAttempt, publication_report
+from lodgewatch.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +40,31 @@ def refresh_silver(spark: SparkSession, config: PipelineConfig) -> dict[str, Dat
 
 def run_pipeline(spark: SparkSession, config: PipelineConfig) -> RunReport:
     """Load the feed files into bronze, then rebuild silver from there."""
+    _check_address_source(spark, config)
     rejected_files = load_bronze(spark, config)
     silver = refresh_silver(spark, config)
     layers = [path for dataset in config.datasets.values() for path in (dataset.bronze, dataset.silver)]
     return RunReport(silver, rejected_files, (config.rejected_files, *layers))
 
 
+def resume_refresh(spark: SparkSession, config: PipelineConfig, root: str, run: str) -> DataFrame:
+    """Start or finish a refresh that publishes each silver table in one step, and report what readers now get.
+
+    The tables go below `root` and not to the configured silver paths; read them with `read_published`.
+    """
+    bronze = read_bronze(spark, config)
+    RefreshAttempt(spark, root, run, bronze, _geocoder(spark, config, bronze)).finish()
+    return publication_report(spark, root)
+
+
+def _check_address_source(spark: SparkSession, config: PipelineConfig) -> None:
+    """Fail before bronze is replaced if silver could not be built afterwards."""
+    if config.address_service:
+        config.address_service.read_key()
+    elif not files.exists(spark, config.address_points):
+        raise ConfigError(f"The table of address_points does not exist: {config.address_points}")
+
+
 def _geocoder(spark: SparkSession, config: PipelineConfig, bronze: Mapping[str, DataFrame]) -> Geocoder:
     if config.address_service:
         return service_geocoder(config.address_service, bronze["crimes"], bronze["listings"])

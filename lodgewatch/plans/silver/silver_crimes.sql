@@ -3,7 +3,8 @@ WITH spaced AS (
     SELECT
         id_crime, crm_cd AS crime_code, crm_cd_desc AS crime_description, vict_age, vict_sex,
         lat AS latitude, lon AS longitude, address AS crime_address, zip_code, occur_timestamp,
-        lag(occur_timestamp) OVER (PARTITION BY zip_code ORDER BY occur_timestamp NULLS FIRST, id_crime) AS previous_date,
+        lag(occur_timestamp) OVER (PARTITION BY zip_code ORDER BY occur_timestamp NULLS FIRST, id_crime)
+            AS previous_date,
         floor((epoch(occur_timestamp) - epoch(previous_date)) / 86400 + 0.5) AS diff_days
     FROM crimes JOIN geocoded_texts USING (lat, lon) JOIN crime_timestamps ON id_crime = dr_no
     WHERE zip_code IS NOT NULL AND vict_sex != 'None'

@@ -30,8 +30,8 @@ class ListingStore:
             F.max(F.struct("last_seen", *TRAITS)).alias("latest"),
             F.expr("sort_array(array_distinct(flatten(collect_set(seen_on)))) AS seen_on"),
         )
-        newest = sightings.agg(F.max("last_seen")).scalar()
-        self._table.overwrite(merged.select("id", "latest.*", "seen_on").withColumn("active", F.col("last_seen") == newest))
+        in_newest = F.col("last_seen") == sightings.agg(F.max("last_seen")).scalar()
+        self._table.overwrite(merged.select("id", "latest.*", "seen_on").withColumn("active", in_newest))
 
     def read(self) -> DataFrame:
         """One row per listing; those missing from the newest scrape are not `active`."""

@@ -22,8 +22,8 @@ FEED_COLUMNS = {"listings": LISTING_COLUMNS, "crimes": CRIME_COLUMNS, "comments"
 DATASETS = tuple(FEED_COLUMNS)
 
 # An update is a whole new version of a report, or its withdrawal.
-CRIME_UPDATE_SCHEMA = ", ".join(
-    ["update_id bigint", "received_at timestamp_ntz", "withdrawn boolean", *(f"{name} string" for name in CRIME_COLUMNS)]
+CRIME_UPDATE_SCHEMA = "update_id bigint, received_at timestamp_ntz, withdrawn boolean, " + ", ".join(
+    f"{name} string" for name in CRIME_COLUMNS
 )
 
 

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgewatch.sources import files
+from lodgewatch.sources.tables import write_parts
 
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
@@ -50,10 +51,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(store(rows, label))
 
 
+def materialize_parts(rows: DataFrame, column: str) -> list[DataFrame]:
+    """Store `rows` in one pass as a table per value of an integer column, and return these in order of that value."""
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    paths = write_parts(rows, _new_table(spark, f"by-{column}"), column)
+    return [spark.read.schema(schema).parquet(path) for path in paths]
+
+
 def store(rows: DataFrame, label: str) -> str:
     """Write `rows` to a new Parquet folder and return its path."""
-    path = new_folder(rows.sparkSession, label)
+    path = _new_table(rows.sparkSession, label)
     rows.write.parquet(path)
+    return path
+
+
+def _new_table(spark: SparkSession, label: str) -> str:
+    path = new_folder(spark, label)
     if (made := _short_lived.get()) is not None:
         made.append(path)
     return path

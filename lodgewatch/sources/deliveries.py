@@ -1,24 +1,24 @@
-"""Handing a stored table to an incremental job in several deliveries, as a backfill does."""
+"""Handing a stored table to an incremental job in several deliveries, as a backfill does.
+
+Rows are dealt in turn, so copies and versions of a record usually end up in different deliveries.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.scratch import new_folder
-from lodgewatch.sources import files
+from lodgewatch.scratch import materialize_parts
+from lodgewatch.sources.tables import write_parts
+
 
+def _dealt(rows: DataFrame, deliveries: int) -> DataFrame:
+    return rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
 
-def deal_out(rows: DataFrame, deliveries: int) -> list[str]:
-    """Deal all the rows, unchanged, into that many Parquet folders and return those that got any.
 
-    Rows are dealt in turn, so copies and versions of a record usually end up in different deliveries.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "deliveries")
-    turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-    rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(folder)
-    return [files.join(folder, name) for name in files.list_names(spark, folder) if name.startswith("delivery=")]
+def deal_out(rows: DataFrame, deliveries: int, path: str) -> list[str]:
+    """Deal all the rows, unchanged, into that many Parquet folders below `path` and return those that got any."""
+    return write_parts(_dealt(rows, deliveries), path, "delivery")
 
 
 def in_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
     """All the rows, divided among that many stored batches."""
-    return [rows.sparkSession.read.schema(rows.schema).parquet(path) for path in deal_out(rows, batches)]
+    return materialize_parts(_dealt(rows, batches), "delivery")

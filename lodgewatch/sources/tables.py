@@ -29,3 +29,11 @@ def overwrite_table(
     """Replace the table at `path` and return it as stored, schema and column comments included."""
     with_file_count(rows, file_count).write.format(table_format).mode("overwrite").save(path)
     return rows.sparkSession.read.format(table_format).load(path)
+
+
+def write_parts(rows: DataFrame, path: str, column: str) -> list[str]:
+    """Write a new Parquet folder per value of an integer column, and return their paths in order of that value."""
+    rows.write.partitionBy(column).parquet(path)
+    prefix = f"{column}="
+    names = [name for name in files.list_names(rows.sparkSession, path) if name.startswith(prefix)]
+    return [files.join(path, name) for name in sorted(names, key=lambda name: int(name.removeprefix(prefix)))]

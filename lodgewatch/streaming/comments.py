@@ -44,7 +44,9 @@ class CommentCollector(StreamJob):
         current = self._comments.read().join(affected, "listing_id", "semi")
         current = materialize(current.withColumn("comments", null_to_text("comments")), "comments")
         texts = collect_in_order(current, "listing_id", "comments", ["review_date", "comment_id"], "all_comments")
-        totals = current.groupBy("listing_id").agg(F.count("*").alias("reviews"), F.max("review_date").alias("last_review"))
+        totals = current.groupBy("listing_id").agg(
+            F.count("*").alias("reviews"), F.max("review_date").alias("last_review")
+        )
         collected = affected.join(totals, "listing_id", "left").join(texts, "listing_id", "left")
         self._listings.merge(collected, number, remove_if=F.isnull("reviews"))
 

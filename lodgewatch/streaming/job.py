@@ -4,6 +4,7 @@ No job sets a watermark, because reports and comments arrive years late and all
 in RocksDB or in stored tables and never only in memory.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -57,8 +58,8 @@ class StreamJob(ABC):
 
     def start(self, inbox: str | None = None, **trigger: Any) -> StreamingQuery:
         """Resume from the saved progress. Without a trigger, the query ends when it has read all present files."""
-        reader = self.spark.readStream.schema(self.schema)
-        stream = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(inbox or self.inbox)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+        stream = reader.schema(self.schema).parquet(inbox or self.inbox)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -71,9 +72,9 @@ class StreamJob(ABC):
 
     def backfill(self, rows: DataFrame, deliveries: int = BACKFILL_DELIVERIES) -> DataFrame:
         """Send a stored table through the stream in several deliveries, stopping and restarting after each."""
-        for delivery in deal_out(rows, deliveries):
-            arrivals = len(files.list_names(self.spark, self.inbox))
-            files.rename(self.spark, delivery, files.join(self.inbox, f"backfill-{arrivals}"))
+        name = f"backfill-{uuid.uuid4().hex}"
+        for number, delivery in enumerate(deal_out(rows, deliveries, self.path("waiting", name))):
+            files.rename(self.spark, delivery, files.join(self.inbox, f"{name}-{number}"))
             self.start().awaitTermination()
         return self.result()
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import PLACE
 from lodgewatch.operators.combine import union_all
-from lodgewatch.operators.spatial import POINT, RangeIndex
+from lodgewatch.operators.crowds import POINT
+from lodgewatch.operators.spatial import RangeIndex
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.typed.transforms import parse_crimes
 from lodgewatch.plans.updates.crimes import REPORT_VERSION, as_first_versions

@@ -25,12 +25,15 @@ ODD_TEXTS = [
     None, "", "None", " padded ", "two\nlines", "lone\rreturn", "both\r\nends", 'a "quote", a comma', "slash\\",
     '\\"', "#hash", "🙂 ＡＢＣ", "café CAFÉ", '"',
 ]
-ODD_ADDRESSES = [None, "Hill Rd", "ca 90001", "CA  90001", "CA\t00501", "FINCA 12345, CA 90016", "CA 900161", "NV 89001"]
+ODD_ADDRESSES = [
+    None, "Hill Rd", "ca 90001", "CA  90001", "CA\t00501", "FINCA 12345, CA 90016", "CA 900161", "NV 89001",
+]
 ODD_BODIES = [
     None, "", "<html>Bad gateway</html>", '{"status": "OK", "results": [{"formatted', "[]", "{}", '{"status": "OK"} x',
     '{"status": "OK", "results": {}}', '{"results": [{}, {"formatted_address": "CA 90009"}], "status": "OK"}',
     reply_body(status="ZERO_RESULTS"), reply_body("Café St, CA 90002", status="OVER_QUERY_LIMIT"),
 ]
+METHODS = ["0344", "344", "1822", "0913", "x"]
 WORDS = "Safe unsafe safely THEFT, secure! clean noisy not view kitchen the l'été чисто 很干净".split()
 
 
@@ -66,7 +69,7 @@ def _crime(draw: _Draws, number: int, block: tuple[float, float], days: int) ->
         part_1_2=draw.choice(["1", "1", "2", None, " 1"]),
         crm_cd=draw.mostly(draw.crowded(["100", "0100", "210", "330", "440", "550", "660"])),
         crm_cd_desc=draw.choice(["THEFT", "Theft", *ODD_TEXTS]),
-        mocodes=draw.mostly(draw.choice(" \t").join(draw.choices(["0344", "344", "1822", "0913", "x"], k=4)), [None, " "]),
+        mocodes=draw.mostly(draw.choice(" \t").join(draw.choices(METHODS, k=4)), [None, " "]),
         vict_age=draw.mostly(draw.choice(["0", "1", "17", "18", "34", "35", "64", "65", "120", "121"]), ODD_INTEGERS),
         vict_sex=draw.mostly(draw.choice("FMX"), [None, "None", "none", "nan", " f", ""]),
         status=draw.mostly(draw.choice(["OP", "AR", "CL"])),
@@ -124,7 +127,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     places = [HOME, *(draw.place() for _ in range(220))]
     crimes = [crime(0), *(_crime(draw, number, draw.crowded(places), 600) for number in range(1, 1500))]
     updates = [
-        update(number, draw.randrange(3), _crime(draw, draw.crowded(range(1400, 1560)), draw.choice(places), 12), not number % 6)
+        update(
+            number,
+            draw.randrange(3),
+            _crime(draw, draw.crowded(range(1400, 1560)), draw.choice(places), 12),
+            withdrawn=not number % 6,
+        )
         for number in range(250)
     ]
     homes = [(number, draw.choice(places)) for number in range(200)]
@@ -148,7 +156,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     ]
     asked = [*places[:60], (0.0, 0.0), (95.0, 1.0)]
     replies = [
-        reply(number, draw.randrange(2), draw.crowded([reply_body(f"CA 9000{number % 3}"), *ODD_BODIES]), draw.choice(asked))
+        reply(
+            number,
+            draw.randrange(2),
+            draw.crowded([reply_body(f"CA 9000{number % 3}"), *ODD_BODIES]),
+            draw.choice(asked),
+        )
         for number in range(200)
     ]
     return {
@@ -161,3 +174,32 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "geocode_replies": replies,
         "feed_files": _feed_files({"listings": listings, "crimes": crimes, "comments": comments}),
     }
+
+
+def crowded_tables(seed: int = 1) -> dict[str, list]:
+    """Two downtowns so dense that neighbour searches must cut up their cells. Only the first has addresses."""
+    draw = Random(seed)
+    centre, hill, outskirts = (*HOME, 0.0008), (HOME[0] + 0.0045, HOME[1], 0.0008), (*HOME, 0.008)
+
+    def place(*areas: tuple[float, float, float]) -> tuple[float, float]:
+        latitude, longitude, span = draw.choice([*areas, *areas, outskirts])
+        return round(latitude + draw.uniform(-span, span), 6), round(longitude + draw.uniform(-span, span), 6)
+
+    def report(number: int) -> Record:
+        clock = f"{draw.randrange(24)}{draw.choice(['00', '30'])}"
+        return crime(number, f"2024-06-{draw.randrange(18, 30)}", clock, place(centre, hill))
+
+    hosts = ["1", "1", "2", None]
+    return {
+        "crimes": [report(number) for number in range(1700)],
+        "crime_updates": [update(number, 0, report(number)) for number in range(20)],
+        "listings": [
+            listing(number, place(centre), host_id=draw.choice(hosts), price=str(draw.randrange(50, 300)))
+            for number in range(1100)
+        ],
+        "address_points": [
+            address(number, spot, f"CA {90000 + number % 90}")
+            for number in range(1100)
+            if (spot := place(centre))[0] < HOME[0] + 0.001
+        ],
+    }

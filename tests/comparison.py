@@ -8,19 +8,25 @@ from typing import NamedTuple
 
 import duckdb
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from lodgewatch.plans.definitions import sql_definition
-from tests.tables import SCHEMAS
+from tests.tables import SCHEMAS, Record
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 class Result(NamedTuple):
-    """The names and types of a result's columns, and its rows."""
+    """The names and types of a result's columns, its rows, and the plan if Spark computed them."""
 
     dtypes: list[tuple[str, str]]
     rows: list[Row]
+    plan: str = ""
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` would print."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def runs(job: str, *data: str) -> pytest.MarkDecorator:
@@ -53,6 +59,11 @@ def defined(data_dir: str, name: str) -> list[Row]:
     return duck(data_dir, sql_definition(name)).rows
 
 
+def stored(data_dir: str, table: str) -> list[Record]:
+    """The rows of a table of a data folder."""
+    return [row.asDict() for row in duck(data_dir, f"FROM {table}").rows]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(True, "") if isinstance(value, float) else (False, repr(value)) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

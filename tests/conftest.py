@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from lodgewatch import jobs
 from lodgewatch.session import session_builder
-from tests.awkward import awkward_tables
-from tests.comparison import Result
+from tests.awkward import awkward_tables, crowded_tables
+from tests.comparison import Result, physical_plan
 from tests.tables import write_tables
 
 JOBS_AT_ONCE = 6
@@ -37,12 +37,13 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """The supplied sample tables, small tables full of odd rows, and tables without any row."""
+    """The supplied sample tables, small tables full of odd rows or dense places, and tables without any row."""
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(supplied / "sf0.01"),
         "large_sample": str(supplied / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "crowded": write_tables(tmp_path_factory.mktemp("crowded"), **crowded_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
@@ -51,11 +52,11 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 def job_runs(
     request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]
 ) -> Iterator[dict[tuple[str, str], Future[Result]]]:
-    """Starts each job that a selected test asks for, once. A small job keeps one core busy, so several run at a time."""
+    """Starts each job that a selected test asks for, once. A small job fills one core, so several run at a time."""
 
     def run(job: str, data: str) -> Result:
         rows = getattr(jobs, job)(spark, data_dirs[data])
-        return Result(rows.dtypes, rows.collect())
+        return Result(rows.dtypes, rows.collect(), physical_plan(rows))
 
     asking = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
     wanted = dict.fromkeys((params["job"], params["data"]) for params in asking)

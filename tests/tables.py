@@ -98,7 +98,9 @@ def listing(listing_id: object, at=HOME, **fields: Any) -> Record:
     return usual | {"id": str(listing_id), "latitude": str(at[0]), "longitude": str(at[1])} | fields
 
 
-def comment(number: object, listing_id: str | None, text: str | None, day: str | None = "2023-05-01", **fields) -> Record:
+def comment(
+    number: object, listing_id: str | None, text: str | None, day: str | None = "2023-05-01", **fields: Any
+) -> Record:
     return {"id": str(number), "listing_id": listing_id, "comments": text, "date": day, "reviewer_id": "9"} | fields
 
 

@@ -7,10 +7,20 @@ from lodgewatch.plans.definitions import defined_names, sql_definition
 from tests.comparison import assert_same_rows, duck
 
 DEFINED_JOBS = sorted(defined_names() & set(jobs.__all__))
+NEIGHBOUR_SEARCHES = [
+    "comparable_listings",
+    "crime_density_clusters",
+    "crimes_near_listing",
+    "near_repeat_crimes",
+    "nearest_address",
+    "stream_listing_alerts",
+    "zip_fill_from_neighbours",
+]
+CASES = [(job, "crowded") for job in NEIGHBOUR_SEARCHES]
+CASES += [(job, data) for data in ("awkward", "sample") for job in DEFINED_JOBS]
 
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-@pytest.mark.parametrize("data", ["awkward", "sample"])
+@pytest.mark.parametrize(("job", "data"), CASES)
 def test_job_equals_its_definition(job, data_dir, result):
     expected = duck(data_dir, sql_definition(job))
     assert expected.rows
