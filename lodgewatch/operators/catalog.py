@@ -1,4 +1,4 @@
-"""Column comments, which Parquet, ORC and Delta store with the table."""
+"""Column comments, which Parquet and Delta store with the table. ORC and text formats do not."""
 
 from collections.abc import Mapping
 

@@ -6,11 +6,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.functions.geo import PLACE, is_place
+from lodgewatch.functions.geo import PLACE, Coordinates, is_place
 from lodgewatch.functions.text import extract_zip
 from lodgewatch.operators.cleaning import keep_places
-from lodgewatch.operators.combine import join_lookup
+from lodgewatch.operators.combine import union_all
 from lodgewatch.operators.spatial import NearestIndex
+from lodgewatch.scratch import materialize
 
 # The kind of address that the pipeline asks for: a house number estimated between two street corners.
 LOCATION_TYPE = "RANGE_INTERPOLATED"
@@ -53,16 +54,24 @@ class KnownAddresses:
         return places.join(self._answers, list(PLACE))
 
 
-def distinct_coordinates(rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
-    """Each distinct pair of coordinates that forms a place, in the `GIVEN` columns, with that place."""
-    return keep_places(rows.select(latitude, longitude).toDF(*GIVEN).distinct(), *GIVEN)
+def distinct_coordinates(*pairs: DataFrame) -> DataFrame:
+    """Of tables with a latitude and a longitude column: each distinct pair that forms a place, in `GIVEN`, with it."""
+    return keep_places(union_all(table.toDF(*GIVEN) for table in pairs).distinct(), *GIVEN)
 
 
-def with_address(
-    rows: DataFrame, geocoder: Geocoder, latitude: str = "latitude", longitude: str = "longitude"
-) -> DataFrame:
+class AddressBook:
+    """What a geocoder answers for the coordinates of some tables. One search serves them all."""
+
+    def __init__(self, geocoder: Geocoder, *pairs: DataFrame):
+        answers = geocoder.lookup(distinct_coordinates(*pairs), GIVEN)
+        self._entries = materialize(answers.select(*GIVEN, "address", extract_zip("address").alias("zip")), "addresses")
+
+    def attach(self, rows: DataFrame, coordinates: Coordinates = PLACE) -> DataFrame:
+        """Add `address` and `zip_code` to rows of those tables. No row is dropped."""
+        entries = self._entries.toDF(*coordinates, "address", "zip_code")
+        return rows.join(entries, list(coordinates), "left").select(*rows.columns, "address", "zip_code")
+
+
+def with_address(rows: DataFrame, geocoder: Geocoder, coordinates: Coordinates = PLACE) -> DataFrame:
     """Add `address` and `zip_code` by text or double coordinates. No row is dropped."""
-    places = distinct_coordinates(rows, latitude, longitude)
-    answers = geocoder.lookup(places, GIVEN).select(*GIVEN, "address", extract_zip("address"))
-    answers = answers.toDF(latitude, longitude, "address", "zip_code")
-    return join_lookup(rows, answers, [latitude, longitude], "left").select(*rows.columns, "address", "zip_code")
+    return AddressBook(geocoder, rows.select(*coordinates)).attach(rows, coordinates)

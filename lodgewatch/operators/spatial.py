@@ -121,7 +121,7 @@ class _PlaceIndex:
                 met = met.where(opened)
             entered.append(met.select(*probes.columns, *_PROBE_AXES, F.col("block").alias("cell")))
         pairs = self._meet(union_all(entered[1:]), self._crowds.points)
-        found.append(pairs.where((F.expr(_CHORD) <= limit_m) & self._is_in_range() & findable))
+        found.append(pairs.where((F.expr(_CHORD) <= limit_m + SLACK_M) & self._is_in_range() & findable))
         return union_all(self._with_distance(part, probes) for part in found).drop("horizon_m")
 
     def _with_horizon(self, probes: DataFrame, k: int) -> DataFrame:
@@ -176,7 +176,7 @@ class RangeIndex(_PlaceIndex):
             reasons_to_open.append(f"{_NEAR_END} <= horizon_m")
         in_crowds = self._search_crowds(
             self._with_horizon(probes, k=1) if with_nearest else probes,
-            limit_m=F.lit(self._radius_m + SLACK_M),
+            limit_m=F.lit(chord_m(self._radius_m)),
             opened=F.expr(" OR ".join(reasons_to_open)) if self._merges else None,
         )
         return self._search_scattered(probes).unionByName(in_crowds)
@@ -210,7 +210,7 @@ class NearestIndex(_PlaceIndex):
             probes = materialize(probes, "probes")
         pairs = self._search_scattered(probes)
         if self.has_crowds:
-            limit_m = F.least("horizon_m", F.lit(self._radius_m + SLACK_M))
+            limit_m = F.least("horizon_m", F.lit(chord_m(self._radius_m)))
             pairs = pairs.unionByName(self._search_crowds(self._with_horizon(probes, self._k), limit_m, opened=None))
         return top_per_group(pairs, probe_key, [millimetres(F.col("distance_m")), self._tie_break], self._k)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.plans.inputs import Inputs, output_path
-from lodgewatch.plans.silver.transforms import CRIME_NAMES, require_feed
+from lodgewatch.plans.silver.transforms import SILVER_NAMES, require_feed
 from lodgewatch.schemas import COMMENT_COLUMNS
 from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, read_csv
 
@@ -22,7 +22,7 @@ def export_by_area(crimes: DataFrame, path: str, one_file_each: bool = True) ->
     files per area should get `one_file_each=False`, which lets many tasks share a large area.
     """
     trimmed = require_feed(crimes, "crimes").selectExpr(
-        *(f"{bronze} AS {name}" for bronze, name in CRIME_NAMES.items()),
+        *(f"{bronze} AS {name}" for bronze, name in SILVER_NAMES["crimes"].items()),
         "url_encode(coalesce(nullif(area, ''), 'unknown')) AS area",
     )
     overwrite_csv_by(trimmed, path, "area", one_file_each)
@@ -30,7 +30,7 @@ def export_by_area(crimes: DataFrame, path: str, one_file_each: bool = True) ->
 
 def export_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Per area of a stored export: its files, its records, and its least and greatest report number."""
-    stored = read_csv(spark, path, [*CRIME_NAMES.values(), "area"])
+    stored = read_csv(spark, path, [*SILVER_NAMES["crimes"].values(), "area"])
     return (
         stored.selectExpr("area", "id_crime", "_metadata.file_name")
         .groupBy("area")

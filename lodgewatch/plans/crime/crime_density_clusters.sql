@@ -9,11 +9,15 @@ WITH RECURSIVE places AS (
     WHERE metres <= 150
 ), cores AS MATERIALIZED (
     SELECT name FROM neighbours GROUP BY name HAVING sum(weight) >= 50
-), reach(origin, name) AS (
+), clusters(other, cluster_id) USING KEY (other) AS (
     SELECT name, name FROM cores
-    UNION SELECT origin, other FROM reach JOIN neighbours USING (name) WHERE other IN (FROM cores) AND other > origin
-), clusters AS (
-    SELECT name AS other, min(origin) AS cluster_id FROM reach GROUP BY 1
+    UNION ALL
+    SELECT known.other, min(front.cluster_id)
+    FROM clusters front
+    JOIN neighbours ON neighbours.name = front.other
+    JOIN recurring.clusters known ON known.other = neighbours.other
+    GROUP BY known.other
+    HAVING min(front.cluster_id) < min(known.cluster_id)
 ), nearest AS (
     SELECT DISTINCT ON (name) name, other, cluster_id
     FROM neighbours JOIN clusters USING (other) ORDER BY name, other != name, metres, cluster_id

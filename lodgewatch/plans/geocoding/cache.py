@@ -96,7 +96,7 @@ def rank_backlog(demand: DataFrame, answers: DataFrame) -> DataFrame:
 
 def address_crimes(crimes: DataFrame, answers: DataFrame, fallback: Geocoder) -> DataFrame:
     """Each report's address and zip_code, and their `source`: the 'cache', else the 'register', else 'none'."""
-    places = distinct_coordinates(crimes, "lat", "lon")
+    places = distinct_coordinates(crimes.select("lat", "lon"))
     places = materialize(places.join(answers.select(*PLACE, "address"), list(PLACE), "left"), "places")
     cached = places.where("address IS NOT NULL").selectExpr(*GIVEN, "'cache' AS source", "address")
     looked_up = fallback.lookup(places.where("address IS NULL").drop("address"), GIVEN).where("address IS NOT NULL")

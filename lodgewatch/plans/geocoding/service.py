@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from lodgewatch.config import AddressServiceConfig
 from lodgewatch.operators.geocoding import KnownAddresses
-from lodgewatch.plans.geocoding.cache import latest_answers, parse_replies, place_demand, rank_backlog, usable_answers
+from lodgewatch.plans.geocoding.cache import (
+    ANSWERED,
+    latest_answers,
+    parse_replies,
+    place_demand,
+    rank_backlog,
+    usable_answers,
+)
 from lodgewatch.scratch import materialize
 from lodgewatch.sources.address_service import OVER_QUOTA, REPLY_SCHEMA, AddressService, HttpAddressService, ask
 from lodgewatch.sources.append_table import AppendTable
@@ -60,18 +67,25 @@ def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: App
     last_id, spent = replies.selectExpr(
         "coalesce(max(request_id), 0)", f"count_if(date(requested_at) = date'{datetime.now(UTC).date()}')"
     ).first()
+    if spent >= allowance.daily_quota:
+        log.warning("Today's quota of %d requests is used up", allowance.daily_quota)
+        return False
     affordable = rank_backlog(demand, usable_answers(replies)).where(F.col("priority") <= allowance.daily_quota - spent)
     requests = materialize(affordable.withColumn("request_id", F.col("priority") + last_id), "requests")
-    planned = requests.count()
+    planned, answered = requests.count(), 0
     log.info("Asking the address service about %d places; %d requests were sent earlier today", planned, spent)
 
+    status = F.col("status")
     for done in range(last_id, last_id + planned, allowance.requests_per_commit):
-        in_commit = F.col("request_id").between(done + 1, done + allowance.requests_per_commit)
-        reply_log.append(ask(requests.where(in_commit), service, allowance.requests_per_second, allowance.connections))
-        if not parse_replies(reply_log.read().where(in_commit)).where(F.col("status") == OVER_QUOTA).isEmpty():
+        due = requests.where(F.col("request_id").between(done + 1, done + allowance.requests_per_commit))
+        logged = reply_log.append(ask(due, service, allowance.requests_per_second, allowance.connections))
+        tally = parse_replies(logged).select(F.count_if(status.isin(*ANSWERED)), F.count_if(status == OVER_QUOTA))
+        answers, refusals = tally.first()
+        if refusals:
             log.warning("The address service refuses further requests; the rest waits for the next run")
             return False
-    return planned > 0
+        answered += answers
+    return answered < planned
 
 
 def service_geocoder(config: AddressServiceConfig, crimes: DataFrame, listings: DataFrame) -> KnownAddresses:

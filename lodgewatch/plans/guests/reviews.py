@@ -90,7 +90,7 @@ def review_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crimes_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each guest review, show the crime in the listing's zip as it stood at the time of the stay."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, geocode_together=True)
     return crime_as_of_reviews(data.typed_comments, data.zipped_listings, data.crime_events)
 
 

@@ -91,5 +91,5 @@ def sentiment_by_zip(comments: DataFrame, listings: DataFrame, zip_figures: Data
 
 def comment_sentiment_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score guest sentiment and set it beside each zip's mean time between crimes."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, geocode_together=True)
     return sentiment_by_zip(data.typed_comments, data.zipped_listings, data.zip_figures)

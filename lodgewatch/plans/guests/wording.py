@@ -57,7 +57,7 @@ def distinctive_words(comments: DataFrame, listings: DataFrame, k: int = DISTINC
 
 def comment_safety_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what guests write about safety with the recorded crime of each zip."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, geocode_together=True)
     return safety_mentions(data.typed_comments, data.zipped_listings, data.zip_figures)
 
 

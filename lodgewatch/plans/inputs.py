@@ -5,9 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgewatch.operators.geocoding import StreetRegister, with_address
-from lodgewatch.plans.silver.transforms import locate_crimes, trim_crimes, zip_figures
+from lodgewatch.operators.geocoding import AddressBook, StreetRegister
+from lodgewatch.plans.silver.transforms import locate_crimes, trim_feed, zip_figures
 from lodgewatch.plans.typed.transforms import type_comments, type_crimes, type_listings
+from lodgewatch.schemas import FEED_COORDINATES
 from lodgewatch.scratch import new_folder
 from lodgewatch.sources import files
 from lodgewatch.sources.tables import read_table
@@ -22,10 +23,14 @@ def output_path(spark: SparkSession, output_dir: str | None, *names: str) -> str
 
 
 class Inputs:
-    """What one job reads. Each table or view is set up when it is first asked for, and only once."""
+    """What one job reads. Each table or view is set up when it is first asked for, and only once.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark, self._data_dir = spark, data_dir
+    A job that needs the addresses of both listings and crimes sets `geocode_together`, to search the register once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, geocode_together: bool = False):
+        self._spark, self._data_dir, self._geocode_together = spark, data_dir, geocode_together
+        self._address_books: dict[tuple[str, ...], AddressBook] = {}
 
     def table(self, name: str) -> DataFrame:
         """Any table of the folder, as it is stored."""
@@ -56,10 +61,26 @@ class Inputs:
         """The street register as a geocoder."""
         return StreetRegister(self.table("address_points"))
 
+    def trimmed(self, dataset: str) -> DataFrame:
+        """The columns of a bronze table that silver uses."""
+        return trim_feed(getattr(self, dataset), dataset)
+
+    def addresses(self, dataset: str) -> AddressBook:
+        """The register's answers for the coordinates of 'listings' or 'crimes'."""
+        datasets = tuple(FEED_COORDINATES) if self._geocode_together else (dataset,)
+        if datasets not in self._address_books:
+            pairs = (getattr(self, name).select(*FEED_COORDINATES[name]) for name in datasets)
+            self._address_books[datasets] = AddressBook(self.register, *pairs)
+        return self._address_books[datasets]
+
+    def addressed(self, dataset: str) -> DataFrame:
+        """The bronze 'listings' or 'crimes' with their address and zip_code."""
+        return self.addresses(dataset).attach(getattr(self, dataset), FEED_COORDINATES[dataset])
+
     @cached_property
     def crime_events(self) -> DataFrame:
         """The silver crimes without their three gap columns, which few jobs need."""
-        return locate_crimes(trim_crimes(self.crimes), self.register)
+        return locate_crimes(self.trimmed("crimes"), self.addresses("crimes"))
 
     @cached_property
     def zip_figures(self) -> DataFrame:
@@ -74,7 +95,7 @@ class Inputs:
     @cached_property
     def zipped_listings(self) -> DataFrame:
         """One typed row per listing, with its zip_code."""
-        return type_listings(with_address(self.listings, self.register), keep=["zip_code"])
+        return type_listings(self.addressed("listings"), keep=["zip_code"])
 
     @cached_property
     def typed_crimes(self) -> DataFrame:
@@ -84,7 +105,7 @@ class Inputs:
     @cached_property
     def zipped_crimes(self) -> DataFrame:
         """One typed row per report, with its zip_code."""
-        return type_crimes(with_address(self.crimes, self.register, "lat", "lon"), keep=["zip_code"])
+        return type_crimes(self.addressed("crimes"), keep=["zip_code"])
 
     @cached_property
     def typed_comments(self) -> DataFrame:

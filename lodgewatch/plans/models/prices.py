@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.combine import join_by_zip, join_lookup
-from lodgewatch.operators.geocoding import with_address
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.plans.typed.transforms import type_listings
 from lodgewatch.scratch import materialize
@@ -53,8 +52,8 @@ def predict_prices(listings: DataFrame, zip_figures: DataFrame) -> DataFrame:
 
 def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn nightly prices from four fifths of the priced listings, and price the held-out fifth."""
-    data = Inputs(spark, data_dir)
-    priced = type_listings(with_address(data.listings, data.register), keep=["zip_code", "name"]).dropna(subset="price")
+    data = Inputs(spark, data_dir, geocode_together=True)
+    priced = type_listings(data.addressed("listings"), keep=["zip_code", "name"]).dropna(subset="price")
     for_training = F.col("listing_id") % HOLD_OUT_EVERY != 0
     predicted = predict_prices(priced.withColumn("known_price", F.when(for_training, F.col("price"))), data.zip_figures)
     return predicted.where("known_price IS NULL").select("listing_id", "price", "predicted_price")

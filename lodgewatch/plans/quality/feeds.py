@@ -10,10 +10,10 @@ from lodgewatch.functions.parsing import is_number, to_integer, to_number
 from lodgewatch.functions.text import MISSING_TEXT
 from lodgewatch.operators.cleaning import is_missing
 from lodgewatch.operators.combine import union_all
-from lodgewatch.operators.geocoding import Geocoder, with_address
+from lodgewatch.operators.geocoding import AddressBook
 from lodgewatch.plans.inputs import LISTINGS_SCRAPED_ON, Inputs, output_path
 from lodgewatch.plans.silver.transforms import require_feed
-from lodgewatch.schemas import FEED_COLUMNS
+from lodgewatch.schemas import FEED_COLUMNS, FEED_COORDINATES
 from lodgewatch.session import run_side_by_side
 from lodgewatch.sources import files
 from lodgewatch.sources.tables import overwrite_table
@@ -22,16 +22,16 @@ from lodgewatch.sources.tables import overwrite_table
 PLACEHOLDER = r"(?i)^\s*+(?:none|nan|n/a)?\s*+\z"
 
 
-def rejected_rows(dataset: str, bronze: DataFrame, geocoder: Geocoder) -> DataFrame:
+def rejected_rows(dataset: str, bronze: DataFrame, addresses: AddressBook) -> DataFrame:
     """The bronze rows that silver drops, whole, each with the first `reason` that applies."""
     columns = FEED_COLUMNS[dataset]
     rows = require_feed(bronze, dataset).select(*columns)
     not_located = {"no_address": F.isnull("address"), "no_zip": F.isnull("zip_code")}
     if dataset == "listings":
-        rows = with_address(rows, geocoder)
+        rows = addresses.attach(rows)
         faults = {f"bad_{axis}": F.isnull(to_number(axis)) for axis in ("latitude", "longitude")} | not_located
     elif dataset == "crimes":
-        rows = with_address(rows, geocoder, "lat", "lon")
+        rows = addresses.attach(rows, FEED_COORDINATES[dataset])
         faults = not_located | {"no_victim_sex": is_missing("vict_sex", [MISSING_TEXT])}
     else:
         faults = {"bad_listing_id": F.isnull(to_integer("listing_id"))}
@@ -85,11 +85,11 @@ def reconcile_reviews(listings: DataFrame, comments: DataFrame, scraped_on: date
 
 def silver_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every bronze row that silver drops, and list each one's key and reason."""
-    data = Inputs(spark, data_dir)
-    bronze, register, folder = data.feeds, data.register, output_path(spark, output_dir, "rejects")
+    data = Inputs(spark, data_dir, geocode_together=True)
+    bronze, addresses, folder = data.feeds, data.addresses("crimes"), output_path(spark, output_dir, "rejects")
 
     def quarantine(dataset: str) -> DataFrame:
-        stored = overwrite_table(rejected_rows(dataset, bronze[dataset], register), files.join(folder, dataset))
+        stored = overwrite_table(rejected_rows(dataset, bronze[dataset], addresses), files.join(folder, dataset))
         return stored.selectExpr(f"'{dataset}' AS dataset", f"{FEED_COLUMNS[dataset][0]} AS record_key", "reason")
 
     return union_all(run_side_by_side(spark, quarantine, bronze).values())

@@ -57,11 +57,11 @@ def correlate_prices(listings: DataFrame, zip_figures: DataFrame) -> DataFrame:
 
 def zip_rental_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each zip's rental supply and median price beside its crime figures."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, geocode_together=True)
     return rental_market(data.zipped_listings, data.zip_figures)
 
 
 def price_crime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per room type, whether nightly prices rise with the time between crimes in the listing's zip."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, geocode_together=True)
     return correlate_prices(data.zipped_listings, data.zip_figures)

@@ -17,6 +17,6 @@ def profile_listings(listings: DataFrame, comments: DataFrame, zip_figures: Data
 
 def listing_area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing with what its guests wrote and how often crime happens in its zip."""
-    data = Inputs(spark, data_dir)
-    listings = build_listings(data.listings, data.register)
-    return profile_listings(listings, build_comments(data.comments), data.zip_figures)
+    data = Inputs(spark, data_dir, geocode_together=True)
+    listings = build_listings(data.trimmed("listings"), data.addresses("listings"))
+    return profile_listings(listings, build_comments(data.trimmed("comments")), data.zip_figures)

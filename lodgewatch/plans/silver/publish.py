@@ -18,42 +18,41 @@ COMMENTS_PER_PAGE = 100
 
 
 def publish_silver(
-    spark: SparkSession, bronze: Mapping[str, DataFrame], geocoder: Geocoder, config: PipelineConfig
+    spark: SparkSession, trimmed: Mapping[str, DataFrame], geocoder: Geocoder, config: PipelineConfig
 ) -> dict[str, DataFrame]:
-    """Overwrite each dataset's silver table and return them as stored. A missing column stops all writes."""
-    for dataset, rows in bronze.items():
-        transforms.require_feed(rows, dataset)
+    """Overwrite the three silver tables from the trimmed feeds, and return them as stored."""
+    addresses = transforms.find_addresses(geocoder, trimmed["listings"], trimmed["crimes"])
 
     def publish(dataset: str) -> DataFrame:
-        rows = transforms.build_silver(dataset, bronze[dataset], geocoder)
+        rows = transforms.build_silver(dataset, trimmed[dataset], addresses)
         return overwrite_table(rows, config.datasets[dataset].silver, config.silver_format, config.file_count)
 
-    return run_side_by_side(spark, publish, bronze)
+    return run_side_by_side(spark, publish, trimmed)
 
 
 def silver_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the listings that could be given a street address and zip code."""
     data = Inputs(spark, data_dir)
-    rows = transforms.build_listings(data.listings, data.register)
+    rows = transforms.build_listings(data.trimmed("listings"), data.addresses("listings"))
     return overwrite_table(rows, output_path(spark, output_dir, "silver", "listings"))
 
 
 def silver_crimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the crimes with address, event time, gap since the zip's last crime and mean time between crimes."""
     data = Inputs(spark, data_dir)
-    rows = transforms.build_crimes(data.crimes, data.register)
+    rows = transforms.build_crimes(data.trimmed("crimes"), data.addresses("crimes"))
     return overwrite_table(rows, output_path(spark, output_dir, "silver", "crimes"))
 
 
 def silver_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one row per listing with all its guest comments in date order."""
-    rows = transforms.build_comments(Inputs(spark, data_dir).comments)
+    rows = transforms.build_comments(Inputs(spark, data_dir).trimmed("comments"))
     return overwrite_table(rows, output_path(spark, output_dir, "silver", "comments"))
 
 
 def silver_comment_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the same comments in pages of a hundred, so that no row grows with its listing."""
-    rows = transforms.build_comment_pages(Inputs(spark, data_dir).comments, COMMENTS_PER_PAGE)
+    rows = transforms.build_comment_pages(Inputs(spark, data_dir).trimmed("comments"), COMMENTS_PER_PAGE)
     return overwrite_table(rows, output_path(spark, output_dir, "silver", "comment_pages"))
 
 
@@ -61,7 +60,8 @@ def silver_column_catalog(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish all three silver tables and list the name, type and comment of every stored column."""
     data = Inputs(spark, data_dir)
     config = PipelineConfig.for_folders(data_dir, output_path(spark, output_dir))
+    trimmed = {dataset: data.trimmed(dataset) for dataset in config.datasets}
     return union_all(
         describe_columns(table).select(F.lit(dataset).alias("dataset"), "*")
-        for dataset, table in publish_silver(spark, data.feeds, data.register, config).items()
+        for dataset, table in publish_silver(spark, trimmed, data.register, config).items()
     )

@@ -15,6 +15,9 @@ from lodgewatch.plans.geocoding.service import service_geocoder
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.publish import publish_silver
 from lodgewatch.plans.silver.resumable import RefreshAttempt, publication_report
+from lodgewatch.plans.silver.transforms import trim_feed
+from lodgewatch.scratch import materialize
+from lodgewatch.session import run_side_by_side
 from lodgewatch.sources import files
 
 log = logging.getLogger(__name__)
@@ -32,7 +35,9 @@ class RunReport:
 def refresh_silver(spark: SparkSession, config: PipelineConfig) -> dict[str, DataFrame]:
     """Rebuild the silver tables from the bronze folders. Nothing is written unless all three folders are sound."""
     bronze = read_bronze(spark, config)
-    silver = publish_silver(spark, bronze, _geocoder(spark, config, bronze), config)
+    # Several passes follow, so each CSV folder is parsed once and its columns are kept as Parquet.
+    trimmed = run_side_by_side(spark, lambda name: materialize(trim_feed(bronze[name], name), name), bronze)
+    silver = publish_silver(spark, trimmed, _geocoder(spark, config, bronze), config)
     for name, dataset in config.datasets.items():
         log.info("Silver %s written to %s", name, dataset.silver)
     return silver

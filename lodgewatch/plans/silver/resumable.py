@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.combine import union_all
-from lodgewatch.operators.geocoding import Geocoder
+from lodgewatch.operators.geocoding import AddressBook, Geocoder
 from lodgewatch.plans.inputs import Inputs, output_path
-from lodgewatch.plans.silver.transforms import build_silver
+from lodgewatch.plans.silver.transforms import build_silver, find_addresses, trim_feed
 from lodgewatch.schemas import DATASETS
 from lodgewatch.sources import files
 
@@ -69,6 +69,11 @@ class RefreshAttempt:
     def __init__(self, spark: SparkSession, root: str, run: str, bronze: Mapping[str, DataFrame], geocoder: Geocoder):
         self._spark, self._root, self._run = spark, root, run
         self._bronze, self._geocoder = bronze, geocoder
+        self._trimmed = {dataset: trim_feed(rows, dataset) for dataset, rows in bronze.items()}
+
+    @cached_property
+    def _addresses(self) -> AddressBook:
+        return find_addresses(self._geocoder, self._trimmed["listings"], self._trimmed["crimes"])
 
     @cached_property
     def number(self) -> int:
@@ -82,9 +87,8 @@ class RefreshAttempt:
 
     def write(self, dataset: str) -> Edition:
         """Build and store a table without showing it to readers."""
-        bronze = self._bronze[dataset]
-        edition = Edition(dataset, self._run, self.number, bronze.count())
-        build_silver(dataset, bronze, self._geocoder).write.parquet(edition.path(self._root))
+        edition = Edition(dataset, self._run, self.number, self._bronze[dataset].count())
+        build_silver(dataset, self._trimmed[dataset], self._addresses).write.parquet(edition.path(self._root))
         return edition
 
     def publish(self, edition: Edition) -> None:

@@ -1,4 +1,4 @@
-"""The rules that turn bronze rows into silver rows."""
+"""The rules that turn bronze rows into silver rows. `trim_feed` comes first; the other steps take its rows."""
 
 from pyspark.sql import DataFrame
 
@@ -16,29 +16,32 @@ from lodgewatch.operators.cleaning import (
 )
 from lodgewatch.operators.collect import collect_in_order, collect_pages
 from lodgewatch.operators.gaps import gap_statistics, half_day_slots, with_gaps
-from lodgewatch.operators.geocoding import Geocoder, with_address
+from lodgewatch.operators.geocoding import AddressBook, Geocoder
 from lodgewatch.plans.silver.dictionary import COLUMN_COMMENTS
 from lodgewatch.schemas import FEED_COLUMNS
 
-# The bronze columns that silver keeps, with their silver names.
-LISTING_NAMES = {
-    "id": "id",
-    "name": "description",
-    "latitude": "latitude",
-    "longitude": "longitude",
-    "room_type": "room_type",
-    "price": "price",
-}
-CRIME_NAMES = {
-    "dr_no": "id_crime",
-    "date_occ": "date_occur",
-    "time_occ": "time_occur",
-    "crm_cd": "crime_code",
-    "crm_cd_desc": "crime_description",
-    "vict_age": "vict_age",
-    "vict_sex": "vict_sex",
-    "lat": "latitude",
-    "lon": "longitude",
+# The bronze columns that silver uses, with their silver names.
+SILVER_NAMES = {
+    "listings": {
+        "id": "id",
+        "name": "description",
+        "latitude": "latitude",
+        "longitude": "longitude",
+        "room_type": "room_type",
+        "price": "price",
+    },
+    "crimes": {
+        "dr_no": "id_crime",
+        "date_occ": "date_occur",
+        "time_occ": "time_occur",
+        "crm_cd": "crime_code",
+        "crm_cd_desc": "crime_description",
+        "vict_age": "vict_age",
+        "vict_sex": "vict_sex",
+        "lat": "latitude",
+        "lon": "longitude",
+    },
+    "comments": {"listing_id": "listing_id", "date": "date", "id": "id", "comments": "text"},
 }
 
 # The silver crime columns that depend on nothing but the report itself.
@@ -53,24 +56,28 @@ def require_feed(bronze: DataFrame, dataset: str) -> DataFrame:
     return require_columns(bronze, FEED_COLUMNS[dataset], f"Bronze {dataset}")
 
 
-def build_listings(listings: DataFrame, geocoder: Geocoder) -> DataFrame:
+def trim_feed(bronze: DataFrame, dataset: str) -> DataFrame:
+    """The columns of a complete feed that silver uses, under their silver names."""
+    return project(require_feed(bronze, dataset), SILVER_NAMES[dataset])
+
+
+def find_addresses(geocoder: Geocoder, *trimmed: DataFrame) -> AddressBook:
+    """Look up the coordinates of trimmed listings, crimes or both."""
+    return AddressBook(geocoder, *(rows.select(*PLACE) for rows in trimmed))
+
+
+def build_listings(trimmed: DataFrame, addresses: AddressBook) -> DataFrame:
     """The listings whose coordinates lead to a zip code, with their street address. Repeated rows stay."""
-    trimmed = project(require_feed(listings, "listings"), LISTING_NAMES)
-    located = drop_missing(with_address(trimmed, geocoder), "zip_code").withColumnRenamed("address", "listing_address")
+    located = drop_missing(addresses.attach(trimmed), "zip_code").withColumnRenamed("address", "listing_address")
     cleaned = drop_unparseable(located, PLACE).withColumns(
         {name: null_to_text(name) for name in ("description", "room_type")}
     )
     return with_column_comments(cleaned, COLUMN_COMMENTS["listings"])
 
 
-def trim_crimes(crimes: DataFrame) -> DataFrame:
-    """The nine columns of the crime feed that silver uses, under their silver names."""
-    return project(require_feed(crimes, "crimes"), CRIME_NAMES)
-
-
-def locate_crimes(trimmed: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """The reports of `trim_crimes` that have a victim's sex and a zip code, in the `EVENT_COLUMNS`."""
-    located = with_address(drop_missing(trimmed, "vict_sex", [MISSING_TEXT]), geocoder)
+def locate_crimes(trimmed: DataFrame, addresses: AddressBook) -> DataFrame:
+    """The reports that have a victim's sex and a zip code, in the `EVENT_COLUMNS`."""
+    located = addresses.attach(drop_missing(trimmed, "vict_sex", [MISSING_TEXT]))
     located = drop_missing(located, "zip_code").withColumnRenamed("address", "crime_address")
     timed = compute_once(located, {"occur_timestamp": assemble_timestamp("date_occur", "time_occur")})
     return timed.select(*EVENT_COLUMNS)
@@ -84,9 +91,9 @@ def add_crime_gaps(events: DataFrame) -> DataFrame:
     return with_column_comments(spaced, COLUMN_COMMENTS["crimes"])
 
 
-def build_crimes(crimes: DataFrame, geocoder: Geocoder) -> DataFrame:
+def build_crimes(trimmed: DataFrame, addresses: AddressBook) -> DataFrame:
     """The silver crimes. Reports are dropped before gaps are measured, so they never shorten one."""
-    return add_crime_gaps(locate_crimes(trim_crimes(crimes), geocoder))
+    return add_crime_gaps(locate_crimes(trimmed, addresses))
 
 
 def zip_figures(events: DataFrame) -> DataFrame:
@@ -104,25 +111,24 @@ def zip_figures(events: DataFrame) -> DataFrame:
     )
 
 
-def _comment_texts(comments: DataFrame) -> DataFrame:
+def _comment_texts(trimmed: DataFrame) -> DataFrame:
     """Comments without the fragments of split records, whose listing_id is no integer."""
-    kept = keep_integer_keys(require_feed(comments, "comments"), "listing_id")
-    return kept.select("listing_id", "date", "id", null_to_text("comments").alias("text"))
+    return keep_integer_keys(trimmed, "listing_id").withColumn("text", null_to_text("text"))
 
 
-def build_comments(comments: DataFrame) -> DataFrame:
+def build_comments(trimmed: DataFrame) -> DataFrame:
     """One row per listing_id with all its comments, ordered by date, id and text."""
-    collected = collect_in_order(_comment_texts(comments), "listing_id", "text", ["date", "id"], "all_comments")
+    collected = collect_in_order(_comment_texts(trimmed), "listing_id", "text", ["date", "id"], "all_comments")
     return with_column_comments(collected, COLUMN_COMMENTS["comments"])
 
 
-def build_comment_pages(comments: DataFrame, page_size: int) -> DataFrame:
+def build_comment_pages(trimmed: DataFrame, page_size: int) -> DataFrame:
     """The arrays of `build_comments` in numbered pages of at most `page_size` comments."""
-    return collect_pages(_comment_texts(comments), "listing_id", "text", ["date", "id"], "comments", page_size)
+    return collect_pages(_comment_texts(trimmed), "listing_id", "text", ["date", "id"], "comments", page_size)
 
 
-def build_silver(dataset: str, bronze: DataFrame, geocoder: Geocoder) -> DataFrame:
+def build_silver(dataset: str, trimmed: DataFrame, addresses: AddressBook) -> DataFrame:
     """The silver rows of the named dataset."""
     if dataset == "comments":
-        return build_comments(bronze)
-    return {"listings": build_listings, "crimes": build_crimes}[dataset](bronze, geocoder)
+        return build_comments(trimmed)
+    return {"listings": build_listings, "crimes": build_crimes}[dataset](trimmed, addresses)

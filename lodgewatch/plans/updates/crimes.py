@@ -69,7 +69,8 @@ def revise_months(table: PartitionedTable, updates: DataFrame) -> DataFrame:
     """
     report = f"struct({', '.join(CRIME_COLUMNS)})"
     incoming = winning_updates(updates).selectExpr("dr_no", f"if(withdrawn, NULL, {report}) AS new")
-    outgoing = table.read().join(updates, "dr_no", "semi").selectExpr("dr_no", f"{report} AS old")
+    updated = updates.select("dr_no").distinct()
+    outgoing = table.read().join(updated, "dr_no", "semi").selectExpr("dr_no", f"{report} AS old")
     revisions = materialize(incoming.join(outgoing, "dr_no", "left").where("NOT old <=> new"), "revisions")
     old_rows, new_rows = (revisions.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.operators.geocoding import Geocoder
 from lodgewatch.plans.inputs import Inputs, output_path
-from lodgewatch.plans.silver.transforms import EVENT_COLUMNS, add_crime_gaps, locate_crimes, trim_crimes
+from lodgewatch.plans.silver.transforms import EVENT_COLUMNS, add_crime_gaps, find_addresses, locate_crimes, trim_feed
 from lodgewatch.plans.updates.crimes import REPORT_VERSION
 from lodgewatch.scratch import materialize
 from lodgewatch.sources import files
@@ -61,7 +61,8 @@ class IncrementalSilverCrimes:
         return self._stored_table().read()
 
     def _locate(self, crimes: DataFrame) -> DataFrame:
-        return locate_crimes(trim_crimes(crimes), self._geocoder)
+        trimmed = trim_feed(crimes, "crimes")
+        return locate_crimes(trimmed, find_addresses(self._geocoder, trimmed))
 
     def _stored_table(self) -> PartitionedTable:
         layout = files.read_note(self._spark, self.path, _LAYOUT)

@@ -21,6 +21,9 @@ COMMENT_COLUMNS = ("listing_id", "id", "date", "reviewer_id", "reviewer_name", "
 FEED_COLUMNS = {"listings": LISTING_COLUMNS, "crimes": CRIME_COLUMNS, "comments": COMMENT_COLUMNS}
 DATASETS = tuple(FEED_COLUMNS)
 
+# Where the feeds that have places keep their latitude and longitude.
+FEED_COORDINATES = {"listings": ("latitude", "longitude"), "crimes": ("lat", "lon")}
+
 # An update is a whole new version of a report, or its withdrawal.
 CRIME_UPDATE_SCHEMA = "update_id bigint, received_at timestamp_ntz, withdrawn boolean, " + ", ".join(
     f"{name} string" for name in CRIME_COLUMNS

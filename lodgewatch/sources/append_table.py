@@ -20,19 +20,16 @@ class AppendTable:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._schema = schema
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Store `rows` as the batch of that number, or else as the next one."""
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Store `rows` as the batch of that number, or else as the next one, and return them as stored."""
         if number is None:
             taken = [name for name in files.list_names(self.spark, self.path) if name.startswith("batch=")]
             number = max((int(name.removeprefix("batch=")) + 1 for name in taken), default=0)
         rows.select(self.columns).write.mode("overwrite").parquet(batch_folder(self.path, number))
+        return self.spark.read.schema(self._schema).parquet(batch_folder(self.path, number))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows stored so far, or those of the batches `before` a number."""
         paths = [self.path] if files.exists(self.spark, self.path) else []
         rows = self.spark.read.schema(f"{self._schema}, batch bigint").parquet(*paths)
         return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
-
-    def read_batch(self, number: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self.spark.read.schema(self._schema).parquet(batch_folder(self.path, number))

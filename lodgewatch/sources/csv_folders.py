@@ -26,12 +26,14 @@ RECORDS_PER_FILE = 500_000
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read plain or gzip CSV files as text columns.
 
-    The columns are those of the header unless they are declared. A file whose header differs fails the read.
+    The columns are those of the header unless they are declared. A file whose header differs fails the read. A
+    column without a name, which is how data frames write their index, is left out.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
-    if columns is not None:
-        reader = reader.schema(text_schema(columns))
-    return reader.csv(path)
+    options = {**DIALECT, "multiLine": True, "enforceSchema": False}
+    if columns is None:
+        header = spark.read.options(**options).csv(path, header=False).first()
+        columns = [name or "" for name in header or ()]
+    return spark.read.options(**options).schema(text_schema(columns)).csv(path).drop("")
 
 
 def overwrite_csv(rows: DataFrame, path: str, compression: str = "none", file_count: int | None = None) -> None:

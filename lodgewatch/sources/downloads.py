@@ -29,33 +29,34 @@ def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int, bytes | N
 
 
 def download(requests: DataFrame) -> DataFrame:
-    """Add `status_code` and `content` to rows with a `url`."""
-    get = F.udf(http_get, "status_code int, content binary").asNondeterministic()
-    return requests.withColumn("answer", get("url")).select(*requests.columns, "answer.*")
+    """Add `fetched_at`, `status_code` and `content` to rows with a `url`. Every evaluation fetches anew."""
+    get = F.udf(http_get, "status_code int, content binary", useArrow=False).asNondeterministic()
+    answered = requests.withColumn("answer", get("url"))
+    return answered.selectExpr(*requests.columns, "localtimestamp() AS fetched_at", "answer.*")
 
 
-def read_landed_files(spark: SparkSession, dataset: str, path: str) -> DataFrame:
-    """The files at a storage path or pattern, as if they had just been downloaded."""
-    landed = spark.read.format("binaryFile").load(path)
-    return landed.selectExpr(f"'{dataset}' AS dataset", "path AS url", f"{HTTP_OK} AS status_code", "content")
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at a storage path or pattern, in the shape of successful downloads."""
+    return spark.read.format("binaryFile").load(path).selectExpr(
+        "path AS url", "cast(modificationTime AS timestamp_ntz) AS fetched_at", f"{HTTP_OK} AS status_code", "content"
+    )
 
 
 def fetch_feed_files(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Fetch each dataset's web addresses and storage paths, once.
+    """The files of each dataset. Web addresses are fetched once and stored; storage paths are read where they lie.
 
     File ids are negative, which keeps them apart from those of a table of earlier downloads.
     """
-    wanted = [(dataset, url) for dataset, addresses in urls.items() for url in addresses]
-    on_web = [(dataset, url) for dataset, url in wanted if url.startswith(("http://", "https://"))]
-    parts = [read_landed_files(spark, *location) for location in wanted if location not in on_web]
+    parts, on_web = [], []
+    for dataset, addresses in urls.items():
+        for position, url in enumerate(addresses):
+            if url.startswith(("http://", "https://")):
+                on_web.append((dataset, position, url))
+            else:
+                origin = {"dataset": F.lit(dataset), "position": F.lit(position)}
+                parts.append(read_landed_files(spark, url).withColumns(origin))
     if on_web:
-        parts.append(download(spark.createDataFrame(on_web, "dataset string, url string").repartition(len(on_web))))
-    fetched = union_all(parts).selectExpr(
-        "-1 - monotonically_increasing_id() AS file_id",
-        "dataset",
-        "url",
-        "localtimestamp() AS fetched_at",
-        "status_code",
-        "content",
-    )
-    return materialize(fetched, "downloads")
+        requests = spark.createDataFrame(on_web, "dataset string, position int, url string")
+        parts.append(materialize(download(requests.repartition(len(on_web))), "downloads"))
+    file_id = F.expr("-1 - shiftrightunsigned(xxhash64(dataset, position, url), 1)")
+    return union_all(parts).withColumn("file_id", file_id).drop("position")

@@ -3,9 +3,6 @@
 Spark's CSV reader wants files and cannot reject one file as a whole, so the bytes take another way. A small Python
 helper inflates each file and cuts it into blocks of whole records. Spark spreads the blocks over the cluster and
 does all the parsing, so one huge file does not end up as one task's work.
-
-CSV here means commas, records that end in LF or CRLF, and quoted fields that may hold commas, line breaks and
-doubled quotes. A backslash, a lone CR and a quote that does not open its field are ordinary characters.
 """
 
 import codecs
@@ -17,9 +14,10 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgewatch.functions import csv_text
 from lodgewatch.schemas import FEED_COLUMNS
 from lodgewatch.scratch import materialize
 
@@ -33,15 +31,7 @@ HTTP_OK = 200
 BLOCK_BYTES = 256 * 1024
 BATCH_BYTES = 16 * 1024 * 1024
 
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-# Like a field, but a quote that never closes takes the rest of the text.
-_LOOSE_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_UNQUOTED}'
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)"
-_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD}\r?\n)*+".encode())
-
+_WHOLE_RECORDS = re.compile(rf'(?:(?:[^"\n]++|{csv_text.QUOTED}|{csv_text.STRAY_QUOTE})*+\n)*+'.encode())
 _BLOCK_COLUMNS = ("block_number", "block", "bad_gzip")
 
 
@@ -100,22 +90,6 @@ def unpack(feed_files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return downloads.mapInArrow(partial(_unpack_batches, block_bytes=block_bytes), schema).hint("rebalance")
 
 
-def _records() -> Column:
-    return F.regexp_extract_all(F.col("block").cast("string"), F.lit(_NEXT_RECORD), 1)
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_LOOSE_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _value(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty."""
-    inside = F.replace(F.regexp_extract(field, f'^"({_IN_QUOTES})', 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, f'(?s)^"{_IN_QUOTES}"?+(.*)', 1)
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
 def judge(blocks: DataFrame) -> DataFrame:
     """One row per file of `unpack`, with its `header`, its `outcome` and, if that is 'ok', its number of `records`.
 
@@ -123,19 +97,18 @@ def judge(blocks: DataFrame) -> DataFrame:
     for an unknown dataset), or 'bad_csv' for an unclosed quote or a record wider than the header.
     """
     file_columns = [name for name in blocks.columns if name not in _BLOCK_COLUMNS]
-    measured = blocks.withColumn("lines", _records()).select(
+    text = F.col("block").cast("string")
+    measured = blocks.withColumn("outline", csv_text.outline(text)).select(
         *file_columns,
         "bad_gzip",
-        F.expr("NOT is_valid_utf8(string(block)) AS bad_encoding"),
-        F.expr("if(size(lines) > 0, struct(block_number, lines[0] AS line), NULL) AS opening"),
-        F.size("lines").alias("line_count"),
-        F.array_max(F.transform("lines", lambda line: F.size(_fields(line)))).alias("width"),
-        (~F.try_element_at("lines", F.lit(-1)).rlike(rf"^{_RECORD}\z")).alias("unclosed"),
+        (~F.is_valid_utf8(text)).alias("bad_encoding"),
+        F.struct("block_number", csv_text.first_record(text).alias("line")).alias("opening"),
+        *csv_text.measures(F.col("outline")),
     )
     totals = measured.groupBy(*file_columns).agg(
         *(F.max(name).alias(name) for name in ("bad_gzip", "bad_encoding", "unclosed", "width")),
         F.sum("line_count").alias("line_count"),
-        F.min("opening").alias("opening"),
+        F.expr("min(opening) FILTER (WHERE line_count > 0)").alias("opening"),
     )
     has_columns = F.lit(False)
     for dataset, names in FEED_COLUMNS.items():
@@ -150,7 +123,7 @@ def judge(blocks: DataFrame) -> DataFrame:
         WHEN unclosed OR width > size(header) THEN 'bad_csv'
         ELSE 'ok' END"""
     return (
-        totals.withColumn("header", F.transform(_fields(F.col("opening.line")), _value))
+        totals.withColumn("header", csv_text.fields(F.col("opening.line")))
         .withColumn("has_columns", has_columns)
         .withColumn("outcome", F.expr(outcome))
         .withColumn("records", F.expr("if(outcome = 'ok', line_count - 1, NULL)"))
@@ -169,14 +142,14 @@ class JudgedFeeds:
         """The data records of the dataset's sound files, in its own columns. `files` narrows down `self.files`."""
         columns = FEED_COLUMNS[dataset]
         of_dataset = F.col("dataset") == dataset
-        positions = ", ".join(f"int(array_position(header, '{name}'))" for name in columns)
+        positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
         layouts = (self.files if files is None else files).where(of_dataset & (F.col("outcome") == "ok"))
+        lines = F.posexplode(csv_text.records(F.col("block").cast("string"))).alias("line_number", "line")
         return (
             self._blocks.where(of_dataset)
             .join(layouts.selectExpr("file_id", "header_block", f"array({positions}) AS positions"), "file_id")
-            .select("positions", "block_number", "header_block", F.posexplode(_records()).alias("line_number", "line"))
+            .select("positions", "block_number", "header_block", lines)
             .where("block_number > header_block OR line_number > 0")
-            .select("positions", _fields(F.col("line")).alias("fields"))
-            .select(F.transform("positions", lambda at: _value(F.try_element_at("fields", at))).alias("ordered"))
-            .selectExpr(*(f"ordered[{position}] AS {name}" for position, name in enumerate(columns)))
+            .select("positions", csv_text.fields(F.col("line")).alias("fields"))
+            .selectExpr(*(f"nullif(get(fields, positions[{at}]), '') AS {name}" for at, name in enumerate(columns)))
         )

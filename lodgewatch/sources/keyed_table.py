@@ -37,7 +37,7 @@ class KeyedTable:
         def load(names: list[str]) -> DataFrame:
             reader = self.spark.read.schema(f"{self._schema}, batch_number bigint, removed boolean")
             rows = reader.parquet(*(files.join(self.path, name) for name in names))
-            return rows if keys is None else self._match(rows, keys, "semi")
+            return rows if keys is None else self._match(rows, keys.select(self.key).distinct(), "semi")
 
         current = self._current_folders(before)
         rows = load([name for name in current if name.endswith("whole")])

@@ -7,7 +7,7 @@ from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.operators.gaps import gap_statistics, half_day_slots, merge_slots
 from lodgewatch.operators.geocoding import Geocoder
 from lodgewatch.plans.inputs import Inputs, output_path
-from lodgewatch.plans.silver.transforms import locate_crimes, trim_crimes
+from lodgewatch.plans.silver.transforms import find_addresses, locate_crimes, trim_feed
 from lodgewatch.plans.typed.transforms import parse_crimes
 from lodgewatch.schemas import CRIME_COLUMNS, text_schema
 from lodgewatch.scratch import materialize
@@ -32,10 +32,10 @@ class CrimeEnricher(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return trim_crimes(stream).dropDuplicates(["id_crime"])
+        return trim_feed(stream, "crimes").dropDuplicates(["id_crime"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._table.append(locate_crimes(batch, self._geocoder), number)
+        self._table.append(locate_crimes(batch, find_addresses(self._geocoder, batch)), number)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -66,11 +66,12 @@ class ZipGapTracker(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return trim_crimes(stream)
+        return trim_feed(stream, "crimes")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         keys = ["zip_code"]
-        arrived = materialize(half_day_slots(locate_crimes(batch, self._geocoder), keys, "occur_timestamp"), "slots")
+        events = locate_crimes(batch, find_addresses(self._geocoder, batch))
+        arrived = materialize(half_day_slots(events, keys, "occur_timestamp"), "slots")
         self._slots.merge(merge_slots(self._slots.read(number, keys=arrived).unionByName(arrived), keys), number)
 
         affected = join_by_zip(self._slots.read(), arrived.select("zip_code").distinct(), "semi")

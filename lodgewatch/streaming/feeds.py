@@ -37,8 +37,8 @@ class FeedLoader(StreamJob):
         new = first_copies.join(self.ledger.read(before=number).where("action = 'loaded'"), content, "anti")
         action = "CASE WHEN is_new THEN 'loaded' WHEN outcome = 'ok' THEN 'skipped' ELSE 'rejected' END"
         decided = feeds.files.join(new.selectExpr("file_id", "true AS is_new"), "file_id", "left")
-        self.ledger.append(decided.withColumn("action", F.expr(action)), number)
-        loading = feeds.files.join(self.ledger.read_batch(number).where("action = 'loaded'"), "file_id", "semi")
+        entries = self.ledger.append(decided.withColumn("action", F.expr(action)), number)
+        loading = feeds.files.join(entries.where("action = 'loaded'"), "file_id", "semi")
 
         def append(dataset: str) -> None:
             overwrite_csv(feeds.records(dataset, loading), batch_folder(self.path("bronze", dataset), number))

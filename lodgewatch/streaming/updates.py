@@ -86,7 +86,7 @@ class ListingAlerter(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         near = self._buildings.within(batch.distinct()).select("id_crime", *POINT).distinct()
-        sent = self._alerts.read(before=number).join(batch, "id_crime", "semi")
+        sent = self._alerts.read(before=number).join(batch.select("id_crime").distinct(), "id_crime", "semi")
         self._alerts.append(near.join(self._homes, list(POINT)).join(sent, ["listing_id", "id_crime"], "anti"), number)
 
     def result(self) -> DataFrame:

@@ -23,7 +23,7 @@ ODD_DAYS = [None, "", "2023-02-29", "2023-2-3", "03/04/2023", "0000-01-01", " 20
 ODD_CLOCKS = [None, "", "5", "430", "0230", "2400", "1260", "12:30", "430.0", " 430", "12300"]
 ODD_TEXTS = [
     None, "", "None", " padded ", "two\nlines", "lone\rreturn", "both\r\nends", 'a "quote", a comma', "slash\\",
-    '\\"', "#hash", "🙂 ＡＢＣ", "café CAFÉ", '"',
+    '\\"', "#hash", "🙂 ＡＢＣ", "cafe\u0301 CAFÉ", '"',
 ]
 ODD_ADDRESSES = [
     None, "Hill Rd", "ca 90001", "CA  90001", "CA\t00501", "FINCA 12345, CA 90016", "CA 900161", "NV 89001",

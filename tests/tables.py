@@ -61,7 +61,7 @@ def _arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
     """A DataFrame of tuples or records. `schema` is a list of columns or the name of a table."""
-    return spark.createDataFrame(_arrow_table(schema, rows))
+    return spark.createDataFrame(_arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:

@@ -48,7 +48,7 @@ def test_the_quota_goes_to_the_busiest_places_and_none_is_paid_for_twice(crimes,
 
     answers = fetch_addresses(demand, failing_service({}), reply_log, UNLIMITED)
     assert latitudes(reply_log.read()) == dict.fromkeys(range(1, 6), 1)
-    zips = Counter(row.zip_code for row in with_address(crimes, KnownAddresses(answers), "lat", "lon").collect())
+    zips = Counter(row.zip_code for row in with_address(crimes, KnownAddresses(answers), ("lat", "lon")).collect())
     assert zips == {"90001": 15, None: 1}
 
 

@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows, runs, stored
 from tests.plain_csv import read_dataset, read_file
 from tests.tables import as_csv, comment, feed_file, frame
 
-PIECES = ["a", "bc", "é", "🙂", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "\t", "\0", "﻿", " "]
+PIECES = ["a", "bc", "é", "🙂", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "\t", "\0", "\ufeff", "\u2028"]
 
 
 @runs("feed_file_audit", "awkward", "sample")

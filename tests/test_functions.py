@@ -14,7 +14,7 @@ from tests.tables import frame
 OF_ONE_TEXT = {
     to_number: {
         "34.05": 34.05, ".5": 0.5, "5.": 5.0, "1E-3": 0.001, " +1.5\t": 1.5, "-INF": -math.inf, "1e999": math.inf,
-        **dict.fromkeys(["", "NaN", "n/a", "1,000", "1.0d", "0x10", "−3", "infinity", "1\n1", " 1", None]),
+        **dict.fromkeys(["", "NaN", "n/a", "1,000", "1.0d", "0x10", "−3", "infinity", "1\n1", "\u00a01", None]),
     },
     to_integer: {
         "07": 7, " -7\n": -7, "+7": 7, "9223372036854775807": 2**63 - 1,
@@ -30,9 +30,9 @@ OF_ONE_TEXT = {
         "FINCA 12345, CA 90016": "12345", **dict.fromkeys(["ca 90016", "CA  90016", "NV 89001", "CA 9001", None]),
     },
     null_to_text: {None: "None", "": "", "Loft": "Loft"},
-    squeeze_spaces: {" 100  MAIN\t ST\n": "100 MAIN ST", "a b": "a b"},
+    squeeze_spaces: {" 100  MAIN\t ST\n": "100 MAIN ST", "a\u00a0b": "a\u00a0b"},
     upper_ascii: {"straße é": "STRAßE é"},
-    words: {"Safe, l'été 2x": ["Safe", "l", "été", "x"], "café!": ["café"], "": []},
+    words: {"Safe, l'été 2x": ["Safe", "l", "été", "x"], "cafe\u0301!": ["cafe\u0301"], "": []},
 }
 
 

@@ -89,7 +89,7 @@ def test_catalog_lists_the_stored_comments(result):
 
 
 def test_a_second_run_leaves_the_same_tables_in_single_files(spark, config):
-    config = replace(config, single_file=True, silver_format="orc")
+    config = replace(config, single_file=True)
     run_pipeline(spark, config)
     report = run_pipeline(spark, config)
 
@@ -123,8 +123,14 @@ def test_a_missing_bronze_folder_or_column_stops_before_any_write(spark, config,
     assert not (tmp_path / "lake" / "silver").exists()
 
 
+def test_silver_takes_the_configured_format(spark, config):
+    lay_down_bronze(config, list(CRIME_COLUMNS))
+    refresh_silver(spark, replace(config, silver_format="orc"))
+    assert [spark.read.orc(dataset.silver).count() for dataset in config.datasets.values()] == [1, 2, 1]
+
+
 def test_stray_index_columns_are_ignored(spark, config):
-    lay_down_bronze(config, ["", "Unnamed: 0", *CRIME_COLUMNS])
+    lay_down_bronze(config, ["", "_c0", "Unnamed: 0", *CRIME_COLUMNS])
     crimes = refresh_silver(spark, config)["crimes"]
     assert (crimes.columns, crimes.count()) == (list(COLUMN_COMMENTS["crimes"]), 2)
 

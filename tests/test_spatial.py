@@ -86,6 +86,15 @@ def test_limit_and_ties_are_decided_in_millimetres(spark):
     assert sorted(found.select("rank", "point").collect()) == [(1, 4), (2, 2), (3, 3)]
 
 
+def test_a_block_at_the_very_limit_is_looked_into(spark):
+    limits = (250.0004, 250.0006, 250.003)
+    rows = [(kind, *north_of(HOME, away), 1) for kind, limit in enumerate(limits) for away in (230, limit, 270)]
+    points = frame(spark, "kind bigint, latitude double, longitude double, weight bigint", rows)
+    index = RangeIndex(points, RADIUS_M, merge_by(weight=F.sum), by=["kind"], capacity=1)
+    found = index.within(frame(spark, PROBE, [(0, kind, 0, *HOME) for kind in range(3)]))
+    assert dict(found.groupBy("kind").sum("weight").collect()) == {0: 2, 1: 1, 2: 1}
+
+
 def test_a_crowd_in_range_is_counted_without_listing_it(spark):
     crowd = spark.range(5000).selectExpr(
         f"{HOME[0]}D + id % 70 * 1e-6 AS latitude", f"{HOME[1]}D + id div 70 * 1e-6 AS longitude", "1L AS weight"
