@@ -1,11 +1,13 @@
 """Every entry point in one place. Each takes (spark, data_dir) and returns a DataFrame."""
 
+from lodgewatch.plans.bronze.drift import feed_header_drift
 from lodgewatch.plans.bronze.exports import bronze_comments_round_trip, crimes_export_by_area
 from lodgewatch.plans.bronze.landing import feed_file_audit, landing_to_bronze
 from lodgewatch.plans.crime.clusters import crime_density_clusters
 from lodgewatch.plans.crime.hot_spots import approx_frequent_locations, crime_hotspot_grid
 from lodgewatch.plans.crime.near_repeats import near_repeat_crimes
 from lodgewatch.plans.crime.offences import frequent_method_sets, victim_profile_cube, zip_top_crime_types
+from lodgewatch.plans.crime.rates import zip_crime_rate_change
 from lodgewatch.plans.crime.timing import crime_bursts, mtbc_by_crime_type, zip_crime_summary, zip_gap_distribution
 from lodgewatch.plans.crime.trends import zip_crime_spikes, zip_hour_weekday_profile, zip_monthly_trend
 from lodgewatch.plans.geocoding.cache import (
@@ -29,6 +31,7 @@ from lodgewatch.plans.quality.feeds import bronze_column_profile, review_count_r
 from lodgewatch.plans.quality.reports import duplicate_crime_reports, report_delay_by_area
 from lodgewatch.plans.rentals.hosts import host_licence_networks
 from lodgewatch.plans.rentals.market import price_crime_correlation, zip_rental_market
+from lodgewatch.plans.rentals.occupancy import listing_occupancy
 from lodgewatch.plans.rentals.price_bands import approx_price_quantiles
 from lodgewatch.plans.rentals.surroundings import comparable_listings, crimes_near_listing, safe_cheap_frontier
 from lodgewatch.plans.silver.area_profile import listing_area_profile
@@ -85,6 +88,7 @@ __all__ = [
     "crimes_upsert",
     "duplicate_crime_reports",
     "feed_file_audit",
+    "feed_header_drift",
     "frequent_method_sets",
     "geocode_agreement",
     "geocode_backlog",
@@ -96,6 +100,7 @@ __all__ = [
     "landing_to_silver",
     "listing_area_profile",
     "listing_coordinates",
+    "listing_occupancy",
     "listing_price_history",
     "listing_price_model",
     "listings_snapshot_merge",
@@ -129,6 +134,7 @@ __all__ = [
     "typed_listings",
     "victim_profile_cube",
     "zip_crime_forecast",
+    "zip_crime_rate_change",
     "zip_crime_segments",
     "zip_crime_spikes",
     "zip_crime_summary",

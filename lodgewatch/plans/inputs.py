@@ -13,8 +13,9 @@ from lodgewatch.scratch import new_folder
 from lodgewatch.sources import files
 from lodgewatch.sources.tables import read_table
 
-# The listings feed does not say when it was scraped.
+# The feeds do not say when they were taken.
 LISTINGS_SCRAPED_ON = date(2024, 3, 11)
+CRIMES_EXPORTED_ON = date(2024, 7, 1)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, *names: str) -> str:

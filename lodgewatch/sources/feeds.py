@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.functions import csv_text
@@ -90,6 +90,12 @@ def unpack(feed_files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return downloads.mapInArrow(partial(_unpack_batches, block_bytes=block_bytes), schema).hint("rebalance")
 
 
+def expected_header(dataset: str) -> Column:
+    """The column names of the feed that the column `dataset` names; null for an unknown one."""
+    headers = (F.when(F.col(dataset) == name, ",".join(columns)) for name, columns in FEED_COLUMNS.items())
+    return F.split(F.coalesce(*headers), ",")
+
+
 def judge(blocks: DataFrame) -> DataFrame:
     """One row per file of `unpack`, with its `header`, its `outcome` and, if that is 'ok', its number of `records`.
 
@@ -110,10 +116,7 @@ def judge(blocks: DataFrame) -> DataFrame:
         F.sum("line_count").alias("line_count"),
         F.expr("min(opening) FILTER (WHERE line_count > 0)").alias("opening"),
     )
-    has_columns = F.lit(False)
-    for dataset, names in FEED_COLUMNS.items():
-        absent = F.array_except(F.split(F.lit(",".join(names)), ","), "header")
-        has_columns |= (F.col("dataset") == dataset) & F.array_size(absent).eqNullSafe(0)
+    has_columns = F.array_size(F.array_except(expected_header("dataset"), "header")).eqNullSafe(0)
     outcome = f"""CASE
         WHEN status_code != {HTTP_OK} THEN 'http_error'
         WHEN is_empty THEN 'empty'
@@ -151,5 +154,6 @@ class JudgedFeeds:
             .select("positions", "block_number", "header_block", lines)
             .where("block_number > header_block OR line_number > 0")
             .select("positions", csv_text.fields(F.col("line")).alias("fields"))
-            .selectExpr(*(f"nullif(get(fields, positions[{at}]), '') AS {name}" for at, name in enumerate(columns)))
+            .selectExpr("transform(positions, at -> nullif(get(fields, at), '')) AS ordered")
+            .selectExpr(*(f"get(ordered, {at}) AS {name}" for at, name in enumerate(columns)))
         )

@@ -4,6 +4,7 @@ No job sets a watermark, because reports and comments arrive years late and all
 in RocksDB or in stored tables and never only in memory.
 """
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Queries start one at a time, because each borrows the session's settings for that moment.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in `folder`, and by default watches `folder`/inbox."""
@@ -67,7 +71,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.path("progress"))
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return writer.start()
 
     def backfill(self, rows: DataFrame, deliveries: int = BACKFILL_DELIVERIES) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.awkward import awkward_tables, crowded_tables
 from tests.comparison import Result, physical_plan
 from tests.tables import write_tables
 
-JOBS_AT_ONCE = 6
+JOBS_AT_ONCE = 4
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -27,6 +27,12 @@ SETTINGS = {
 }
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """One test starts the background jobs, and the others that wait for them go last."""
+    waiting = [item for item in items if "result" in item.fixturenames]
+    items[:] = [*waiting[:1], *(item for item in items if item not in waiting), *waiting[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = session_builder("tests").master("local[*]").config(map=SETTINGS).getOrCreate()

@@ -35,6 +35,12 @@ def split_records(text: str) -> tuple[list[list[str]], bool]:
     return records, in_quotes
 
 
+def read_text(file: Record) -> str:
+    """A feed file's content, inflated and decoded."""
+    content = gzip.decompress(file["content"]) if re.search(r"/\w.*gz", file["url"]) else file["content"]
+    return content.decode("utf-8-sig")
+
+
 def read_file(file: Record) -> tuple[str, list[Record]]:
     """A feed file's outcome and, if that is 'ok', its records."""
     if file["status_code"] != 200:
@@ -42,8 +48,7 @@ def read_file(file: Record) -> tuple[str, list[Record]]:
     if not file["content"]:
         return "empty", []
     try:
-        content = gzip.decompress(file["content"]) if re.search(r"/\w.*gz", file["url"]) else file["content"]
-        lines, unclosed = split_records(content.decode("utf-8-sig"))
+        lines, unclosed = split_records(read_text(file))
     except (OSError, EOFError, zlib.error):
         return "bad_gzip", []
     except UnicodeDecodeError:

@@ -1,17 +1,17 @@
 """Feed files are judged and loaded as a plain reader would. The broken files here are made up for the tests."""
 
 import gzip
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
-from lodgewatch.schemas import COMMENT_COLUMNS, DATASETS
+from lodgewatch.schemas import COMMENT_COLUMNS, DATASETS, FEED_COLUMNS
 from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, read_csv
 from lodgewatch.sources.downloads import NO_ANSWER, download, fetch_feed_files
 from lodgewatch.sources.feeds import JudgedFeeds, unpack
 from tests.comparison import assert_same_rows, runs, stored
-from tests.plain_csv import read_dataset, read_file
+from tests.plain_csv import read_dataset, read_file, read_text, split_records
 from tests.tables import as_csv, comment, feed_file, frame
 
 PIECES = ["a", "bc", "é", "🙂", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "\t", "\0", "\ufeff", "\u2028"]
@@ -44,6 +44,22 @@ def test_stream_loads_each_distinct_file_once(data_dir, result):
     assert_same_rows(result.rows, expected)
 
 
+@runs("feed_header_drift", "awkward", "large_sample")
+def test_drift_lists_each_header_of_the_readable_files(data_dir, result):
+    sightings, expected = defaultdict(list), []
+    for file in stored(data_dir, "feed_files"):
+        if file["dataset"] in DATASETS and read_file(file)[0] in ("ok", "bad_csv", "missing_column"):
+            for header in split_records(read_text(file))[0][:1]:
+                sightings[file["dataset"], *header].append(file["fetched_at"])
+    for (dataset, *header), times in sightings.items():
+        columns, names = FEED_COLUMNS[dataset], list(dict.fromkeys(header))
+        missing = [name for name in columns if name not in names]
+        extra = [name for name in names if name not in columns]
+        order = [columns.index(name) for name in names if name in columns]
+        expected.append((dataset, header, len(times), min(times), max(times), missing, extra, order != sorted(order)))
+    assert_same_rows(result.rows, expected)
+
+
 @pytest.mark.parametrize("block_bytes", [7, 4096])
 def test_random_text_is_read_the_same_in_blocks_of_any_size(spark, block_bytes):
     draw, rows = Random(block_bytes), []

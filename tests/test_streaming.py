@@ -17,6 +17,12 @@ from tests.tables import HOME, address, as_csv, comment, crime, feed_file, frame
 REPORTS = [crime(1, "2021-03-01"), crime(2, "2021-03-09")], [crime(1, "2021-03-01"), crime(3, "2021-03-04")]
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session in which no other test starts a stream."""
+    return spark.newSession()
+
+
 @pytest.fixture
 def register(spark):
     return StreetRegister(frame(spark, "address_points", [address()]))
