@@ -61,6 +61,7 @@ class Grid:
 
     def __init__(self, size_m: float):
         self.max_depth = int(math.log(size_m / SMALLEST_CELL_M, 4))
+        self._bands = math.ceil(180 * METRES_PER_DEGREE / size_m) + 1
         self._step = f"{size_m / METRES_PER_DEGREE}D"
 
     def cell(self, place: Coordinates = PLACE, depth: int = 0) -> Column:
@@ -88,8 +89,8 @@ class Grid:
         return self._number(band, f"pmod({column}, {self._column_count(band)})", depth=0)
 
     def _number(self, row: str, column: str, depth: int) -> Column:
-        """The upper half is the height of the cell's middle, whose last set bit tells the depth."""
-        return F.expr(f"coalesce(shiftleft(2 * {row} + 1, {32 + 2 * (self.max_depth - depth)}) | {column}, 0L)")
+        """Row and column take 32 bits each. The rows of each depth are numbered beyond those of the one before."""
+        return F.expr(f"coalesce(shiftleft({row} + {self._bands * 4**depth}L, 32) | {column}, 0L)")
 
     def _height(self, place: Coordinates) -> str:
         return f"(({place[0]} + 90) / {self._step})"

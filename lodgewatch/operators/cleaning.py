@@ -60,7 +60,8 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on afterwards.
 
     Spark would copy such an expression into every condition that uses it and push the copies down to the scan.
-    It does not push a condition below a generator, even one that yields a single row.
+    It does not push a condition below a generator, even one that yields a single row. A generator also starts a new
+    method in generated code, which keeps a long chain of steps short enough for the JVM to compile.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))

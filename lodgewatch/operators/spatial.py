@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import PLACE, Grid, chord_m, distance_m, is_within, millimetres, position
+from lodgewatch.operators.cleaning import compute_once
 from lodgewatch.operators.combine import union_all
 from lodgewatch.operators.crowds import POINT, Merge, subdivide
 from lodgewatch.operators.ranking import top_per_group
@@ -65,6 +66,7 @@ class _PlaceIndex:
         self._scattered, crowded = split_by_group_size(by_cell, self._key, capacity)
         self.has_crowds = crowded is not None
         if self.has_crowds:
+            self._scattered = materialize(self._scattered, "points")
             self._crowds = subdivide(self._thin(crowded), self._grid, by, max(capacity // 8, 1), merge)
 
     def _thin(self, points: DataFrame) -> DataFrame:
@@ -110,12 +112,13 @@ class _PlaceIndex:
     def _search_crowds(self, probes: DataFrame, limit_m: Column, opened: Column | None) -> DataFrame:
         """Pair each probe with the crowded points in range and within the chord `limit_m`.
 
-        Blocks that do not meet the condition `opened` are returned in place of their points.
+        `opened` is a condition on a block's `near_m` and `far_m`. Other blocks are returned in place of their points.
         """
         findable = self._findable() > 0
         entered, found = [materialize(self._enter_crowds(probes), "entered")], []
         for blocks in self._crowds.levels:
             met = self._meet(entered[-1], blocks).where((F.expr(_NEAR_END) <= limit_m) & findable)
+            met = compute_once(met, {"near_m": F.expr(_NEAR_END), "far_m": F.expr(_FAR_END)})
             if opened is not None:
                 found.append(met.where(~opened))
                 met = met.where(opened)
@@ -127,15 +130,18 @@ class _PlaceIndex:
     def _with_horizon(self, probes: DataFrame, k: int) -> DataFrame:
         """The distinct probes near a crowd with `horizon_m`: a chord within which they find `k` points, or null.
 
-        Each probe keeps stepping into the block with enough points whose far end is nearest.
+        Of the blocks with enough points, each probe keeps stepping into the one it lies in, or else the nearest.
         """
-        far_m = F.when(self._findable() >= k, F.expr(_FAR_END))
+        has_enough = self._findable() >= k
+        preference = F.when(has_enough, F.expr(f"if(block = own_block, double('-inf'), {_NEAR_END})"))
+        far_m = F.when(has_enough, F.expr(_FAR_END))
+
         walks = self._enter_crowds(probes).withColumn("horizon_m", F.lit(None).cast("double"))
         points = self._crowds.points.selectExpr("*", "cell AS block", "0D AS spread_m")
-        for contents in [*self._crowds.levels, points]:
-            choices = self._meet(walks, contents, "left").groupBy(*probes.columns, *_PROBE_AXES)
-            walks = choices.agg(
-                F.coalesce(F.min_by("block", far_m), F.min("cell")).alias("cell"),
+        for depth, contents in enumerate([*self._crowds.levels, points], start=1):
+            choices = self._meet(walks.withColumn("own_block", self._grid.cell(PLACE, depth)), contents, "left")
+            walks = choices.groupBy(*probes.columns, *_PROBE_AXES).agg(
+                F.coalesce(F.min_by("block", preference), F.min("cell")).alias("cell"),
                 F.min(F.least(far_m, "horizon_m")).alias("horizon_m"),
             )
         return walks.select(*probes.columns, "horizon_m")
@@ -169,11 +175,10 @@ class RangeIndex(_PlaceIndex):
         if not self.has_crowds:
             return self._search_scattered(probes)
         probes = materialize(probes, "probes")
-        reasons_to_open = [
-            f"{chord_m(radius_m)}D BETWEEN {_NEAR_END} AND {_FAR_END}" for radius_m in (self._radius_m, *inner_radii_m)
-        ]
+        radii_m = [self._radius_m, *inner_radii_m]
+        reasons_to_open = [f"{chord_m(radius_m)}D BETWEEN near_m AND far_m" for radius_m in radii_m]
         if with_nearest:
-            reasons_to_open.append(f"{_NEAR_END} <= horizon_m")
+            reasons_to_open.append("near_m <= horizon_m")
         in_crowds = self._search_crowds(
             self._with_horizon(probes, k=1) if with_nearest else probes,
             limit_m=F.lit(chord_m(self._radius_m)),

@@ -7,11 +7,12 @@ share a timeline. A timeline has at most one entry per minute of two periods, ho
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import PLACE
 from lodgewatch.functions.temporal import DAY, MINUTE, time_slot
+from lodgewatch.operators.cleaning import compute_once
 from lodgewatch.operators.spatial import RangeIndex
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.scratch import materialize
@@ -36,7 +37,7 @@ def count_forerunners(crimes: DataFrame, radius_m: float = NEAR_M, days: int = S
     # The inner radius of 0 keeps a report's own place out of any merged block.
     met = index.within(reports, inner_radii_m=[0])
     return (
-        _with_entries_before(met, {"too_old": f"minute - {span}", "earlier": "minute"}, 2 * span)
+        _with_entries_before(met, {"too_old": F.col("minute") - span, "earlier": F.col("minute")}, 2 * span)
         .withColumn("found", F.expr("totals[earlier] - totals[too_old]"))
         .groupBy("id_crime")
         .agg(
@@ -64,16 +65,13 @@ def _merge_timelines(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _timelines(timelines.selectExpr(*keys, entries), keys)
 
 
-def _with_entries_before(rows: DataFrame, limits: Mapping[str, str], max_entries: int) -> DataFrame:
-    """Add, for each limit, the number of `minutes` below it. The search is unrolled to stay in generated code."""
+def _with_entries_before(rows: DataFrame, limits: Mapping[str, Column], max_entries: int) -> DataFrame:
+    """Add, for each limit, the number of `minutes` below it, found one bit at a time in generated code."""
+    rows = compute_once(rows, {f"{name}_limit": limit for name, limit in limits.items()})
     rows = rows.withColumns({name: F.lit(0) for name in limits})
-    for step in (2**bit for bit in reversed(range(max_entries.bit_length()))):
-        rows = rows.withColumns(
-            {
-                name: F.expr(f"if(get(minutes, {name} + {step - 1}) < {limit}, {name} + {step}, {name})")
-                for name, limit in limits.items()
-            }
-        )
+    for bit in (2**power for power in reversed(range(max_entries.bit_length()))):
+        steps = {name: f"{name} | if(get(minutes, {name} | {bit - 1}) < {name}_limit, {bit}, 0)" for name in limits}
+        rows = rows.withColumns({name: F.expr(step) for name, step in steps.items()})
     return rows
 
 

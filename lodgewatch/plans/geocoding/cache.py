@@ -86,7 +86,7 @@ def rank_backlog(demand: DataFrame, answers: DataFrame) -> DataFrame:
     """The unanswered places, numbered by `priority` from the busiest, with the `rows_covered` up to each."""
     rows = F.col("crime_rows") + F.col("listing_rows")
     ranked = with_preceding(
-        demand.join(answers.select(*PLACE), list(PLACE), "anti"),
+        demand.join(answers.select(*PLACE).distinct(), list(PLACE), "anti"),
         keys=[],
         order=[rows.desc(), *PLACE],
         columns={"priority": running_sum(F.lit(1)), "rows_covered": running_sum(rows)},

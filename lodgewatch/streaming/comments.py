@@ -40,7 +40,8 @@ class CommentCollector(StreamJob):
         winners = materialize(self._comments.newer(batch, COMMENT_VERSION, before=number), "winners")
         self._comments.merge(winners, number)
 
-        affected = winners.selectExpr("explode(array(listing_id, stored.listing_id)) AS listing_id").dropna().distinct()
+        affected = winners.selectExpr("explode(array(listing_id, stored.listing_id)) AS listing_id")
+        affected = materialize(affected.dropna().distinct(), "listings")
         current = self._comments.read().join(affected, "listing_id", "semi")
         current = materialize(current.withColumn("comments", null_to_text("comments")), "comments")
         texts = collect_in_order(current, "listing_id", "comments", ["review_date", "comment_id"], "all_comments")

@@ -13,6 +13,7 @@ from lodgewatch.schemas import CRIME_COLUMNS, text_schema
 from lodgewatch.scratch import materialize
 from lodgewatch.sources.append_table import AppendTable
 from lodgewatch.sources.keyed_table import KeyedTable
+from lodgewatch.streaming.copies import first_arrivals
 from lodgewatch.streaming.job import StreamJob
 
 
@@ -32,7 +33,7 @@ class CrimeEnricher(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return trim_feed(stream, "crimes").dropDuplicates(["id_crime"])
+        return first_arrivals(trim_feed(stream, "crimes"), "id_crime")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._table.append(locate_crimes(batch, find_addresses(self._geocoder, batch)), number)
@@ -104,10 +105,9 @@ class AreaWindowCounter(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        reports = parse_crimes(stream).select("id_crime", "area", "occur_timestamp", "serious")
         return (
-            parse_crimes(stream)
-            .select("id_crime", "area", "occur_timestamp", "serious")
-            .dropDuplicates(["id_crime"])
+            first_arrivals(reports, "id_crime")
             .dropna()
             .groupBy("area", F.window("occur_timestamp", "7 days", "1 day"))
             .agg(F.count("*").alias("crimes"), F.count_if("serious").alias("serious"))
