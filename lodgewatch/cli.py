@@ -12,9 +12,11 @@ from lodgewatch import jobs
 from lodgewatch.config import ConfigError, PipelineConfig
 from lodgewatch.operators.cleaning import MissingColumnsError
 from lodgewatch.plans.bronze.landing import FailedDownloadError, load_bronze
-from lodgewatch.plans.silver.refresh import refresh_silver, resume_refresh, run_pipeline
+from lodgewatch.plans.silver.refresh import fetch_missing_addresses, refresh_silver, resume_refresh, run_pipeline
 from lodgewatch.session import session_builder
 
+_STAGES = {"run": run_pipeline, "land": load_bronze, "geocode": fetch_missing_addresses, "refresh": refresh_silver}
+
 # Faults of the configuration or the feeds, for which a message says more than a stack trace.
 _INPUT_ERRORS = (ConfigError, FailedDownloadError, FileNotFoundError, MissingColumnsError)
 
@@ -59,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lodgewatch", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    for name, stage in {"run": run_pipeline, "land": load_bronze, "refresh": refresh_silver}.items():
+    for name, stage in _STAGES.items():
         command = commands.add_parser(name, help=_summary(stage))
         command.add_argument("config", help="a YAML or JSON file")
         command.set_defaults(action=_run_stage, stage=stage)

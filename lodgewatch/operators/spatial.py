@@ -70,7 +70,7 @@ class _PlaceIndex:
             self._crowds = subdivide(self._thin(crowded), self._grid, by, max(capacity // 8, 1), merge)
 
     def _thin(self, points: DataFrame) -> DataFrame:
-        """Leave out the points of a crowd that no search can return."""
+        """Reduce the points of a crowd that share one spot to the few rows that a search needs."""
         return points
 
     def _findable(self) -> Column:
@@ -150,8 +150,8 @@ class _PlaceIndex:
 class RangeIndex(_PlaceIndex):
     """Aggregates over the points within a radius.
 
-    `points` has one row per place and value of the `by` columns, which a probe must share. `merge` tells how the
-    other columns of several points combine. Without it, `within` returns every single pair.
+    A probe only finds points that share its `by` columns. `merge` tells how the other columns of several points
+    combine. Without it, `within` returns every single pair.
     """
 
     def __init__(
@@ -163,7 +163,7 @@ class RangeIndex(_PlaceIndex):
         capacity: int = CAPACITY,
         cell_width: float = CELL_WIDTH,
     ):
-        self._merges = merge is not None
+        self._merge = merge
         super().__init__(points, radius_m, by, merge, capacity, cell_width)
 
     def within(self, probes: DataFrame, inner_radii_m: Sequence[float] = (), with_nearest: bool = False) -> DataFrame:
@@ -182,10 +182,13 @@ class RangeIndex(_PlaceIndex):
         in_crowds = self._search_crowds(
             self._with_horizon(probes, k=1) if with_nearest else probes,
             limit_m=F.lit(chord_m(self._radius_m)),
-            opened=F.expr(" OR ".join(reasons_to_open)) if self._merges else None,
+            opened=F.expr(" OR ".join(reasons_to_open)) if self._merge else None,
         )
         return self._search_scattered(probes).unionByName(in_crowds)
 
+    def _thin(self, points: DataFrame) -> DataFrame:
+        return self._merge(points, [*self._key, *POINT, "size"]) if self._merge else points
+
 
 class NearestIndex(_PlaceIndex):
     """The `k` nearest points within a radius; ties go to the least value of the column `tie_break`.

@@ -1,8 +1,8 @@
 """Crimes that follow one of the same kind, close by and soon after.
 
-Reports are never paired with each other. Each place gets a timeline of running totals per offence and period, and a
-report reads its count off the timelines around it with two binary searches. Where places crowd, whole blocks of them
-share a timeline. A timeline has at most one entry per minute of two periods, however many reports it stands for.
+A report reads its count off the timelines around it, with two binary searches in each. Where an offence is rare,
+every report is a timeline of its own. Where it is not, the reports of a place, and of whole blocks of places, are
+merged into one timeline of running totals with at most one entry per minute of two periods.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,10 +30,14 @@ def count_forerunners(crimes: DataFrame, radius_m: float = NEAR_M, days: int = S
     reports = crimes.select("id_crime", "crime_code", *PLACE, time_slot("occur_timestamp", MINUTE).alias("minute"))
     reports = materialize(reports.dropna().withColumn("period", F.expr(f"floor(minute / {span})")), "reports")
 
-    by = ["crime_code", "period"]
-    entries = reports.withColumn("period", F.expr("explode(array(period, period + 1))")).withColumn("reports", F.lit(1))
-    timelines = materialize(_timelines(entries, [*by, *PLACE]), "timelines")
-    index = RangeIndex(timelines, radius_m, _merge_timelines, by, cell_width=_CELL_WIDTH)
+    timelines = reports.selectExpr(
+        "crime_code",
+        *PLACE,
+        "explode(array(period, period + 1)) AS period",
+        "array(minute) AS minutes",
+        "array(0L, 1L) AS totals",
+    )
+    index = RangeIndex(timelines, radius_m, _merge_timelines, by=["crime_code", "period"], cell_width=_CELL_WIDTH)
     # The inner radius of 0 keeps a report's own place out of any merged block.
     met = index.within(reports, inner_radii_m=[0])
     return (
@@ -48,10 +52,12 @@ def count_forerunners(crimes: DataFrame, radius_m: float = NEAR_M, days: int = S
     )
 
 
-def _timelines(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merge_timelines(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: the sorted `minutes` with reports, and in `totals[n]` the reports in the first n of them."""
+    entries = "inline(transform(minutes, (minute, n) -> struct(minute, totals[n + 1] - totals[n] AS reports)))"
     return (
-        entries.groupBy(*keys, "minute")
+        timelines.selectExpr(*keys, entries)
+        .groupBy(*keys, "minute")
         .agg(F.sum("reports").alias("reports"))
         .withColumn("total", F.sum("reports").over(Window.partitionBy(*keys).orderBy("minute")))
         .groupBy(*keys)
@@ -60,11 +66,6 @@ def _timelines(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _merge_timelines(timelines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    entries = "inline(transform(minutes, (minute, n) -> struct(minute, totals[n + 1] - totals[n] AS reports)))"
-    return _timelines(timelines.selectExpr(*keys, entries), keys)
-
-
 def _with_entries_before(rows: DataFrame, limits: Mapping[str, Column], max_entries: int) -> DataFrame:
     """Add, for each limit, the number of `minutes` below it, found one bit at a time in generated code."""
     rows = compute_once(rows, {f"{name}_limit": limit for name, limit in limits.items()})

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.config import AddressServiceConfig
-from lodgewatch.operators.geocoding import KnownAddresses
 from lodgewatch.plans.geocoding.cache import (
     ANSWERED,
     latest_answers,
@@ -22,7 +21,7 @@ from lodgewatch.plans.geocoding.cache import (
     usable_answers,
 )
 from lodgewatch.scratch import materialize
-from lodgewatch.sources.address_service import OVER_QUOTA, REPLY_SCHEMA, AddressService, HttpAddressService, ask
+from lodgewatch.sources.address_service import REFUSED, REPLY_SCHEMA, AddressService, HttpAddressService, ask
 from lodgewatch.sources.append_table import AppendTable
 
 log = logging.getLogger(__name__)
@@ -79,7 +78,7 @@ def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: App
     for done in range(last_id, last_id + planned, allowance.requests_per_commit):
         due = requests.where(F.col("request_id").between(done + 1, done + allowance.requests_per_commit))
         logged = reply_log.append(ask(due, service, allowance.requests_per_second, allowance.connections))
-        tally = parse_replies(logged).select(F.count_if(status.isin(*ANSWERED)), F.count_if(status == OVER_QUOTA))
+        tally = parse_replies(logged).select(F.count_if(status.isin(*ANSWERED)), F.count_if(status.isin(*REFUSED)))
         answers, refusals = tally.first()
         if refusals:
             log.warning("The address service refuses further requests; the rest waits for the next run")
@@ -88,13 +87,12 @@ def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: App
     return answered < planned
 
 
-def service_geocoder(config: AddressServiceConfig, crimes: DataFrame, listings: DataFrame) -> KnownAddresses:
-    """Fetch what the two feeds need from the configured service, and offer the answers as a geocoder."""
+def ask_configured_service(config: AddressServiceConfig, crimes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Fetch what the two feeds need from the configured service, and return all answers known by then."""
     service = HttpAddressService(config.endpoint, config.read_key())
-    answers = fetch_addresses(
+    return fetch_addresses(
         materialize(place_demand(crimes, listings), "demand"),
         service,
         open_reply_log(crimes.sparkSession, config.reply_log),
         Allowance(config.daily_quota, config.requests_per_second),
     )
-    return KnownAddresses(materialize(answers, "answers"))

@@ -5,13 +5,13 @@ Nothing about the victim or the location is used.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewatch.plans.inputs import Inputs
+from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.typed.transforms import type_crimes
 from lodgewatch.scratch import materialize
 
@@ -34,10 +34,11 @@ ITERATIONS = 20
 PRIOR_REPORTS = 5
 
 
-def score_arrests(crimes: DataFrame, first_scored_day: date) -> DataFrame:
+def score_arrests(crimes: DataFrame, first_scored_day: date, model_path: str) -> DataFrame:
     """Learn from the bronze reports before a day; give each later one a `probability` and say if it was `arrested`.
 
     Reports with equal facts are counted first, so training costs no more than the combinations that occur.
+    The model is stored at `model_path`, and the stored one does the scoring.
     """
     reports = (
         type_crimes(crimes, keep=["crm_cd_2", "premis_cd", "weapon_used_cd"])
@@ -59,11 +60,15 @@ def score_arrests(crimes: DataFrame, first_scored_day: date) -> DataFrame:
         weightCol="count", regParam=PRIOR_REPORTS / known, standardization=False, maxIter=ITERATIONS
     )
     model = regression.fit(hasher.transform(history.groupBy(*FACTS, F.expr("double(arrested) AS label")).count()))
+    # A model fresh from training holds on to its session, which cannot always be sent to executors.
+    model.write().overwrite().save(model_path)
+    model = LogisticRegressionModel.load(model_path)
     # Rounding hides the last digits, which depend on the order in which tasks finish.
     probability = F.round(vector_to_array("probability")[1], 4).alias("probability")
     return model.transform(hasher.transform(scored)).select("id_crime", "arrested", probability)
 
 
-def arrest_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrest_outcome_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate, for the reports from July 2023 on, how likely each is to be cleared by an arrest."""
-    return score_arrests(Inputs(spark, data_dir).crimes, FIRST_SCORED_DAY)
+    model_path = output_path(spark, output_dir, "arrest_model")
+    return score_arrests(Inputs(spark, data_dir).crimes, FIRST_SCORED_DAY, model_path)

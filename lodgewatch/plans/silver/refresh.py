@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lodgewatch.config import ConfigError, PipelineConfig
 from lodgewatch.operators.combine import union_all
-from lodgewatch.operators.geocoding import Geocoder, StreetRegister
+from lodgewatch.operators.geocoding import Geocoder, KnownAddresses, StreetRegister
 from lodgewatch.plans.bronze.landing import load_bronze, read_bronze, write_bronze
-from lodgewatch.plans.geocoding.service import service_geocoder
+from lodgewatch.plans.geocoding.service import ask_configured_service
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.publish import publish_silver
 from lodgewatch.plans.silver.resumable import RefreshAttempt, publication_report
@@ -62,6 +62,14 @@ def resume_refresh(spark: SparkSession, config: PipelineConfig, root: str, run:
     return publication_report(spark, root)
 
 
+def fetch_missing_addresses(spark: SparkSession, config: PipelineConfig) -> None:
+    """Spend what is left of today's quota on the bronze places that the address service has not answered yet."""
+    if not config.address_service:
+        raise ConfigError("No address_service is configured.")
+    bronze = read_bronze(spark, config)
+    ask_configured_service(config.address_service, bronze["crimes"], bronze["listings"])
+
+
 def _check_address_source(spark: SparkSession, config: PipelineConfig) -> None:
     """Fail before bronze is replaced if silver could not be built afterwards."""
     if config.address_service:
@@ -72,7 +80,8 @@ def _check_address_source(spark: SparkSession, config: PipelineConfig) -> None:
 
 def _geocoder(spark: SparkSession, config: PipelineConfig, bronze: Mapping[str, DataFrame]) -> Geocoder:
     if config.address_service:
-        return service_geocoder(config.address_service, bronze["crimes"], bronze["listings"])
+        answers = ask_configured_service(config.address_service, bronze["crimes"], bronze["listings"])
+        return KnownAddresses(answers)
     return StreetRegister(spark.read.parquet(config.address_points))
 
 

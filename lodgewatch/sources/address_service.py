@@ -16,8 +16,8 @@ from lodgewatch.sources.downloads import http_get
 
 REPLY_SCHEMA = "request_id bigint, requested_at timestamp_ntz, latitude double, longitude double, body string"
 
-# The status with which the service refuses further requests for the day.
-OVER_QUOTA = "OVER_QUERY_LIMIT"
+# The statuses after which further requests are useless: the quota is used up, or the key is not accepted.
+REFUSED = ("OVER_QUERY_LIMIT", "OVER_DAILY_LIMIT", "REQUEST_DENIED")
 
 # Takes a request row, which has at least `latitude` and `longitude`; returns the reply's text, or None without one.
 AddressService = Callable[[Mapping[str, Any]], str | None]
@@ -44,7 +44,7 @@ class HttpAddressService:
 def _ask_in_turn(
     batches: Iterable[pa.RecordBatch], service: AddressService, seconds_apart: float
 ) -> Iterator[pa.RecordBatch]:
-    """Send one connection's requests one after another, and stop when the service says that the quota is used up."""
+    """Send one connection's requests one after another, and stop at the first refusal."""
     next_turn, refused = 0.0, False
     for batch in batches:
         times, bodies = [], []
@@ -56,7 +56,7 @@ def _ask_in_turn(
             next_turn = time.monotonic() + seconds_apart
             times.append(datetime.now(UTC).replace(tzinfo=None))
             bodies.append(service(request))
-            refused = f'"{OVER_QUOTA}"' in (bodies[-1] or "")
+            refused = any(f'"{status}"' in (bodies[-1] or "") for status in REFUSED)
         asked = batch.slice(0, len(bodies)).select(["request_id", "latitude", "longitude"])
         asked = asked.add_column(1, "requested_at", pa.array(times, pa.timestamp("us")))
         yield asked.append_column("body", pa.array(bodies, pa.string()))

@@ -54,11 +54,12 @@ class PartitionedTable:
 
         Spark leaves a partition alone if no row goes there, so such a one is then overwritten with an empty file.
         """
-        files_before = set(self.read().inputFiles())
+        folders = [files.join(self.path, f"{self.column}={value}") for value in partitions]
+        names_before = {folder: files.list_names(self.spark, folder) for folder in folders}
         self._write(rows, "dynamic")
-        left_alone = {path.split("/")[-2] for path in files_before.intersection(self.read().inputFiles())}
-        for folder in sorted(left_alone.intersection(f"{self.column}={value}" for value in partitions)):
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(files.join(self.path, folder))
+        for folder, names in names_before.items():
+            if names and names == files.list_names(self.spark, folder):
+                self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         arranged = rows.select(*self.schema.names, self.rule.alias(self.column)).hint("rebalance", self.column)

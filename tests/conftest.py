@@ -6,7 +6,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lodgewatch import jobs
 from lodgewatch.session import session_builder
@@ -37,6 +38,8 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 def spark() -> Iterator[SparkSession]:
     session = session_builder("tests").master("local[*]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
+    # A session that has observed metrics can no longer be serialised, so no job may send it along with a task.
+    session.range(1).observe(Observation(), F.count("*")).collect()
     yield session
     session.stop()
 

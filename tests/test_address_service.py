@@ -8,7 +8,7 @@ import pytest
 from lodgewatch.operators.geocoding import KnownAddresses, with_address
 from lodgewatch.plans.geocoding.cache import place_demand
 from lodgewatch.plans.geocoding.service import Allowance, fetch_addresses, open_reply_log
-from lodgewatch.sources.address_service import OVER_QUOTA, HttpAddressService
+from lodgewatch.sources.address_service import HttpAddressService
 from tests.tables import crime, frame, listing, reply_body
 
 FOUND = reply_body("1 Elm St, CA 90001", "2 Oak St, CA 90002")
@@ -61,7 +61,7 @@ def test_only_requests_without_an_answer_are_sent_again(demand, reply_log):
 
 def test_a_refusal_ends_the_run(demand, reply_log):
     allowance = Allowance(1000, requests_per_second=1000, connections=1, requests_per_commit=3)
-    fetch_addresses(demand, failing_service({2: reply_body(status=OVER_QUOTA)}), reply_log, allowance)
+    fetch_addresses(demand, failing_service({2: reply_body(status="OVER_QUERY_LIMIT")}), reply_log, allowance)
     assert latitudes(reply_log.read()) == {5: 1, 4: 1}
 
 

@@ -3,22 +3,34 @@
 import gzip
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 import yaml
 
 from lodgewatch import cli, jobs
-from lodgewatch.config import ConfigError, PipelineConfig
+from lodgewatch.config import AddressServiceConfig, ConfigError, PipelineConfig
 from lodgewatch.operators.cleaning import MissingColumnsError
 from lodgewatch.plans.bronze.landing import FailedDownloadError, load_bronze
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.plans.silver.dictionary import COLUMN_COMMENTS
-from lodgewatch.plans.silver.refresh import refresh_silver, run_pipeline
+from lodgewatch.plans.silver.refresh import fetch_missing_addresses, refresh_silver, run_pipeline
 from lodgewatch.plans.silver.resumable import RefreshAttempt, read_published
 from lodgewatch.schemas import CRIME_COLUMNS, DATASETS
 from tests.comparison import assert_same_rows, defined, runs, stored
 from tests.plain_csv import read_dataset
-from tests.tables import HOME, HOME_ADDRESS, address, as_csv, comment, crime, feed_file, listing, write_tables
+from tests.tables import (
+    HOME,
+    HOME_ADDRESS,
+    address,
+    as_csv,
+    comment,
+    crime,
+    feed_file,
+    listing,
+    reply_body,
+    write_tables,
+)
 
 TABLES = {"listings": "listings", "crimes": "crimes", "comments": "listing_comments"}
 FEEDS = {
@@ -129,6 +141,19 @@ def test_silver_takes_the_configured_format(spark, config):
     assert [spark.read.orc(dataset.silver).count() for dataset in config.datasets.values()] == [1, 2, 1]
 
 
+def test_silver_can_take_its_addresses_from_the_service(spark, config, tmp_path, monkeypatch):
+    # The key is made up, and the endpoint is a data URL that gives this answer to any request without a network.
+    monkeypatch.setenv("MADE_UP_KEY", "not-a-key")
+    endpoint = f"data:application/json,{quote(reply_body('2 Oak St, CA 90002'))}#"
+    service = AddressServiceConfig(endpoint, "MADE_UP_KEY", str(tmp_path / "replies"), daily_quota=5)
+    config = replace(config, address_points=None, address_service=service)
+    lay_down_bronze(config, list(CRIME_COLUMNS))
+
+    fetch_missing_addresses(spark, config)
+    assert [row.zip_code for row in refresh_silver(spark, config)["crimes"].collect()] == ["90002", "90002"]
+    assert spark.read.parquet(service.reply_log).count() == 1
+
+
 def test_stray_index_columns_are_ignored(spark, config):
     lay_down_bronze(config, ["", "_c0", "Unnamed: 0", *CRIME_COLUMNS])
     crimes = refresh_silver(spark, config)["crimes"]
