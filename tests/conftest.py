@@ -18,7 +18,11 @@ from tests.tables import write_tables
 JOBS_AT_ONCE = 4
 
 SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     # Tests run many small plans once each, so the optimising compiler would never pay off.

@@ -28,6 +28,7 @@ START = datetime(2021, 1, 1)
 def many_tasks(spark):
     """A session that neither broadcasts nor merges small partitions, as on a large table."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

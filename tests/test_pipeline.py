@@ -3,7 +3,6 @@
 import gzip
 from dataclasses import replace
 from pathlib import Path
-from urllib.parse import quote
 
 import pytest
 import yaml
@@ -142,9 +141,10 @@ def test_silver_takes_the_configured_format(spark, config):
 
 
 def test_silver_can_take_its_addresses_from_the_service(spark, config, tmp_path, monkeypatch):
-    # The key is made up, and the endpoint is a data URL that gives this answer to any request without a network.
+    # The key is made up, and the endpoint is a file that gives this answer to any request without a network.
     monkeypatch.setenv("MADE_UP_KEY", "not-a-key")
-    endpoint = f"data:application/json,{quote(reply_body('2 Oak St, CA 90002'))}#"
+    (tmp_path / "reply.json").write_text(reply_body("2 Oak St, CA 90002"))
+    endpoint = f"{tmp_path.as_uri()}/reply.json#"
     service = AddressServiceConfig(endpoint, "MADE_UP_KEY", str(tmp_path / "replies"), daily_quota=5)
     config = replace(config, address_points=None, address_service=service)
     lay_down_bronze(config, list(CRIME_COLUMNS))
