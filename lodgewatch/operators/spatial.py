@@ -64,9 +64,12 @@ class _PlaceIndex:
         self._point_columns = [name for name in points.columns if name not in by]
         by_cell = points.withColumns({"cell": self._grid.cell(POINT), "size": F.lit(1)})
         self._scattered, crowded = split_by_group_size(by_cell, self._key, capacity)
+        if crowded is not None:
+            # Many a crowd is just one spot given again and again, and is gone once thinned.
+            calm, crowded = split_by_group_size(materialize(self._thin(crowded), "crowd"), self._key, capacity)
+            self._scattered = materialize(self._scattered.unionByName(calm), "points")
         self.has_crowds = crowded is not None
         if self.has_crowds:
-            self._scattered = materialize(self._scattered, "points")
             self._crowds = subdivide(self._thin(crowded), self._grid, by, max(capacity // 8, 1), merge)
 
     def _thin(self, points: DataFrame) -> DataFrame:

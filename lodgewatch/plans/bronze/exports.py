@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.transforms import SILVER_NAMES, require_feed
 from lodgewatch.schemas import COMMENT_COLUMNS
-from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, read_csv
+from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, overwrite_csv_file_by, read_csv
 
 
 def archive_comments(comments: DataFrame, path: str) -> DataFrame:
@@ -25,7 +25,8 @@ def export_by_area(crimes: DataFrame, path: str, one_file_each: bool = True) ->
         *(f"{bronze} AS {name}" for bronze, name in SILVER_NAMES["crimes"].items()),
         "url_encode(coalesce(nullif(area, ''), 'unknown')) AS area",
     )
-    overwrite_csv_by(trimmed, path, "area", one_file_each)
+    write = overwrite_csv_file_by if one_file_each else overwrite_csv_by
+    write(trimmed, path, "area")
 
 
 def export_manifest(spark: SparkSession, path: str) -> DataFrame:

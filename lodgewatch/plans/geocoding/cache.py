@@ -36,7 +36,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     body is parsed inside brackets.
     """
     values = "try_cast(try_parse_json(concat('[', body, ']')) AS array<variant>)"
-    is_one_object = r"size(values) = 1 AND body RLIKE '^\\s*+[{]'"
+    is_one_object = r"size(values) = 1 AND body RLIKE '(?s)^\\s*+[{].*[}]\\s*+\\z'"
     result_count = "coalesce(array_size(try_variant_get(reply, '$.results', 'array<variant>')), 0)"
     return (
         compute_once(replies, {"values": F.expr(values)})

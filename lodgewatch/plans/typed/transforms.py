@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import PLACE
@@ -34,6 +34,11 @@ def type_listings(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return first_per_group(typed.where("listing_id IS NOT NULL"), ["listing_id"], order)
 
 
+def is_serious() -> Column:
+    """Whether the police class a row of the crime feed as a serious offence."""
+    return F.col("part_1_2").eqNullSafe("1")
+
+
 def parse_crimes(crimes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row of the crime feed with typed columns and the further columns in `keep`."""
     return with_place(crimes, "lat", "lon").select(
@@ -43,7 +48,7 @@ def parse_crimes(crimes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "area",
         F.col("crm_cd").alias("crime_code"),
         "status",
-        F.expr("part_1_2 <=> '1' AS serious"),
+        is_serious().alias("serious"),
         *PLACE,
         *keep,
     )

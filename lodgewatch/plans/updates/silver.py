@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.operators.geocoding import Geocoder
+from lodgewatch.operators.ranking import drop_copies
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.transforms import EVENT_COLUMNS, add_crime_gaps, find_addresses, locate_crimes, trim_feed
 from lodgewatch.plans.updates.crimes import REPORT_VERSION
@@ -30,7 +31,7 @@ class IncrementalSilverCrimes:
 
     def load(self, crimes: DataFrame, zip_groups: int) -> None:
         """Start over from a full export. With 100,000 groups every zip has a folder of its own."""
-        silver = add_crime_gaps(self._locate(crimes).distinct())
+        silver = add_crime_gaps(materialize(drop_copies(self._locate(crimes), "id_crime"), "events"))
         self._table(silver.schema, zip_groups).overwrite(silver)
         files.write_note(self._spark, self.path, _LAYOUT, {"schema": silver.schema.jsonValue(), "groups": zip_groups})
         self._applied.overwrite(self._applied.read().where("false"))

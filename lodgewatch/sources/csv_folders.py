@@ -3,11 +3,15 @@
 Any text survives a write and a read unchanged, except that empty text comes back as null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from lodgewatch.schemas import text_schema
+from lodgewatch.sources import files
 from lodgewatch.sources.tables import with_file_count
 
 DIALECT = {
@@ -43,12 +47,42 @@ def overwrite_csv(rows: DataFrame, path: str, compression: str = "none", file_co
     writer.options(**DIALECT, lineSep="\n", compression=compression, maxRecordsPerFile=records_per_file).csv(path)
 
 
-def overwrite_csv_by(rows: DataFrame, path: str, column: str, one_file_each: bool = False) -> None:
-    """Replace `path` with one subfolder per value of `column`.
+def overwrite_csv_by(rows: DataFrame, path: str, column: str) -> None:
+    """Replace `path` with one subfolder per value of `column`. Large groups are spread over many files."""
+    writer = _by_folder(rows.hint("rebalance", column), column)
+    writer.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
-    A single file can only be written by a single task, so `one_file_each` takes as long as the largest group.
-    Without it, large groups are spread over many files.
+
+def overwrite_csv_file_by(rows: DataFrame, path: str, column: str) -> None:
+    """Replace `path` with one subfolder, holding exactly one file, per value of the text `column`.
+
+    A file has only one writer. So all tasks format their own rows and join them into chunks of finished text, which
+    leaves the writer of a large group nothing to do but copy bytes.
     """
-    arranged = rows.repartition(column) if one_file_each else rows.hint("rebalance", column)
-    writer = arranged.write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "static")
-    writer.options(**DIALECT, lineSep="\n", maxRecordsPerFile=0 if one_file_each else RECORDS_PER_FILE).csv(path)
+    names = rows.drop(column).columns
+    lines = rows.select(F.col(column).alias("group"), F.to_csv(F.struct(*names), DIALECT).alias("text"))
+    chunks = lines.mapInArrow(_join_lines, lines.schema).withColumn("is_body", F.lit(True))
+    header = F.to_csv(F.struct(*map(F.lit, names)), DIALECT)
+    parts = chunks.union(rows.select(column).distinct().select(column, header, F.lit(False)))
+    in_order = parts.withColumnRenamed("group", column).repartition(column).sortWithinPartitions(column, "is_body")
+    _by_folder(in_order.drop("is_body"), column).option("maxRecordsPerFile", 0).text(path)
+    _name_as_csv(rows.sparkSession, path, column)
+
+
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grouped = pa.table(batch).group_by("group", use_threads=False).aggregate([("text", "list")])
+        chunks = pc.binary_join(grouped["text_list"], pa.scalar("\n", batch["text"].type))
+        yield from pa.table({"group": grouped["group"], "text": chunks}).to_batches()
+
+
+def _name_as_csv(spark: SparkSession, path: str, column: str) -> None:
+    """Give the files just written as text the suffix that tells what they hold."""
+    for folder in (files.join(path, name) for name in files.list_names(spark, path) if name.startswith(f"{column}=")):
+        for name in files.list_names(spark, folder):
+            if name.endswith(".txt"):
+                files.rename(spark, files.join(folder, name), files.join(folder, f"{name.removesuffix('.txt')}.csv"))
+
+
+def _by_folder(rows: DataFrame, column: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "static")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewatch.functions.temporal import assemble_timestamp
+from lodgewatch.operators.cleaning import project
 from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.operators.gaps import gap_statistics, half_day_slots, merge_slots
 from lodgewatch.operators.geocoding import Geocoder
 from lodgewatch.plans.inputs import Inputs, output_path
-from lodgewatch.plans.silver.transforms import find_addresses, locate_crimes, trim_feed
-from lodgewatch.plans.typed.transforms import parse_crimes
-from lodgewatch.schemas import CRIME_COLUMNS, text_schema
+from lodgewatch.plans.silver.transforms import SILVER_NAMES, find_addresses, locate_crimes
+from lodgewatch.plans.typed.transforms import is_serious
+from lodgewatch.schemas import text_schema
 from lodgewatch.scratch import materialize
 from lodgewatch.sources.append_table import AppendTable
 from lodgewatch.sources.keyed_table import KeyedTable
@@ -20,7 +22,7 @@ from lodgewatch.streaming.job import StreamJob
 class CrimeEnricher(StreamJob):
     """Appends each report once, cleaned and geocoded as in silver. The state is the set of report numbers seen."""
 
-    schema = text_schema(CRIME_COLUMNS)
+    schema = text_schema(SILVER_NAMES["crimes"])
 
     def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
         super().__init__(spark, folder)
@@ -33,7 +35,7 @@ class CrimeEnricher(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(trim_feed(stream, "crimes"), "id_crime")
+        return first_arrivals(project(stream, SILVER_NAMES["crimes"]), "id_crime")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._table.append(locate_crimes(batch, find_addresses(self._geocoder, batch)), number)
@@ -48,7 +50,7 @@ class ZipGapTracker(StreamJob):
     It remembers no reports, only the count, first and last time of each zip's half days.
     """
 
-    schema = text_schema(CRIME_COLUMNS)
+    schema = text_schema(SILVER_NAMES["crimes"])
 
     def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
         super().__init__(spark, folder)
@@ -67,7 +69,7 @@ class ZipGapTracker(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return trim_feed(stream, "crimes")
+        return project(stream, SILVER_NAMES["crimes"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         keys = ["zip_code"]
@@ -92,7 +94,7 @@ class ZipGapTracker(StreamJob):
 class AreaWindowCounter(StreamJob):
     """Counts distinct reports per police area in seven-day windows. A late report revises its stored windows."""
 
-    schema = text_schema(CRIME_COLUMNS)
+    schema = text_schema(["dr_no", "area", "date_occ", "time_occ", "part_1_2"])
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -105,11 +107,13 @@ class AreaWindowCounter(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        reports = parse_crimes(stream).select("id_crime", "area", "occur_timestamp", "serious")
+        reports = stream.select(
+            "dr_no", "area", assemble_timestamp("date_occ", "time_occ").alias("occurred"), is_serious().alias("serious")
+        )
         return (
-            first_arrivals(reports, "id_crime")
+            first_arrivals(reports, "dr_no")
             .dropna()
-            .groupBy("area", F.window("occur_timestamp", "7 days", "1 day"))
+            .groupBy("area", F.window("occurred", "7 days", "1 day"))
             .agg(F.count("*").alias("crimes"), F.count_if("serious").alias("serious"))
             .selectExpr("area", "window.start AS window_start", "window.end AS window_end", "crimes", "serious")
         )
@@ -124,13 +128,15 @@ class AreaWindowCounter(StreamJob):
 def stream_crime_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, deduplicate and geocode crime reports as they arrive, and append them to a table."""
     data = Inputs(spark, data_dir)
-    return CrimeEnricher(spark, output_path(spark, output_dir, "crime_enricher"), data.register).backfill(data.crimes)
+    job = CrimeEnricher(spark, output_path(spark, output_dir, "crime_enricher"), data.register)
+    return job.backfill(data.crimes)
 
 
 def stream_zip_mtbc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each zip's mean time between crimes current while reports arrive late and out of order."""
     data = Inputs(spark, data_dir)
-    return ZipGapTracker(spark, output_path(spark, output_dir, "zip_gap_tracker"), data.register).backfill(data.crimes)
+    job = ZipGapTracker(spark, output_path(spark, output_dir, "zip_gap_tracker"), data.register)
+    return job.backfill(data.crimes)
 
 
 def stream_area_sliding_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgewatch.operators.cleaning import require_columns
 from lodgewatch.scratch import short_lived_tables, store
 from lodgewatch.sources import files
 from lodgewatch.sources.deliveries import deal_out
@@ -34,7 +35,10 @@ _STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress in `folder`, and by default watches `folder`/inbox."""
+    """A job that keeps its tables and its progress in `folder`, and by default watches `folder`/inbox.
+
+    `schema` declares the columns that it reads from arriving files.
+    """
 
     schema: StructType | str
     output_mode = "append"
@@ -76,6 +80,8 @@ class StreamJob(ABC):
 
     def backfill(self, rows: DataFrame, deliveries: int = BACKFILL_DELIVERIES) -> DataFrame:
         """Send a stored table through the stream in several deliveries, stopping and restarting after each."""
+        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        rows = require_columns(rows, declared.names).select(declared.names)
         name = f"backfill-{uuid.uuid4().hex}"
         for number, delivery in enumerate(deal_out(rows, deliveries, self.path("waiting", name))):
             files.rename(self.spark, delivery, files.join(self.inbox, f"{name}-{number}"))

@@ -32,6 +32,7 @@ ODD_BODIES = [
     None, "", "<html>Bad gateway</html>", '{"status": "OK", "results": [{"formatted', "[]", "{}", '{"status": "OK"} x',
     '{"status": "OK", "results": {}}', '{"results": [{}, {"formatted_address": "CA 90009"}], "status": "OK"}',
     reply_body(status="ZERO_RESULTS"), reply_body("Café St, CA 90002", status="OVER_QUERY_LIMIT"),
+    '{"status": "OK"}]', '{"status": "OK"}, {}',
 ]
 METHODS = ["0344", "344", "1822", "0913", "x"]
 WORDS = "Safe unsafe safely THEFT, secure! clean noisy not view kitchen the l'été чисто 很干净".split()

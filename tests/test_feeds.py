@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from lodgewatch.schemas import COMMENT_COLUMNS, DATASETS, FEED_COLUMNS
-from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, read_csv
+from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, overwrite_csv_file_by, read_csv
 from lodgewatch.sources.downloads import NO_ANSWER, download, fetch_feed_files
 from lodgewatch.sources.feeds import JudgedFeeds, unpack
 from tests.comparison import assert_same_rows, runs, stored
@@ -17,6 +17,11 @@ from tests.tables import as_csv, comment, feed_file, frame
 PIECES = ["a", "bc", "é", "🙂", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "\t", "\0", "\ufeff", "\u2028"]
 
 
+def random_rows(count: int) -> list[list[str]]:
+    draw = Random(count)
+    return [["".join(draw.choices(PIECES, k=draw.randrange(5))) for _ in COMMENT_COLUMNS] for _ in range(count)]
+
+
 @runs("feed_file_audit", "awkward", "sample")
 def test_audit_equals_a_plain_reader(data_dir, result):
     expected = []
@@ -86,8 +91,7 @@ def test_a_large_file_becomes_many_blocks(spark):
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_any_text_survives_a_csv_folder(spark, tmp_path, compression):
-    draw = Random(1)
-    rows = [["".join(draw.choices(PIECES, k=draw.randrange(5))) for _ in COMMENT_COLUMNS] for _ in range(3000)]
+    rows = random_rows(3000)
     rows += [[None] * 6, list(COMMENT_COLUMNS), ["007", "NaN", "null", "1e3", "N/A", "long " * 400_000]]
     overwrite_csv(frame(spark, "listing_comments", rows), str(tmp_path), compression, file_count=3)
     expected = [[value or None for value in row] for row in rows]
@@ -103,10 +107,18 @@ def test_a_header_that_differs_from_the_declared_columns_fails(spark, tmp_path):
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     for area in ("01", "02"):
         rows = frame(spark, "id string, area string", [(str(number), area) for number in range(50)])
-        overwrite_csv_by(rows.repartition(4), str(tmp_path), "area", one_file_each=True)
+        overwrite_csv_file_by(rows.repartition(4), str(tmp_path), "area")
     assert [path.parent.name for path in tmp_path.rglob("*.csv")] == ["area=02"]
 
 
+@pytest.mark.parametrize("write", [overwrite_csv_by, overwrite_csv_file_by])
+def test_any_text_survives_an_export_by_group(spark, tmp_path, write):
+    rows = [[*row[:2], f"0{number % 3}"] for number, row in enumerate(random_rows(3000))]
+    write(frame(spark, "a string, b string, area string", rows).repartition(5), str(tmp_path), "area")
+    expected = [[value or None for value in row] for row in rows]
+    assert_same_rows(read_csv(spark, str(tmp_path), ["a", "b", "area"]).collect(), expected)
+
+
 def test_a_failed_download_is_a_status(spark, tmp_path):
     (tmp_path / "there.csv").write_bytes(b"a\n1\n")
     urls = [((tmp_path / name).as_uri(),) for name in ("there.csv", "gone.csv")]

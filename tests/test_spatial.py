@@ -104,6 +104,13 @@ def test_a_crowd_in_range_is_counted_without_listing_it(spark):
     assert len(rows) <= 4
 
 
+def test_one_spot_given_many_times_is_no_crowd(spark):
+    points = spark.range(7, 2000).selectExpr("id", f"{HOME[0]}D AS latitude", f"{HOME[1]}D AS longitude")
+    index = NearestIndex(points, RADIUS_M, tie_break="id")
+    assert not index.has_crowds
+    assert [row.id for row in index.nearest(frame(spark, PROBE, [(0, 0, 0, *HOME)]), ["probe"]).collect()] == [7]
+
+
 def test_no_cell_number_occurs_at_two_depths(spark):
     grid = Grid(500)
     corners = [(0, 0, 0, latitude, longitude) for latitude in (-90.0, 90.0) for longitude in (-180.0, 180.0)]
