@@ -70,7 +70,7 @@ class _PlaceIndex:
             self._scattered = materialize(self._scattered.unionByName(calm), "points")
         self.has_crowds = crowded is not None
         if self.has_crowds:
-            self._crowds = subdivide(self._thin(crowded), self._grid, by, max(capacity // 8, 1), merge)
+            self._crowds = subdivide(crowded, self._grid, by, max(capacity // 8, 1), merge)
 
     def _thin(self, points: DataFrame) -> DataFrame:
         """Reduce the points of a crowd that share one spot to the few rows that a search needs."""

@@ -49,7 +49,7 @@ def load_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     rejected = feeds.files.where("outcome != 'ok'").selectExpr("file_id", "dataset", "url", "outcome AS reason")
     rejected = overwrite_table(rejected, config.rejected_files)
     for reason, count in sorted(rejected.groupBy("reason").count().collect()):
-        log.info("%d files rejected as %s; they are listed in %s", count, reason, config.rejected_files)
+        log.warning("%d files rejected as %s; they are listed in %s", count, reason, config.rejected_files)
     return rejected
 
 

@@ -1,8 +1,10 @@
 """Fetching feed files into rows of bytes. Executors do the fetching, one file per task."""
 
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Mapping, Sequence
+from functools import partial
 from http.client import HTTPException
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,10 @@ from lodgewatch.sources.feeds import HTTP_OK
 NO_ANSWER = 0
 TIMEOUT_SECONDS = 120
 
+# Statuses that a later try may not get: no answer, too many requests, and a server or gateway in trouble.
+PASSING_FAULTS = (NO_ANSWER, 429, 500, 502, 503, 504)
+RETRY_AFTER_SECONDS = (5, 30)
+
 
 def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int, bytes | None]:
     """The status and body of a GET request. A failure is a status and never an exception."""
@@ -28,10 +34,21 @@ def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int, bytes | N
         return NO_ANSWER, None
 
 
-def download(requests: DataFrame) -> DataFrame:
+def http_get_patiently(url: str, pauses: Sequence[float]) -> tuple[int, bytes | None]:
+    """Like `http_get`, with another try after each pause for as long as the fault may pass."""
+    status, body = http_get(url)
+    for seconds in pauses:
+        if status not in PASSING_FAULTS:
+            break
+        time.sleep(seconds)
+        status, body = http_get(url)
+    return status, body
+
+
+def download(requests: DataFrame, pauses: Sequence[float] = RETRY_AFTER_SECONDS) -> DataFrame:
     """Add `fetched_at`, `status_code` and `content` to rows with a `url`. Every evaluation fetches anew."""
-    get = F.udf(http_get, "status_code int, content binary", useArrow=False).asNondeterministic()
-    answered = requests.withColumn("answer", get("url"))
+    get = F.udf(partial(http_get_patiently, pauses=pauses), "status_code int, content binary", useArrow=False)
+    answered = requests.withColumn("answer", get.asNondeterministic()("url"))
     return answered.selectExpr(*requests.columns, "localtimestamp() AS fetched_at", "answer.*")
 
 

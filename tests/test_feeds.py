@@ -8,7 +8,7 @@ import pytest
 
 from lodgewatch.schemas import COMMENT_COLUMNS, DATASETS, FEED_COLUMNS
 from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, overwrite_csv_file_by, read_csv
-from lodgewatch.sources.downloads import NO_ANSWER, download, fetch_feed_files
+from lodgewatch.sources.downloads import NO_ANSWER, download, fetch_feed_files, http_get_patiently
 from lodgewatch.sources.feeds import JudgedFeeds, unpack
 from tests.comparison import assert_same_rows, runs, stored
 from tests.plain_csv import read_dataset, read_file, read_text, split_records
@@ -122,10 +122,25 @@ def test_any_text_survives_an_export_by_group(spark, tmp_path, write):
 def test_a_failed_download_is_a_status(spark, tmp_path):
     (tmp_path / "there.csv").write_bytes(b"a\n1\n")
     urls = [((tmp_path / name).as_uri(),) for name in ("there.csv", "gone.csv")]
-    answers = download(frame(spark, "url string", urls)).select("status_code", "content")
+    answers = download(frame(spark, "url string", urls), pauses=[0]).select("status_code", "content")
     assert_same_rows(answers.collect(), [(200, b"a\n1\n"), (NO_ANSWER, None)])
 
 
+@pytest.mark.parametrize(("statuses", "final"), [([503, 200], 200), ([404, 200], 404), ([NO_ANSWER, 429, 502], 502)])
+def test_only_passing_faults_are_tried_again(monkeypatch, statuses, final):
+    answers = iter(statuses)
+    monkeypatch.setattr("lodgewatch.sources.downloads.http_get", lambda url: (next(answers), None))
+    assert http_get_patiently("https://feeds.example/a.csv", pauses=[0, 0]) == (final, None)
+
+
+def test_web_addresses_are_fetched_and_judged(spark, monkeypatch):
+    content = gzip.compress(as_csv("comments", [comment(1, "7", "Fine")]))
+    answers = {"https://feeds.example/a.csv.gz": (200, content), "https://feeds.example/b.csv": (404, None)}
+    monkeypatch.setattr("lodgewatch.sources.downloads.http_get", answers.get)
+    feeds = JudgedFeeds(fetch_feed_files(spark, {"comments": list(answers)}))
+    assert_same_rows(feeds.files.select("outcome", "records").collect(), [("ok", 1), ("http_error", None)])
+
+
 def test_landed_files_are_fetched_by_pattern(spark, tmp_path):
     content = as_csv("comments", [comment(1, "7", "Fine")])
     (tmp_path / "a.csv").write_bytes(content)
