@@ -22,7 +22,7 @@ from lodgewatch.scratch import materialize
 BATCHES_AT_ONCE = 100
 
 
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to size - 1, the least node that the links connect it to."""
     root = np.arange(size)
     while not np.array_equal(root[a], root[b]):
@@ -40,7 +40,7 @@ def _local_leaders(batches: Iterable[pa.RecordBatch], batches_at_once: int) -> I
         draws = np.concatenate([draw_a, draw_b])[seen_at]
         by_draw = np.argsort(draws, kind="stable")
         standing = np.argsort(by_draw)
-        leaders = by_draw[_least_connected(len(nodes), *np.split(standing[ends], 2))[standing]]
+        leaders = by_draw[least_connected(len(nodes), *np.split(standing[ends], 2))[standing]]
         yield pa.record_batch({"node": nodes, "leader": nodes[leaders], "draw": draws[leaders]})
 
 
