@@ -55,7 +55,8 @@ class PipelineConfig:
     """A whole run from feed files to silver. An instance is always complete.
 
     Files come from the table `feed_files`, from the datasets' `urls`, or both. Addresses come from either the
-    table `address_points` or the `address_service`.
+    table `address_points` or the `address_service`. A `strict` run stops before any write if a file is faulty or a
+    dataset has none; any other run sets faulty files aside and loads the rest.
     """
 
     datasets: Mapping[str, DatasetConfig]
@@ -65,7 +66,7 @@ class PipelineConfig:
     address_service: AddressServiceConfig | None = None
     silver_format: str = "parquet"
     single_file: bool = False
-    strict: bool = False
+    strict: bool = True
 
     def __post_init__(self) -> None:
         if set(self.datasets) != set(DATASETS):

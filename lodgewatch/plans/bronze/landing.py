@@ -13,46 +13,60 @@ from lodgewatch.schemas import FEED_COLUMNS
 from lodgewatch.session import run_side_by_side
 from lodgewatch.sources import files
 from lodgewatch.sources.csv_folders import overwrite_csv, read_csv
-from lodgewatch.sources.downloads import fetch_feed_files
-from lodgewatch.sources.feeds import HTTP_OK, JudgedFeeds, judge, unpack
+from lodgewatch.sources.downloads import fetch_feed_blocks
+from lodgewatch.sources.feeds import JudgedFeeds, judge, unpack
 from lodgewatch.sources.tables import overwrite_table, read_table
 
 log = logging.getLogger(__name__)
 
+FAULTS_NAMED = 20
+
 
 class FailedDownloadError(ConnectionError):
-    """A strict run met a download that did not succeed."""
+    """A strict run met faulty files, all of which are in `rejected_files`, or a dataset without any file."""
+
+    def __init__(self, message: str, rejected_files: DataFrame):
+        super().__init__(message)
+        self.rejected_files = rejected_files
 
 
-def gather_feed_files(spark: SparkSession, config: PipelineConfig) -> DataFrame:
-    """The files of a run: the configured table of downloads and whatever the datasets' URLs give now."""
-    parts = [spark.read.parquet(config.feed_files)] if config.feed_files else []
+def gather_feed_blocks(spark: SparkSession, config: PipelineConfig) -> DataFrame:
+    """The unpacked files of a run: the configured table of downloads and whatever the datasets' URLs give now."""
+    parts = [unpack(spark.read.parquet(config.feed_files))] if config.feed_files else []
     if urls := {name: dataset.urls for name, dataset in config.datasets.items() if dataset.urls}:
-        parts.append(fetch_feed_files(spark, urls))
+        parts.append(fetch_feed_blocks(spark, urls))
     return union_all(parts)
 
 
 def load_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     """Overwrite the bronze folders with the records of all sound files; store and return the list of the others.
 
-    A faulty file adds nothing and does not stop the rest. In strict mode a failed download stops the run before
-    anything is written.
+    Every file is judged before anything is written, so a strict run that stops leaves all tables as they were.
     """
-    feed_files = gather_feed_files(spark, config)
-    if config.strict:
-        failed = feed_files.where(f"status_code != {HTTP_OK}").select("url", "status_code").first()
-        if failed:
-            raise FailedDownloadError(f"Downloading {failed.url} ended with status {failed.status_code}.")
+    feeds = JudgedFeeds(gather_feed_blocks(spark, config))
+    rejected = feeds.files.where("outcome != 'ok'").selectExpr("file_id", "dataset", "url", "outcome AS reason")
+    if config.strict and (faults := _faults(feeds.files, config)):
+        raise FailedDownloadError(f"Nothing was loaded: {'; '.join(faults)}.", rejected)
 
-    feeds = JudgedFeeds(feed_files)
     write_bronze(spark, {dataset: feeds.records(dataset) for dataset in config.datasets}, config)
-    rejected = feeds.files.where("outcome != 'ok'").selectExpr("file_id", "dataset", "url", "outcome AS reason")
     rejected = overwrite_table(rejected, config.rejected_files)
     for reason, count in sorted(rejected.groupBy("reason").count().collect()):
         log.warning("%d files rejected as %s; they are listed in %s", count, reason, config.rejected_files)
     return rejected
 
 
+def _faults(judged: DataFrame, config: PipelineConfig) -> list[str]:
+    tallies = ["outcome != 'ok'", *(f"dataset = '{dataset}'" for dataset in config.datasets)]
+    faulty, *file_counts = judged.selectExpr(*(f"count_if({condition})" for condition in tallies)).first()
+    faults = [f"{dataset} has no file" for dataset, count in zip(config.datasets, file_counts) if not count]
+    if faulty:
+        named = judged.where("outcome != 'ok'").orderBy("file_id").take(FAULTS_NAMED)
+        faults += [f"{file.url} is faulty ({file.outcome}, status {file.status_code})" for file in named]
+    if faulty > FAULTS_NAMED:
+        faults.append(f"so are {faulty - FAULTS_NAMED} more files")
+    return faults
+
+
 def write_bronze(spark: SparkSession, records: Mapping[str, DataFrame], config: PipelineConfig) -> None:
     """Overwrite the bronze folder of each dataset."""
 
@@ -82,8 +96,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_to_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the downloaded files into bronze and return each stored record as its dataset and an array of fields."""
-    config = PipelineConfig.for_folders(data_dir, output_path(spark, output_dir))
+    """Load the sound downloads into bronze and return each stored record as its dataset and an array of fields."""
+    config = PipelineConfig.for_folders(data_dir, output_path(spark, output_dir), strict=False)
     load_bronze(spark, config)
     return union_all(
         rows.selectExpr(f"'{dataset}' AS dataset", f"array({', '.join(FEED_COLUMNS[dataset])}) AS fields")

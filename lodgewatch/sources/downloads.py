@@ -1,18 +1,22 @@
-"""Fetching feed files into rows of bytes. Executors do the fetching, one file per task."""
+"""Fetching feed files from the web or from storage. Executors read them as streams, so none is ever held whole."""
 
+import io
+import re
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Mapping, Sequence
 from functools import partial
 from http.client import HTTPException
+from typing import Any, BinaryIO
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.combine import union_all
-from lodgewatch.scratch import materialize
-from lodgewatch.sources.feeds import HTTP_OK
+from lodgewatch.sources.feeds import BLOCK_BYTES, HTTP_OK, unpack_with
 
 # The status recorded when no HTTP answer arrived at all.
 NO_ANSWER = 0
@@ -22,58 +26,92 @@ TIMEOUT_SECONDS = 120
 PASSING_FAULTS = (NO_ANSWER, 429, 500, 502, 503, 504)
 RETRY_AFTER_SECONDS = (5, 30)
 
+_WEB = ("http://", "https://")
 
-def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int, bytes | None]:
-    """The status and body of a GET request. A failure is a status and never an exception."""
+
+class _WholeBody(io.RawIOBase):
+    """The body of an HTTP answer. Ending before its declared length is an error, not a shorter file."""
+
+    def __init__(self, answer: BinaryIO):
+        self._answer = answer
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self._answer.readinto(buffer)
+        if not count and (missing := getattr(self._answer, "length", 0)):
+            raise ConnectionError(f"The connection closed {missing} bytes before the end of the file.")
+        return count
+
+    def close(self) -> None:
+        self._answer.close()
+        super().close()
+
+
+def http_open(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int, BinaryIO]:
+    """The status and body of a GET request. A failure to get an answer is a status and an empty body."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as answer:
-            return answer.status or HTTP_OK, answer.read()
+        answer = urllib.request.urlopen(url, timeout=timeout)
     except urllib.error.HTTPError as error:
-        return error.code, None
+        return error.code, io.BytesIO()
     except (OSError, HTTPException):
-        return NO_ANSWER, None
+        return NO_ANSWER, io.BytesIO()
+    return answer.status or HTTP_OK, _WholeBody(answer)
 
 
-def http_get_patiently(url: str, pauses: Sequence[float]) -> tuple[int, bytes | None]:
-    """Like `http_get`, with another try after each pause for as long as the fault may pass."""
-    status, body = http_get(url)
+def http_open_patiently(url: str, pauses: Sequence[float]) -> tuple[int, BinaryIO]:
+    """Like `http_open`, with another try after each pause for as long as the fault may pass."""
+    status, body = http_open(url)
     for seconds in pauses:
         if status not in PASSING_FAULTS:
             break
         time.sleep(seconds)
-        status, body = http_get(url)
+        status, body = http_open(url)
     return status, body
 
 
-def download(requests: DataFrame, pauses: Sequence[float] = RETRY_AFTER_SECONDS) -> DataFrame:
-    """Add `fetched_at`, `status_code` and `content` to rows with a `url`. Every evaluation fetches anew."""
-    get = F.udf(partial(http_get_patiently, pauses=pauses), "status_code int, content binary", useArrow=False)
-    answered = requests.withColumn("answer", get.asNondeterministic()("url"))
-    return answered.selectExpr(*requests.columns, "localtimestamp() AS fetched_at", "answer.*")
-
-
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a storage path or pattern, in the shape of successful downloads."""
-    return spark.read.format("binaryFile").load(path).selectExpr(
-        "path AS url", "cast(modificationTime AS timestamp_ntz) AS fetched_at", f"{HTTP_OK} AS status_code", "content"
-    )
+def http_get(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int, bytes | None]:
+    """The status and body of a request with a short answer. A failure is a status and never an exception."""
+    status, body = http_open(url, timeout)
+    try:
+        with body:
+            return status, body.read() or None
+    except (OSError, HTTPException):
+        return NO_ANSWER, None
 
 
-def fetch_feed_files(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The files of each dataset. Web addresses are fetched once and stored; storage paths are read where they lie.
+def fetch_feed_blocks(
+    spark: SparkSession,
+    urls: Mapping[str, Sequence[str]],
+    block_bytes: int = BLOCK_BYTES,
+    pauses: Sequence[float] = RETRY_AFTER_SECONDS,
+) -> DataFrame:
+    """The blocks of each dataset's files, as `unpack` gives them. Every evaluation fetches anew: store it once.
 
-    File ids are negative, which keeps them apart from those of a table of earlier downloads.
+    Spark lists storage paths and patterns, and Arrow's file systems (local, HDFS, S3, GCS, Azure) read the files. A
+    transfer that breaks off fails its task, which Spark then runs again. File ids are negative, which keeps them apart
+    from those of a table of earlier downloads.
     """
-    parts, on_web = [], []
+    parts = []
     for dataset, addresses in urls.items():
         for position, url in enumerate(addresses):
-            if url.startswith(("http://", "https://")):
-                on_web.append((dataset, position, url))
-            else:
-                origin = {"dataset": F.lit(dataset), "position": F.lit(position)}
-                parts.append(read_landed_files(spark, url).withColumns(origin))
-    if on_web:
-        requests = spark.createDataFrame(on_web, "dataset string, position int, url string")
-        parts.append(materialize(download(requests.repartition(len(on_web))), "downloads"))
-    file_id = F.expr("-1 - shiftrightunsigned(xxhash64(dataset, position, url), 1)")
-    return union_all(parts).withColumn("file_id", file_id).drop("position")
+            file_id = F.expr(f"-1 - shiftrightunsigned(xxhash64(dataset, {position}, url), 1)")
+            parts.append(_listed(spark, url).withColumn("dataset", F.lit(dataset)).withColumn("file_id", file_id))
+    requests = union_all(parts).withColumn("status_code", F.lit(HTTP_OK))
+    return unpack_with(partial(_open, pauses=pauses), requests, block_bytes)
+
+
+def _listed(spark: SparkSession, url: str) -> DataFrame:
+    if url.startswith(_WEB):
+        return spark.range(1, numPartitions=1).select(F.lit(url).alias("url"), F.localtimestamp().alias("fetched_at"))
+    stored = spark.read.format("binaryFile").load(url)
+    return stored.selectExpr("path AS url", "cast(modificationTime AS timestamp_ntz) AS fetched_at")
+
+
+def _open(file: dict[str, Any], pauses: Sequence[float]) -> tuple[dict[str, Any], BinaryIO]:
+    if file["url"].startswith(_WEB):
+        status, body = http_open_patiently(file["url"], pauses)
+        return file | {"status_code": status}, body
+    filesystem, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(file["url"], safe=":/@")))
+    return file, filesystem.open_input_stream(path, compression=None)

@@ -1,4 +1,4 @@
-"""Judging and parsing downloaded feed files that are held as rows of bytes.
+"""Judging and parsing feed files, which come as rows of bytes or as streams.
 
 Spark's CSV reader wants files and cannot reject one file as a whole, so the bytes take another way. A small Python
 helper inflates each file and cuts it into blocks of whole records. Spark spreads the blocks over the cluster and
@@ -10,12 +10,15 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lodgewatch.functions import csv_text
 from lodgewatch.schemas import FEED_COLUMNS
@@ -30,14 +33,18 @@ GZIP_URL = r"/\w.*gz"
 HTTP_OK = 200
 BLOCK_BYTES = 256 * 1024
 BATCH_BYTES = 16 * 1024 * 1024
+# About what a row takes in memory besides its block.
+ROW_BYTES = 1024
 
 _WHOLE_RECORDS = re.compile(rf'(?:(?:[^"\n]++|{csv_text.QUOTED}|{csv_text.STRAY_QUOTE})*+\n)*+'.encode())
 _BLOCK_COLUMNS = ("block_number", "block", "bad_gzip")
 
+# Turns a row into the columns that describe its file, `is_gzip` among them, and a stream of the file's bytes.
+Opener = Callable[[dict[str, Any]], tuple[dict[str, Any], BinaryIO]]
 
-def _cut_into_blocks(content: bytes, is_gzip: bool, block_bytes: int) -> Iterator[bytes]:
+
+def _cut_into_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     """A file's text without byte order mark, in one or more pieces that each end where a record ends."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if is_gzip else io.BytesIO(content)
     pending = stream.read(block_bytes + len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while more := stream.read(block_bytes):
         end = _WHOLE_RECORDS.match(pending).end()
@@ -49,45 +56,44 @@ def _cut_into_blocks(content: bytes, is_gzip: bool, block_bytes: int) -> Iterato
     yield pending
 
 
-def _blocks_of(batch: pa.RecordBatch, block_bytes: int) -> Iterator[tuple[int, int, bytes, bool]]:
-    """For each block of the files in `batch`: the file's row, then the values of `_BLOCK_COLUMNS`."""
-    for row, (content, is_gzip) in enumerate(zip(batch["content"], batch["is_gzip"])):
+def _blocks_of(file: dict[str, Any], raw: BinaryIO, block_bytes: int) -> Iterator[dict[str, Any]]:
+    with io.BufferedReader(raw) as content:
+        file = file | {"is_empty": not content.peek(1)}
         try:
-            for number, block in enumerate(_cut_into_blocks(content.as_py() or b"", is_gzip.as_py(), block_bytes)):
-                yield row, number, block, False
+            stream = gzip.GzipFile(fileobj=content, mode="rb") if file["is_gzip"] else content
+            for number, block in enumerate(_cut_into_blocks(stream, block_bytes)):
+                yield file | {"block_number": number, "block": block, "bad_gzip": False}
         except (gzip.BadGzipFile, EOFError, zlib.error):
-            yield row, -1, b"", True
-
+            yield file | {"block_number": -1, "block": b"", "bad_gzip": True}
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    def assemble(batch: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
-        rows, *values = zip(*blocks)
-        described = batch.drop_columns("content").take(list(rows))
-        return pa.record_batch([*described.columns, *map(pa.array, values)], [*described.column_names, *_BLOCK_COLUMNS])
 
-    for batch in batches:
-        blocks, size = [], 0
-        for block in _blocks_of(batch, block_bytes):
+def _unpack_batches(
+    batches: Iterable[pa.RecordBatch], opener: Opener, schema: pa.Schema, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    blocks, size = [], 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        for block in _blocks_of(*opener(row), block_bytes):
             blocks.append(block)
-            size += len(block[2])
+            size += len(block["block"]) + ROW_BYTES
             if size >= BATCH_BYTES:
-                yield assemble(batch, blocks)
+                yield pa.RecordBatch.from_pylist(blocks, schema)
                 blocks, size = [], 0
-        if blocks:
-            yield assemble(batch, blocks)
+    yield pa.RecordBatch.from_pylist(blocks, schema)
+
+
+def unpack_with(opener: Opener, rows: DataFrame, block_bytes: int) -> DataFrame:
+    """One or more rows of blocks for each file that `opener` opens, telling whether it `is_gzip` and `is_empty`."""
+    rows = rows.withColumn("is_gzip", F.rlike("url", F.lit(GZIP_URL)))
+    added = "is_empty boolean, block_number bigint, block binary, bad_gzip boolean"
+    schema = StructType.fromDDL(f"{rows.drop('content').schema.toDDL()}, {added}")
+    cut = partial(_unpack_batches, opener=opener, schema=to_arrow_schema(schema), block_bytes=block_bytes)
+    return rows.mapInArrow(cut, schema).hint("rebalance")
 
 
 def unpack(feed_files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Replace each file's `content` with one or more rows of blocks, and tell whether it `is_gzip` and `is_empty`."""
-    downloads = feed_files.withColumns(
-        {
-            "is_gzip": F.rlike("url", F.lit(GZIP_URL)),
-            "is_empty": F.expr("coalesce(length(content), 0) = 0"),
-            "content": F.expr(f"if(status_code = {HTTP_OK}, content, NULL)"),
-        }
-    )
-    schema = f"{downloads.drop('content').schema.toDDL()}, block_number bigint, block binary, bad_gzip boolean"
-    return downloads.mapInArrow(partial(_unpack_batches, block_bytes=block_bytes), schema).hint("rebalance")
+    """The blocks of files that a table holds in its column `content`."""
+    received = feed_files.withColumn("content", F.expr(f"if(status_code = {HTTP_OK}, content, NULL)"))
+    return unpack_with(lambda row: (row, io.BytesIO(row.pop("content"))), received, block_bytes)
 
 
 def expected_header(dataset: str) -> Column:
@@ -135,10 +141,10 @@ def judge(blocks: DataFrame) -> DataFrame:
 
 
 class JudgedFeeds:
-    """Feed files that have been unpacked and judged once, ready to be loaded dataset by dataset."""
+    """The blocks of feed files, stored and judged once, ready to be loaded dataset by dataset."""
 
-    def __init__(self, feed_files: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._blocks = materialize(unpack(feed_files, block_bytes), "feed-blocks")
+    def __init__(self, blocks: DataFrame):
+        self._blocks = materialize(blocks, "feed-blocks")
         self.files = materialize(judge(self._blocks), "feed-files")
 
     def records(self, dataset: str, files: DataFrame | None = None) -> DataFrame:

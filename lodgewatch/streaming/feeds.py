@@ -10,7 +10,7 @@ from lodgewatch.session import run_side_by_side
 from lodgewatch.sources import files
 from lodgewatch.sources.append_table import AppendTable, batch_folder
 from lodgewatch.sources.csv_folders import overwrite_csv, read_csv
-from lodgewatch.sources.feeds import FEED_FILE_SCHEMA, JudgedFeeds
+from lodgewatch.sources.feeds import FEED_FILE_SCHEMA, JudgedFeeds, unpack
 from lodgewatch.streaming.job import StreamJob
 
 
@@ -31,7 +31,7 @@ class FeedLoader(StreamJob):
         return stream.withColumn("digest", F.sha2("content", 256))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        feeds = JudgedFeeds(batch)
+        feeds = JudgedFeeds(unpack(batch))
         content = ["dataset", "digest"]
         first_copies = feeds.files.where("outcome = 'ok'").groupBy(*content).agg(F.min("file_id").alias("file_id"))
         new = first_copies.join(self.ledger.read(before=number).where("action = 'loaded'"), content, "anti")
