@@ -12,13 +12,14 @@ from lodgewatch import jobs
 from lodgewatch.config import ConfigError, PipelineConfig
 from lodgewatch.operators.cleaning import MissingColumnsError
 from lodgewatch.plans.bronze.landing import FailedDownloadError, load_bronze
+from lodgewatch.plans.geocoding.service import UnansweredPlacesError
 from lodgewatch.plans.silver.refresh import fetch_missing_addresses, refresh_silver, resume_refresh, run_pipeline
 from lodgewatch.session import session_builder
 
 _STAGES = {"run": run_pipeline, "land": load_bronze, "geocode": fetch_missing_addresses, "refresh": refresh_silver}
 
 # Faults of the configuration or the feeds, for which a message says more than a stack trace.
-_INPUT_ERRORS = (ConfigError, FailedDownloadError, FileNotFoundError, MissingColumnsError)
+_INPUT_ERRORS = (ConfigError, FailedDownloadError, FileNotFoundError, MissingColumnsError, UnansweredPlacesError)
 
 
 def _spark() -> SparkSession:
@@ -41,10 +42,12 @@ def _resume(arguments: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job, options = getattr(jobs, arguments.name), {}
-    if arguments.output_dir:
-        if "output_dir" not in inspect.signature(job).parameters:
-            raise ConfigError(f"{arguments.name} keeps no tables; use --save to store its result.")
+    if "output_dir" in inspect.signature(job).parameters:
+        if not arguments.output_dir:
+            raise ConfigError(f"{arguments.name} keeps tables; say where with --output-dir.")
         options["output_dir"] = arguments.output_dir
+    elif arguments.output_dir:
+        raise ConfigError(f"{arguments.name} keeps no tables; use --save to store its result.")
     result = job(_spark(), arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -75,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("job", help="Run one job on the Parquet tables of a data folder.")
     command.add_argument("name", choices=jobs.__all__, metavar="name", help="one of those that `list` shows")
     command.add_argument("data_dir")
-    command.add_argument("--output-dir", help="where the job keeps its tables; by default in scratch space")
+    command.add_argument("--output-dir", help="where the job keeps its tables; required if it has any")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder and do not show it")
     command.set_defaults(action=_run_job)
 

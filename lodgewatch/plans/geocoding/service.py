@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.config import AddressServiceConfig
+from lodgewatch.functions.geo import PLACE
 from lodgewatch.plans.geocoding.cache import (
     ANSWERED,
     latest_answers,
@@ -21,12 +22,24 @@ from lodgewatch.plans.geocoding.cache import (
     usable_answers,
 )
 from lodgewatch.scratch import materialize
-from lodgewatch.sources.address_service import REFUSED, REPLY_SCHEMA, AddressService, HttpAddressService, ask
+from lodgewatch.sources.address_service import (
+    REFUSED,
+    REFUSED_BY_HTTP,
+    REPLY_SCHEMA,
+    AddressService,
+    HttpAddressService,
+    ask,
+)
 from lodgewatch.sources.append_table import AppendTable
+from lodgewatch.sources.feeds import HTTP_OK
 
 log = logging.getLogger(__name__)
 
 
+class UnansweredPlacesError(RuntimeError):
+    """The service has not answered every place yet, so tables built now would lack rows."""
+
+
 @dataclass(frozen=True)
 class Allowance:
     """How hard the service may be used.
@@ -57,7 +70,12 @@ def fetch_addresses(
     for _ in range(allowance.tries):
         if not _work_off_backlog(demand, service, reply_log, allowance):
             break
-    return latest_answers(reply_log.read())
+    return latest_answers(_trusted(reply_log.read()))
+
+
+def _trusted(replies: DataFrame) -> DataFrame:
+    """The replies without the bodies of HTTP errors, however sound those look. Early logs recorded no status."""
+    return replies.withColumn("body", F.expr(f"if(status_code != {HTTP_OK}, NULL, body)"))
 
 
 def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: AppendTable, allowance: Allowance) -> bool:
@@ -69,17 +87,18 @@ def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: App
     if spent >= allowance.daily_quota:
         log.warning("Today's quota of %d requests is used up", allowance.daily_quota)
         return False
-    affordable = rank_backlog(demand, usable_answers(replies)).where(F.col("priority") <= allowance.daily_quota - spent)
+    backlog = rank_backlog(demand, usable_answers(_trusted(replies)))
+    affordable = backlog.where(F.col("priority") <= allowance.daily_quota - spent)
     requests = materialize(affordable.withColumn("request_id", F.col("priority") + last_id), "requests")
     planned, answered = requests.count(), 0
     log.info("Asking the address service about %d places; %d requests were sent earlier today", planned, spent)
 
-    status = F.col("status")
+    is_answer = F.col("status").isin(*ANSWERED)
+    is_refusal = F.col("status").isin(*REFUSED) | F.col("status_code").isin(*REFUSED_BY_HTTP)
     for done in range(last_id, last_id + planned, allowance.requests_per_commit):
         due = requests.where(F.col("request_id").between(done + 1, done + allowance.requests_per_commit))
         logged = reply_log.append(ask(due, service, allowance.requests_per_second, allowance.connections))
-        tally = parse_replies(logged).select(F.count_if(status.isin(*ANSWERED)), F.count_if(status.isin(*REFUSED)))
-        answers, refusals = tally.first()
+        answers, refusals = parse_replies(_trusted(logged)).agg(F.count_if(is_answer), F.count_if(is_refusal)).first()
         if refusals:
             log.warning("The address service refuses further requests; the rest waits for the next run")
             return False
@@ -87,12 +106,13 @@ def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: App
     return answered < planned
 
 
-def ask_configured_service(config: AddressServiceConfig, crimes: DataFrame, listings: DataFrame) -> DataFrame:
-    """Fetch what the two feeds need from the configured service, and return all answers known by then."""
+def ask_configured_service(
+    config: AddressServiceConfig, crimes: DataFrame, listings: DataFrame
+) -> tuple[DataFrame, int]:
+    """Fetch what the two feeds need. Returns all answers known by then, and how many places still have none."""
     service = HttpAddressService(config.endpoint, config.read_key())
-    return fetch_addresses(
-        materialize(place_demand(crimes, listings), "demand"),
-        service,
-        open_reply_log(crimes.sparkSession, config.reply_log),
-        Allowance(config.daily_quota, config.requests_per_second),
-    )
+    demand = materialize(place_demand(crimes, listings), "demand")
+    reply_log = open_reply_log(crimes.sparkSession, config.reply_log)
+    answers = fetch_addresses(demand, service, reply_log, Allowance(config.daily_quota, config.requests_per_second))
+    answers = materialize(answers, "answers")
+    return answers, demand.join(answers, list(PLACE), "anti").count()

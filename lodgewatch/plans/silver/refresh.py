@@ -11,7 +11,7 @@ from lodgewatch.config import ConfigError, PipelineConfig
 from lodgewatch.operators.combine import union_all
 from lodgewatch.operators.geocoding import Geocoder, KnownAddresses, StreetRegister
 from lodgewatch.plans.bronze.landing import load_bronze, read_bronze, write_bronze
-from lodgewatch.plans.geocoding.service import ask_configured_service
+from lodgewatch.plans.geocoding.service import UnansweredPlacesError, ask_configured_service
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.publish import publish_silver
 from lodgewatch.plans.silver.resumable import RefreshAttempt, publication_report
@@ -33,7 +33,10 @@ class RunReport:
 
 
 def refresh_silver(spark: SparkSession, config: PipelineConfig) -> dict[str, DataFrame]:
-    """Rebuild the silver tables from the bronze folders. Nothing is written unless all three folders are sound."""
+    """Rebuild the silver tables from the bronze folders.
+
+    Nothing is written unless all three folders are sound and, with an address service, every place has its answer.
+    """
     bronze = read_bronze(spark, config)
     # Several passes follow, so each CSV folder is parsed once and its columns are kept as Parquet.
     trimmed = run_side_by_side(spark, lambda name: materialize(trim_feed(bronze[name], name), name), bronze)
@@ -67,7 +70,8 @@ def fetch_missing_addresses(spark: SparkSession, config: PipelineConfig) -> None
     if not config.address_service:
         raise ConfigError("No address_service is configured.")
     bronze = read_bronze(spark, config)
-    ask_configured_service(config.address_service, bronze["crimes"], bronze["listings"])
+    _, unanswered = ask_configured_service(config.address_service, bronze["crimes"], bronze["listings"])
+    log.info("%d places are still without an answer", unanswered)
 
 
 def _check_address_source(spark: SparkSession, config: PipelineConfig) -> None:
@@ -80,7 +84,12 @@ def _check_address_source(spark: SparkSession, config: PipelineConfig) -> None:
 
 def _geocoder(spark: SparkSession, config: PipelineConfig, bronze: Mapping[str, DataFrame]) -> Geocoder:
     if config.address_service:
-        answers = ask_configured_service(config.address_service, bronze["crimes"], bronze["listings"])
+        answers, unanswered = ask_configured_service(config.address_service, bronze["crimes"], bronze["listings"])
+        if unanswered:
+            raise UnansweredPlacesError(
+                f"The address service has not answered {unanswered} places yet, so silver was left as it is. "
+                "The answers so far are kept; refresh again when the quota allows."
+            )
         return KnownAddresses(answers)
     return StreetRegister(spark.read.parquet(config.address_points))
 
@@ -114,6 +123,6 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def landing_to_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole pipeline on the downloaded feed files and return the control totals of silver."""
-    config = PipelineConfig.for_folders(data_dir, output_path(spark, output_dir))
+    """Run the whole pipeline on the sound ones of the downloaded feed files and return the control totals of silver."""
+    config = PipelineConfig.for_folders(data_dir, output_path(spark, output_dir), strict=False)
     return summarise_silver(run_pipeline(spark, config).silver)

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from lodgewatch.operators.geocoding import LOCATION_TYPE
 from lodgewatch.sources.downloads import http_get
 
-REPLY_SCHEMA = "request_id bigint, requested_at timestamp_ntz, latitude double, longitude double, body string"
+REPLY_SCHEMA = (
+    "request_id bigint, requested_at timestamp_ntz, latitude double, longitude double, status_code int, body string"
+)
 
 # The statuses after which further requests are useless: the quota is used up, or the key is not accepted.
 REFUSED = ("OVER_QUERY_LIMIT", "OVER_DAILY_LIMIT", "REQUEST_DENIED")
+REFUSED_BY_HTTP = (401, 403, 429)
 
-# Takes a request row, which has at least `latitude` and `longitude`; returns the reply's text, or None without one.
-AddressService = Callable[[Mapping[str, Any]], str | None]
+# Takes a request row, which has at least `latitude` and `longitude`; returns the HTTP status and the text, if any.
+AddressService = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,9 @@ class HttpAddressService:
         place = f"{request['latitude']:.8f},{request['longitude']:.8f}"
         return f"{self.endpoint}?{urlencode({'latlng': place, 'location_type': LOCATION_TYPE, 'key': self.key})}"
 
-    def __call__(self, request: Mapping[str, Any]) -> str | None:
-        _, body = http_get(self.url(request), self.timeout_seconds)
-        return None if body is None else body.decode(errors="replace")
+    def __call__(self, request: Mapping[str, Any]) -> tuple[int, str | None]:
+        status, body = http_get(self.url(request), self.timeout_seconds)
+        return status, None if body is None else body.decode(errors="replace")
 
 
 def _ask_in_turn(
@@ -47,7 +50,7 @@ def _ask_in_turn(
     """Send one connection's requests one after another, and stop at the first refusal."""
     next_turn, refused = 0.0, False
     for batch in batches:
-        times, bodies = [], []
+        times, codes, bodies = [], [], []
         for request in batch.to_pylist():
             if refused:
                 break
@@ -55,10 +58,13 @@ def _ask_in_turn(
                 time.sleep(wait)
             next_turn = time.monotonic() + seconds_apart
             times.append(datetime.now(UTC).replace(tzinfo=None))
-            bodies.append(service(request))
-            refused = any(f'"{status}"' in (bodies[-1] or "") for status in REFUSED)
+            code, body = service(request)
+            codes.append(code)
+            bodies.append(body)
+            refused = code in REFUSED_BY_HTTP or any(f'"{status}"' in (body or "") for status in REFUSED)
         asked = batch.slice(0, len(bodies)).select(["request_id", "latitude", "longitude"])
         asked = asked.add_column(1, "requested_at", pa.array(times, pa.timestamp("us")))
+        asked = asked.append_column("status_code", pa.array(codes, pa.int32()))
         yield asked.append_column("body", pa.array(bodies, pa.string()))
 
 
