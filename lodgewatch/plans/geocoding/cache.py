@@ -23,29 +23,40 @@ CACHE_SCHEMA = (
 ANSWERED = ("OK", "ZERO_RESULTS")
 REPLY_VERSION = ("requested_at", "request_id")
 
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-def _text_at(path: str) -> str:
-    member = f"try_variant_get(reply, '{path}')"
-    return f"if(schema_of_variant({member}) = 'STRING', string({member}), NULL)"
+
+def _member(json: str, name: str, kind: str) -> str:
+    return f"from_json({json}, '{name} {kind}', {_STANDARD_JSON}).{name}"
+
+
+def _if_text(member: str) -> str:
+    return f"if(is_object AND schema_of_variant({member}) = 'STRING', string({member}), NULL) AS {member}"
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Replace `body` with status, result_count and the first result's address and zip_code.
 
     All four are null unless the body is exactly one JSON object. Spark would overlook text after the object, so the
-    body is parsed inside brackets.
+    body is parsed in an array that ends with its own digest, which no body can imitate. Only the wanted members are
+    read, so the others may hold anything, repeated names included.
     """
-    values = "try_cast(try_parse_json(concat('[', body, ']')) AS array<variant>)"
-    is_one_object = r"size(values) = 1 AND body RLIKE '(?s)^\\s*+[{].*[}]\\s*+\\z'"
-    result_count = "coalesce(array_size(try_variant_get(reply, '$.results', 'array<variant>')), 0)"
+    digest = "sha2(body, 256)"
+    values = f"""from_json(concat('[', body, ',"', {digest}, '"]'), 'array<string>', {_STANDARD_JSON})"""
+    members = {
+        "is_object": rf"get({values}, 1) = {digest} AND body RLIKE '^\\s*+[{{]'",
+        "status": _member("body", "status", "variant"),
+        "results": _member("body", "results", "array<string>"),
+    }
+    first = "if(get_json_object(body, '$.results[0].formatted_address') IS NULL, NULL, get(results, 0))"
     return (
-        compute_once(replies, {"values": F.expr(values)})
-        .withColumn("reply", F.expr(f"if({is_one_object}, values[0], NULL)"))
+        compute_once(replies, {name: F.expr(rule) for name, rule in members.items()})
+        .withColumn("address", F.expr(_member(first, "formatted_address", "variant")))
         .selectExpr(
             *replies.drop("body").columns,
-            f"{_text_at('$.status')} AS status",
-            f"if(reply IS NULL, NULL, {result_count}) AS result_count",
-            f"{_text_at('$.results[0].formatted_address')} AS address",
+            _if_text("status"),
+            "if(is_object, coalesce(array_size(results), 0), NULL) AS result_count",
+            _if_text("address"),
         )
         .withColumn("zip_code", extract_zip("address"))
     )

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from lodgewatch.operators.geocoding import KnownAddresses, with_address
-from lodgewatch.plans.geocoding.cache import place_demand
+from lodgewatch.plans.geocoding.cache import parse_replies, place_demand
 from lodgewatch.plans.geocoding.service import Allowance, fetch_addresses, open_reply_log
 from lodgewatch.sources.address_service import HttpAddressService
 from tests.tables import crime, frame, listing, reply_body
@@ -32,9 +32,9 @@ def reply_log(spark, tmp_path):
     return open_reply_log(spark, str(tmp_path / "replies"))
 
 
-def failing_service(failures: dict[int, str | None]):
+def failing_service(failures: dict[int, tuple[int, str | None]]):
     """A service that finds an address, except for the requests with these numbers."""
-    return lambda request: failures.get(request["request_id"], FOUND)
+    return lambda request: failures.get(request["request_id"], (200, FOUND))
 
 
 def latitudes(rows) -> Counter:
@@ -53,15 +53,17 @@ def test_the_quota_goes_to_the_busiest_places_and_none_is_paid_for_twice(crimes,
 
 
 def test_only_requests_without_an_answer_are_sent_again(demand, reply_log):
-    service = failing_service({1: None, 2: "<html>Bad gateway</html>", 3: reply_body(status="ZERO_RESULTS")})
+    nothing_there = reply_body(status="ZERO_RESULTS")
+    service = failing_service({1: (0, None), 2: (200, "<html>Oops</html>"), 3: (200, nothing_there), 4: (502, FOUND)})
     answers = fetch_addresses(demand, service, reply_log, UNLIMITED)
-    assert latitudes(reply_log.read()) == {5: 2, 4: 2, 3: 1, 2: 1, 1: 1}
+    assert latitudes(reply_log.read()) == {5: 2, 4: 2, 3: 1, 2: 2, 1: 1}
     assert latitudes(answers.where("address IS NULL")) == {3: 1}
 
 
-def test_a_refusal_ends_the_run(demand, reply_log):
+@pytest.mark.parametrize("refusal", [(200, reply_body(status="OVER_QUERY_LIMIT")), (403, None), (429, "Slow down")])
+def test_a_refusal_ends_the_run(demand, reply_log, refusal):
     allowance = Allowance(1000, requests_per_second=1000, connections=1, requests_per_commit=3)
-    fetch_addresses(demand, failing_service({2: reply_body(status="OVER_QUERY_LIMIT")}), reply_log, allowance)
+    fetch_addresses(demand, failing_service({2: refusal}), reply_log, allowance)
     assert latitudes(reply_log.read()) == {5: 1, 4: 1}
 
 
@@ -69,7 +71,7 @@ def test_a_crash_keeps_the_replies_committed_before_it(demand, reply_log):
     def crashing(request):
         if request["latitude"] == 3:
             raise RuntimeError("power cut")
-        return FOUND
+        return 200, FOUND
 
     with pytest.raises(Exception, match="power cut"):
         fetch_addresses(demand, crashing, reply_log, Allowance(1000, 1000, requests_per_commit=2))
@@ -90,3 +92,19 @@ def test_the_request_asks_for_interpolated_addresses_and_the_key_is_never_shown(
         "https://geocoder.example/json?latlng=34.05000000%2C-0.00001000&location_type=RANGE_INTERPOLATED&key=not-a-key"
     )
     assert "not-a-key" not in repr(service)
+
+
+def test_replies_worked_out_by_hand(spark):
+    result = '{"formatted_address": "1 \\u00c9lm St, CA 90001", "types": {"a": 1, "a": 2}}'
+    found, broken = ("OK", 1, "1 Élm St, CA 90001", "90001"), (None,) * 4
+    cases = {
+        f' {{"x": 1, "x": 2, "status": "OK", "results": [{result}]}}\n': found,
+        f'{{"results": [{result}, 7, null], "status": "OK"}}': ("OK", 3, *found[2:]),
+        f'{{"status": 5, "results": [{{"formatted_address": 5}}, {result}]}}': (None, 2, None, None),
+        f'{{"status": "OK", "results": {result}}}': ("OK", 0, None, None),
+        "{}": (None, 0, None, None),
+        **dict.fromkeys([FOUND + "] junk {}", FOUND + ", {}", FOUND + ',"x"]', FOUND[:-1], f"[{FOUND}]"], broken),
+        **dict.fromkeys(["{'status': 'OK'}", '"text"', "", None], broken),
+    }
+    bodies = frame(spark, "given string, body string", [(body, body) for body in cases])
+    assert {row.given: row[1:] for row in parse_replies(bodies).collect()} == cases
