@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.transforms import SILVER_NAMES, require_feed
 from lodgewatch.schemas import COMMENT_COLUMNS
+from lodgewatch.sources import files
 from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, overwrite_csv_file_by, read_csv
+from lodgewatch.sources.tables import overwrite_table
+
+_AREA_NAMES = "_legend/areas"
 
 
 def archive_comments(comments: DataFrame, path: str) -> DataFrame:
@@ -18,15 +22,17 @@ def archive_comments(comments: DataFrame, path: str) -> DataFrame:
 def export_by_area(crimes: DataFrame, path: str, one_file_each: bool = True) -> None:
     """Overwrite `path` with the trimmed crime feed, in one folder per police area.
 
-    Folder names are URL-encoded so that any area text is safe on any file system. A recipient who can take several
-    files per area should get `one_file_each=False`, which lets many tasks share a large area.
+    An area that is not a short plain name gets a digest as its folder name, which is safe on any file system; a hidden
+    table beside the folders tells which is which. A recipient who can take several files per area should get
+    `one_file_each=False`, which lets many tasks share a large area.
     """
-    trimmed = require_feed(crimes, "crimes").selectExpr(
-        *(f"{bronze} AS {name}" for bronze, name in SILVER_NAMES["crimes"].items()),
-        "url_encode(coalesce(nullif(area, ''), 'unknown')) AS area",
-    )
+    area = "coalesce(nullif(area, ''), 'unknown')"
+    folder = rf"if({area} RLIKE '^[0-9a-z-]{{1,40}}\\z', {area}, concat('x_', sha2({area}, 224))) AS area"
+    renamed = (f"{bronze} AS {name}" for bronze, name in SILVER_NAMES["crimes"].items())
     write = overwrite_csv_file_by if one_file_each else overwrite_csv_by
-    write(trimmed, path, "area")
+    write(require_feed(crimes, "crimes").selectExpr(*renamed, folder), path, "area")
+    names = crimes.selectExpr(f"{area} AS area").distinct().selectExpr(folder, "area AS area_text")
+    overwrite_table(names, files.join(path, _AREA_NAMES))
 
 
 def export_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +47,8 @@ def export_manifest(spark: SparkSession, path: str) -> DataFrame:
             F.min("id_crime").alias("first_id"),
             F.max("id_crime").alias("last_id"),
         )
-        .withColumn("area", F.url_decode("area"))
+        .join(spark.read.parquet(files.join(path, _AREA_NAMES)), "area")
+        .selectExpr("area_text AS area", "files", "records", "first_id", "last_id")
     )
 
 

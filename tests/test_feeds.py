@@ -1,18 +1,20 @@
 """Feed files are judged and loaded as a plain reader would. The broken files here are made up for the tests."""
 
 import gzip
+import io
 from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
+from lodgewatch.plans.bronze.exports import export_by_area, export_manifest
 from lodgewatch.schemas import COMMENT_COLUMNS, DATASETS, FEED_COLUMNS
 from lodgewatch.sources.csv_folders import overwrite_csv, overwrite_csv_by, overwrite_csv_file_by, read_csv
-from lodgewatch.sources.downloads import NO_ANSWER, download, fetch_feed_files, http_get_patiently
+from lodgewatch.sources.downloads import NO_ANSWER, fetch_feed_blocks, http_get, http_open_patiently
 from lodgewatch.sources.feeds import JudgedFeeds, unpack
 from tests.comparison import assert_same_rows, runs, stored
 from tests.plain_csv import read_dataset, read_file, read_text, split_records
-from tests.tables import as_csv, comment, feed_file, frame
+from tests.tables import as_csv, comment, crime, feed_file, frame
 
 PIECES = ["a", "bc", "é", "🙂", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "\t", "\0", "\ufeff", "\u2028"]
 
@@ -75,7 +77,7 @@ def test_random_text_is_read_the_same_in_blocks_of_any_size(spark, block_bytes):
     feed_files = frame(spark, "feed_files", rows)
     files = [row.asDict() for row in feed_files.collect()]
 
-    feeds = JudgedFeeds(feed_files, block_bytes)
+    feeds = JudgedFeeds(unpack(feed_files, block_bytes))
     outcomes = [(file["file_id"], read_file(file)[0]) for file in files]
     assert {outcome for _, outcome in outcomes} == {"ok", "bad_csv"}
     assert_same_rows(feeds.files.select("file_id", "outcome").collect(), outcomes)
@@ -119,31 +121,58 @@ def test_any_text_survives_an_export_by_group(spark, tmp_path, write):
     assert_same_rows(read_csv(spark, str(tmp_path), ["a", "b", "area"]).collect(), expected)
 
 
-def test_a_failed_download_is_a_status(spark, tmp_path):
+def test_any_area_text_gets_a_file_of_its_own(spark, tmp_path):
+    areas = ["01", "1", "a", "A", "a/b=%", "Центральный полицейский округ", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
+    reports = [crime(number, area=area) for number, area in enumerate([*areas, "", None])]
+    export_by_area(frame(spark, "crimes", reports), str(tmp_path))
+    manifest = export_manifest(spark, str(tmp_path)).select("area", "files", "records")
+    assert_same_rows(manifest.collect(), [*((area, 1, 1) for area in areas), ("unknown", 1, 2)])
+    assert (tmp_path / "area=01").exists()
+
+
+def test_a_failed_download_is_a_status(tmp_path):
     (tmp_path / "there.csv").write_bytes(b"a\n1\n")
-    urls = [((tmp_path / name).as_uri(),) for name in ("there.csv", "gone.csv")]
-    answers = download(frame(spark, "url string", urls), pauses=[0]).select("status_code", "content")
-    assert_same_rows(answers.collect(), [(200, b"a\n1\n"), (NO_ANSWER, None)])
+    answers = [http_get((tmp_path / name).as_uri()) for name in ("there.csv", "gone.csv")]
+    assert answers == [(200, b"a\n1\n"), (NO_ANSWER, None)]
+
+
+def test_a_body_that_breaks_off_is_no_answer(monkeypatch):
+    class CutOff(io.BytesIO):
+        status, length = 200, 5
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: CutOff(b"a\n1\n"))
+    assert http_get("https://feeds.example/a.csv") == (NO_ANSWER, None)
 
 
 @pytest.mark.parametrize(("statuses", "final"), [([503, 200], 200), ([404, 200], 404), ([NO_ANSWER, 429, 502], 502)])
 def test_only_passing_faults_are_tried_again(monkeypatch, statuses, final):
     answers = iter(statuses)
-    monkeypatch.setattr("lodgewatch.sources.downloads.http_get", lambda url: (next(answers), None))
-    assert http_get_patiently("https://feeds.example/a.csv", pauses=[0, 0]) == (final, None)
+    monkeypatch.setattr("lodgewatch.sources.downloads.http_open", lambda url: (next(answers), None))
+    assert http_open_patiently("https://feeds.example/a.csv", pauses=[0, 0]) == (final, None)
 
 
 def test_web_addresses_are_fetched_and_judged(spark, monkeypatch):
-    content = gzip.compress(as_csv("comments", [comment(1, "7", "Fine")]))
-    answers = {"https://feeds.example/a.csv.gz": (200, content), "https://feeds.example/b.csv": (404, None)}
-    monkeypatch.setattr("lodgewatch.sources.downloads.http_get", answers.get)
-    feeds = JudgedFeeds(fetch_feed_files(spark, {"comments": list(answers)}))
+    content = io.BytesIO(gzip.compress(as_csv("comments", [comment(1, "7", "Fine")])))
+    answers = {"https://feeds.example/a.csv.gz": (200, content), "https://feeds.example/b.csv": (404, io.BytesIO())}
+    monkeypatch.setattr("lodgewatch.sources.downloads.http_open", answers.get)
+    feeds = JudgedFeeds(fetch_feed_blocks(spark, {"comments": list(answers)}))
     assert_same_rows(feeds.files.select("outcome", "records").collect(), [("ok", 1), ("http_error", None)])
 
 
 def test_landed_files_are_fetched_by_pattern(spark, tmp_path):
     content = as_csv("comments", [comment(1, "7", "Fine")])
-    (tmp_path / "a.csv").write_bytes(content)
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content))
-    feeds = JudgedFeeds(fetch_feed_files(spark, {"comments": [f"{tmp_path}/*.csv*"]}))
+    landed = {"a é 5%.csv": content, "b.csv.gz": gzip.compress(content), "c.csv.gz": content}
+    for name, data in landed.items():
+        (tmp_path / name).write_bytes(data)
+    feeds = JudgedFeeds(fetch_feed_blocks(spark, {"comments": [f"{tmp_path}/*.csv*"]}))
     assert [row.comments for row in feeds.records("comments").collect()] == ["Fine", "Fine"]
+    assert "bad_gzip" in {row.outcome for row in feeds.files.collect()}
+
+
+def test_a_stored_file_is_never_one_value(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    (tmp_path / "large.csv").write_bytes(as_csv("comments", [comment(n, "7", "Two\nlines") for n in range(3000)]))
+    blocks = fetch_feed_blocks(session, {"comments": [str(tmp_path)]}, block_bytes=1000)
+    assert max(len(row.block) for row in blocks.collect()) < 2000
+    assert JudgedFeeds(blocks).records("comments").count() == 3000
