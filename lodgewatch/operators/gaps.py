@@ -1,7 +1,7 @@
 """The time between consecutive events of a key, and runs of events that follow each other closely.
 
-A plain window would sort all events of a busy key in one task. Here they are first reduced to distinct times or
-to time slots, so that the size of a window is set by the calendar and not by the number of events.
+A plain window would sort all events of a busy key in one task. Here they are cut into even slices, or reduced
+to distinct times or time slots, so that the size of a window is set by the calendar and not by the number of events.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.temporal import DAY, days_between, round_half_up, seconds_between, time_slot
 from lodgewatch.operators.combine import join_lookup, union_all
-from lodgewatch.operators.skew import ROWS_PER_TASK, split_by_group_size
+from lodgewatch.operators.running import sorted_slices
 from lodgewatch.scratch import materialize
 
 # The stretch of one key's events that a task sorts.
@@ -39,41 +39,38 @@ def distinct_times(events: DataFrame, keys: Sequence[str], time: str, *aggregate
     )
 
 
-def with_gaps(
-    events: DataFrame, keys: Sequence[str], time: str, tie_break: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def with_gaps(events: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
     """Give each event the `previous_time` of its key, the `gap_days` since then and the key's `mean_gap_days`.
 
-    Events are ordered by time, nulls first, then by `tie_break`. Keys must not be null. A key that is known to fit
-    in one task takes a plain window: one shuffle and one sort.
+    Events are ordered by time, nulls first, then by `tie_break`. Keys must not be null. `events` is computed once.
+    The sorted events are cut into even slices, however they crowd on a key or repeat. Each slice is scanned on its
+    own, after the last time of the slice before it.
     """
-    quiet, busy = split_by_group_size(events, keys, rows_per_task)
-    in_order = Window.partitionBy(*keys).orderBy(time, tie_break)
-    spaced = (
-        quiet.withColumn("previous_time", F.lag(time).over(in_order))
+    numbered = materialize(events.withColumn("copy", F.monotonically_increasing_id()), "events")
+    sliced = sorted_slices(numbered, [*keys, time, tie_break, "copy"])
+    part = [*keys, "slice"]
+    lagged = F.lag(time).over(Window.partitionBy(*part).orderBy(time, tie_break))
+    return (
+        sliced.join(_slice_openings(half_day_slots(sliced, part, time), keys), part)
+        .withColumn("previous_time", F.coalesce(lagged, "carried"))
         .withColumn("gap_days", days_between("previous_time", time).cast("double"))
-        .withColumn("mean_gap_days", round_half_up(F.avg("gap_days").over(Window.partitionBy(*keys))).cast("double"))
+        .select(*events.columns, "previous_time", "gap_days", "mean_gap_days")
     )
-    return spaced if busy is None else spaced.unionByName(_with_gaps_of_busy_keys(busy, keys, time, tie_break))
-
 
-def _with_gaps_of_busy_keys(events: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
-    """Of the events that share a time only the first follows an earlier time, so only that one is looked up.
 
-    The lookup goes by a number that each event gets, so even a flood of copies is spread over all tasks.
-    """
-    numbered = materialize(events.withColumn("event_number", F.monotonically_increasing_id()), "events")
-    first_event = F.min(F.struct(tie_break, "event_number"))["event_number"].alias("event_number")
-    leaders = distinct_times(numbered, keys, time, first_event).selectExpr(
-        "event_number", "previous_time", "true AS leads"
-    )
-    means = gap_statistics(half_day_slots(numbered, keys, time), keys).select(*keys, "mean_gap_days")
-    linked = (
-        numbered.join(leaders, "event_number", "left")
-        .withColumn("previous_time", F.when(F.col("leads"), F.col("previous_time")).otherwise(F.col(time)))
-        .withColumn("gap_days", days_between("previous_time", time).cast("double"))
+def _slice_openings(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and slice: the last time before it as `carried`, and the mean gap of the whole key."""
+    whole_key = Window.partitionBy(*keys)
+    previous = F.lag("last_at").over(whole_key.orderBy("slice", "slot"))
+    gaps = F.sum(F.when(F.isnotnull("slot"), F.col("events"))).over(whole_key) - 1
+    mean = F.try_divide(F.zeroifnull(F.sum(days_between("carried", "first_at")).over(whole_key)), gaps)
+    opens = ~F.lag("slice").over(whole_key.orderBy("slice", "slot")).eqNullSafe(F.col("slice"))
+    return (
+        slots.withColumns({"carried": previous, "opens": opens})
+        .withColumn("mean_gap_days", round_half_up(mean).cast("double"))
+        .where("opens")
+        .select(*keys, "slice", "carried", "mean_gap_days")
     )
-    return join_lookup(linked, means, keys).select(*events.columns, "previous_time", "gap_days", "mean_gap_days")
 
 
 def time_slots(events: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:

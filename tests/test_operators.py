@@ -1,6 +1,7 @@
 """The operators equal plain Python versions, also when their groups are cut between many tasks."""
 
 import math
+import re
 import statistics
 from datetime import datetime, timedelta
 from itertools import accumulate, groupby, pairwise
@@ -18,7 +19,7 @@ from lodgewatch.operators.gaps import label_runs, with_gaps
 from lodgewatch.operators.running import exact_median, running_sum, sorted_slices, with_preceding
 from lodgewatch.operators.skew import split_by_group_size
 from lodgewatch.operators.spreading import spread_labels
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.tables import HOME, frame, north_of
 
 START = datetime(2021, 1, 1)
@@ -49,8 +50,12 @@ def skewed(count: int, draw_values) -> list[tuple]:
     return [*rows, *[("hot", *rows[0][1:])] * (count // 3), ("alone", *rows[0][1:])]
 
 
-@pytest.mark.parametrize("rows_per_task", [0, 150, 10_000])
-def test_gaps(many_tasks, rows_per_task):
+@pytest.fixture(params=["spark", "many_tasks"])
+def any_session(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_gaps(any_session):
     times = [None] * 10 + [START + timedelta(hours=6 * step * step) for step in range(80)]
     events = skewed(500, lambda draw: (draw.choice(times), str(draw.randrange(1000))))
     expected = []
@@ -61,14 +66,26 @@ def test_gaps(many_tasks, rows_per_task):
         mean = float(math.floor(statistics.mean(known) + 0.5)) if known else None
         expected += [(*event, previous, gap, mean) for event, previous, gap in zip(group, before, gaps)]
 
-    rows = frame(many_tasks, "key string, at timestamp_ntz, id string", events)
-    assert_same_rows(with_gaps(rows, ["key"], "at", "id", rows_per_task).collect(), expected)
+    rows = frame(any_session, "key string, at timestamp_ntz, id string", events)
+    assert_same_rows(with_gaps(rows, ["key"], "at", "id").collect(), expected)
+
+
+@pytest.mark.parametrize("hot_time", ["id", "0"])
+def test_a_key_with_a_third_of_the_events_makes_no_hot_task(many_tasks, hot_time):
+    events = many_tasks.range(60_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS key",
+        f"timestampadd(MINUTE, if(id % 3 = 0, {hot_time}, id), timestamp_ntz'2021-01-01') AS at",
+    )
+    spaced = with_gaps(events, ["key"], "at", "key")
+    slices = many_tasks.read.parquet(*spaced.inputFiles()).groupBy("slice").count()
+    assert max(size for _, size in slices.collect()) < 1.5 * 60_000 / 8
+    assert re.search(r"lag\(at#\d+, -1, null\) windowspecdefinition\(key#\w+, slice#", physical_plan(spaced))
 
 
-@pytest.mark.parametrize("rows_per_task", [0, 10])
-def test_gaps_are_rounded_before_they_are_averaged(spark, rows_per_task):
-    rows = frame(spark, "key string, at timestamp_ntz", [("a", START + timedelta(days)) for days in (0, 0.5, 0.9)])
-    spaced = with_gaps(rows, ["key"], "at", "key", rows_per_task).select("gap_days", "mean_gap_days")
+def test_gaps_are_rounded_before_they_are_averaged(any_session):
+    events = [("a", START + timedelta(days)) for days in (0, 0.5, 0.9)]
+    rows = frame(any_session, "key string, at timestamp_ntz", events)
+    spaced = with_gaps(rows, ["key"], "at", "key").select("gap_days", "mean_gap_days")
     assert_same_rows(spaced.collect(), [(None, 1.0), (1.0, 1.0), (0.0, 1.0)])
 
 
