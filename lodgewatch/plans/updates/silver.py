@@ -4,58 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.operators.geocoding import Geocoder
 from lodgewatch.operators.ranking import drop_copies
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.transforms import EVENT_COLUMNS, add_crime_gaps, find_addresses, locate_crimes, trim_feed
-from lodgewatch.plans.updates.crimes import REPORT_VERSION
+from lodgewatch.plans.updates.crimes import REPORT_VERSION, as_first_versions
 from lodgewatch.scratch import materialize
 from lodgewatch.sources import files
 from lodgewatch.sources.keyed_table import KeyedTable
-from lodgewatch.sources.partitioned_table import PartitionedTable, partition_count
-from lodgewatch.sources.tables import table_path
+from lodgewatch.sources.partitioned_table import PartitionedTable
 
 _LAYOUT = "_layout.json"
+_REPORTS = "dr_no string, received_at timestamp_ntz, update_id bigint, zip_code string"
 
 
 class IncrementalSilverCrimes:
-    """Silver crimes with one row per report, stored in groups of zips, beside a record of the updates applied."""
+    """Silver crimes with one row per report and one folder per zip, beside a list of each report's version and zip."""
 
     def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
         self._spark, self._geocoder = spark, geocoder
         self.path = files.join(folder, "table")
-        self._applied = KeyedTable(
-            spark, files.join(folder, "applied"), "dr_no string, received_at timestamp_ntz, update_id bigint", ["dr_no"]
-        )
+        self._reports = KeyedTable(spark, files.join(folder, "reports"), _REPORTS, ["dr_no"])
 
-    def load(self, crimes: DataFrame, zip_groups: int) -> None:
-        """Start over from a full export. With 100,000 groups every zip has a folder of its own."""
-        silver = add_crime_gaps(materialize(drop_copies(self._locate(crimes), "id_crime"), "events"))
-        self._table(silver.schema, zip_groups).overwrite(silver)
-        files.write_note(self._spark, self.path, _LAYOUT, {"schema": silver.schema.jsonValue(), "groups": zip_groups})
-        self._applied.overwrite(self._applied.read().where("false"))
+    def load(self, crimes: DataFrame) -> None:
+        """Start over from a full export."""
+        silver = add_crime_gaps(drop_copies(self._locate(crimes), "id_crime"))
+        self._table(silver.schema).overwrite(silver)
+        files.write_note(self._spark, self.path, _LAYOUT, {"schema": silver.schema.jsonValue()})
+        self._reports.overwrite(as_first_versions(self.read().selectExpr("id_crime AS dr_no", "zip_code")))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates. Batches may come in any order, and one that failed can be applied again.
+        """Apply a batch of updates. Batches may come in any order, but one that failed must be the next to come again.
 
-        Gaps are measured anew only in zips that gain, lose or change a report. Other zips in the same folders are
-        carried over as they are, and all other folders are left alone.
+        Only the zips that an updated report was or is in are read, and only those that really change are rewritten.
         """
         table = self._stored_table()
-        winners = materialize(self._applied.newer(updates, REPORT_VERSION), "winners")
-        reports = winners.selectExpr("dr_no AS id_crime")
-        incoming = self._locate(winners.where("NOT withdrawn")).withColumn("change", F.lit(1))
-        outgoing = table.read().join(reports, "id_crime", "semi").select(*EVENT_COLUMNS, F.lit(-1))
-        changes = incoming.union(outgoing).groupBy(*EVENT_COLUMNS).agg(F.sum("change").alias("change"))
+        winners = materialize(self._reports.newer(updates, REPORT_VERSION), "winners")
+        incoming = materialize(self._locate(winners.where("NOT withdrawn")), "incoming")
+        concerned = table.partitions_of(winners.select("stored.zip_code").dropna().union(incoming.select("zip_code")))
+        outgoing = table.read(concerned).join(winners.selectExpr("dr_no AS id_crime"), "id_crime", "semi")
+        moves = incoming.withColumn("change", F.lit(1)).union(outgoing.select(*EVENT_COLUMNS, F.lit(-1)))
+        changes = moves.groupBy(*EVENT_COLUMNS).agg(F.sum("change").alias("change"))
         changes = materialize(changes.where("change != 0"), "changes")
 
-        if groups := table.partitions_of(changes):
-            stored, zips = table.read(groups), changes.select("zip_code").distinct()
-            staying = join_by_zip(stored, zips, "semi").join(changes, "id_crime", "anti")
-            events = staying.select(*EVENT_COLUMNS).union(changes.where("change > 0").select(*EVENT_COLUMNS))
-            table.replace(groups, add_crime_gaps(events).unionByName(join_by_zip(stored, zips, "anti")))
-        self._applied.merge(winners)
+        if zips := table.partitions_of(changes):
+            staying = table.read(zips).join(changes, "id_crime", "anti").select(*EVENT_COLUMNS)
+            table.replace(zips, add_crime_gaps(staying.union(changes.where("change > 0").select(*EVENT_COLUMNS))))
+        self._reports.merge(winners.join(incoming.selectExpr("id_crime AS dr_no", "zip_code"), "dr_no", "left"))
 
     def read(self) -> DataFrame:
         """The silver crimes as they stand."""
@@ -66,18 +61,16 @@ class IncrementalSilverCrimes:
         return locate_crimes(trimmed, find_addresses(self._geocoder, trimmed))
 
     def _stored_table(self) -> PartitionedTable:
-        layout = files.read_note(self._spark, self.path, _LAYOUT)
-        return self._table(StructType.fromJson(layout["schema"]), layout["groups"])
+        return self._table(StructType.fromJson(files.read_note(self._spark, self.path, _LAYOUT)["schema"]))
 
-    def _table(self, schema: StructType, zip_groups: int) -> PartitionedTable:
-        rule = F.expr(f"string(pmod(int(zip_code), {zip_groups}))")
-        return PartitionedTable(self._spark, self.path, schema, "zip_group", rule)
+    def _table(self, schema: StructType) -> PartitionedTable:
+        return PartitionedTable(self._spark, self.path, schema, "zip", F.col("zip_code"))
 
 
 def silver_crimes_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store silver crimes, then bring them up to date after late, corrected and withdrawn reports."""
     data = Inputs(spark, data_dir)
     silver = IncrementalSilverCrimes(spark, output_path(spark, output_dir, "silver_crimes_current"), data.register)
-    silver.load(data.crimes, partition_count(files.size_in_bytes(spark, table_path(data_dir, "crimes"))))
+    silver.load(data.crimes)
     silver.merge(data.table("crime_updates"))
     return silver.read()

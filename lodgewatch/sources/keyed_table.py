@@ -1,11 +1,12 @@
 """Upserts on plain Parquet, for clusters without a table format that has MERGE.
 
-Every batch is written to a numbered folder of its own, and reading keeps the last row of each key. A batch thus
-costs as much as its own rows, a failed one is never seen, and writing one again gives the same table. No stored
-file is changed or removed; `superseded` tells a retention job which folders are no longer read.
+Keys are hashed into buckets. Every batch is written to a numbered folder of its own, with a subfolder per bucket that
+it touches, and reading keeps the last row of each key. A note, written last, lists the folders that make up each
+bucket. A batch thus reads and compacts only its own buckets, a failed one is never seen, and writing one again gives
+the same table. No stored file is changed or removed; `superseded` tells a retention job what is no longer read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,50 +15,71 @@ from pyspark.sql.types import StructType
 from lodgewatch.operators.ranking import first_per_group
 from lodgewatch.sources import files
 
-# After this many batches of changes the table is written out whole, to keep reads fast.
+# After this many batches of changes a bucket is written out whole, to keep reads fast.
 COMPACT_EVERY = 32
+MIN_BUCKETS = 8
+
+_NOTE = "_buckets.json"
+
+# For each bucket, the folders that hold its rows, oldest first.
+Layout = list[list[str]]
 
 
 class KeyedTable:
-    """A stored table with one row per key. Null is a key value like any other."""
+    """A stored table with one row per key. Null is a key value like any other.
+
+    Buckets go by the key, or by the part of it that `bucket_by` names. Their number is fixed whenever the table is
+    written whole; by default there is one for each core of the cluster.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+        compact_every: int = COMPACT_EVERY,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self._schema = schema
+        self._schema, self._fields = schema, StructType.fromDDL(schema)
+        self.columns = self._fields.fieldNames()
+        self._bucket_by = list(bucket_by or key)
+        self._buckets = buckets or max(MIN_BUCKETS, spark.sparkContext.defaultParallelism)
         self._compact_every = compact_every
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those `before` a batch number; with `keys`, only the rows with one of these keys."""
+    def exists(self) -> bool:
+        """Whether any batch has been stored."""
+        return self._last_folder() is not None
 
-        def load(names: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{self._schema}, batch_number bigint, removed boolean")
-            rows = reader.parquet(*(files.join(self.path, name) for name in names))
-            return rows if keys is None else self._match(rows, keys.select(self.key).distinct(), "semi")
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those `before` a batch number.
 
-        current = self._current_folders(before)
-        rows = load([name for name in current if name.endswith("whole")])
-        if changed := [name for name in current if name.endswith("changes")]:
-            changes = load(changed)
-            last = first_per_group(changes, self.key, [F.desc("batch_number")]) if len(changed) > 1 else changes
-            rows = self._match(rows, changes, "anti").unionByName(last.where("NOT removed"))
-        return rows.select(self.columns)
+        With `keys`, only the rows that agree with one of them in the bucket columns; other buckets are not opened.
+        """
+        layout = self._layout(before)
+        if keys is None or not any(layout):
+            return self._read(layout, range(len(layout)))
+        touched = [bucket for (bucket,) in keys.select(self._bucket(layout)).distinct().collect()]
+        return self._read(layout, touched, keys.select(self._bucket_by).distinct())
 
     def overwrite(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole table, as the batch of that number or else as the next one."""
-        self._write(rows.select(self.columns), self._next_number() if number is None else number, "whole")
+        number = self._next_number() if number is None else number
+        self._write(rows.select(self.columns), f"{number:010d}-whole", [[]] * self._buckets)
 
     def merge(self, rows: DataFrame, number: int | None = None, remove_if: Column | None = None) -> None:
         """Insert or replace `rows`, which are unique by key. The keys of rows that meet `remove_if` leave instead."""
         number = self._next_number() if number is None else number
         removed = F.lit(False) if remove_if is None else remove_if
-        self._write(rows.select(*self.columns, F.expr(f"{number}L AS batch_number"), removed.alias("removed")), number)
-        if len(self._current_folders()) > self._compact_every:
-            self.overwrite(self.read(), number)
+        changes = rows.select(*self.columns, F.expr(f"{number}L AS batch_number"), removed.alias("removed"))
+        layout = self._write(changes, f"{number:010d}-changes", self._layout(before=number))
+        if due := {bucket for bucket, folders in enumerate(layout) if len(folders) > self._compact_every}:
+            others = [[] if bucket in due else folders for bucket, folders in enumerate(layout)]
+            self._write(self._read(layout, due), f"{number:010d}-whole", others)
 
     def newer(self, rows: DataFrame, version: Sequence[str], before: int | None = None) -> DataFrame:
         """Of `rows`, each key's greatest `version` if it beats the stored one, which comes along as `stored`.
@@ -71,31 +93,53 @@ class KeyedTable:
         return greatest.join(stored, F.expr(same_key), "left").where(F.isnull("stored") | beats)
 
     def superseded(self) -> list[str]:
-        """The paths of the folders that a later whole copy has replaced."""
-        oldest_read = min(self._current_folders(), default="")
-        return [files.join(self.path, name) for name in self._folders() if name < oldest_read]
+        """The paths of the folders that no bucket is read from any more."""
+        in_use, last = set().union(*self._layout()), self._last_folder() or ""
+        return [files.join(self.path, name) for name in self._folders() if name < last and name not in in_use]
+
+    def _bucket(self, layout: Layout) -> Column:
+        as_stored = (F.col(name).cast(self._fields[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*as_stored), F.lit(len(layout)))
 
-    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        other_keys = others.selectExpr(*(f"{name} AS other_{name}" for name in self.key))
-        return rows.join(other_keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in self.key)), how)
+    def _read(self, layout: Layout, buckets: Collection[int], keys: DataFrame | None = None) -> DataFrame:
+        def load(kind: str) -> DataFrame:
+            parts = [(name, f"bucket={bucket}") for bucket in buckets for name in layout[bucket] if name.endswith(kind)]
+            reader = self.spark.read.schema(f"{self._schema}, batch_number bigint, removed boolean")
+            rows = reader.parquet(*(files.join(self.path, *part) for part in parts))
+            return rows if keys is None else _match(rows, keys, self._bucket_by, "semi")
 
-    def _write(self, rows: DataFrame, number: int, kind: str = "changes") -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(files.join(self.path, f"{number:010d}-{kind}"))
+        rows = load("whole")
+        if changed := {name for bucket in buckets for name in layout[bucket] if name.endswith("changes")}:
+            changes = load("changes")
+            last = first_per_group(changes, self.key, [F.desc("batch_number")]) if len(changed) > 1 else changes
+            rows = _match(rows, changes, self.key, "anti").unionByName(last.where("NOT removed"))
+        return rows.select(self.columns)
+
+    def _write(self, rows: DataFrame, name: str, earlier: Layout) -> Layout:
+        folder = files.join(self.path, name)
+        arranged = rows.withColumn("bucket", self._bucket(earlier)).hint("rebalance", "bucket")
+        arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partitionBy="bucket")
+        written = set(files.list_names(self.spark, folder))
+        layout = [[*names, name] if f"bucket={bucket}" in written else names for bucket, names in enumerate(earlier)]
+        files.write_note(self.spark, folder, _NOTE, {"folders": layout})
+        return layout
 
     def _folders(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name[:10].isdigit()]
 
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        """The finished folders, newest first, back to the last whole copy."""
-        current = []
-        for name in reversed(self._folders()):
-            in_time = before is None or int(name[:10]) < before
-            if in_time and files.exists(self.spark, files.join(self.path, name, "_SUCCESS")):
-                current.append(name)
-                if name.endswith("whole"):
-                    break
-        return current
+    def _last_folder(self, before: int | None = None) -> str | None:
+        in_time = (name for name in reversed(self._folders()) if before is None or int(name[:10]) < before)
+        return next((name for name in in_time if files.exists(self.spark, files.join(self.path, name, _NOTE))), None)
+
+    def _layout(self, before: int | None = None) -> Layout:
+        if last := self._last_folder(before):
+            return files.read_note(self.spark, files.join(self.path, last), _NOTE)["folders"]
+        return [[]] * self._buckets
 
     def _next_number(self) -> int:
         return max((int(name[:10]) + 1 for name in self._folders()), default=0)
+
+
+def _match(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    other_keys = others.selectExpr(*(f"{name} AS other_{name}" for name in on))
+    return rows.join(other_keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in on)), how)

@@ -1,6 +1,5 @@
 """A Parquet table with one folder per partition, of which a job replaces only those that change."""
 
-import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -10,14 +9,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lodgewatch.sources import files
 
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MIN_PARTITIONS = 8
-
-
-def partition_count(table_bytes: int) -> int:
-    """How many partitions give a table of that size folders worth reading on their own."""
-    return max(MIN_PARTITIONS, math.ceil(table_bytes / TARGET_PARTITION_BYTES))
-
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
@@ -54,12 +45,11 @@ class PartitionedTable:
 
         Spark leaves a partition alone if no row goes there, so such a one is then overwritten with an empty file.
         """
-        folders = [files.join(self.path, f"{self.column}={value}") for value in partitions]
-        names_before = {folder: files.list_names(self.spark, folder) for folder in folders}
+        emptied = set(partitions) - set(self.partitions_of(rows))
         self._write(rows, "dynamic")
-        for folder, names in names_before.items():
-            if names and names == files.list_names(self.spark, folder):
-                self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(folder)
+        for value in emptied:
+            folder = files.join(self.path, f"{self.column}={value}")
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         arranged = rows.select(*self.schema.names, self.rule.alias(self.column)).hint("rebalance", self.column)

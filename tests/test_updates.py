@@ -1,10 +1,14 @@
 """Stored tables stay right when batches come late, twice or half-written, and only what changes is rewritten."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lodgewatch import jobs
 from lodgewatch.operators.geocoding import StreetRegister
 from lodgewatch.plans.geocoding.cache import open_cache, update_cache
 from lodgewatch.plans.updates.crimes import CrimeStore, crimes_by_month, revise_months
@@ -24,6 +28,18 @@ def data_files(folder: Path) -> set[Path]:
     return files
 
 
+@contextmanager
+def unreadable(paths: set[Path]) -> Iterator[None]:
+    """Spoil the files on purpose for a while, so that whatever opens one of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path in paths:
+        path.write_bytes(b"spoilt")
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == b"spoilt"
+        path.write_bytes(content)
+
+
 @runs("silver_crimes_incremental", "awkward", "sample")
 def test_incremental_silver_equals_a_rebuild(data_dir, result, tmp_path):
     merged = [row.asDict() for row in defined(data_dir, "crimes_upsert")]
@@ -35,8 +51,8 @@ def test_incremental_silver_leaves_other_zips_alone(spark, tmp_path):
     places = {number: north_of(HOME, 5000 * number) for number in (1, 2, 3)}
     addresses = [address(number, place, f"CA 9000{number}") for number, place in places.items()]
     silver = IncrementalSilverCrimes(spark, str(tmp_path), StreetRegister(frame(spark, "address_points", addresses)))
-    silver.load(frame(spark, "crimes", [crime(number, at=place) for number, place in places.items()]), 100_000)
-    untouched = data_files(Path(silver.path, "zip_group=90003"))
+    silver.load(frame(spark, "crimes", [crime(number, at=place) for number, place in places.items()]))
+    untouched = data_files(Path(silver.path, "zip=90003"))
 
     moved, repeated = update(2, 2, crime(1, "2021-03-04", at=places[2])), update(3, 2, crime(3, at=places[3]))
     silver.merge(frame(spark, "crime_updates", [moved, repeated]))
@@ -50,6 +66,43 @@ def test_incremental_silver_leaves_other_zips_alone(spark, tmp_path):
     assert all(field.metadata["comment"] for field in silver.read().schema)
 
 
+def test_one_update_reads_and_rewrites_only_its_own_zip(spark, tmp_path):
+    places = {number: north_of(HOME, 5000 * number) for number in range(20)}
+    addresses = [address(number, place, f"CA {number:05d}") for number, place in places.items()]
+    reports = [crime(number, at=places[number % 20]) for number in range(40)]
+    data_dir = write_tables(tmp_path / "data", address_points=addresses, crimes=reports)
+    jobs.silver_crimes_incremental(spark, data_dir, str(tmp_path))
+    register = StreetRegister(frame(spark, "address_points", addresses))
+    silver = IncrementalSilverCrimes(spark, str(tmp_path / "silver_crimes_current"), register)
+
+    others = data_files(Path(silver.path)) - data_files(Path(silver.path, "zip=00007"))
+    with unreadable(others):
+        silver.merge(frame(spark, "crime_updates", [update(1, 1, reports[7], withdrawn=True)]))
+    assert len(others) == 19 and others < data_files(Path(silver.path))
+    assert silver.read().count() == 39
+
+
+def test_one_update_reads_and_writes_only_its_own_bucket(spark, tmp_path):
+    store = CrimeStore(spark, str(tmp_path))
+    store.load(frame(spark, "crimes", [crime(number) for number in range(200)]))
+    loaded = data_files(tmp_path)
+    others = {path for path in loaded if "7" not in pq.read_table(path)["dr_no"].to_pylist()}
+    with unreadable(others):
+        store.merge(frame(spark, "crime_updates", [update(1, 1, crime(7), withdrawn=True)]))
+    assert (len(others), len(data_files(tmp_path) - loaded), store.read().count()) == (7, 1, 199)
+
+
+def test_only_a_bucket_with_many_changes_is_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_every=2)
+    table.overwrite(frame(spark, PAIR, [(str(number), 0) for number in range(200)]))
+    others = {path for path in data_files(tmp_path) if "7" not in pq.read_table(path)["key"].to_pylist()}
+    with unreadable(others):
+        for value in (1, 2):
+            table.merge(frame(spark, PAIR, [("7", value)]))
+    assert len(table.read().inputFiles()) == 8
+    assert_same_rows(table.read().collect(), [(str(number), 2 * (number == 7)) for number in range(200)])
+
+
 def test_a_stale_update_does_not_undo_a_withdrawal(spark, tmp_path):
     store = CrimeStore(spark, str(tmp_path))
     store.load(frame(spark, "crimes", [crime(1), crime(1), crime(2), crime(3)]))
@@ -91,7 +144,7 @@ def test_only_a_later_answer_replaces_a_cached_one(spark, tmp_path):
 
 
 def test_keyed_table_merges_removes_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], buckets=1, compact_every=2)
     for rows in ([("a", 1), ("b", 1), (None, 1)], [("a", 2), (None, 2)], [("b", 0)], [("c", 4)]):
         table.merge(frame(spark, PAIR, rows), remove_if=F.col("value") == 0)
     assert_same_rows(table.read().collect(), [("a", 2), ("c", 4), (None, 2)])
