@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.functions.geo import PLACE, Coordinates, is_place
 from lodgewatch.functions.text import extract_zip
 from lodgewatch.operators.cleaning import keep_places
-from lodgewatch.operators.combine import union_all
+from lodgewatch.operators.combine import stored_lookup, union_all
 from lodgewatch.operators.spatial import NearestIndex
 from lodgewatch.scratch import materialize
+from lodgewatch.sources.keyed_table import KeyedTable
 
 # The kind of address that the pipeline asks for: a house number estimated between two street corners.
 LOCATION_TYPE = "RANGE_INTERPOLATED"
@@ -29,14 +30,23 @@ class Geocoder(Protocol):
 
 
 class StreetRegister:
-    """Answers with the nearest point of a table of addresses; ties go to the lowest address_id."""
+    """Answers with the nearest point of a table of addresses; ties go to the lowest address_id.
+
+    For many small lookups, as in a stream, have the index `stored` once, so that each reads only a part of it.
+    """
 
     def __init__(
-        self, address_points: DataFrame, max_distance_m: float = MAX_DISTANCE_M, location_type: str = LOCATION_TYPE
+        self,
+        address_points: DataFrame,
+        max_distance_m: float = MAX_DISTANCE_M,
+        location_type: str = LOCATION_TYPE,
+        stored: bool = False,
     ):
         candidates = address_points.where(is_place() & (F.col("location_type") == location_type))
         candidates = candidates.selectExpr("address_id", *PLACE, "formatted_address AS address")
         self._index = NearestIndex(candidates, max_distance_m, tie_break="address_id")
+        if stored:
+            self._index.store(shelves=2 * address_points.sparkSession.sparkContext.defaultParallelism)
 
     def lookup(self, places: DataFrame, key: Sequence[str]) -> DataFrame:
         """The places with an address point in range, with its address_id, address and distance_m."""
@@ -54,6 +64,24 @@ class KnownAddresses:
         return places.join(self._answers, list(PLACE))
 
 
+class RememberingGeocoder:
+    """Asks another geocoder only about places that it has not seen before. The answers are kept at `path`."""
+
+    def __init__(self, spark: SparkSession, path: str, geocoder: Geocoder):
+        self._seen = KeyedTable(spark, path, "latitude double, longitude double, address string", PLACE)
+        self._geocoder = geocoder
+
+    def lookup(self, places: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The places that have an address, with it."""
+        places = materialize(places, "places")
+        known = self._seen.read(keys=places)
+        unseen = materialize(places.select(*PLACE).distinct().join(known, list(PLACE), "anti"), "unseen-places")
+        if not unseen.isEmpty():
+            self._seen.merge(unseen.join(self._geocoder.lookup(unseen, PLACE), list(PLACE), "left"))
+            known = self._seen.read(keys=places)
+        return places.join(known.where("address IS NOT NULL"), list(PLACE))
+
+
 def distinct_coordinates(*pairs: DataFrame) -> DataFrame:
     """Of tables with a latitude and a longitude column: each distinct pair that forms a place, in `GIVEN`, with it."""
     return keep_places(union_all(table.toDF(*GIVEN) for table in pairs).distinct(), *GIVEN)
@@ -64,7 +92,7 @@ class AddressBook:
 
     def __init__(self, geocoder: Geocoder, *pairs: DataFrame):
         answers = geocoder.lookup(distinct_coordinates(*pairs), GIVEN)
-        self._entries = materialize(answers.select(*GIVEN, "address", extract_zip("address").alias("zip")), "addresses")
+        self._entries = stored_lookup(answers.select(*GIVEN, "address", extract_zip("address").alias("zip")))
 
     def attach(self, rows: DataFrame, coordinates: Coordinates = PLACE) -> DataFrame:
         """Add `address` and `zip_code` to rows of those tables. No row is dropped."""

@@ -23,7 +23,8 @@ from lodgewatch.operators.combine import union_all
 from lodgewatch.operators.crowds import POINT, Merge, subdivide
 from lodgewatch.operators.ranking import top_per_group
 from lodgewatch.operators.skew import split_by_group_size, spread_evenly
-from lodgewatch.scratch import materialize
+from lodgewatch.scratch import materialize, new_folder
+from lodgewatch.sources.partitioned_table import PartitionedTable
 
 # Up to this many points in a cell, looking at each is cheaper than cutting it up. Blocks hold an eighth as many.
 CAPACITY = 512
@@ -71,6 +72,13 @@ class _PlaceIndex:
         self.has_crowds = crowded is not None
         if self.has_crowds:
             self._crowds = subdivide(crowded, self._grid, by, max(capacity // 8, 1), merge)
+        self._shelves: PartitionedTable | None = None
+
+    def store(self, shelves: int) -> None:
+        """Store the points by cell, in that many folders, for many small searches that each read only their own."""
+        spark, rule = self._scattered.sparkSession, F.expr(f"string(pmod(xxhash64(cell), {shelves}))")
+        self._shelves = PartitionedTable(spark, new_folder(spark, "index"), self._scattered.schema, "shelf", rule)
+        self._shelves.overwrite(self._scattered)
 
     def _thin(self, points: DataFrame) -> DataFrame:
         """Reduce the points of a crowd that share one spot to the few rows that a search needs."""
@@ -109,7 +117,8 @@ class _PlaceIndex:
 
     def _search_scattered(self, probes: DataFrame) -> DataFrame:
         """Pair each probe with the points in range that lie in no crowd."""
-        pairs = self._meet(self._enter(probes), self._scattered)
+        entered, shelves = self._enter(probes), self._shelves
+        pairs = self._meet(entered, shelves.read(shelves.partitions_of(entered)) if shelves else self._scattered)
         return self._with_distance(pairs.where(self._is_in_range() & (self._findable() > 0)), probes)
 
     def _search_crowds(self, probes: DataFrame, limit_m: Column, opened: Column | None) -> DataFrame:

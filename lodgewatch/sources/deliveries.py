@@ -3,10 +3,11 @@
 Rows are dealt in turn, so copies and versions of a record usually end up in different deliveries.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.scratch import materialize_parts
+from lodgewatch.sources import files
 from lodgewatch.sources.tables import write_parts
 
 
@@ -14,9 +15,15 @@ def _dealt(rows: DataFrame, deliveries: int) -> DataFrame:
     return rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
 
 
-def deal_out(rows: DataFrame, deliveries: int, path: str) -> list[str]:
-    """Deal all the rows, unchanged, into that many Parquet folders below `path` and return those that got any."""
-    return write_parts(_dealt(rows, deliveries), path, "delivery")
+def deal_out(rows: DataFrame, deliveries: int, path: str) -> None:
+    """Deal all the rows, unchanged, into that many Parquet folders below `path`."""
+    write_parts(_dealt(rows, deliveries), path, "delivery")
+
+
+def waiting_deliveries(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The numbers and paths of the folders of `deal_out` that are still there, in order."""
+    names = [name for name in files.list_names(spark, path) if name.startswith("delivery=")]
+    return sorted((int(name.removeprefix("delivery=")), files.join(path, name)) for name in names)
 
 
 def in_batches(rows: DataFrame, batches: int) -> list[DataFrame]:

@@ -12,19 +12,22 @@ from lodgewatch.scratch import materialize
 from lodgewatch.sources.keyed_table import KeyedTable
 from lodgewatch.streaming.job import StreamJob
 
+_COMMENT = "comment_id bigint, listing_id bigint, review_date date, reviewer_id bigint, comments string"
+
 
 class CommentCollector(StreamJob):
-    """Keeps the latest version of every comment, and collects anew the listings that gain or lose one."""
+    """Keeps the latest version of every comment, and collects anew the listings that gain or lose one.
+
+    Comments are stored both by their own number and by listing, so that a batch finds either without a full scan.
+    """
 
     schema = text_schema(COMMENT_COLUMNS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._comments = KeyedTable(
-            spark,
-            self.path("comments"),
-            "comment_id bigint, listing_id bigint, review_date date, reviewer_id bigint, comments string",
-            ["comment_id"],
+        self._comments = KeyedTable(spark, self.path("comments"), _COMMENT, ["comment_id"])
+        self._by_listing = KeyedTable(
+            spark, self.path("comments_by_listing"), _COMMENT, ["listing_id", "comment_id"], bucket_by=["listing_id"]
         )
         self._listings = KeyedTable(
             spark,
@@ -39,10 +42,12 @@ class CommentCollector(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         winners = materialize(self._comments.newer(batch, COMMENT_VERSION, before=number), "winners")
         self._comments.merge(winners, number)
+        moved_away = winners.where("stored.listing_id != listing_id").selectExpr("stored.*", "true AS gone")
+        changes = moved_away.union(winners.select(*self._comments.columns, F.lit(False)))
+        self._by_listing.merge(changes, number, remove_if=F.col("gone"))
 
-        affected = winners.selectExpr("explode(array(listing_id, stored.listing_id)) AS listing_id")
-        affected = materialize(affected.dropna().distinct(), "listings")
-        current = self._comments.read().join(affected, "listing_id", "semi")
+        affected = materialize(changes.select("listing_id").distinct(), "listings")
+        current = self._by_listing.read(keys=affected)
         current = materialize(current.withColumn("comments", null_to_text("comments")), "comments")
         texts = collect_in_order(current, "listing_id", "comments", ["review_date", "comment_id"], "all_comments")
         totals = current.groupBy("listing_id").agg(

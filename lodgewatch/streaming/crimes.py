@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from lodgewatch.functions.temporal import assemble_timestamp
 from lodgewatch.operators.cleaning import project
-from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.operators.gaps import gap_statistics, half_day_slots, merge_slots
-from lodgewatch.operators.geocoding import Geocoder
+from lodgewatch.operators.geocoding import Geocoder, RememberingGeocoder, StreetRegister
 from lodgewatch.plans.inputs import Inputs, output_path
 from lodgewatch.plans.silver.transforms import SILVER_NAMES, find_addresses, locate_crimes
 from lodgewatch.plans.typed.transforms import is_serious
@@ -26,7 +25,7 @@ class CrimeEnricher(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
         super().__init__(spark, folder)
-        self._geocoder = geocoder
+        self._geocoder = RememberingGeocoder(spark, self.path("addresses"), geocoder)
         self._table = AppendTable(
             spark,
             self.path("crimes"),
@@ -54,12 +53,13 @@ class ZipGapTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, geocoder: Geocoder):
         super().__init__(spark, folder)
-        self._geocoder = geocoder
+        self._geocoder = RememberingGeocoder(spark, self.path("addresses"), geocoder)
         self._slots = KeyedTable(
             spark,
             self.path("half_days"),
             "zip_code string, slot bigint, events bigint, first_at timestamp_ntz, last_at timestamp_ntz",
             ["zip_code", "slot"],
+            bucket_by=["zip_code"],
         )
         self._figures = KeyedTable(
             spark,
@@ -75,10 +75,12 @@ class ZipGapTracker(StreamJob):
         keys = ["zip_code"]
         events = locate_crimes(batch, find_addresses(self._geocoder, batch))
         arrived = materialize(half_day_slots(events, keys, "occur_timestamp"), "slots")
-        self._slots.merge(merge_slots(self._slots.read(number, keys=arrived).unionByName(arrived), keys), number)
+        revised = self._slots.read(number, keys=arrived).alias("old").join(
+            arrived.alias("new"), F.expr("old.zip_code = new.zip_code AND old.slot <=> new.slot"), "semi"
+        )
+        self._slots.merge(merge_slots(revised.unionByName(arrived), keys), number)
 
-        affected = join_by_zip(self._slots.read(), arrived.select("zip_code").distinct(), "semi")
-        figures = gap_statistics(affected, keys).selectExpr(
+        figures = gap_statistics(self._slots.read(keys=arrived), keys).selectExpr(
             "zip_code",
             "events AS crimes",
             "last_at AS last_crime_at",
@@ -128,14 +130,16 @@ class AreaWindowCounter(StreamJob):
 def stream_crime_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, deduplicate and geocode crime reports as they arrive, and append them to a table."""
     data = Inputs(spark, data_dir)
-    job = CrimeEnricher(spark, output_path(spark, output_dir, "crime_enricher"), data.register)
+    register = StreetRegister(data.table("address_points"), stored=True)
+    job = CrimeEnricher(spark, output_path(spark, output_dir, "crime_enricher"), register)
     return job.backfill(data.crimes)
 
 
 def stream_zip_mtbc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each zip's mean time between crimes current while reports arrive late and out of order."""
     data = Inputs(spark, data_dir)
-    job = ZipGapTracker(spark, output_path(spark, output_dir, "zip_gap_tracker"), data.register)
+    register = StreetRegister(data.table("address_points"), stored=True)
+    job = ZipGapTracker(spark, output_path(spark, output_dir, "zip_gap_tracker"), register)
     return job.backfill(data.crimes)
 
 

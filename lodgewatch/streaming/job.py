@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from lodgewatch.operators.cleaning import require_columns
 from lodgewatch.scratch import short_lived_tables, store
 from lodgewatch.sources import files
-from lodgewatch.sources.deliveries import deal_out
+from lodgewatch.sources.deliveries import deal_out, waiting_deliveries
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 BACKFILL_DELIVERIES = 3
@@ -78,12 +78,21 @@ class StreamJob(ABC):
         with _STARTING, _state_defaults(self.spark):
             return writer.start()
 
-    def backfill(self, rows: DataFrame, deliveries: int = BACKFILL_DELIVERIES) -> DataFrame:
-        """Send a stored table through the stream in several deliveries, stopping and restarting after each."""
-        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        rows = require_columns(rows, declared.names).select(declared.names)
-        name = f"backfill-{uuid.uuid4().hex}"
-        for number, delivery in enumerate(deal_out(rows, deliveries, self.path("waiting", name))):
+    def backfill(self, rows: DataFrame, name: str = "backfill", deliveries: int = BACKFILL_DELIVERIES) -> DataFrame:
+        """Send a stored table through the stream in several deliveries, stopping and restarting after each.
+
+        The deliveries wait in a folder called `name`, which appears whole or not at all and stays when it is empty.
+        Running a backfill again under the same name therefore sends only what had not been sent.
+        """
+        waiting = self.path("waiting", name)
+        if not files.exists(self.spark, waiting):
+            declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+            draft = self.path("waiting", f"draft-{uuid.uuid4().hex}")
+            deal_out(require_columns(rows, declared.names).select(declared.names), deliveries, draft)
+            files.rename(self.spark, draft, waiting)
+        elif files.exists(self.spark, self.inbox):
+            self.start().awaitTermination()
+        for number, delivery in waiting_deliveries(self.spark, waiting):
             files.rename(self.spark, delivery, files.join(self.inbox, f"{name}-{number}"))
             self.start().awaitTermination()
         return self.result()

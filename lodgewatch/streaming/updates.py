@@ -12,7 +12,6 @@ from lodgewatch.plans.typed.transforms import parse_crimes
 from lodgewatch.plans.updates.crimes import REPORT_VERSION, as_first_versions
 from lodgewatch.schemas import CRIME_UPDATE_SCHEMA
 from lodgewatch.scratch import materialize
-from lodgewatch.sources.append_table import AppendTable
 from lodgewatch.sources.keyed_table import KeyedTable
 from lodgewatch.streaming.job import StreamJob
 
@@ -38,7 +37,9 @@ class CaseCounter(StreamJob):
         )
 
     def load(self, crimes: DataFrame) -> None:
-        """Store the full export that the updates refer to, as the batch before the first."""
+        """Store the full export that the updates refer to, as the batch before the first, unless it is there."""
+        if self._counts.exists():
+            return
         self._cases.overwrite(as_first_versions(crimes.select("dr_no", "area", "status").distinct()), 0)
         self._counts.overwrite(self._total(self._tally(self._cases.read(before=1), 1)), 0)
 
@@ -77,7 +78,13 @@ class ListingAlerter(StreamJob):
         homes = materialize(listings.where("latitude IS NOT NULL").select("listing_id", "host_id", *PLACE), "homes")
         self._buildings = RangeIndex(materialize(homes.select(*PLACE).distinct(), "buildings"), ALERT_RADIUS_M)
         self._homes = homes.toDF("listing_id", "host_id", *POINT)
-        self._alerts = AppendTable(spark, self.path("alerts"), "listing_id bigint, id_crime string, host_id bigint")
+        self._alerts = KeyedTable(
+            spark,
+            self.path("alerts"),
+            "listing_id bigint, id_crime string, host_id bigint",
+            ["listing_id", "id_crime"],
+            bucket_by=["id_crime"],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         fresh = f"occur_timestamp BETWEEN received_at - INTERVAL {FRESH_DAYS} DAYS AND received_at"
@@ -86,8 +93,8 @@ class ListingAlerter(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         near = self._buildings.within(batch.distinct()).select("id_crime", *POINT).distinct()
-        sent = self._alerts.read(before=number).join(batch.select("id_crime").distinct(), "id_crime", "semi")
-        self._alerts.append(near.join(self._homes, list(POINT)).join(sent, ["listing_id", "id_crime"], "anti"), number)
+        sent = self._alerts.read(before=number, keys=batch)
+        self._alerts.merge(near.join(self._homes, list(POINT)).join(sent, ["listing_id", "id_crime"], "anti"), number)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
