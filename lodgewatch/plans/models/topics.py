@@ -1,12 +1,22 @@
-"""The themes of guest comments, by latent Dirichlet allocation with each comment as one document."""
+"""The themes of guest comments, by latent Dirichlet allocation with each comment as one document.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+The model is a table of how often each word is used for each topic, so it has room for every word. In each pass the
+table is joined to all comments, each comment shares its words out among the topics, and the shares are summed into
+the next table (variational EM; Blei, Ng and Jordan, "Latent Dirichlet Allocation", 2003).
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewatch.functions.text import words
+from lodgewatch.operators.combine import join_lookup
+from lodgewatch.operators.ranking import top_per_group
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.scratch import materialize
 
@@ -14,49 +24,130 @@ TOPICS = 10
 KEYWORDS = 8
 STOP_WORD_LANGUAGES = ("english", "spanish", "french", "german", "russian")
 
-# The model is a table of topics by words that every task holds, so it has room for this many words.
-VOCABULARY = 50_000
+# Training ends when a pass raises the log-likelihood by less than this for each word used.
+TOLERANCE = 0.02
+# Within a pass, each comment revises its own mix this often.
+REVISIONS = 12
+
+# Chinese has no spaces, so each of its characters counts as a word.
+_WORD = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]++"
+
 
-# Online training looks at all comments about once over its steps, and at no fewer than this many in a step.
-STEPS = 20
-MIN_COMMENTS_PER_STEP = 1500
+class _Model(NamedTuple):
+    """Each `word` with its `usage` by topic, each topic's total usage, and how well the pass before fitted a word."""
 
+    words: DataFrame
+    totals: np.ndarray
+    fit: float
 
-def listing_topics(comments: DataFrame, topics: int = TOPICS) -> DataFrame:
+
+def listing_topics(comments: DataFrame, topics: int = TOPICS, tolerance: float = TOLERANCE) -> DataFrame:
     """Per listing and `topic` of the typed comments: the topic's `keywords` and its mean `share` in their comments.
 
-    A listing's shares add up to 1. Comments without a word of three letters, stop words aside, are left out.
+    A listing's shares add up to 1. `comments` counts those with a word other than a stop word; a listing that has none
+    of them gets the mix of all comments.
     """
-    stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
-    written = comments.dropna(subset="comments").select("listing_id", words(F.lower("comments"), 3).alias("all_words"))
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True)
-    documents = materialize(remover.transform(written).drop("all_words"), "documents").where("size(words) > 0")
-
-    usage = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in usage.orderBy(F.desc("count"), "word").take(VOCABULARY)]
-    if not vocabulary:
-        return documents.selectExpr("listing_id", "0 AS topic", "words AS keywords", "0L AS comments", "0D AS share")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted = vectorizer.transform(documents)
-
-    per_step = min(1.0, max(1 / STEPS, MIN_COMMENTS_PER_STEP / documents.count()))
-    model = LDA(k=topics, maxIter=STEPS, subsamplingRate=per_step, learningOffset=1.0, seed=1).fit(counted)
-    described = model.describeTopics(KEYWORDS).collect()
-    keywords = F.lit([" ".join(vocabulary[at] for at in row.termIndices) for row in sorted(described)])
-
-    shares = model.transform(counted).select("listing_id", vector_to_array("topicDistribution").alias("shares"))
-    means = shares.groupBy("listing_id").agg(
-        F.count("*").alias("comments"), F.array(*(F.expr(f"avg(shares[{at}])") for at in range(topics))).alias("shares")
-    )
+    texts = materialize(comments.select("listing_id", "comments", F.xxhash64("comments").alias("text")), "comments")
+    uses = materialize(_word_uses(texts), "word-uses")
+    model = _train(uses, topics, tolerance)
+
+    mixes = _visit(uses, model).mapInArrow(partial(_mix_rows, totals=model.totals), "text bigint, mix array<double>")
+    listings = join_lookup(texts.drop("comments"), mixes, ["text"], "left").groupBy("listing_id")
+    overall = ((model.totals + 1) / (model.totals + 1).sum()).tolist()
+    shares = F.array(*(F.coalesce(F.avg(F.col("mix")[at]), F.lit(overall[at])) for at in range(topics)))
+    means = listings.agg(F.count("mix").alias("comments"), shares.alias("shares"))
     return means.select("*", F.posexplode("shares")).select(
         "listing_id",
         F.expr("pos + 1 AS topic"),
-        F.split(keywords[F.col("pos")], " ").alias("keywords"),
+        _keywords(model)[F.col("pos")].alias("keywords"),
         "comments",
         F.col("col").alias("share"),
     )
 
 
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """Per different `text` and `word` in it: its number of `uses` there, and of `copies` of the text."""
+    stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
+    different = texts.groupBy("text", "comments").agg(F.count("*").alias("copies"))
+    words = different.withColumn("word", F.explode(F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0)))
+    listed = ", ".join(f"'{word}'" for word in stop_words if word.isalpha())
+    return words.where(f"word NOT IN ({listed})").groupBy("text", "copies", "word").agg(F.count("*").alias("uses"))
+
+
+def _train(uses: DataFrame, topics: int, tolerance: float) -> _Model:
+    def stored(words: DataFrame) -> _Model:
+        words = materialize(words, "topic-words")
+        fit, *totals = words.agg(F.sum("fit"), *summed).fillna(0).first()
+        return _Model(words, np.array(totals), fit / max(sum(totals), 1))
+
+    summed = [F.sum(F.col("usage")[at]).alias(f"topic_{at}") for at in range(topics)]
+    draws = F.array(*(F.expr(f"exp(pmod(xxhash64(word, {at}), 1000) / 500D)") for at in range(topics)))
+    model = stored(uses.select("word").distinct().withColumns({"usage": draws, "fit": F.lit(float("-inf"))}))
+    while True:
+        rows = partial(_usage_rows, totals=model.totals)
+        shared = _visit(uses, model).mapInArrow(rows, "word string, usage array<double>, fit double").groupBy("word")
+        before, model = model, stored(shared.agg(F.array(*summed).alias("usage"), F.sum("fit").alias("fit")))
+        if model.fit - before.fit < tolerance:
+            return model
+
+
+def _visit(uses: DataFrame, model: _Model) -> DataFrame:
+    """The word uses with the model's figures, the rows of a text next to each other."""
+    tasks = uses.sparkSession.sparkContext.defaultParallelism
+    return uses.join(model.words.drop("fit"), "word").repartition(tasks, "text").sortWithinPartitions("text")
+
+
+def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        texts = batch["text"].to_numpy()
+        if last := int(np.searchsorted(texts, texts[-1])):
+            yield batch[:last]
+        held = [batch[last:]]
+    yield from held
+
+
+def _share_out(batch: pa.RecordBatch, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts of a batch and their mixes; then for each row its uses by topic, and their log-likelihood."""
+    texts, starts, text = np.unique(batch["text"].to_numpy(), return_index=True, return_inverse=True)
+    uses = batch["uses"].to_numpy()
+    likelihood = batch["usage"].flatten().to_numpy().reshape(len(uses), -1) / np.maximum(totals, 1e-100)
+    weights = np.ones((len(texts), len(totals)))
+    for _ in range(REVISIONS):
+        shares = likelihood * _exp_digamma(weights)[text]
+        shares *= (uses / shares.sum(axis=1))[:, None]
+        weights = 1 / len(totals) + np.add.reduceat(shares, starts)
+    mixes = weights / weights.sum(axis=1, keepdims=True)
+    return texts, mixes, shares, uses * np.log((likelihood * mixes[text]).sum(axis=1))
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """The asymptotic series at x + 2, stepped down twice; right to about four digits."""
+    return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
+
+
+def _usage_rows(batches: Iterable[pa.RecordBatch], totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_texts(batches):
+        _, _, shares, fit = _share_out(batch, totals)
+        words, copies = batch["word"].dictionary_encode(), batch["copies"].to_numpy()
+        fit, *usage = (np.bincount(words.indices.to_numpy(), copies * column) for column in (fit, *shares.T))
+        yield pa.record_batch({"word": words.dictionary, "usage": list(np.column_stack(usage)), "fit": fit})
+
+
+def _mix_rows(batches: Iterable[pa.RecordBatch], totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_texts(batches):
+        texts, mixes, _, _ = _share_out(batch, totals)
+        yield pa.record_batch({"text": texts, "mix": list(mixes)})
+
+
+def _keywords(model: _Model) -> Column:
+    by_topic = model.words.select("word", F.posexplode("usage").alias("topic", "used"))
+    best = sorted(top_per_group(by_topic, ["topic"], [F.desc("used"), "word"], KEYWORDS).select("rank", "*").collect())
+    lists = ([F.lit(row.word) for row in best if row.topic == topic] for topic in range(len(model.totals)))
+    return F.array(*(F.array(*words).cast("array<string>") for words in lists))
+
+
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the themes of the guest comments and give each listing its mix of them."""
     return listing_topics(Inputs(spark, data_dir).typed_comments)
