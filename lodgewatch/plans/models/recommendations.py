@@ -1,7 +1,8 @@
-"""Item-to-item recommendations: guests who stayed at one listing went on to, or came from, another.
+"""Recommendations from circles of guests who stay at the same listings.
 
-Only stays that are close in a guest's own history are linked, so links grow in step with reviews even if one guest
-wrote a third of them. Each listing ranks its linked listings; popularity is one more such list that everybody gets.
+Labels are passed back and forth along every guest-listing edge: a guest joins the circle of most of their listings,
+and a listing that of most of its guests. The work thus grows in step with the stays, even if one guest made a third of
+them. Each circle ranks the listings that its guests stayed at; popularity is one more such list that everybody gets.
 A candidate scores its best entry in the guest's lists. The top k new listings of a guest who knows m therefore lie
 within the first k + m entries of each list, and reading no further than that loses nothing.
 """
@@ -20,31 +21,35 @@ from lodgewatch.scratch import materialize
 FIRST_UNSEEN_DAY = date(2024, 1, 1)
 RECOMMENDATIONS = 10
 
-# A stay is linked with this many that follow it.
-LINKED_STAYS = 2
+# How many times labels go from listings to guests and back, which is how wide a circle can grow.
+EXCHANGES = 3
+# A circle's shares are damped as if it had this many more guests.
+PRIOR_GUESTS = 5
 
-# The list of popular listings. Every other list is named after a listing's number.
+# The list of popular listings. Every other list is named after the listing that its circle grew from.
 _EVERYONE = "everyone"
 
 
-def recommend(comments: DataFrame, before: date, k: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(comments: DataFrame, before: date, k: int = RECOMMENDATIONS, exchanges: int = EXCHANGES) -> DataFrame:
     """`k` new listings, best first, for each guest with typed comments on two or more listings `before` a day."""
-    stays = (
-        comments.where(f"reviewer_id IS NOT NULL AND review_date < date'{before}'")
-        .groupBy("reviewer_id", "listing_id")
-        .agg(F.min("review_date").alias("day"))
-    )
-    stays = with_preceding(stays, ["reviewer_id"], ["day", "listing_id"], {"turn": running_sum(F.lit(1))})
-    stays = materialize(stays, "stays")
+    reviews = comments.where(f"reviewer_id IS NOT NULL AND review_date < date'{before}'")
+    all_stays = materialize(reviews.select("reviewer_id", "listing_id").distinct(), "stays")
+    popularity = materialize(all_stays.groupBy("listing_id").agg(F.count("*").alias("guests")), "popularity")
+    guests = all_stays.groupBy("reviewer_id").agg(F.count("*").alias("known")).where("known >= 2")
+    stays = materialize(join_lookup(all_stays, guests, ["reviewer_id"]), "return-stays")
+
+    listing_circles = popularity.selectExpr("listing_id", "guests AS origin_guests", "listing_id AS origin")
+    for _ in range(exchanges):
+        guest_circles = _commonest_circle(stays.join(listing_circles, "listing_id"), "reviewer_id")
+        listing_circles = _commonest_circle(stays.join(guest_circles, "reviewer_id"), "listing_id")
 
-    guests = stays.groupBy("reviewer_id").agg(F.count("*").alias("known")).where("known >= 2")
-    lists = f"array_compact(array(string(listing_id), if(turn = 0, '{_EVERYONE}', NULL)))"
     reading = (
-        join_lookup(stays, guests, ["reviewer_id"])
-        .withColumn("list", F.explode(F.expr(lists)))
+        stays.join(listing_circles, "listing_id")
+        .selectExpr("reviewer_id", "known", f"explode(array(string(origin), '{_EVERYONE}')) AS list")
+        .distinct()
         .selectExpr("reviewer_id", "list", f"explode(sequence(0, {_section(f'known + {k - 1}')})) AS section")
     )
-    entries = _ranked_lists(stays).withColumn("section", F.expr(_section("position")))
+    entries = _ranked_lists(stays, guest_circles, popularity).withColumn("section", F.expr(_section("position")))
     candidates = (
         join_lookup(reading, entries, ["list", "section"])
         .groupBy("reviewer_id", "listing_id")
@@ -63,21 +68,22 @@ def _section(position: str) -> str:
     return f"length(bin(greatest({position}, 8))) - 4"
 
 
-def _ranked_lists(stays: DataFrame) -> DataFrame:
-    """Each `list` with its entries by `position` from 0. `strength` is the damped share of its guests who link them."""
-    earlier_turns = f"explode(sequence(turn - {LINKED_STAYS}, turn - 1))"
-    later = stays.selectExpr("reviewer_id", f"{earlier_turns} AS turn", "listing_id AS next")
-    links = (
-        stays.join(later, ["reviewer_id", "turn"])
-        .selectExpr("stack(2, listing_id, next, next, listing_id) AS (origin, listing_id)")
-        .groupBy("origin", "listing_id")
-        .count()
-    )
-    popularity = materialize(stays.groupBy("listing_id").agg(F.count("*").alias("guests")), "popularity")
+def _commonest_circle(votes: DataFrame, member: str) -> DataFrame:
+    """The circle with the most votes for each member; ties go to the one whose origin is more popular."""
+    tallies = votes.groupBy(member, "origin_guests", "origin").count()
+    winners = tallies.groupBy(member).agg(F.max(F.struct("count", "origin_guests", "origin")).alias("winner"))
+    return materialize(winners.select(member, "winner.origin_guests", "winner.origin"), "circles")
+
+
+def _ranked_lists(stays: DataFrame, guest_circles: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each `list` with its entries by `position` from 0. `strength` is the damped share of its guests who came."""
+    members = guest_circles.groupBy("origin").agg(F.count("*").alias("members"))
+    visits = materialize(stays.join(guest_circles, "reviewer_id").groupBy("origin", "listing_id").count(), "visits")
+    strength = f"count / (members + {PRIOR_GUESTS}) AS strength"
     entries = (
-        links.join(popularity.toDF("origin", "origin_guests"), "origin")
+        join_lookup(visits, members, ["origin"])
         .join(popularity, "listing_id")
-        .selectExpr("string(origin) AS list", "listing_id", "count / (origin_guests + 5) AS strength", "guests")
+        .selectExpr("string(origin) AS list", "listing_id", strength, "guests")
         .union(popularity.selectExpr(f"'{_EVERYONE}'", "listing_id", "0D", "guests"))
     )
     return with_preceding(entries, ["list"], _best_first(), {"position": running_sum(F.lit(1))})
