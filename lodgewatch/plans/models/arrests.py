@@ -28,13 +28,17 @@ FACTS = {
     "delay": "floor(log2(1 + greatest(datediff(reported_on, date(occur_timestamp)), 0)))",
 }
 HASHED_FEATURES = 2**13
-ITERATIONS = 20
+
+# Training runs until the loss stands still. Getting this far without that is an error.
+GIVE_UP_AFTER = 10_000
 
 # The ridge penalty, as the weight of this many reports.
 PRIOR_REPORTS = 5
 
 
-def score_arrests(crimes: DataFrame, first_scored_day: date, model_path: str) -> DataFrame:
+def score_arrests(
+    crimes: DataFrame, first_scored_day: date, model_path: str, hashed_features: int = HASHED_FEATURES
+) -> DataFrame:
     """Learn from the bronze reports before a day; give each later one a `probability` and say if it was `arrested`.
 
     Reports with equal facts are counted first, so training costs no more than the combinations that occur.
@@ -55,11 +59,13 @@ def score_arrests(crimes: DataFrame, first_scored_day: date, model_path: str) ->
     if not (known := history.count()):
         return scored.selectExpr("id_crime", "arrested", "double(NULL) AS probability")
 
-    hasher = FeatureHasher(inputCols=list(FACTS), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(FACTS), outputCol="features", numFeatures=hashed_features)
     regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_REPORTS / known, standardization=False, maxIter=ITERATIONS
+        weightCol="count", regParam=PRIOR_REPORTS / known, standardization=False, maxIter=GIVE_UP_AFTER
     )
     model = regression.fit(hasher.transform(history.groupBy(*FACTS, F.expr("double(arrested) AS label")).count()))
+    if model.summary.totalIterations >= GIVE_UP_AFTER:
+        raise ArithmeticError(f"The arrest model did not converge in {GIVE_UP_AFTER} iterations.")
     # A model fresh from training holds on to its session, which cannot always be sent to executors.
     model.write().overwrite().save(model_path)
     model = LogisticRegressionModel.load(model_path)

@@ -17,21 +17,37 @@ HORIZON_MONTHS = 6
 HALF_LIFE_MONTHS = 24
 
 # Season and growth are pulled towards none with the weight of this many crimes.
-PRIOR_CRIMES = 10
+PRIOR_CRIMES = 2
 
 
 def _regional_forecast(months: np.ndarray, crimes: np.ndarray, horizon: int) -> list[float]:
-    """Fit log crimes to a level, a yearly growth and twelve seasonal terms. Month 0 is the first to be forecast."""
+    """A Poisson regression on a level, a yearly growth and twelve seasonal terms. Month 0 is the first to be forecast.
+
+    Every month from the first with a report up to month -1 takes part, with 0 crimes if it is not given.
+    """
     if not months.size:
         return [0.0] * horizon
 
     def terms(month: np.ndarray) -> np.ndarray:
-        years = np.minimum(month - months.max(), horizon) / 12
-        return np.column_stack([np.ones(len(month)), years, np.eye(12)[month % 12]])
-
-    weighted = terms(months).T * crimes * 0.5 ** ((months.max() - months) / HALF_LIFE_MONTHS)
-    prior = np.diag([0] + [PRIOR_CRIMES] * 13)
-    fit = np.linalg.solve(weighted @ terms(months) + prior, weighted @ np.log(crimes))
+        return np.column_stack([np.ones(len(month)), month / 12, np.eye(12)[month % 12]])
+
+    calendar = np.arange(months.min(), 0)
+    counts = np.bincount(months - months.min(), crimes, len(calendar))
+    past, log_weights = terms(calendar), np.log(2) * (calendar + 1) / HALF_LIFE_MONTHS
+    observed = counts * np.exp(log_weights)
+    prior = np.diag([1e-6] + [PRIOR_CRIMES] * 13)
+
+    def likelihood(fit: np.ndarray) -> float:
+        with np.errstate(over="ignore"):
+            return observed @ past @ fit - np.exp(past @ fit + log_weights).sum() - fit @ prior @ fit / 2
+
+    fit, step = np.zeros(len(prior)), np.inf
+    while np.abs(step).max() > 1e-9:
+        expected = np.exp(past @ fit + log_weights)
+        step = np.linalg.solve(past.T * expected @ past + prior, past.T @ (observed - expected) - prior @ fit)
+        while likelihood(fit + step) <= likelihood(fit) and np.abs(step).max() > 1e-9:
+            step /= 2
+        fit += step
     return np.exp(terms(np.arange(horizon)) @ fit).tolist()
 
 

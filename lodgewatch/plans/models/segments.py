@@ -1,66 +1,93 @@
-"""Zips with a similar mix of offences, by k-means. A mix is a vector with one entry per offence code."""
+"""Zips with a similar mix of offences, by k-means.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+Offence codes are free text without a bound on their number, so mixes and centres stay sparse rows of code and share.
+Spark computes the inner products between them. Only those are collected: a few numbers for each of at most 100,000
+zips.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodgewatch.operators.combine import join_by_zip
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.scratch import materialize
-from lodgewatch.session import run_side_by_side
 
 SEGMENTS = 4
 MIN_CRIMES = 50
 
-# K-means can settle on a poor split, so the best of several starts is taken.
+# K-means can settle on a poor split, so the best of several starts is taken. They share each pass over the mixes.
 STARTS = 5
-
-# Seeding samples by partition. A fixed layout of the at most 100,000 zips makes it repeatable on any cluster.
-_PARTITIONS = 2
-
-
-def offence_mixes(crimes: DataFrame, min_crimes: int) -> DataFrame:
-    """Each zip with enough typed `crimes`, and its `mix`: the share of every offence code, in code order."""
-    counts = materialize(crimes.groupBy("zip_code", "crime_code").count().dropna(), "offence-counts")
-    codes = counts.agg(F.sort_array(F.collect_set("crime_code"))).scalar()
-    by_code = F.map_from_entries(F.collect_list(F.struct("crime_code", "count")))
-    return (
-        counts.groupBy("zip_code")
-        .agg(F.sum("count").alias("crimes"), by_code.alias("counts"))
-        .where(F.col("crimes") >= min_crimes)
-        .withColumn("codes", codes)
-        .selectExpr("zip_code", "crimes", "transform(codes, code -> coalesce(counts[code], 0) / crimes) AS mix")
-    )
+GIVE_UP_AFTER = 1000
+
+# Rounding hides the last digits of a squared distance, which depend on the order in which tasks finish.
+_DECIMALS = 13
+
+
+class _Mixes:
+    """The zips with enough typed crimes, in order, and their share of each offence code."""
+
+    def __init__(self, crimes: DataFrame, min_crimes: int):
+        counts = materialize(crimes.groupBy("zip_code", "crime_code").count().dropna(), "offence-counts")
+        zips = counts.groupBy("zip_code").agg(F.sum("count").alias("crimes"), F.sum(F.pow("count", 2)).alias("squares"))
+        zips = zips.where(F.col("crimes") >= min_crimes)
+        shares = join_by_zip(counts, zips).selectExpr("zip_code", "crime_code", "count / crimes AS share")
+        self._shares = materialize(shares, "mixes")
+        self.zips = zips.toArrow().sort_by("zip_code")
+        self._squares = self.zips["squares"].to_numpy() / self.zips["crimes"].to_numpy().astype(float) ** 2
+
+    def squared_distances(self, members: np.ndarray) -> np.ndarray:
+        """From each zip to the centre of each group, where `members[zip, ...]` tells whether the zip is in a group."""
+        weights = (members / np.maximum(members.sum(axis=0), 1)).reshape(len(members), -1)
+        names = [f"group_{number}" for number in range(weights.shape[1])]
+        given = pa.table({"zip_code": self.zips["zip_code"], **dict(zip(names, weights.T))})
+        weighted = join_by_zip(self._shares, self._shares.sparkSession.createDataFrame(given))
+        of_code = Window.partitionBy("crime_code")
+        centred = weighted.withColumns({name: F.expr(f"sum(share * {name})").over(of_code) for name in names})
+        summed = centred.groupBy("zip_code").agg(*(F.expr(f"sum(share * {name})") for name in names))
+        products = np.column_stack(summed.toArrow().sort_by("zip_code").columns[1:])
+        distances = self._squares[:, None] - 2 * products + (weights * products).sum(axis=0)
+        return np.where(members.any(axis=0), np.abs(distances.round(_DECIMALS)).reshape(members.shape), np.inf)
 
 
 def segment_zips(crimes: DataFrame, segments: int = SEGMENTS, min_crimes: int = MIN_CRIMES) -> DataFrame:
     """Each busy zip's `segment`, numbered by least zip code, and its `distance` to the mean mix of that segment."""
-    mixes = materialize(offence_mixes(crimes, min_crimes), "mixes").withColumn("features", array_to_vector("mix"))
-    if mixes.select("mix").distinct().count() <= segments:
-        grouped = mixes.withColumn("prediction", F.col("mix"))
-    else:
-        grouped = _best_split(mixes, segments).transform(mixes)
-
-    centres = grouped.groupBy("prediction").agg(
-        F.min("zip_code").alias("first_zip"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-    )
-    numbered = centres.selectExpr("sort_array(collect_list(struct(first_zip, prediction, centre))) AS centres")
-    numbered = numbered.select(F.posexplode("centres")).selectExpr("pos + 1 AS segment", "col.prediction", "col.centre")
-    distance = "sqrt(aggregate(zip_with(mix, centre, (a, b) -> pow(a - b, 2)), 0D, (total, part) -> total + part))"
-    return grouped.join(F.broadcast(numbered), "prediction").selectExpr(
-        "zip_code", "crimes", "segment", f"{distance} AS distance"
-    )
-
-
-def _best_split(mixes: DataFrame, segments: int) -> KMeansModel:
-    arranged = mixes.repartition(_PARTITIONS, "zip_code").sortWithinPartitions("zip_code")
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=segments, maxIter=200, tol=0.0).fit(arranged)
-
-    models = run_side_by_side(mixes.sparkSession, fit, range(STARTS)).values()
-    return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+    mixes = _Mixes(crimes, min_crimes)
+    numbers, distances = np.empty(0, np.int32), np.empty(0)
+    if len(mixes.zips):
+        settled = _settle(mixes, _seed(mixes, segments))
+        best = settled[:, settled.min(axis=2).sum(axis=0).round(9).argmin()]
+        _, first_zip, group = np.unique(best.argmin(axis=1), return_index=True, return_inverse=True)
+        numbers, distances = (first_zip.argsort().argsort()[group] + 1).astype(np.int32), np.sqrt(best.min(axis=1))
+    rows = pa.table([*mixes.zips.columns[:2], numbers, distances], ["zip_code", "crimes", "segment", "distance"])
+    return crimes.sparkSession.createDataFrame(rows)
+
+
+def _seed(mixes: _Mixes, segments: int) -> np.ndarray:
+    """Squared distances by zip, start and segment to first centres, each likelier the farther it is from the others."""
+    draw, size = np.random.default_rng(1), len(mixes.zips)
+    members, gaps = np.zeros((size, STARTS, segments), bool), np.ones((size, STARTS))
+    for segment in range(segments):
+        for start in np.flatnonzero(gaps.any(axis=0)):
+            members[draw.choice(size, p=gaps[:, start] / gaps[:, start].sum()), start, segment] = True
+        distances = mixes.squared_distances(members)
+        gaps = distances.min(axis=2)
+    return distances
+
+
+def _settle(mixes: _Mixes, distances: np.ndarray) -> np.ndarray:
+    """Move zips to their nearest centres until none moves. A segment left empty takes the worst-fitting zip."""
+    segments, before = np.arange(distances.shape[2]), None
+    for _ in range(GIVE_UP_AFTER):
+        nearest, gaps = distances.argmin(axis=2), distances.min(axis=2)
+        for start in np.flatnonzero(gaps.any(axis=0)):
+            for empty in np.setdiff1d(segments, nearest[:, start])[:1]:
+                nearest[gaps[:, start].argmax(), start] = empty
+        if np.array_equal(nearest, before):
+            return distances
+        before, distances = nearest, mixes.squared_distances(nearest[:, :, None] == segments)
+    raise ArithmeticError(f"The segments did not settle in {GIVE_UP_AFTER} passes.")
 
 
 def zip_crime_segments(spark: SparkSession, data_dir: str) -> DataFrame:
