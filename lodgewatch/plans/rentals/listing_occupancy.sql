@@ -1,7 +1,7 @@
 -- uses: typed_listings, typed_comments
 SELECT
     l.listing_id, neighbourhood, room_type, count(comment_id) AS reviews,
-    least(reviews * 2 * greatest(minimum_nights, 3)::HUGEINT, 255)::BIGINT AS nights,
+    reviews * 2 * greatest(minimum_nights, 3)::DOUBLE AS raw_nights, least(raw_nights, 255)::BIGINT AS nights,
     nights / 365 AS occupancy, nights * price AS revenue
 FROM typed_listings l
 LEFT JOIN typed_comments c

@@ -13,20 +13,23 @@ USUAL_NIGHTS = 3
 MAX_NIGHTS = 255
 
 
-def estimate_occupancy(listings: DataFrame, comments: DataFrame, scraped_on: date) -> DataFrame:
+def estimate_occupancy(
+    listings: DataFrame, comments: DataFrame, scraped_on: date, max_nights: int = MAX_NIGHTS
+) -> DataFrame:
     """Per typed listing, for the 365 days before `scraped_on`: its reviews, nights booked, occupancy and revenue.
 
-    Revenue is at the listing's present price, and null without one.
+    `raw_nights` is what the reviews suggest, which can be more than a year has; `nights` is that, held to
+    `max_nights`. Revenue is for `nights` at the listing's present price, and null without one.
     """
     last_year = comments.where(f"datediff(date'{scraped_on}', review_date) BETWEEN 1 AND 365")
     reviews = last_year.groupBy("listing_id").agg(F.count("*").alias("reviews"))
-    stay = f"least(greatest(minimum_nights, {USUAL_NIGHTS}), {MAX_NIGHTS})"
     return (
         listings.join(reviews, "listing_id", "left")
         .fillna(0, ["reviews"])
-        .withColumn("nights", F.expr(f"least(reviews * {STAYS_PER_REVIEW} * {stay}, {MAX_NIGHTS})"))
+        .withColumn("raw_nights", F.expr(f"reviews * {STAYS_PER_REVIEW}D * greatest(minimum_nights, {USUAL_NIGHTS})"))
+        .withColumn("nights", F.expr(f"bigint(least(raw_nights, {max_nights}))"))
         .withColumns({"occupancy": F.col("nights") / 365, "revenue": F.col("nights") * F.col("price")})
-        .select("listing_id", "neighbourhood", "room_type", "reviews", "nights", "occupancy", "revenue")
+        .select("listing_id", "neighbourhood", "room_type", "reviews", "raw_nights", "nights", "occupancy", "revenue")
     )
 
 
