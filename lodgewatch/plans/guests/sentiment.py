@@ -1,90 +1,95 @@
-"""Guest sentiment in six languages, from a small list of opinion words about places to stay."""
+"""Guest sentiment in six languages. A comment's language is decided first, and only its words of opinion count."""
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.cleaning import compute_once
 from lodgewatch.operators.combine import join_by_zip
+from lodgewatch.operators.skew import spread_evenly
+from lodgewatch.plans.guests.lexicons import LEXICONS, UNSPACED
 from lodgewatch.plans.guests.reviews import with_listing_column
 from lodgewatch.plans.inputs import Inputs
 
-# In each list: English, Spanish, French, German, Russian, Chinese.
-PRAISE = """
-    amazing bargain beautiful calm clean comfortable cosy cozy easy excellent fair favorite favourite fresh friendly
-    good great helpful kind love loved lovely nice patient perfect perfectly quiet recommend safe secure sparkled
-    spotless thank tidy welcome wonderful
-    amable bonito bueno cómodo encantó excelente limpia limpio perfecto sueño tranquilo volveríamos
-    agréable calme confortable magnifique parfait propre superbe
-    freundlich gefiel gemütlich gut ruhig sauber schön toll
-    отлично понравилось тихим тихо уютно хорошо чисто
-    喜欢 干净 安静 舒适 推荐 满意 还来
-""".split()
-COMPLAINT = """
-    awake awful bad bothered broken cramped dangerous dirty disappointed dusty earplugs loud missing mop noisy
-    overpriced problem robbed rude sadly sketchy smelly steep stolen terrible theft uncomfortable unsafe woke worries
-    horrible incómodo malo peligroso pequeño ruidoso sucia sucio
-    bruyant dangereux déçu déçus manquait mauvais
-    enttäuscht gefährlich kaputt laut schlecht schmutzig
-    грязно опасно плохо ужасно шумно
-    失望 危险 吵 脏
-""".split()
-NEGATION = """
-    cannot hardly never no not without
-    nunca sin
-    jamais pas sans
-    kein keine nicht nie ohne
-    без не нет
-    不 没
-""".split()
-
-# A negation turns round the opinion words among this many words after it, up to the next punctuation mark.
+UNDETERMINED = "und"
+
+# A negation turns round the opinions among this many words after it, up to the next punctuation mark.
 NEGATION_REACH = 3
 
-_CHINESE = "一-鿿"
-_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_CHINESE}]]"
+_LETTER = r"[\p{L}\p{M}]"
+
+
+def _pattern(language: str, *lists: str) -> str:
+    """Matches the entries of some word lists of a language. A contraction such as n't may end another word."""
+    entries = [entry for name in lists for entry in getattr(LEXICONS[language], name).split()]
+    either = "|".join(entries).replace("*", f"{_LETTER}*+")
+    return f"(?:{either})" if language in UNSPACED else f"(?:(?<!{_LETTER})|(?=n['’]t))(?:{either})(?!{_LETTER})"
+
+
+def _count(text: str, language: str, *lists: str) -> Column:
+    return F.regexp_count(text, F.lit(_pattern(language, *lists)))
 
 
-def _is_chinese(word: str) -> bool:
-    return re.match(f"[{_CHINESE}]", word) is not None
+def _language(text: str) -> Column:
+    """The language with the most common words in the text, or without any the most opinions; ties go to the first."""
 
+    def leading(*lists: str) -> Column:
+        ranks = [
+            F.struct(_count(text, language, *lists).alias("hits"), F.lit(-order).alias("order"))
+            for order, language in enumerate(LEXICONS)
+        ]
+        found = F.array_max(F.filter(F.array(*ranks), lambda rank: rank.hits > 0))
+        return F.get(F.lit(list(LEXICONS)), -found.order)
 
-def _word_pattern() -> str:
-    """Chinese has no spaces between words, so its listed words are picked out of the running text."""
-    return "|".join([f"{_LETTER}++", *filter(_is_chinese, PRAISE + COMPLAINT)])
+    return F.coalesce(leading("common"), leading("praise", "complaint"), F.lit(UNDETERMINED))
 
 
-def _negated_phrase_pattern() -> str:
-    spaced = "|".join(word for word in NEGATION if not _is_chinese(word))
-    negation = "|".join([rf"(?<!{_LETTER})(?:{spaced})(?!{_LETTER})", "n['’]t", *filter(_is_chinese, NEGATION)])
-    return rf"(?:{negation})(?:[^,.;!?，。！？]*?(?:{_word_pattern()})){{1,{NEGATION_REACH}}}"
+def _in_own_language(rule: Callable[[str], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("language") == language, rule(language)) for language in LEXICONS))
 
 
-def _opinions(text: Column) -> Column:
-    """1 for each word of praise in a lower-case text, and -1 for each complaint."""
-    words = F.regexp_extract_all(text, F.lit(_word_pattern()), 0)
-    opinions = F.filter(words, lambda word: word.isin(PRAISE + COMPLAINT))
-    return F.transform(opinions, lambda word: F.when(word.isin(PRAISE), 1).otherwise(-1))
+def _negated_phrases(language: str) -> Column:
+    word = rf"{_LETTER}{{1,2}}" if language in UNSPACED else f"{_LETTER}++"
+    phrase = rf"{_pattern(language, 'negation')}(?:[^,.;!?，。！？]*?{word}){{1,{NEGATION_REACH}}}"
+    return F.array_join(F.regexp_extract_all("lowered", F.lit(phrase), 0), " ")
 
 
 def with_sentiment(rows: DataFrame, text: str) -> DataFrame:
-    """Add `sentiment`, from -1 if every opinion word complains to 1 if every one praises; null without any."""
-    negated = F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_negated_phrase_pattern()), 0), " ")
-    counted = compute_once(rows, {"opinions": _opinions(F.lower(text)), "negated": _opinions(negated)})
-    stated, turned = (F.aggregate(name, F.lit(0), lambda total, one: total + one) for name in ("opinions", "negated"))
-    return counted.select(*rows.columns, F.try_divide(stated - 2 * turned, F.size("opinions")).alias("sentiment"))
+    """Add the text's `language`, and its `sentiment` from -1 if every opinion complains to 1 if every one praises.
+
+    The sentiment is null without any opinion, and the language 'und' without any known word.
+    """
+
+    def opinions(column: str, kind: str) -> Column:
+        return _in_own_language(lambda language: _count(column, language, kind))
+
+    scored = compute_once(rows, {"lowered": F.lower(text)})
+    scored = compute_once(scored, {"language": _language("lowered")})
+    scored = compute_once(scored, {"negated": _in_own_language(_negated_phrases)})
+    scored = compute_once(scored, {kind: opinions("lowered", kind) for kind in ("praise", "complaint")})
+    turned = opinions("negated", "praise") - opinions("negated", "complaint")
+    balance = F.try_divide(F.expr("praise - complaint") - 2 * turned, F.expr("praise + complaint"))
+    return scored.select(*rows.columns, "language", balance.alias("sentiment"))
 
 
 def sentiment_by_zip(comments: DataFrame, listings: DataFrame, zip_figures: DataFrame) -> DataFrame:
-    """Per zip: its typed comments, those that are `rated`, `positive` or `negative`, their mean, and recorded crime."""
+    """Per zip: its typed comments, those that are `rated`, `positive` or `negative`, their mean, and recorded crime.
+
+    `coverage` tells for each language how many comments are in it and how many of those could be rated.
+    """
     written = with_listing_column(comments.dropna(subset="comments"), listings, "zip_code")
-    zips = with_sentiment(written, "comments").groupBy("zip_code").agg(
+    languages = with_sentiment(spread_evenly(written), "comments").groupBy("zip_code", "language").agg(
         F.count("*").alias("comments"),
         F.count("sentiment").alias("rated"),
         F.expr("count_if(sentiment > 0) AS positive"),
         F.expr("count_if(sentiment < 0) AS negative"),
-        F.avg("sentiment").alias("mean_sentiment"),
+        F.sum("sentiment").alias("total"),
+    )
+    zips = languages.groupBy("zip_code").agg(
+        *(F.sum(name).alias(name) for name in ("comments", "rated", "positive", "negative")),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_sentiment"),
+        F.sort_array(F.collect_list(F.struct("language", "comments", "rated"))).alias("coverage"),
     )
     return join_by_zip(zips, zip_figures.select("zip_code", "crimes", "mtbc_in_days"), "left").fillna(0, ["crimes"])
 

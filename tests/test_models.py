@@ -3,7 +3,8 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
+from itertools import product
 from random import Random
 from statistics import fmean, median
 
@@ -12,7 +13,9 @@ import pytest
 
 from lodgewatch import jobs
 from lodgewatch.plans.guests.sentiment import with_sentiment
-from lodgewatch.plans.models.recommendations import FIRST_UNSEEN_DAY
+from lodgewatch.plans.models.forecast import forecast_crimes
+from lodgewatch.plans.models.recommendations import FIRST_UNSEEN_DAY, recommend
+from lodgewatch.plans.models.segments import segment_zips
 from lodgewatch.plans.models.topics import listing_topics
 from lodgewatch.session import run_side_by_side
 from tests.comparison import assert_same_rows, defined, runs
@@ -150,6 +153,34 @@ def test_planted_topics_are_found(spark):
     assert {row.listing_id: set(row.keywords[:5]) for row in leading} == {0: set(themes[0]), 1: set(themes[1])}
 
 
+def test_every_word_and_every_listing_takes_part_in_the_topics(spark):
+    rare = ["x" + "".join(letters) for letters in product("bcdfghjklmnpqrst", repeat=4)]
+    rows = [(1, " ".join(rare[:-1])), (2, rare[-1]), (3, "很好"), (4, None), (5, "The 123")]
+    shares = listing_topics(frame(spark, "listing_id bigint, comments string", rows), topics=3)
+    totals = shares.groupBy("listing_id", "comments").sum("share")
+    assert_same_rows(totals.collect(), [(1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.0), (4, 0, 1.0), (5, 0, 1.0)])
+
+
+def test_months_without_any_report_count_as_zero(spark):
+    januaries = [("90001", datetime(year, 1, 9)) for year in range(2020, 2024)] * 30
+    rows = forecast_crimes(frame(spark, "zip_code string, occur_timestamp timestamp_ntz", januaries), date(2024, 1, 1))
+    january, *others = (row.forecast for row in rows.orderBy("month").collect())
+    assert january > 20 and max(others) < 2
+
+
+def test_recommendations_draw_on_stays_that_lie_far_apart(spark):
+    stays = [(1, n) for n in range(1, 9)] + [(2, 1), (2, 2)] + [(guest, 50 + guest % 9) for guest in range(10, 70)]
+    rows = [(guest, home, date(2023, 1, 1 + home % 9)) for guest, home in stays]
+    offered = recommend(frame(spark, "reviewer_id bigint, listing_id bigint, review_date date", rows), date.max, k=6)
+    assert sorted(row.listing_id for row in offered.where("reviewer_id = 2").collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_fewer_different_mixes_than_segments(spark):
+    crimes = [("3", "a"), ("1", "b"), ("2", "a"), ("2", "a"), ("4", "a"), ("4", "b")]
+    rows = segment_zips(frame(spark, "zip_code string, crime_code string", crimes), min_crimes=1)
+    assert sorted(rows.collect()) == [("1", 1, 1, 0.0), ("2", 2, 2, 0.0), ("3", 1, 2, 0.0), ("4", 2, 3, 0.0)]
+
+
 def test_sentiment_by_example(spark):
     cases = {
         "SPOTLESS and quiet!": 1.0,
@@ -168,7 +199,30 @@ def test_sentiment_by_example(spark):
         None: None,
     }
     rows = with_sentiment(frame(spark, "text string", [(text,) for text in cases]), "text")
-    assert dict(rows.collect()) == cases
+    assert dict(rows.select("text", "sentiment").collect()) == cases
+
+
+def test_sentiment_is_judged_within_each_language(spark):
+    cases = {
+        "Das Bad ist neu.": ("de", None),
+        "Unser Kind war krank.": ("de", None),
+        "Wir hatten ein sauberes Zimmer mit bequemen Betten.": ("de", 1.0),
+        "Die Nachbarn waren laut und es gab keinen freundlichen Empfang.": ("de", -1.0),
+        "Appartement très sale.": ("fr", -1.0),
+        "Les chambres sont propres et la terrasse est charmante.": ("fr", 1.0),
+        "There was a sale at the shop next door.": ("en", None),
+        "We were badly disappointed by the filthy towels.": ("en", -1.0),
+        "Our hosts were wonderfully welcoming.": ("en", 1.0),
+        "Las camas eran incómodas y los vecinos muy ruidosos.": ("es", -1.0),
+        "Una casa preciosa, sin ningún problema.": ("es", 1.0),
+        "Грязная и шумная квартира.": ("ru", -1.0),
+        "Очень уютная студия с удобной кроватью.": ("ru", 1.0),
+        "房东很热情，交通也方便。": ("zh", 1.0),
+        "隔壁太吵了，让人失望。": ("zh", -1.0),
+        "10/10 👍": ("und", None),
+    }
+    rows = with_sentiment(frame(spark, "text string", [(text,) for text in cases]), "text")
+    assert {row.text: row[1:] for row in rows.collect()} == cases
 
 
 @runs("comment_sentiment_by_zip", "awkward", "sample")
@@ -176,5 +230,6 @@ def test_sentiment_covers_every_comment_of_a_zip(data_dir, result):
     expected = defined(data_dir, "comment_safety_mentions")
     shared = ("zip_code", "comments", "crimes", "mtbc_in_days")
     assert_same_rows(*([[row[name] for name in shared] for row in rows] for rows in (result.rows, expected)))
+    assert all(sum(language.comments for language in row.coverage) == row.comments for row in result.rows)
     assert all(row.positive + row.negative <= row.rated <= row.comments for row in result.rows)
     assert sum(row.rated for row in result.rows) > sum(row.comments for row in result.rows) / 2
