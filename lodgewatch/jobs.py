@@ -10,6 +10,7 @@ from lodgewatch.plans.crime.offences import frequent_method_sets, victim_profile
 from lodgewatch.plans.crime.rates import zip_crime_rate_change
 from lodgewatch.plans.crime.timing import crime_bursts, mtbc_by_crime_type, zip_crime_summary, zip_gap_distribution
 from lodgewatch.plans.crime.trends import zip_crime_spikes, zip_hour_weekday_profile, zip_monthly_trend
+from lodgewatch.plans.geocoding.audit import address_register_audit
 from lodgewatch.plans.geocoding.cache import (
     crimes_geocode_cached,
     geocode_agreement,
@@ -18,6 +19,7 @@ from lodgewatch.plans.geocoding.cache import (
     geocode_reply_addresses,
 )
 from lodgewatch.plans.geocoding.register import address_zip_codes, nearest_address, zip_fill_from_neighbours
+from lodgewatch.plans.gold.star import silver_to_gold
 from lodgewatch.plans.guests.reviews import approx_distinct_guests, crimes_before_review, review_cadence
 from lodgewatch.plans.guests.sentiment import comment_sentiment_by_zip
 from lodgewatch.plans.guests.wording import comment_safety_mentions, neighbourhood_distinctive_words
@@ -44,6 +46,7 @@ from lodgewatch.plans.silver.publish import (
 )
 from lodgewatch.plans.silver.refresh import bronze_to_silver, landing_to_silver
 from lodgewatch.plans.silver.resumable import silver_refresh_restart
+from lodgewatch.plans.silver.strict import strict_feed_refresh
 from lodgewatch.plans.typed.views import (
     crime_timestamps,
     listing_coordinates,
@@ -64,6 +67,7 @@ from lodgewatch.streaming.feeds import stream_feed_to_bronze
 from lodgewatch.streaming.updates import stream_case_status_counts, stream_listing_alerts
 
 __all__ = [
+    "address_register_audit",
     "address_zip_codes",
     "approx_distinct_guests",
     "approx_frequent_locations",
@@ -122,6 +126,7 @@ __all__ = [
     "silver_listings",
     "silver_refresh_restart",
     "silver_rejects",
+    "silver_to_gold",
     "stream_area_sliding_counts",
     "stream_case_status_counts",
     "stream_comment_collection",
@@ -129,6 +134,7 @@ __all__ = [
     "stream_feed_to_bronze",
     "stream_listing_alerts",
     "stream_zip_mtbc",
+    "strict_feed_refresh",
     "typed_comments",
     "typed_crimes",
     "typed_listings",

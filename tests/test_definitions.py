@@ -8,6 +8,7 @@ from tests.comparison import assert_same_rows, duck
 
 DEFINED_JOBS = sorted(defined_names() & set(jobs.__all__))
 NEIGHBOUR_SEARCHES = [
+    "address_register_audit",
     "comparable_listings",
     "crime_density_clusters",
     "crimes_near_listing",

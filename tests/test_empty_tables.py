@@ -4,8 +4,13 @@ import pytest
 
 from lodgewatch import jobs
 
-# These describe tables or columns, which exist even without rows.
-FIXED_SIZES = {"bronze_column_profile": 52, "silver_column_catalog": 23, "silver_refresh_restart": 3}
+# These describe tables, columns or runs, which exist even without rows.
+FIXED_SIZES = {
+    "bronze_column_profile": 52,
+    "silver_column_catalog": 23,
+    "silver_refresh_restart": 3,
+    "strict_feed_refresh": 9,
+}
 
 
 @pytest.mark.parametrize("job", jobs.__all__)

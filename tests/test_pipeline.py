@@ -2,6 +2,7 @@
 
 import gzip
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,14 @@ from lodgewatch import cli, jobs
 from lodgewatch.config import AddressServiceConfig, ConfigError, PipelineConfig
 from lodgewatch.operators.cleaning import MissingColumnsError
 from lodgewatch.plans.bronze.landing import FailedDownloadError, load_bronze
+from lodgewatch.plans.geocoding.service import UnansweredPlacesError
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.plans.silver.dictionary import COLUMN_COMMENTS
 from lodgewatch.plans.silver.refresh import fetch_missing_addresses, refresh_silver, run_pipeline
 from lodgewatch.plans.silver.resumable import RefreshAttempt, read_published
 from lodgewatch.schemas import CRIME_COLUMNS, DATASETS
 from tests.comparison import assert_same_rows, defined, runs, stored
-from tests.plain_csv import read_dataset
+from tests.plain_csv import read_dataset, read_file
 from tests.tables import (
     HOME,
     HOME_ADDRESS,
@@ -57,11 +59,11 @@ def files_below(folder: Path) -> dict[Path, int]:
 
 @pytest.fixture
 def config(tmp_path: Path) -> PipelineConfig:
-    """A run over one sound file per dataset and one failed download."""
+    """A lenient run over one sound file per dataset and one failed download."""
     files = [feed_file(number, name, as_csv(name, FEEDS[name])) for number, name in enumerate(DATASETS)]
     files.append(feed_file(9, "crimes", None, status=503))
     data_dir = write_tables(tmp_path / "data", feed_files=files, address_points=[address()])
-    return PipelineConfig.for_folders(data_dir, str(tmp_path / "lake"))
+    return PipelineConfig.for_folders(data_dir, str(tmp_path / "lake"), strict=False)
 
 
 def lay_down_bronze(config: PipelineConfig, crime_columns: list[str]) -> None:
@@ -119,6 +121,41 @@ def test_strict_mode_stops_before_any_write(spark, config, tmp_path):
     assert not (tmp_path / "lake").exists()
 
 
+@pytest.mark.parametrize(
+    ("comment_files", "message"),
+    [
+        ([feed_file(5, "comments", None, status=404)], r"comments-5.csv is faulty \(http_error, status 404\)"),
+        ([feed_file(5, "comments", b"other,header\n")], "missing_column"),
+        ([], "comments has no file"),
+    ],
+)
+def test_by_default_a_bad_download_leaves_all_tables_as_they_were(spark, config, tmp_path, comment_files, message):
+    lay_down_bronze(config, list(CRIME_COLUMNS))
+    Path(config.datasets["crimes"].silver, "earlier").mkdir(parents=True)
+    before = files_below(tmp_path / "lake")
+    sound = [feed_file(number, name, as_csv(name, [])) for number, name in enumerate(["listings", "crimes"])]
+    data_dir = write_tables(tmp_path / "later", feed_files=sound + comment_files, address_points=[address()])
+    with pytest.raises(FailedDownloadError, match=message):
+        run_pipeline(spark, PipelineConfig.for_folders(data_dir, str(tmp_path / "lake")))
+    assert files_below(tmp_path / "lake") == before
+
+
+@runs("strict_feed_refresh", "awkward", "sample")
+def test_strict_runs_publish_all_or_nothing(data_dir, result, tmp_path):
+    files = [file for file in stored(data_dir, "feed_files") if file["dataset"] in DATASETS]
+    sound = [file for file in files if read_file(file)[0] == "ok"]
+    early = [file for file in sound if file["fetched_at"] < datetime(2024, 7, 4)]
+    expected, sizes = [], dict.fromkeys(DATASETS, (0, 0))
+    for run, given in enumerate([early, files, sound], start=1):
+        faulty = [file["dataset"] for file in given if file not in sound]
+        if published := not faulty and len({file["dataset"] for file in given}) == 3:
+            tables = {table: read_dataset(given, dataset) for dataset, table in TABLES.items()}
+            loaded = write_tables(tmp_path / str(run), address_points=stored(data_dir, "address_points"), **tables)
+            sizes = {name: (len(tables[TABLES[name]]), len(defined(loaded, f"silver_{name}"))) for name in DATASETS}
+        expected += [(run, name, published, faulty.count(name), *sizes[name]) for name in DATASETS]
+    assert_same_rows(result.rows, expected)
+
+
 def test_a_missing_register_stops_before_any_write(spark, config, tmp_path):
     with pytest.raises(ConfigError, match="address_points"):
         run_pipeline(spark, replace(config, address_points=str(tmp_path / "nowhere")))
@@ -140,12 +177,31 @@ def test_silver_takes_the_configured_format(spark, config):
     assert [spark.read.orc(dataset.silver).count() for dataset in config.datasets.values()] == [1, 2, 1]
 
 
-def test_silver_can_take_its_addresses_from_the_service(spark, config, tmp_path, monkeypatch):
+@pytest.fixture
+def service(tmp_path, monkeypatch) -> AddressServiceConfig:
     # The key is made up, and the endpoint is a file that gives this answer to any request without a network.
     monkeypatch.setenv("MADE_UP_KEY", "not-a-key")
     (tmp_path / "reply.json").write_text(reply_body("2 Oak St, CA 90002"))
     endpoint = f"{tmp_path.as_uri()}/reply.json#"
-    service = AddressServiceConfig(endpoint, "MADE_UP_KEY", str(tmp_path / "replies"), daily_quota=5)
+    return AddressServiceConfig(endpoint, "MADE_UP_KEY", str(tmp_path / "replies"), daily_quota=5)
+
+
+def test_too_small_a_quota_leaves_silver_untouched(spark, config, service, tmp_path):
+    config = replace(config, address_points=None, address_service=service)
+    lay_down_bronze(config, list(CRIME_COLUMNS))
+    refresh_silver(spark, config)
+    before = files_below(tmp_path / "lake" / "silver")
+    elsewhere = [crime(10 + number, at=(30 + number, -118)) for number in range(7)]
+    Path(config.datasets["crimes"].bronze, "more.csv").write_bytes(as_csv("crimes", elsewhere))
+
+    with pytest.raises(UnansweredPlacesError, match="not answered 3 places"):
+        refresh_silver(spark, config)
+    assert files_below(tmp_path / "lake" / "silver") == before
+    config = replace(config, address_service=replace(service, daily_quota=8))
+    assert refresh_silver(spark, config)["crimes"].count() == 9
+
+
+def test_silver_can_take_its_addresses_from_the_service(spark, config, service):
     config = replace(config, address_points=None, address_service=service)
     lay_down_bronze(config, list(CRIME_COLUMNS))
 
@@ -216,3 +272,5 @@ def test_command_line_lists_the_jobs_and_explains_faults(capsys, tmp_path):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == jobs.__all__
     assert cli.main(["run", str(tmp_path / "absent.yaml")]) == 1
     assert "Cannot read the configuration" in capsys.readouterr().err
+    assert cli.main(["job", "silver_crimes", str(tmp_path)]) == 1
+    assert "--output-dir" in capsys.readouterr().err
