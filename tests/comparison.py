@@ -17,11 +17,12 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 
 
 class Result(NamedTuple):
-    """The names and types of a result's columns, its rows, and the plan if Spark computed them."""
+    """The names and types of a result's columns, and its rows. From Spark also its plan, and that of each step."""
 
     dtypes: list[tuple[str, str]]
     rows: list[Row]
     plan: str = ""
+    executed_plans: Sequence[str] = ()
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -13,9 +13,11 @@ from lodgewatch import jobs
 from lodgewatch.session import session_builder
 from tests.awkward import awkward_tables, crowded_tables
 from tests.comparison import Result, physical_plan
+from tests.recorder import PlanRecorder
 from tests.tables import write_tables
+from tests.worked import worked_tables
 
-JOBS_AT_ONCE = 4
+JOBS_AT_ONCE = 5
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
@@ -48,42 +50,58 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _supplied(name: str) -> str | None:
+    folder = os.environ.get("TEST_DATA_DIR")
+    return folder and str(Path(folder, name))
+
+
+def _or_skip(data_dir: str | None) -> str:
+    return data_dir or pytest.skip("TEST_DATA_DIR does not name the sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return _or_skip(_supplied("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return _or_skip(_supplied("sf0.1"))
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """The supplied sample tables, small tables full of odd rows or dense places, and tables without any row."""
-    supplied = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(supplied / "sf0.01"),
-        "large_sample": str(supplied / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "crowded": write_tables(tmp_path_factory.mktemp("crowded"), **crowded_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str | None]:
+    """The sample tables if they are supplied, and made-up ones: odd rows, dense places, a few rows and none."""
+    made_up = {"awkward": awkward_tables(), "crowded": crowded_tables(), "worked": worked_tables(), "empty": {}}
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), **tables) for name, tables in made_up.items()}
+    return folders | {"sample": _supplied("sf0.01"), "large_sample": _supplied("sf0.1")}
 
 
 @pytest.fixture(scope="session")
 def job_runs(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]
+    request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str | None]
 ) -> Iterator[dict[tuple[str, str], Future[Result]]]:
     """Starts each job that a selected test asks for, once. A small job fills one core, so several run at a time."""
 
     def run(job: str, data: str) -> Result:
-        rows = getattr(jobs, job)(spark, data_dirs[data])
-        return Result(rows.dtypes, rows.collect(), physical_plan(rows))
+        with recorder.recording(data == "awkward") as plans:
+            rows = getattr(jobs, job)(spark, data_dirs[data])
+            return Result(rows.dtypes, rows.collect(), physical_plan(rows), plans)
 
     asking = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
-    wanted = dict.fromkeys((params["job"], params["data"]) for params in asking)
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {key: pool.submit(run, *key) for key in wanted}
-    pool.shutdown(cancel_futures=True)
+    wanted = dict.fromkeys((params["job"], params["data"]) for params in asking if data_dirs[params["data"]])
+    with pytest.MonkeyPatch.context() as patch:
+        recorder, pool = PlanRecorder(spark, patch), ThreadPoolExecutor(JOBS_AT_ONCE)
+        yield {key: pool.submit(run, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(job_runs: dict[tuple[str, str], Future[Result]], job: str, data: str) -> Result:
+def result(job_runs: dict[tuple[str, str], Future[Result]], job: str, data: str, data_dir: str) -> Result:
     """What the entry point `job` returns for the folder `data`; a test gives both as parameters."""
     return job_runs[job, data].result()
 
 
 @pytest.fixture
-def data_dir(data_dirs: dict[str, str], data: str) -> str:
-    return data_dirs[data]
+def data_dir(data_dirs: dict[str, str | None], data: str) -> str:
+    return _or_skip(data_dirs[data])

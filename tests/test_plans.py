@@ -14,8 +14,30 @@ from tests.comparison import physical_plan, runs
 
 @pytest.mark.parametrize("job", jobs.__all__)
 @pytest.mark.parametrize("data", ["awkward"])
-def test_no_result_needs_all_pairs_or_python_per_row(result):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", result.plan)
+def test_no_step_needs_all_pairs_or_python_per_row(result):
+    assert result.executed_plans
+    for plan in [result.plan, *result.executed_plans]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+@runs("silver_crimes", "awkward")
+def test_the_crimes_are_joined_to_their_addresses_once(result):
+    assert sum(len(re.findall(r"FileScan parquet \[dr_no", plan)) for plan in result.executed_plans) == 1
+
+
+@runs("stream_zip_mtbc", "awkward")
+def test_a_stream_reads_the_register_only_before_its_first_batch(result):
+    first_batch = next(step for step, plan in enumerate(result.executed_plans) if "id_crime" in plan)
+    assert not any("formatted_address" in plan for plan in result.executed_plans[first_batch:])
+
+
+@pytest.mark.parametrize(("comments", "join"), [(1, "BroadcastHashJoin"), (3000, "SortMergeJoin")])
+def test_comments_are_broadcast_by_their_true_size_and_not_that_of_their_files(spark, comments, join):
+    listings = spark.range(5).selectExpr("string(id) AS id")
+    arrays = listings.selectExpr("id", f"array_repeat(repeat('Great stay. ', 100), {comments}) AS all_comments")
+    joined = join_lookup(listings, arrays, ["id"], "left").selectExpr("size(all_comments)")
+    assert joined.collect() == [(comments,)] * 5
+    assert set(re.findall(r"\w+Join", physical_plan(joined))) == {join}
 
 
 @runs("crime_timestamps", "sample")

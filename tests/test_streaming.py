@@ -1,20 +1,26 @@
 """A streaming job that dies after writing a batch, but before saving its progress, counts nothing twice."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lodgewatch.operators.geocoding import StreetRegister
+from lodgewatch import jobs
+from lodgewatch.operators.geocoding import RememberingGeocoder, StreetRegister
 from lodgewatch.plans.typed.transforms import type_listings
+from lodgewatch.session import run_side_by_side
 from lodgewatch.streaming.comments import CommentCollector
 from lodgewatch.streaming.crimes import AreaWindowCounter, CrimeEnricher, ZipGapTracker
 from lodgewatch.streaming.feeds import FeedLoader
-from lodgewatch.streaming.job import STATE_SETTINGS
+from lodgewatch.streaming.job import STATE_SETTINGS, StreamJob
 from lodgewatch.streaming.updates import CaseCounter, ListingAlerter
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.tables import HOME, address, as_csv, comment, crime, feed_file, frame, listing, north_of, update
 
 # The second delivery repeats a report and brings a late one that splits a gap.
 REPORTS = [crime(1, "2021-03-01"), crime(2, "2021-03-09")], [crime(1, "2021-03-01"), crime(3, "2021-03-04")]
+STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
+PLACES = "latitude double, longitude double"
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +46,9 @@ def crash_and_resume(spark, tmp_path):
                     raise RuntimeError("power cut")
 
         job = Crashing(spark, str(tmp_path), *arguments)
-        job.backfill(frame(spark, table, first), deliveries=1)
+        job.backfill(frame(spark, table, first), "first", deliveries=1)
         with pytest.raises(StreamingQueryException, match="power cut"):
-            job.backfill(frame(spark, table, second), deliveries=1)
+            job.backfill(frame(spark, table, second), "second", deliveries=1)
         resumed = job_class(spark, str(tmp_path), *arguments)
         resumed.start().awaitTermination()
         return resumed.result()
@@ -94,3 +100,51 @@ def test_a_file_is_loaded_once(crash_and_resume):
     second = [feed_file(2, "comments", old), feed_file(3, "comments", new), feed_file(4, "comments", b"")]
     rows = crash_and_resume(FeedLoader, [], "feed_files", [feed_file(1, "comments", old)], second)
     assert rows.collect() == [("comments", 4, 1, 2, 1, 2)]
+
+
+@pytest.fixture(scope="module")
+def interrupted_backfills(spark, data_dirs, tmp_path_factory):
+    """Per stream job: its rows and files undisturbed, after a stop in the second delivery and a new run, and again."""
+    root, on_batch, stopped = tmp_path_factory.mktemp("backfills"), StreamJob._on_batch, set()
+
+    def failing_once(job, batch, batch_id):
+        on_batch(job, batch, batch_id)
+        if batch_id == 1 and job.folder.startswith(str(root / "stopped")) and job.folder not in stopped:
+            stopped.add(job.folder)
+            raise RuntimeError("power cut")
+
+    def run(name: str, kind: str) -> tuple[list, set]:
+        rows = getattr(jobs, name)(spark, data_dirs["worked"], str(root / kind / name)).collect()
+        return rows, set((root / kind / name).rglob("part-*"))
+
+    def three_runs(name: str) -> list[tuple[list, set]]:
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run(name, "stopped")
+        return [run(name, kind) for kind in ("calm", "stopped", "stopped")]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "_on_batch", failing_once)
+        return run_side_by_side(spark, three_runs, STREAMS)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stopped_backfill_is_finished_by_running_it_again(interrupted_backfills, name):
+    (undisturbed, _), (resumed, files), (repeated, files_later) = interrupted_backfills[name]
+    assert undisturbed
+    assert_same_rows(resumed, undisturbed)
+    assert_same_rows(repeated, undisturbed)
+    assert files_later == files
+
+
+def test_a_place_is_geocoded_only_the_first_time(spark, register, tmp_path):
+    places = frame(spark, PLACES, [HOME, north_of(HOME, 5000)])
+    for geocoder in (register, None):
+        found = RememberingGeocoder(spark, str(tmp_path), geocoder).lookup(places, places.columns)
+        assert found.collect() == [(*HOME, address()[-1])]
+
+
+def test_a_stored_register_is_read_only_around_the_places(spark):
+    points = frame(spark, "address_points", [address(n, north_of(HOME, 3000 * n)) for n in range(50)])
+    found = StreetRegister(points, stored=True).lookup(frame(spark, PLACES, [HOME]), ["latitude", "longitude"])
+    assert [row.address_id for row in found.collect()] == [0]
+    assert re.search(r"PartitionFilters: \[[^]]*shelf", physical_plan(found))
