@@ -31,6 +31,22 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 MIN_TOKEN_CHARS = 16
 # A context's own counts outweigh those of the next shorter context once it has been seen this often.
 BACKOFF_COUNT = 20.0
+# The shorter context always keeps this weight, since a corpus holds words that no sample does.
+BACKOFF_WEIGHT = 0.3
+
+# Words that programs and paths are commonly named with, which a corpus of prose may lack.
+CODE_WORDS = """
+    access account action adapter add address application array async backup base batch block buffer build button cache
+    callback change channel check child class click client close column command common component config connection
+    content context control copy count create current custom data debug default delete device display document download
+    element empty enable engine error event exception export factory field file filter find flag folder format
+    frame function get global graph group handler header helper host image index input instance item job join json key
+    label layout length level library limit link list load local lock manager map max message method model module
+    network node number object offset option order output package page parse path policy project property provider proxy
+    public query queue quick read record remote request response result row schema script search select server service
+    session set share size source start state storage stream string switch system table task test text thread time type
+    update user util value version view widget window work write zone
+""".split()
 
 _TOKEN = rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}}={{0,2}}"
 _WORD_OR_NUMBER = r"\b(?:[A-Za-z][a-z]{0,29}|[0-9]{1,20})\b"
@@ -112,8 +128,8 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 def labelled_samples(docs: DataFrame, max_documents: int = 5_000, keys_per_document: int = 8) -> DataFrame:
     """Training samples (text, is_secret) for a corpus that comes without any, from at most `max_documents` texts.
 
-    The ordinary ones are the corpus's own words and numbers, and identifiers made of neighbouring words in the usual
-    styles. The secrets are digests in the encodings that keys are issued in, which are random by construction.
+    The ordinary ones are the corpus's own words and numbers, and identifiers in the usual styles, made of its words
+    and of CODE_WORDS. The secrets are digests in the encodings that keys are issued in, so random by construction.
     """
     texts = docs.select("text", F.xxhash64("text").alias("draw")).dropna()
     drawn = texts.select("draw").distinct().orderBy("draw").limit(max_documents)
@@ -121,7 +137,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 5_000, keys_per_docum
 
     words = sample.select(F.regexp_extract_all("text", F.lit(_WORD_OR_NUMBER), 0).alias("words"))
     names = words.selectExpr("words", "explode(sequence(1, size(words) + 1, 20)) AS start").select(
-        F.slice("words", "start", 3).alias("parts"),
+        F.explode(F.array(F.slice("words", "start", 3), F.array(*map(_code_word, range(3))))).alias("parts"),
         F.abs(F.xxhash64("start", F.size("words")) % 10**18).alias("number"),
     )
     ordinary = words.select(F.explode("words")).union(names.select(F.explode(_identifiers("parts", "number"))))
@@ -141,13 +157,18 @@ def redact_secrets(docs: DataFrame, model: SecretModel, length_column: str = "n_
     return both.select(row.alias("row")).select("row.*")
 
 
+def _code_word(seed: int) -> Column:
+    return F.get(F.lit(CODE_WORDS), F.pmod(F.hash(F.slice("words", "start", 3), F.lit(seed)), F.lit(len(CODE_WORDS))))
+
+
 def _identifiers(parts: str, number: str) -> Column:
     snake, camel = F.lower(F.array_join(parts, "_")), F.array_join(F.transform(parts, lambda part: F.initcap(part)), "")
     digits = F.col(number).cast("string")
     dated = F.concat_ws("-", F.left(digits, F.lit(4)), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
     kebab, path = F.translate(snake, "_", "-"), F.translate(snake, "_", "/")
     numbered = F.concat_ws("_", snake, F.right(digits, F.lit(2)))
-    return F.array(numbered, F.upper(snake), camel, F.concat_ws("-", kebab, dated), path, digits)
+    rulers = F.lit("____----////++++")
+    return F.array(numbered, F.upper(snake), camel, F.concat_ws("-", kebab, dated), path, digits, rulers)
 
 
 def _encodings(digest: Column) -> Column:
@@ -181,7 +202,8 @@ def _probabilities(counts: np.ndarray) -> np.ndarray:
     """The probability of a character after two others, backing off to one, to none and to an even chance."""
     estimate = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        estimate = (seen + BACKOFF_COUNT * estimate) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_COUNT)
+        own = (seen + BACKOFF_COUNT * estimate) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_COUNT)
+        estimate = (1 - BACKOFF_WEIGHT) * own + BACKOFF_WEIGHT * estimate
     return estimate
 
 
