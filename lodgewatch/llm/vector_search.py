@@ -153,7 +153,8 @@ def _write_pages(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.Re
                 ids = alike["vec_id"][run].to_numpy()
                 page = Page.of(ids, alike["vector"][run].flatten().to_numpy().reshape(len(ids), dimensions), bits)
                 fields = {name: [values.tobytes()] for name, values in page._asdict().items()}
-                yield pa.record_batch({"dimensions": [dimensions], "components": [len(ids) * (dimensions + 1)], **fields})
+                components = len(ids) * (dimensions + 1)
+                yield pa.record_batch({"dimensions": [dimensions], "components": [components], **fields})
 
 
 def _read_pages(table: pa.Table) -> Iterator[Page]:
