@@ -5,16 +5,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lodgewatch.llm.batches import binary_array, flat_bytes
+from lodgewatch.llm.batches import binary_array, flat_bytes, offsets_of, strings
 
 ID_TYPE = np.dtype("<u4")
 # Large slices repeat more of their words.
 TOKEN_SLICE_BYTES = 4 << 20
 CACHED_WORDS = 500_000
+WORDS_PER_CALL = 200
 
 # The first bytes in UTF-8 of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -34,45 +36,68 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[_WIDE_SPACE_BYTES] = False
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and their offsets. A null text is empty."""
-        data, offsets = flat_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            cuts[spaces] = self._starts_word[data[spaces + 1]]
-            cuts[offsets - 1] = False
+        if self._token_bytes is None:
+            return self._encode_whole(strings(texts))
+        data, offsets = flat_bytes(pa.array(strings(texts), pa.large_string()))
+        cuts = _word_starts(data, offsets)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-
         words = binary_array(cuts, data).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > CACHED_WORDS or not self._by_word:
-            self._known.clear()
-        known = self._known
-        return pa.array([known.get(word) or self._learn(word) for word in words], pa.large_binary())
-
-    def _learn(self, word: bytes) -> bytes:
-        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        if len(word) <= 32:
-            self._known[word] = ids
-        return ids
-
-
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        return np.concatenate([np.empty(0, ID_TYPE), *ids]), offsets_of(list(map(len, ids)))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of different words, as bytes. The first words seen stay known, as the common ones are among them."""
+        positions = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(positions < 0)
+        positions[positions < 0] = len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new])[:CACHED_WORDS], word_ids[:CACHED_WORDS]
+        return word_ids.take(positions)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words are encoded many to a call, and told apart again by the bytes that their tokens stand for."""
+        data, offsets = flat_bytes(words)
+        begins_call = ~_word_starts(data, offsets)[offsets]
+        begins_call[::WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(strings(binary_array(offsets[begins_call], data)))
+        return binary_array(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ID_TYPE.itemsize, ids)
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each position and the end: whether it holds a space that a visible character of its text follows."""
+    visible = np.arange(256) > ord(" ")
+    visible[_WIDE_SPACE_BYTES] = False
+    starts, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces] = visible[data[spaces + 1]]
+    starts[offsets - 1] = False
+    return starts
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer keeps every byte and splits before every word."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
     byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    takes_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    return byte_level and tokenizer.normalizer is None and not takes_spaces
+    takes_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+    vocabulary = tokenizer.get_vocab()
+    if not byte_level or tokenizer.normalizer or takes_spaces or not vocabulary.keys() >= set(splitter.alphabet()):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
