@@ -32,7 +32,8 @@ from lodgewatch.llm.stages import staged
 from lodgewatch.llm.suffix_array import enhanced_suffix_array, maximal_repeat_groups
 
 MIN_LENGTH = 50
-# An anchor with more different segments than this is dealt out window by window.
+# An anchor with more segments than this has its copies merged before they are dealt out. One with more different
+# segments than this is dealt out window by window.
 SEGMENTS_PER_ANCHOR = 1000
 
 _LAST_ID = 2**63 - 1
@@ -95,10 +96,12 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _pieces(texts: DataFrame, min_length: int, segments_per_anchor: int) -> DataFrame:
     """Each occurrence of a `piece` with its `bucket`: a segment by its anchor, or one window of a crowded anchor."""
     segments = repeatable_segments(texts, min_length)
-    variants = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("segment")).alias("variants"))
-    crowded = staged(variants.where(F.col("variants") > segments_per_anchor), "crowded-anchors")
+    anchors = segments.groupBy("anchor").agg(
+        F.count("*").alias("segments"), F.count_distinct(F.hash("segment")).alias("variants")
+    )
+    crowded = staged(anchors.where(F.col("segments") > segments_per_anchor).drop("segments"), "crowded-anchors")
 
-    split = F.col("variants").isNotNull()
+    split = F.col("variants") > segments_per_anchor
     last_window = F.when(split, F.length("segment") - min_length).otherwise(0)
     windows = segments.join(crowded, "anchor", "left").withColumn("shift", F.explode(F.sequence(F.lit(0), last_window)))
     piece = F.when(split, F.substring("segment", F.col("shift") + 1, min_length)).otherwise(F.col("segment"))
@@ -109,17 +112,25 @@ def _pieces(texts: DataFrame, min_length: int, segments_per_anchor: int) -> Data
         (F.col("start") + F.col("shift")).alias("start"),
         F.when(split, F.xxhash64("anchor", "piece")).otherwise(F.col("anchor")).alias("bucket"),
         F.xxhash64("piece").alias("piece_key"),
+        F.isnotnull("variants").alias("crowded"),
         "piece",
     )
 
 
 def _members(pieces: DataFrame, min_length: int) -> DataFrame:
-    """Where each maximal repeat lies in each different piece. Copies of a piece are merged before the shuffle."""
-    different = pieces.groupBy("bucket", "piece").agg(
-        F.min("standing").alias("first_doc"), F.count("*").alias("copies")
+    """Where each maximal repeat lies in each different piece. Only the pieces of crowded anchors are shuffled twice."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        totals = F.min("first_doc").alias("first_doc"), F.sum("copies").alias("copies")
+        return rows.groupBy("bucket", "piece").agg(*totals)
+
+    calm, crowded = (
+        pieces.where(part).selectExpr("bucket", "piece", "standing AS first_doc", "1L AS copies")
+        for part in ("NOT crowded", "crowded")
     )
-    dealt = different.repartition("bucket").sortWithinPartitions("bucket").withColumn("piece_key", F.xxhash64("piece"))
-    return dealt.mapInArrow(partial(_scan_buckets, min_length=min_length), _MEMBERS)
+    different = merged(calm.union(merged(crowded)).repartition("bucket")).sortWithinPartitions("bucket")
+    scan = partial(_scan_buckets, min_length=min_length)
+    return different.withColumn("piece_key", F.xxhash64("piece")).mapInArrow(scan, _MEMBERS)
 
 
 def _scan_buckets(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
