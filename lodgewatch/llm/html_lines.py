@@ -42,7 +42,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page. `container` is the nearest element around it, or itself, that groups paragraphs."""
+    """An element of the page.
+
+    `outer` is the nearest element around it that groups paragraphs, as a table cell may, and `depth` counts those.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -54,13 +57,19 @@ class Element:
     heading: str = ""
     chars: int = 0
     holds_title: bool = False
-    container: "Element" = field(init=False)
-    depth: int = field(init=False)
+    outer: "Element | None" = field(init=False, default=None)
+    depth: int = field(init=False, default=0)
 
     def __post_init__(self):
-        groups = self.parent is None or self.tag in _CONTAINERS
-        self.container = self if groups else self.parent.container
-        self.depth = self.parent.depth + groups if self.parent else 0
+        if self.parent:
+            lays_out = self.parent.tag == "td" and (self.tag in _PARAGRAPHS or self.tag in _CONTAINERS)
+            self.outer = self.parent if lays_out else self.parent.container
+            self.depth = self.outer.depth + 1
+
+    @property
+    def container(self) -> "Element":
+        """The element itself if it groups paragraphs, and else the one around it that does."""
+        return self if self.outer is None or self.tag in _CONTAINERS else self.outer
 
 
 @dataclass

@@ -19,7 +19,7 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 # A further body of text is kept if it is this share of the main one's size.
 SECOND_BODY_SHARE = 0.6
-# Outside an article element, a line with a larger share of link text is an entry of a menu.
+# A line with a larger share of link text is an entry of a menu, unless it is a title or a heading in the article.
 LINK_SHARE = 0.7
 
 
@@ -67,11 +67,16 @@ def text_bodies(lengths: list[int], window_lines: int, surge_chars: int) -> list
 
 
 def _candidates(lines: list[Line]) -> list[Line]:
+    """The lines that are no menu entries; only those of article elements if these are more than teasers."""
+    lines = [line for line in lines if not _is_menu_entry(line)]
     marked = [line for line in lines if line.element.article]
     titled_elsewhere = any(map(_is_title, lines)) and not any(map(_is_title, marked))
-    if marked and not (titled_elsewhere and _size(marked) < _size(lines) / 2):
-        return marked
-    return [line for line in lines if _is_title(line) or line.link_chars <= LINK_SHARE * len(line.text)]
+    return marked if marked and not (titled_elsewhere and _size(marked) < _size(lines) / 2) else lines
+
+
+def _is_menu_entry(line: Line) -> bool:
+    heads_text = _is_title(line) or (line.element.heading and line.element.article)
+    return not heads_text and line.link_chars > LINK_SHARE * len(line.text)
 
 
 def _laid_out(lines: list[Line], window_lines: int) -> list[Line | None]:
@@ -92,7 +97,7 @@ def _steps_between(first: Element, second: Element, enough: int) -> int:
     while a is not b and (alike or steps < enough):
         alike = alike and (a.tag, a.style_name) == (b.tag, b.style_name)
         a_rises, b_rises = a.depth >= b.depth, b.depth >= a.depth
-        a, b = a.parent.container if a_rises else a, b.parent.container if b_rises else b
+        a, b = a.outer if a_rises else a, b.outer if b_rises else b
         steps += a_rises + b_rises
     return 0 if alike else steps
 

@@ -31,6 +31,8 @@ LAYOUTS = {
     "own header": "<article><header>" + BODY.replace("</h1>", "</h1><p>By me</p></header>") + "</article>",
     "indented": "<main>" + BODY.replace("><", ">\n\n\n\n\n    <") + "</main><footer>Bye</footer>",
     "unclosed": f"<nav><ul><li><a href=/>Home<li><a href=/a>About</nav><div>{BODY.replace('</p>', '')}",
+    "layout table": f"<table><tr><td class=l><p>{CHATTER}</p></td><td>{BODY}</td></tr></table>",
+    "links inside": f"<article>{BODY}<p><a href=/s>Tell a friend</a> | <a href=/p>Print this page</a></p></article>",
     "hidden": f"<div>{BODY}<p hidden>No</p><p style='display: none'>No</p></div>",
 }
 
