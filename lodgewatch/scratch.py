@@ -58,10 +58,10 @@ def materialize_parts(rows: DataFrame, column: str) -> list[DataFrame]:
     return [spark.read.schema(schema).parquet(path) for path in paths]
 
 
-def store(rows: DataFrame, label: str) -> str:
+def store(rows: DataFrame, label: str, compression: str | None = None) -> str:
     """Write `rows` to a new Parquet folder and return its path."""
     path = _new_table(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return path
 
 
