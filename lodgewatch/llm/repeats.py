@@ -83,7 +83,7 @@ def remove_repeats(
     later = pieces.join(deciding, ["bucket", "piece_key"]).where("standing > first_doc")
     span = F.shiftleft((F.col("start") + F.col("offset")).cast("bigint"), 32) + F.col("length")
     spans = staged(later.groupBy("standing", "row").agg(F.collect_set(span).alias("spans")), "spans")
-    marked = texts.join(spans.hint("shuffle_hash"), ["standing", "row"], "left")
+    marked = texts.join(spans.hint("merge"), ["standing", "row"], "left")
     return marked.select("doc_id", "text", "spans").mapInArrow(_cut, _CLEANED)
 
 

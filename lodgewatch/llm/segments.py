@@ -46,7 +46,7 @@ def repeatable_segments(texts: DataFrame, window: int) -> DataFrame:
     partnered = packets.groupBy("bucket").applyInArrow(_with_partner, "row bigint, place bigint")
     wanted = partnered.groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
-    places = texts.join(staged(wanted, "places").hint("shuffle_hash"), "row").withColumn("place", F.explode("places"))
+    places = texts.join(staged(wanted, "places").hint("merge"), "row").withColumn("place", F.explode("places"))
     start, windows, anchor_offset = _bits("place", 32, 31), _bits("place", 16, 16), _bits("place", 0, 16)
     segments = places.select(
         "doc_id",

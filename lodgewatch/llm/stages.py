@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgewatch.scratch import new_folder
+from lodgewatch.scratch import store
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,9 +17,8 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     that of its largest step, not the sum of all steps.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, label)
     with _setting(spark, _FREE_SHUFFLES, "true"):
-        rows.write.parquet(path, compression="zstd")
+        path = store(rows, label, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
