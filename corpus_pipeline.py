@@ -13,8 +13,8 @@ from lodgewatch.llm.jobs import packing_manifest
 from lodgewatch.llm.language import keep_identified, train_language_model
 from lodgewatch.llm.packing import pack_documents
 from lodgewatch.llm.secret_scan import labelled_samples, redact_secrets, train_secret_model
-from lodgewatch.llm.stages import staged
-from lodgewatch.sources.tables import read_table
+from lodgewatch.scratch import new_folder, short_lived_tables
+from lodgewatch.sources.tables import overwrite_table, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        with short_lived_tables(spark):
+            docs = overwrite_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
