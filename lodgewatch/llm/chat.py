@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lodgewatch.llm.batches import strings, text_slices
 from lodgewatch.llm.chat_template import render_turn
 from lodgewatch.llm.stages import staged
-from lodgewatch.llm.tokens import TOKEN_SLICE_BYTES, TextEncoder, shared_tokenizer
+from lodgewatch.llm.tokens import TOKEN_SLICE_BYTES, TextEncoder, shared_tokenizer, worker_encoder
 from lodgewatch.operators.combine import union_all
 from lodgewatch.operators.running import running_sum, with_preceding
 from lodgewatch.operators.skew import split_by_group_size
@@ -148,7 +148,7 @@ def _chapters(turns: DataFrame, settings: ChatSettings) -> DataFrame:
 def _format_chapters(
     batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, settings: ChatSettings
 ) -> Iterator[pa.RecordBatch]:
-    chapters = groupby(_rendered(batches, TextEncoder(tokenizer.value)), key=lambda turn: (turn.conv_id, turn.chapter))
+    chapters = groupby(_rendered(batches, worker_encoder(tokenizer)), key=lambda turn: (turn.conv_id, turn.chapter))
     windows = (window for _, turns in chapters for window in _windows(list(turns), settings))
     while rows := list(islice(windows, WINDOWS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _WINDOW))

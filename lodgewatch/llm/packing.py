@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.llm.batches import binary_array, offsets_of, text_slices
 from lodgewatch.llm.stages import staged
-from lodgewatch.llm.tokens import ID_TYPE, TOKEN_SLICE_BYTES, TextEncoder, shared_tokenizer
+from lodgewatch.llm.tokens import ID_TYPE, TOKEN_SLICE_BYTES, shared_tokenizer, worker_encoder
 from lodgewatch.operators.combine import union_all
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -159,7 +159,7 @@ class _Packer:
 def _pack_texts(
     batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, settings: PackingSettings
 ) -> Iterator[pa.RecordBatch]:
-    encoder, packer = TextEncoder(tokenizer.value), _Packer(settings, level=0)
+    encoder, packer = worker_encoder(tokenizer), _Packer(settings, level=0)
     for batch in text_slices(batches, TOKEN_SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids = np.insert(ids, offsets[1:], settings.separator_id)

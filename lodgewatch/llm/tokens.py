@@ -25,7 +25,15 @@ _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file to the executors. The default is byte_bpe_50k.json in the folder TOKENIZER_DIR names."""
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+
+
+def worker_encoder(tokenizer: Broadcast) -> "TextEncoder":
+    """The encoder of a `shared_tokenizer`. It stays with the worker's copy, so later tasks find its words known."""
+    own_copy = tokenizer.value
+    if "encoder" not in own_copy:
+        own_copy["encoder"] = TextEncoder(own_copy["definition"])
+    return own_copy["encoder"]
 
 
 class TextEncoder:
