@@ -2,7 +2,8 @@
 
 Each task keeps a fixed number of sequences open. A piece goes into the open sequence that it fills best; when none
 has room, the fullest is emitted (Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best is Better than First",
-2001). The documents are never shuffled. Only what the tasks have open at the end is, to be packed again by fewer tasks.
+2001). The documents are never shuffled. Only what the tasks have open at the end is. It is packed again by fewer tasks,
+which each leave one sequence open, until one task is enough.
 """
 
 from bisect import bisect_left, insort
@@ -38,7 +39,7 @@ class PackingSettings(NamedTuple):
     open_sequences: int = 64
     max_padding: int = 16
     separator_id: int = 1
-    leftovers_per_task: int = 20_000
+    leftovers_per_task: int = 512
 
 
 class _Piece(NamedTuple):
@@ -68,8 +69,8 @@ def pack_documents(
     sequences that fit equally well, the one that has waited longer is taken. Other columns are ignored, and a table
     without rows gives none.
     """
-    if settings.leftovers_per_task < 2 * settings.open_sequences:
-        raise ValueError("A merging task must take the leftovers of at least two others.")
+    if settings.leftovers_per_task < 2:
+        raise ValueError("A merging task must take at least two leftovers.")
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     levels = [staged(texts.mapInArrow(partial(_pack_texts, tokenizer=tokenizer, settings=settings), _PACKED), "packed")]
@@ -178,7 +179,6 @@ def _merge_leftovers(
         for row in batch.to_pylist():
             packer.add(_Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], ID_TYPE)))
         yield packer.take_closed()
-    if last:
-        packer.compact()
+    packer.compact()
     yield packer.take_closed()
     yield packer.take_open(leftover=not last)
