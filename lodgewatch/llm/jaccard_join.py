@@ -10,14 +10,14 @@ Candidate pairs exist only inside a tile. For classes, a tile emits one row per
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.llm.batches import list_array, offsets_of, strings, text_slices
@@ -25,12 +25,14 @@ from lodgewatch.llm.hashing import bands_for_recall, mix, permutations, top_half
 from lodgewatch.llm.overlaps import intersection_sizes
 from lodgewatch.llm.stages import staged, task_count
 from lodgewatch.llm.words import Hashes, WordHasher, distinct, shingles
+from lodgewatch.operators.combine import join_lookup
 from lodgewatch.operators.components import connected_components, least_connected
 from lodgewatch.operators.ranking import first_per_group
 
 ROWS_PER_BATCH = 10_000
 
-_TILE = ("band", "hash", "low_block", "high_block")
+_BUCKET = ("band", "hash")
+_TILE = (*_BUCKET, "low_block", "high_block")
 
 
 class JaccardSettings(NamedTuple):
@@ -104,52 +106,82 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Each link between two originals once, as `left_id` below `right_id` and their exact `similarity`."""
-        return self._verified(_pair_rows, "left_id bigint, right_id bigint, similarity double")
+        return self._verified(self._all_tiles(), _pair_rows, "left_id bigint, right_id bigint, similarity double")
 
     def classes(self) -> DataFrame:
         """Each doc_id with `class_id`, the lowest id that links lead to, and its `n_links`, copies included."""
-        found = staged(self._verified(_member_rows, "a bigint, b bigint, links bigint"), "tile-members")
-        components = staged(connected_components(found.select("a", "b")), "components")
-        names = staged(components.groupBy("component").agg(F.min("node").alias("class_id")), "class-names")
-        degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-        linked = components.join(names, "component").join(degrees, "node").withColumnRenamed("node", "original_id")
-        return (
-            self.membership()
-            .join(staged(linked, "linked"), "original_id", "left")
-            .select(
-                "doc_id",
-                F.coalesce("class_id", "original_id").alias("class_id"),
-                (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-            )
-        )
-
-    def _buckets_by_original(self) -> DataFrame:
-        """For each original that shares a band hash: those bands, each with the number of blocks of its bucket."""
-        block = self._settings.block_shingles
-        weight = F.least(F.greatest("size", F.lit(block / self._settings.block_texts)), F.lit(block))
-        entries = self._originals.select("doc_id", weight.alias("weight"), F.posexplode("bands").alias("band", "hash"))
-        buckets = entries.groupBy("band", "hash").agg(
+        found = self._linked_members(self._all_tiles())
+        degrees = found.groupBy(F.col("a").alias("original_id")).agg(F.sum("links").alias("links"))
+        members = self._with_class(connected_components(found.select("a", "b")))
+        n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+        return join_lookup(members, degrees, ["original_id"], "left").select("doc_id", "class_id", n_links)
+
+    def class_ids(self) -> DataFrame:
+        """The classes without their link counts, which lets a crowd of near copies cost in step with its size.
+
+        Texts are first compared within their blocks. That joins most of a crowd into one class, and only the other
+        members of its buckets still have to meet every block.
+        """
+        own = _block_of("blocks")
+        inside = self._linked_members(_seats(self._entries, own, own, own)).select("a", "b")
+        components = staged(connected_components(inside), "components")
+        seats = staged(self._tiles_across_classes(components), "seats")
+        if not seats.isEmpty():
+            components = connected_components(self._linked_members(seats).select("a", "b").union(components))
+        return self._with_class(components).select("doc_id", "class_id")
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """Each original in each bucket that it shares, with the part of a block it fills and the bucket's `blocks`."""
+        by_size = F.col("size") / self._settings.block_shingles
+        weight = F.least(F.greatest(by_size, F.lit(1 / self._settings.block_texts)), F.lit(1))
+        entries = self._originals.select("doc_id", weight.alias("weight"), F.posexplode("bands").alias(*_BUCKET))
+        buckets = entries.groupBy(*_BUCKET).agg(
             F.count("*").alias("members"),
             F.min("doc_id").alias("first"),
             F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
-            F.ceil(F.sum("weight") / block).alias("blocks"),
+            F.ceil(F.sum("weight")).alias("blocks"),
         )
         shared = first_per_group(buckets.where("members > 1"), ["members", "first", "roster"], ["band"])
-        entries = entries.join(staged(shared.select("band", "hash", "blocks"), "buckets"), ["band", "hash"])
-        return entries.groupBy("doc_id").agg(F.collect_list(F.struct("band", "blocks")).alias("buckets"))
-
-    def _verified(self, to_rows: Callable[[_Links], dict[str, np.ndarray]], schema: str) -> DataFrame:
-        wanted = staged(self._buckets_by_original().join(self._originals.drop("digest"), "doc_id"), "candidates")
-        texts = first_per_group(self._texts, ["doc_id"], ["version"])
-        members = texts.join(wanted.hint("merge"), "doc_id").select("*", F.inline("buckets"))
-        members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        own = F.pmod(F.xxhash64("doc_id"), "blocks")
-        tiles = members.select(
+        return staged(join_lookup(entries, shared.select(*_BUCKET, "blocks"), _BUCKET), "bucket-entries")
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """The originals that share a bucket, with their texts. The corpus is shuffled at most once for them."""
+        ids = staged(self._entries.select("doc_id").distinct(), "candidate-ids")
+        texts = first_per_group(self._texts.join(ids, "doc_id", "left_semi"), ["doc_id"], ["version"])
+        return staged(texts.join(self._originals, "doc_id").select("doc_id", "copies", "bands", "text"), "candidates")
+
+    def _all_tiles(self) -> DataFrame:
+        return _seats(self._entries, _block_of("blocks"), F.lit(0), F.col("blocks") - 1)
+
+    def _tiles_across_classes(self, components: DataFrame) -> DataFrame:
+        """Seats in buckets of several blocks, cut anew so that the blocks of the largest class need not meet."""
+        entries = self._entries.where("blocks > 1").join(components.toDF("doc_id", "component"), "doc_id", "left")
+        entries = entries.withColumn("component", F.coalesce("component", "doc_id"))
+        classes = entries.groupBy(*_BUCKET, "component").agg(F.sum("weight").alias("weight"))
+        buckets = classes.groupBy(*_BUCKET).agg(
+            F.max_by("component", "weight").alias("largest"),
+            F.ceil(F.max("weight")).alias("largest_blocks"),
+            F.ceil(F.sum("weight") - F.max("weight")).alias("other_blocks"),
+        )
+        in_largest, others = F.col("component") == F.col("largest"), F.col("other_blocks")
+        own = F.when(in_largest, others + _block_of("largest_blocks")).otherwise(_block_of("other_blocks"))
+        last = F.when(in_largest, others).otherwise(others + F.col("largest_blocks")) - 1
+        return _seats(join_lookup(entries, buckets.where(others > 0), _BUCKET), own, F.lit(0), last)
+
+    def _linked_members(self, seats: DataFrame) -> DataFrame:
+        return staged(self._verified(seats, _member_rows, "a bigint, b bigint, links bigint"), "tile-members")
+
+    def _verified(self, seats: DataFrame, to_rows: Callable[[_Links], dict[str, np.ndarray]], schema: str) -> DataFrame:
+        by_original = seats.groupBy("doc_id").agg(F.collect_list("seat").alias("seats"))
+        members = self._candidates.hint("merge").join(by_original, "doc_id").select("*", F.inline("seats"))
+        tiles = members.withColumn("other", F.explode(F.sequence("first", "last"))).select(
             "band",
             F.get("bands", "band").alias("hash"),
-            F.least(own, "other").alias("low_block"),
-            F.greatest(own, "other").alias("high_block"),
-            (own <= F.col("other")).alias("in_low_block"),
+            F.least("own", "other").alias("low_block"),
+            F.greatest("own", "other").alias("high_block"),
+            F.expr("own <= other AS in_low_block"),
             "doc_id",
             "copies",
             F.slice("bands", 1, F.col("band")).alias("earlier_bands"),
@@ -158,16 +190,33 @@ class JaccardJoin:
         dealt = tiles.repartition(task_count(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
         return dealt.mapInArrow(partial(_verify_tiles, settings=self._settings, to_rows=to_rows), schema)
 
+    def _with_class(self, components: DataFrame) -> DataFrame:
+        components = staged(components.toDF("original_id", "component"), "components")
+        names = components.groupBy("component").agg(F.min("original_id").alias("class_id"))
+        members = join_lookup(self.membership(), join_lookup(components, names, ["component"]), ["original_id"], "left")
+        return members.withColumn("class_id", F.coalesce("class_id", "original_id"))
+
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The row with the lowest doc_id of each class of `JaccardJoin`, with all its columns. Rows without an id stay."""
-    dropped = JaccardJoin(docs, settings).classes().where("doc_id != class_id").select("doc_id")
+    dropped = JaccardJoin(docs, settings).class_ids().where("doc_id != class_id").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
     documents = first_per_group(rows.where(F.isnotnull("doc_id")), ["doc_id"], ["version"])
     kept = documents.join(staged(dropped, "duplicates"), "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
+def _block_of(blocks: str) -> Column:
+    """The block differs from band to band, so that classes found inside blocks grow together across bands."""
+    return F.pmod(F.xxhash64("doc_id", "band"), blocks)
+
+
+def _seats(entries: DataFrame, own: Column, first: Column, last: Column) -> DataFrame:
+    """For each entry of a bucket: its own block, and the first and last block that it is to meet."""
+    seat = F.struct("band", own.alias("own"), first.alias("first"), last.alias("last"))
+    return entries.select("doc_id", seat.alias("seat"))
+
+
 def _words(hasher: WordHasher, column: pa.Array) -> Hashes:
     """The words of each text. A text without any counts as one word."""
     texts = strings(column)

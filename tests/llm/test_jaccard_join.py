@@ -58,11 +58,18 @@ def test_a_crowd_of_near_copies_a_chain_and_strangers(spark, block_texts):
     join = JaccardJoin(documents(spark, texts.items()), JaccardSettings(recall=0.999999, block_texts=block_texts))
 
     assert_same_rows(join.classes().collect(), plain_classes(texts))
+    assert_same_rows(join.class_ids().collect(), [row[:2] for row in plain_classes(texts)])
     originals = {row.original_id for row in join.membership().collect()}
     assert len(originals) == len(set(texts.values()))
     assert_same_rows(join.pairs().collect(), plain_links({doc_id: texts[doc_id] for doc_id in originals}))
 
 
+def test_links_that_only_run_between_blocks_still_make_a_class(spark):
+    texts = dict(enumerate([edited(prose(1, 200), n, 1) for n in range(5)] + [edited(prose(1, 200), 9, 7)]))
+    join = JaccardJoin(documents(spark, texts.items()), JaccardSettings(block_shingles=1))
+    assert_same_rows(join.class_ids().collect(), [(n, 0) for n in range(5)] + [(5, 5)])
+
+
 def test_odd_rows(spark):
     long_text = prose("long", 250_000)
     texts = [None, "", "?!", "?!", "...", "Two words", "two, WORDS", "two words more"]
