@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewatch.llm.batches import flat_bytes, owners_of, strings, text_column, text_slices
-from lodgewatch.llm.stages import staged
+from lodgewatch.llm.stages import bounded_sample, staged
 
 # Each kind's pattern, the group that is the secret, and the least length of that group.
 PATTERNS = {
@@ -29,6 +29,7 @@ KINDS = (*PATTERNS, "random")
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 MIN_TOKEN_CHARS = 16
+DOCUMENTS_PER_TASK = 1000
 # A context's own counts outweigh those of the next shorter context once it has been seen this often.
 BACKOFF_COUNT = 20.0
 # The shorter context always keeps this weight, since a corpus holds words that no sample does.
@@ -131,9 +132,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 5_000, keys_per_docum
     The ordinary ones are the corpus's own words and numbers, and identifiers in the usual styles, made of its words
     and of CODE_WORDS. The secrets are digests in the encodings that keys are issued in, so random by construction.
     """
-    texts = docs.select("text", F.xxhash64("text").alias("draw")).dropna()
-    drawn = texts.select("draw").distinct().orderBy("draw").limit(max_documents)
-    sample = staged(texts.join(F.broadcast(drawn), "draw").dropDuplicates(["draw"]), "secret-samples")
+    drawn = bounded_sample(docs.select("text"), "text", max_documents).dropna()
+    sample = staged(drawn.repartition(1 + max_documents // DOCUMENTS_PER_TASK), "secret-samples")
 
     words = sample.select(F.regexp_extract_all("text", F.lit(_WORD_OR_NUMBER), 0).alias("words"))
     names = words.selectExpr("words", "explode(sequence(1, size(words) + 1, 20)) AS start").select(
@@ -142,7 +142,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 5_000, keys_per_docum
     )
     ordinary = words.select(F.explode("words")).union(names.select(F.explode(_identifiers("parts", "number"))))
 
-    seeds = sample.select("draw", F.explode(F.sequence(F.lit(1), F.lit(keys_per_document))).alias("copy"))
+    seeds = sample.selectExpr("xxhash64(text) AS draw", f"explode(sequence(1, {keys_per_document})) AS copy")
     keys = seeds.select(F.explode(_encodings(F.sha2(F.concat_ws(":", "draw", "copy"), 256))))
     return ordinary.toDF("text").withColumn("is_secret", F.lit(False)).union(keys.withColumn("is_secret", F.lit(True)))
 

@@ -1,10 +1,12 @@
-"""Tables between the steps of a long job."""
+"""Tables between the steps of a long job, and samples to train on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lodgewatch.operators.ranking import first_per_group
 from lodgewatch.scratch import store
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,6 +24,16 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, prefer: Sequence[Column | str] = ()) -> DataFrame:
+    """One row, the first by `prefer`, for each of at most `size` values of `key`, drawn by their hash.
+
+    All but about twice as many rows are dropped where they are read, so the final cut costs the same at any scale.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64(key))
+    thinned = drawn.where(F.pmod("draw", F.lit(max(rows.count(), 1))) < 2 * size)
+    return first_per_group(thinned, ["draw"], [*prefer, "draw"]).orderBy("draw").limit(size).drop("draw")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for when rows are small but costly, which adaptive execution would pack into a few."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -34,7 +34,7 @@ from lodgewatch.llm.batches import (
 )
 from lodgewatch.llm.block_max import BlockMaxIndex, SparseRows
 from lodgewatch.llm.hashing import HashSet
-from lodgewatch.llm.stages import staged
+from lodgewatch.llm.stages import bounded_sample, staged
 from lodgewatch.llm.words import WordHasher
 from lodgewatch.operators.ranking import first_per_group
 
@@ -128,7 +128,7 @@ def train_toxicity_model(
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(size)
+    drawn = bounded_sample(known, "doc_id", size, prefer=[F.desc("toxic")])
     labelled = docs.join(F.broadcast(drawn), "doc_id").withColumn("digest", F.xxhash64("text"))
     return first_per_group(labelled, ["digest"], [F.desc("toxic"), "doc_id"]).drop("digest")
 
