@@ -13,11 +13,13 @@ from lodgewatch.sources.keyed_table import KeyedTable
 from lodgewatch.streaming.job import StreamJob
 
 _COMMENT = "comment_id bigint, listing_id bigint, review_date date, reviewer_id bigint, comments string"
+_ORDER = ("review_date", "comment_id")
 
 
 class CommentCollector(StreamJob):
-    """Keeps the latest version of every comment, and collects anew the listings that gain or lose one.
+    """Keeps the latest version of every comment, and each listing's comments in order.
 
+    New comments that come after all others are appended. Only a late or edited one has its listing collected anew.
     Comments are stored both by their own number and by listing, so that a batch finds either without a full scan.
     """
 
@@ -32,7 +34,7 @@ class CommentCollector(StreamJob):
         self._listings = KeyedTable(
             spark,
             self.path("listings"),
-            "listing_id bigint, all_comments array<string>, reviews bigint, last_review date",
+            "listing_id bigint, all_comments array<string>, last_review date, last_comment_id bigint",
             ["listing_id"],
         )
 
@@ -42,22 +44,38 @@ class CommentCollector(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         winners = materialize(self._comments.newer(batch, COMMENT_VERSION, before=number), "winners")
         self._comments.merge(winners, number)
-        moved_away = winners.where("stored.listing_id != listing_id").selectExpr("stored.*", "true AS gone")
-        changes = moved_away.union(winners.select(*self._comments.columns, F.lit(False)))
+        arrived = winners.selectExpr(*self._comments.columns, "false AS gone", "stored IS NULL AS is_new")
+        moved_away = winners.where("stored.listing_id != listing_id").selectExpr("stored.*", "true", "false")
+        changes = arrived.union(moved_away)
         self._by_listing.merge(changes, number, remove_if=F.col("gone"))
 
-        affected = materialize(changes.select("listing_id").distinct(), "listings")
-        current = self._by_listing.read(keys=affected)
+        affected = materialize(self._affected_listings(changes, number), "listings")
+        current = changes.join(affected.where("extends"), "listing_id", "semi").select(self._comments.columns)
+        current = current.union(self._by_listing.read(keys=affected.where("NOT extends")))
         current = materialize(current.withColumn("comments", null_to_text("comments")), "comments")
-        texts = collect_in_order(current, "listing_id", "comments", ["review_date", "comment_id"], "all_comments")
-        totals = current.groupBy("listing_id").agg(
-            F.count("*").alias("reviews"), F.max("review_date").alias("last_review")
+        texts = collect_in_order(current, "listing_id", "comments", _ORDER, "texts")
+        lasts = current.groupBy("listing_id").agg(F.max(F.struct(*_ORDER)).alias("last"))
+        collected = affected.join(lasts, "listing_id", "left").join(texts, "listing_id", "left").selectExpr(
+            "listing_id",
+            "if(extends, concat(all_comments, texts), texts) AS all_comments",
+            "last.review_date AS last_review",
+            "last.comment_id AS last_comment_id",
         )
-        collected = affected.join(totals, "listing_id", "left").join(texts, "listing_id", "left")
-        self._listings.merge(collected, number, remove_if=F.isnull("reviews"))
+        self._listings.merge(collected, number, remove_if=F.isnull("all_comments"))
 
     def result(self) -> DataFrame:
-        return self._listings.read()
+        reviews = "bigint(size(all_comments)) AS reviews"
+        return self._listings.read().selectExpr("listing_id", "all_comments", reviews, "last_review")
+
+    def _affected_listings(self, changes: DataFrame, number: int) -> DataFrame:
+        """Each listing that changes, whether the batch only `extends` its comments, and if so those stored."""
+        changed = changes.groupBy("listing_id").agg(
+            F.bool_and("is_new").alias("all_new"), F.min(F.struct(*_ORDER)).alias("first")
+        )
+        extends = "all_new AND last_comment_id IS NOT NULL AND first > struct(last_review, last_comment_id)"
+        return changed.join(self._listings.read(number, keys=changes).hint("merge"), "listing_id", "left").selectExpr(
+            "listing_id", f"{extends} AS extends", f"if({extends}, all_comments, NULL) AS all_comments"
+        )
 
 
 def stream_comment_collection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -79,6 +79,13 @@ def test_an_edit_can_move_a_comment_to_another_listing(crash_and_resume):
     assert rows.select("listing_id", "all_comments", "reviews").collect() == [(8, ["None", "Great"], 2)]
 
 
+def test_later_comments_are_appended_and_late_ones_sorted_in(crash_and_resume):
+    first = [comment(1, "7", "May"), comment(2, "8", "May")]
+    second = [comment(4, "7", "July", "2023-07-01"), comment(3, "7", "Also May"), comment(5, "8", "Undated", None)]
+    rows = crash_and_resume(CommentCollector, [], "listing_comments", first, second).drop("last_review")
+    assert_same_rows(rows.collect(), [(7, ["May", "Also May", "July"], 3), (8, ["Undated", "May"], 2)])
+
+
 def test_corrections_move_reports_between_groups(crash_and_resume, spark, tmp_path):
     CaseCounter(spark, str(tmp_path)).load(frame(spark, "crimes", [crime(1), crime(2), crime(3, status=None)]))
     first = [update(1, 5, crime(1, status="AR"))]
