@@ -69,7 +69,8 @@ def _word_uses(texts: DataFrame) -> DataFrame:
     """Per different `text` and `word` in it: its number of `uses` there, and of `copies` of the text."""
     stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     different = texts.groupBy("text", "comments").agg(F.count("*").alias("copies"))
-    words = different.withColumn("word", F.explode(F.regexp_extract_all(F.lower("comments"), F.lit(_WORD), 0)))
+    plain = F.regexp_replace(F.lower("comments"), "<br ?/?>", " ")
+    words = different.withColumn("word", F.explode(F.regexp_extract_all(plain, F.lit(_WORD), 0)))
     listed = ", ".join(f"'{word}'" for word in stop_words if word.isalpha())
     return words.where(f"word NOT IN ({listed})").groupBy("text", "copies", "word").agg(F.count("*").alias("uses"))
 
