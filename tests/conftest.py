@@ -23,7 +23,6 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.default.parallelism": "2",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
