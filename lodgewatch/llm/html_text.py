@@ -7,7 +7,8 @@ Distribution Function", 2010). Blank lines come from the nesting of elements, no
 so a minified page reads like an indented one.
 """
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,7 +18,8 @@ from lodgewatch.llm.html_lines import Element, Line, page_lines
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# A further body of text is kept if it is this share of the main one's size.
+# Shares of the largest body of text at which the one under the title is preferred, and at which a further one is kept.
+TITLED_BODY_SHARE = 0.25
 SECOND_BODY_SHARE = 0.6
 # A line with a larger share of link text is an entry of a menu, unless it is a title or a heading in the article.
 LINK_SHARE = 0.7
@@ -40,8 +42,11 @@ def main_text(page: Column | str, window_lines: int = WINDOW_LINES, surge_chars:
 
 def extract_article(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """What `main_text` gives for one page."""
-    lines = _laid_out(_candidates(page_lines(page)), window_lines)
+    content = [line for line in page_lines(page) if not _is_menu_entry(line)]
+    lines = _laid_out(content, window_lines)
     lengths = [len(line.text) if line else 0 for line in lines]
+    # However short a marked article is, it must be able to surge.
+    surge_chars = min(surge_chars, max((len(line.text) for line in content if line.element.article), default=inf))
     bodies = [[line for line in lines[span] if line] for span in text_bodies(lengths, window_lines, surge_chars)]
     return " ".join(line.text for body in _main_bodies(bodies) for line in body)
 
@@ -66,29 +71,27 @@ def text_bodies(lengths: list[int], window_lines: int, surge_chars: int) -> list
     return bodies
 
 
-def _candidates(lines: list[Line]) -> list[Line]:
-    """The lines that are no menu entries; only those of article elements if these are more than teasers."""
-    lines = [line for line in lines if not _is_menu_entry(line)]
-    marked = [line for line in lines if line.element.article]
-    titled_elsewhere = any(map(_is_title, lines)) and not any(map(_is_title, marked))
-    return marked if marked and not (titled_elsewhere and _size(marked) < _size(lines) / 2) else lines
-
-
 def _is_menu_entry(line: Line) -> bool:
     heads_text = _is_title(line) or (line.element.heading and line.element.article)
     return not heads_text and line.link_chars > LINK_SHARE * len(line.text)
 
 
 def _laid_out(lines: list[Line], window_lines: int) -> list[Line | None]:
-    """The lines with None for blank ones. Nothing parts a title from its text, or the lines of a marked article."""
+    """The lines with None for the blank ones between them."""
     laid: list[Line | None] = list(lines[:1])
-    for previous, line in zip(lines, lines[1:]):
-        bound = _is_title(previous) or (previous.element.article and line.element.article)
-        laid += [None] * min(_steps_between(previous.element, line.element, window_lines), window_lines - bound)
-        laid.append(line)
+    for previous, line in pairwise(lines):
+        laid += [*[None] * _blank_lines(previous, line, window_lines), line]
     return laid
 
 
+def _blank_lines(previous: Line, line: Line, window_lines: int) -> int:
+    """Enough for a dive at the edge of a marked article, but never inside one or between a title and its text."""
+    in_article = previous.element.article + line.element.article
+    bound = in_article == 2 or (_is_title(previous) and not _is_title(line))
+    steps = window_lines if in_article == 1 else _steps_between(previous.element, line.element, window_lines)
+    return min(steps, window_lines - bound)
+
+
 def _steps_between(first: Element, second: Element, enough: int) -> int:
     """One for a change in the kind of place, and one for each container left or entered; none between like places."""
     a, b = first.container, second.container
@@ -103,12 +106,16 @@ def _steps_between(first: Element, second: Element, enough: int) -> int:
 
 
 def _main_bodies(bodies: list[list[Line]]) -> list[list[Line]]:
-    """The largest body that goes on after a title. Without one, the largest of all and those that come near it."""
-    titled = [body for body in bodies if any(map(_is_title, body[:-1]))]
+    """The body under the title, if it is marked or substantial; else the largest, marked first, and those near it."""
+    marked = [body for body in bodies if body[-1].element.article]
     largest = max(map(_size, bodies), default=0)
-    if titled and _size(main := max(titled, key=_size)) >= (1 - SECOND_BODY_SHARE) * largest:
-        return [main]
-    return [body for body in bodies if _size(body) >= SECOND_BODY_SHARE * largest]
+    titled = [body for body in marked if any(map(_is_title, body))] or [
+        body for body in bodies if any(map(_is_title, body[:-1])) and _size(body) >= TITLED_BODY_SHARE * largest
+    ]
+    if titled:
+        return [max(titled, key=_size)]
+    largest = max(map(_size, marked), default=largest)
+    return [body for body in marked or bodies if _size(body) >= SECOND_BODY_SHARE * largest]
 
 
 def _is_title(line: Line) -> bool:
