@@ -78,7 +78,12 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageMod
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, whose `text` is in a known language, or one of `languages`, surely enough."""
+    """The rows, with all their columns, whose `text` is in a known language, or one of `languages`, surely enough.
+
+    A model that was trained on nothing can only reject the texts without a letter.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     judged = docs.select(F.struct("*").alias("row"), model.predict("text").alias("found"))
     return judged.where(F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")

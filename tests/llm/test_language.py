@@ -56,6 +56,7 @@ def test_the_filter_keeps_whole_rows_in_the_wanted_languages(spark):
     docs = documents(spark, [*TRAINING, TRAINING[2], ("en", "!!!"), ("en", None)], LABELLED)
     model = train_language_model(docs)
     assert keep_identified(docs, model).count() == 5
+    assert keep_identified(docs, train_language_model(docs.limit(0))).count() == 5
     assert keep_identified(docs, model, languages=["ru"]).collect() == docs.where("lang = 'ru'").collect()
 
 

@@ -1,6 +1,9 @@
 """Patterns match as stated, and the model tells keys from names. Every credential here is made up."""
 
+import hashlib
+import re
 import string
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -73,7 +76,19 @@ def test_no_documents(spark):
     assert redact_secrets(docs, train_secret_model(labelled_samples(docs))).collect() == []
 
 
-def test_sample_documents_have_secrets_but_no_false_alarm(spark, sample_dir):
-    rows = document_secrets(spark, sample_dir)
-    assert rows.where("n_assign > 0 AND n_hex > 0").count() > 0
-    assert rows.where("sha2(spans, 256) != base_sha256").count() == 0
+def test_sample_documents_give_the_plain_matches_and_no_false_alarm(spark, large_sample_dir):
+    rules = [
+        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        ("access", "(AKIA[A-Z0-9]+)", 16),
+        ("hex", "([0-9a-f]+)", 32),
+    ]
+    expected = []
+    for doc in read_table(spark, large_sample_dir, "documents").collect():
+        found = [
+            [(*match.span(1), kind) for match in re.finditer(pattern, doc.text) if len(match[1]) >= least]
+            for kind, pattern, least in rules
+        ]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(sum(found, []), key=itemgetter(0)))
+        expected.append((doc.doc_id, *map(len, found), hashlib.sha256(listed.encode()).hexdigest(), listed))
+    assert any(row[-1] for row in expected)
+    assert_same_rows(document_secrets(spark, large_sample_dir).collect(), expected)
