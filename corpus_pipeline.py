@@ -5,6 +5,8 @@ kept. All but the last return the columns that they were given, whatever their n
 through every stage, and texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgewatch.llm.decontamination import drop_contaminated
@@ -14,11 +16,15 @@ from lodgewatch.llm.language import keep_identified, train_language_model
 from lodgewatch.llm.packing import pack_documents
 from lodgewatch.llm.secret_scan import labelled_samples, redact_secrets, train_secret_model
 from lodgewatch.scratch import new_folder, short_lived_tables
+from lodgewatch.session import session_builder
 from lodgewatch.sources.tables import overwrite_table, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not likelier in one labelled language than in all others."""
+    """Drop the texts that are null, have no letter, or are not likelier in one labelled language than in all others.
+
+    Rows without a `lang` are judged like the others. If no row has one, every text with a letter stays.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -28,12 +34,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark. Null texts stay; repeats share a fate."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. No document is dropped."""
+    """Replace each secret by a placeholder. No row is dropped, and a null text stays null."""
     return redact_secrets(docs, train_secret_model(labelled_samples(docs)))
 
 
@@ -58,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with short_lived_tables(spark):
             docs = overwrite_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), arguments.data_dir).write.parquet(arguments.output)
