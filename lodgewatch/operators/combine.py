@@ -5,29 +5,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from lodgewatch.scratch import store
-from lodgewatch.sources import files
-
-_UNBOUNDED_TYPES = (ArrayType, BinaryType, MapType, StringType, StructType)
+from lodgewatch.scratch import materialize
 
 
 def stored_lookup(lookup: DataFrame) -> DataFrame:
     """Store a table for joins, so that Spark broadcasts it only if its true size is below the broadcast threshold.
 
-    Spark judges by the compressed files, which says little about texts and arrays: a gigabyte of repeats fits into a
-    few kilobytes. If the files are small, such values are therefore measured, and a shuffle is forced if need be.
+    Spark judges by the files, in which a gigabyte of repeated text can take a few kilobytes. These files are therefore
+    written without compression or dictionaries.
     """
-    spark, path = lookup.sparkSession, store(lookup, "lookup")
-    stored = spark.read.schema(lookup.schema).parquet(path)
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    unbounded = [field.name for field in lookup.schema if isinstance(field.dataType, _UNBOUNDED_TYPES)]
-    if unbounded and files.size_in_bytes(spark, path) <= 2 * threshold:
-        width = F.octet_length(F.struct(*unbounded).cast("string"))
-        if stored.agg(F.zeroifnull(F.sum(width))).first()[0] > threshold:
-            return stored.hint("merge")
-    return stored
+    return materialize(lookup, "lookup", {"compression": "none", "parquet.enable.dictionary": "false"})
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

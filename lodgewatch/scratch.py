@@ -7,7 +7,7 @@ that folder is ever removed; the folder itself goes when the application ends.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,10 +45,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(_application_folders[owner], f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once, store them and return the stored table."""
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(store(rows, label))
+    return spark.read.schema(rows.schema).parquet(store(rows, label, options))
 
 
 def materialize_parts(rows: DataFrame, column: str) -> list[DataFrame]:
@@ -58,10 +58,10 @@ def materialize_parts(rows: DataFrame, column: str) -> list[DataFrame]:
     return [spark.read.schema(schema).parquet(path) for path in paths]
 
 
-def store(rows: DataFrame, label: str, compression: str | None = None) -> str:
-    """Write `rows` to a new Parquet folder and return its path."""
+def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> str:
+    """Write `rows` to a new Parquet folder, with any `options` of the writer, and return its path."""
     path = _new_table(rows.sparkSession, label)
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**(options or {})).parquet(path)
     return path
 
 
