@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.ranking import first_per_group
-from lodgewatch.scratch import store
+from lodgewatch.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -18,10 +18,8 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     Nothing needs the shuffle files behind a stored table, so they are freed at once. A job's peak disk use is then
     that of its largest step, not the sum of all steps.
     """
-    spark = rows.sparkSession
-    with _setting(spark, _FREE_SHUFFLES, "true"):
-        path = store(rows, label, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with _setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+        return materialize(rows, label, {"compression": "zstd"})
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, prefer: Sequence[Column | str] = ()) -> DataFrame:
