@@ -21,7 +21,7 @@ _FURNITURE = frozenset(
 )
 _CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 
-# Words in a class, id or role that mark page furniture, and first words that make a name describe a layout instead.
+# Words in a class, id or role that mark page furniture, that make a name describe a layout, and that mark an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header masthead "
@@ -29,6 +29,7 @@ _FURNITURE_WORDS = frozenset(
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
@@ -152,15 +153,17 @@ class _Reader:
         other_chars = self._elements[0].chars - title_chars
         for element in self._elements[1:]:
             parent = element.parent
-            holds_most = element.chars - title_chars > other_chars / 2
+            holds_most = element.tag == "article" or element.chars - title_chars > other_chars / 2
             wraps_page = element.holds_title and holds_most and element.tag != "header"
-            titles_article = element.tag in HEADINGS and element.article and _is_own_header(parent.container)
+            titles_article = element.tag in HEADINGS and _is_article_header(parent.container)
             element.furniture = not titles_article and (parent.furniture or (element.furniture and not wraps_page))
 
 
-def _is_own_header(element: Element) -> bool:
-    named_header = element.tag == "header" or "header" in element.style_name.lower()
-    return named_header and not element.parent.furniture
+def _is_article_header(element: Element) -> bool:
+    words = {element.tag, *_words_of(element.style_name)}
+    if "header" not in words or element.parent.furniture:
+        return False
+    return element.article or element.parent.tag == "main" or not _ARTICLE_WORDS.isdisjoint(words)
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
@@ -181,5 +184,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
 
 
 def _names_furniture(name: str) -> bool:
-    words = [part.lower() for part in _NAME_PART.findall(name)]
+    words = _words_of(name)
     return not _FURNITURE_WORDS.isdisjoint(words) and _LAYOUT_WORDS.isdisjoint(words[:-1])
+
+
+def _words_of(name: str) -> list[str]:
+    return [part.lower() for part in _NAME_PART.findall(name)]

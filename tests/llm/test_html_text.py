@@ -29,6 +29,8 @@ LAYOUTS = {
     "advert inside": "<div>" + BODY.replace("<p>End.", f"<div class=ad><p>{CHATTER}</p></div><p>End.") + "</div>",
     "wrapped paragraphs": BODY.replace("<p>", "<div class=block><p>").replace("</p>", "</p></div>"),
     "own header": "<article><header>" + BODY.replace("</h1>", "</h1><p>By me</p></header>") + "</article>",
+    "named header": "<div><div class=post-header>" + BODY.replace("</h1>", "</h1>Monday</div>") + "</div>",
+    "misleading article": f"<article class=comments-open>{BODY}</article><div class=replies>{FIRST * 9}</div>",
     "indented": "<main>" + BODY.replace("><", ">\n\n\n\n\n    <") + "</main><footer>Bye</footer>",
     "unclosed": f"<nav><ul><li><a href=/>Home<li><a href=/a>About</nav><div>{BODY.replace('</p>', '')}",
     "layout table": f"<table><tr><td class=l><p>{CHATTER}</p></td><td>{BODY}</td></tr></table>",
