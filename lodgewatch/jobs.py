@@ -19,6 +19,7 @@ from lodgewatch.plans.geocoding.cache import (
     geocode_reply_addresses,
 )
 from lodgewatch.plans.geocoding.register import address_zip_codes, nearest_address, zip_fill_from_neighbours
+from lodgewatch.plans.geocoding.retries import geocode_retry_budget
 from lodgewatch.plans.gold.star import silver_to_gold
 from lodgewatch.plans.guests.reviews import approx_distinct_guests, crimes_before_review, review_cadence
 from lodgewatch.plans.guests.sentiment import comment_sentiment_by_zip
@@ -98,6 +99,7 @@ __all__ = [
     "geocode_backlog",
     "geocode_cache_upsert",
     "geocode_reply_addresses",
+    "geocode_retry_budget",
     "guest_listing_recommendations",
     "host_licence_networks",
     "landing_to_bronze",

@@ -35,6 +35,8 @@ from lodgewatch.sources.feeds import HTTP_OK
 
 log = logging.getLogger(__name__)
 
+OUTCOMES = ("answered", "refused", "failed")
+
 
 class UnansweredPlacesError(RuntimeError):
     """The service has not answered every place yet, so tables built now would lack rows."""
@@ -73,6 +75,13 @@ def fetch_addresses(
     return latest_answers(_trusted(reply_log.read()))
 
 
+def with_outcome(replies: DataFrame) -> DataFrame:
+    """Parse replies that have a status_code, and add which of the `OUTCOMES` each had."""
+    refused = F.col("status").isin(*REFUSED) | F.col("status_code").isin(*REFUSED_BY_HTTP)
+    outcome = F.when(F.col("status").isin(*ANSWERED), "answered").when(refused, "refused").otherwise("failed")
+    return parse_replies(_trusted(replies)).withColumn("outcome", outcome)
+
+
 def _trusted(replies: DataFrame) -> DataFrame:
     """The replies without the bodies of HTTP errors, however sound those look. Early logs recorded no status."""
     return replies.withColumn("body", F.expr(f"if(status_code != {HTTP_OK}, NULL, body)"))
@@ -93,12 +102,11 @@ def _work_off_backlog(demand: DataFrame, service: AddressService, reply_log: App
     planned, answered = requests.count(), 0
     log.info("Asking the address service about %d places; %d requests were sent earlier today", planned, spent)
 
-    is_answer = F.col("status").isin(*ANSWERED)
-    is_refusal = F.col("status").isin(*REFUSED) | F.col("status_code").isin(*REFUSED_BY_HTTP)
+    tallies = ["count_if(outcome = 'answered')", "count_if(outcome = 'refused')"]
     for done in range(last_id, last_id + planned, allowance.requests_per_commit):
         due = requests.where(F.col("request_id").between(done + 1, done + allowance.requests_per_commit))
         logged = reply_log.append(ask(due, service, allowance.requests_per_second, allowance.connections))
-        answers, refusals = parse_replies(_trusted(logged)).agg(F.count_if(is_answer), F.count_if(is_refusal)).first()
+        answers, refusals = with_outcome(logged).selectExpr(*tallies).first()
         if refusals:
             log.warning("The address service refuses further requests; the rest waits for the next run")
             return False

@@ -33,12 +33,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    filesystem, location = locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     filesystem, destination = locate(spark, target)

@@ -123,7 +123,7 @@ def _feed_files(feeds: dict[str, list[Record]]) -> list[tuple]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list]:
-    """The rows of all eight tables."""
+    """The rows of all nine tables."""
     draw = _Draws(seed)
     places = [HOME, *(draw.place() for _ in range(220))]
     crimes = [crime(0), *(_crime(draw, number, draw.crowded(places), 600) for number in range(1, 1500))]
@@ -174,6 +174,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "address_points": addresses,
         "geocode_replies": replies,
         "feed_files": _feed_files({"listings": listings, "crimes": crimes, "comments": comments}),
+        "service_replies": [
+            (number, latitude, longitude, draw.mostly(200, [None, 403, 429, 502]), body)
+            for number, _, latitude, longitude, body in replies
+        ],
     }
 
 

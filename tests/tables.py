@@ -47,6 +47,7 @@ SCHEMAS = {
         "address_id bigint, latitude double, longitude double, location_type string, formatted_address string"
     ),
     "geocode_replies": "request_id bigint, requested_at timestamp_ntz, latitude double, longitude double, body string",
+    "service_replies": "reply_id bigint, latitude double, longitude double, status_code int, body string",
     "feed_files": (
         "file_id bigint, dataset string, url string, fetched_at timestamp_ntz, status_code int, content binary"
     ),

@@ -56,6 +56,7 @@ EXPECTED = {
     ],
     "duplicate_crime_reports": [("1", "1", 2, 0), ("3", "1", 2, 30)],
     "geocode_agreement": [(A, 2, 1, 1, 0, 0.5), ("90004", 1, 0, 0, 1, None)],
+    "geocode_retry_budget": [(1, 3, 1, 0, 2, 9, 3, 1), (2, 1, 0, 1, 0, 0, 4, 1), (3, 1, 1, 0, 0, 5, 5, 2)],
     "crimes_geocode_cached": [
         *((number, "cache", "New, CA 90001", A) for number in ("1", "2", "3", "4", "5", "12")),
         *((number, "register", "Birch, CA 90002", B) for number in "6789"),

@@ -64,6 +64,15 @@ def worked_tables() -> dict[str, list]:
             reply(4, 1, reply_body("Top, CA 90004"), HILL),
             reply(5, 1, reply_body(status="ZERO_RESULTS"), BIRCH),
         ],
+        "service_replies": [
+            (1, *ALDER, 200, reply_body("Alder, CA 90001")),
+            (2, *ALDER, 503, None),
+            (5, *BIRCH, 200, reply_body(status="ZERO_RESULTS")),
+            (3, *BIRCH, 502, reply_body("Birch, CA 90002")),
+            (4, *BIRCH, 429, None),
+            (6, *CEDAR, None, None),
+            (7, *HILL, 200, reply_body("Top, CA 90004")),
+        ],
         "crime_updates": [update(n, n, crime(n % 4, "2024-06-30", at=ALDER, status=str(n % 3))) for n in range(7)],
         "feed_files": [feed_file(n, "comments", as_csv("comments", comments[: n % 4])) for n in range(7)],
     }
