@@ -1,6 +1,6 @@
 """Tables between the steps of a long job, and samples to train on."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from lodgewatch.operators.ranking import first_per_group
 from lodgewatch.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Store `rows` compressed in the shared checkpoint folder and return the stored table.
 
     Nothing needs the shuffle files behind a stored table, so they are freed at once. A job's peak disk use is then
-    that of its largest step, not the sum of all steps.
+    that of its largest step, not the sum of all steps. Arrow batches are kept small, as each lies outside the heap
+    several times over.
     """
-    with _setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    with _settings(rows.sparkSession, _WHILE_STAGING):
         return materialize(rows, label, {"compression": "zstd"})
 
 
@@ -38,10 +42,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just for the block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for name in unset:
+            spark.conf.unset(name)

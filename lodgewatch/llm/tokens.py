@@ -62,6 +62,7 @@ class TextEncoder:
         cuts = np.flatnonzero(cuts)
         words = binary_array(cuts, data).dictionary_encode()
         ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        pa.default_memory_pool().release_unused()
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
