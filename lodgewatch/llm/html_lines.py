@@ -20,13 +20,16 @@ _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
 _CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
+_CODE = frozenset("code pre".split())
+_TABLE_ROWS = frozenset("tfoot th thead tr".split())
 
 # Words in a class, id or role that mark page furniture, that make a name describe a layout, and that mark an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer disqus foot footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo related replies reply respond search share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
@@ -46,6 +49,7 @@ class Element:
     """An element of the page.
 
     `outer` is the nearest element around it that groups paragraphs, as a table cell may, and `depth` counts those.
+    `articles` counts the article elements that it is or lies in.
     """
 
     tag: str
@@ -54,6 +58,8 @@ class Element:
     furniture: bool = False
     hidden: bool = False
     article: bool = False
+    articles: int = 0
+    code: bool = False
     link: bool = False
     heading: str = ""
     chars: int = 0
@@ -160,7 +166,7 @@ class _Reader:
 
 
 def _is_article_header(element: Element) -> bool:
-    words = {element.tag, *_words_of(element.style_name)}
+    words = {element.tag, *name_words(element.style_name)}
     if "header" not in words or element.parent.furniture:
         return False
     return element.article or element.parent.tag == "main" or not _ARTICLE_WORDS.isdisjoint(words)
@@ -168,25 +174,40 @@ def _is_article_header(element: Element) -> bool:
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split() if given else []
+    names = _telling_names(tag, given, parent) if given else []
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
     return Element(
         tag,
         parent,
         style_name=given.get("class", ""),
-        furniture=tag in _FURNITURE or (tag not in ("body", "main") and any(map(_names_furniture, names))),
+        furniture=tag in _FURNITURE or any(map(_names_furniture, names)),
         hidden=parent.hidden or bool(hidden),
         article=parent.article or tag == "article" or given.get("itemprop") == "articleBody",
+        articles=parent.articles + (tag == "article"),
+        code=parent.code or tag in _CODE,
         link=(parent.link and tag not in _CONTAINERS) or (tag == "a" and "href" in given),
         heading=tag if tag in HEADINGS else parent.heading,
         holds_title=tag in ("h1", "main"),
     )
 
 
+def _telling_names(tag: str, given: dict[str, str], parent: Element) -> list[str]:
+    """The names that say which part of the page an element is.
+
+    Those in highlighted code and in an article's tables name parts of these, and a heading's id repeats its text.
+    """
+    if tag in ("body", "main") or (tag == "span" and parent.code) or (tag in _TABLE_ROWS and parent.article):
+        return []
+    sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    label = given.get("aria-label", "").split()
+    return " ".join(given.get(source, "") for source in sources).split() + (label if len(label) <= 2 else [])
+
+
 def _names_furniture(name: str) -> bool:
-    words = _words_of(name)
+    words = name_words(name)
     return not _FURNITURE_WORDS.isdisjoint(words) and _LAYOUT_WORDS.isdisjoint(words[:-1])
 
 
-def _words_of(name: str) -> list[str]:
+def name_words(name: str) -> list[str]:
+    """The words of a class name or id in any style, in lower case."""
     return [part.lower() for part in _NAME_PART.findall(name)]

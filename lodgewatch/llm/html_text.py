@@ -7,6 +7,8 @@ Distribution Function", 2010). Blank lines come from the nesting of elements, no
 so a minified page reads like an indented one.
 """
 
+import re
+from collections.abc import Iterator
 from itertools import accumulate, pairwise
 from math import inf
 
@@ -14,16 +16,26 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from lodgewatch.llm.batches import strings, text_column
-from lodgewatch.llm.html_lines import Element, Line, page_lines
+from lodgewatch.llm.html_lines import Element, Line, name_words, page_lines
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 # Shares of the largest body of text at which the one under the title is preferred, and at which a further one is kept.
 TITLED_BODY_SHARE = 0.25
 SECOND_BODY_SHARE = 0.6
-# A line with a larger share of link text is an entry of a menu, unless it is a title or a heading in the article.
+# A line with a larger share of link text is an entry of a menu, unless it is a heading or a sentence of the article.
 LINK_SHARE = 0.7
 
+_SENTENCE_ENDS = tuple(".!?。")
+# Class names of the paragraph that opens an article.
+_LEAD_WORDS = frozenset("intro lead lede standfirst".split())
+# The headings under which pages put reader comments and teasers for other pages.
+_FURNITURE_HEADING = re.compile(
+    r"((\d+|no|readers?'?|user) )?comments( \(\d+\))?|\d+ (comments?|repl(y|ies)|responses?)( (to|on) [“\"].*)?"
+    r"|(add|leave|post) a (comment|reply)|related (articles|posts|stories)|you (may|might) also like",
+    re.IGNORECASE,
+)
+
 
 def main_text(page: Column | str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> Column:
     """The article of an HTML page: its blocks in page order, joined by one space.
@@ -42,7 +54,8 @@ def main_text(page: Column | str, window_lines: int = WINDOW_LINES, surge_chars:
 
 def extract_article(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """What `main_text` gives for one page."""
-    content = [line for line in page_lines(page) if not _is_menu_entry(line)]
+    content = [line for line in _outside_comment_sections(page_lines(page)) if not _is_menu_entry(line)]
+    content = _without_nested_articles(content, surge_chars)
     lines = _laid_out(content, window_lines)
     lengths = [len(line.text) if line else 0 for line in lines]
     # However short a marked article is, it must be able to surge.
@@ -71,9 +84,36 @@ def text_bodies(lengths: list[int], window_lines: int, surge_chars: int) -> list
     return bodies
 
 
+def _outside_comment_sections(lines: list[Line]) -> Iterator[Line]:
+    """A section that only its heading gives away ends with its container, or at the next heading that is no lower."""
+    opener = None
+    for line in lines:
+        place = line.element
+        if opener and ("h1" <= place.heading <= opener.heading or not _lies_in(place, opener.container)):
+            opener = None
+        if not opener and place.heading > "h1" and _FURNITURE_HEADING.fullmatch(line.text.rstrip(":")):
+            opener = place
+        if not opener:
+            yield line
+
+
+def _lies_in(element: Element, container: Element) -> bool:
+    while element.depth > container.depth:
+        element = element.outer
+    return element is container
+
+
+def _without_nested_articles(lines: list[Line], surge_chars: int) -> list[Line]:
+    """Articles inside one that has a text of its own are comments on it, unless the title is among them."""
+    outer = [line for line in lines if line.element.articles < 2]
+    own_text = [line for line in outer if line.element.articles and not line.element.heading]
+    holds_title = any(_is_title(line) for line in lines if line.element.articles > 1)
+    return outer if _size(own_text) >= surge_chars and not holds_title else lines
+
+
 def _is_menu_entry(line: Line) -> bool:
-    heads_text = _is_title(line) or (line.element.heading and line.element.article)
-    return not heads_text and line.link_chars > LINK_SHARE * len(line.text)
+    in_text = line.element.article and (line.element.heading or line.text.endswith(_SENTENCE_ENDS))
+    return not (in_text or _is_title(line)) and line.link_chars > LINK_SHARE * len(line.text)
 
 
 def _laid_out(lines: list[Line], window_lines: int) -> list[Line | None]:
@@ -85,9 +125,9 @@ def _laid_out(lines: list[Line], window_lines: int) -> list[Line | None]:
 
 
 def _blank_lines(previous: Line, line: Line, window_lines: int) -> int:
-    """Enough for a dive at the edge of a marked article, but never inside one or between a title and its text."""
+    """Enough for a dive at the edge of a marked article, but never inside one, nor after a title or a lead."""
     in_article = previous.element.article + line.element.article
-    bound = in_article == 2 or (_is_title(previous) and not _is_title(line))
+    bound = in_article == 2 or ((_is_title(previous) or _is_lead(previous)) and not _is_title(line))
     steps = window_lines if in_article == 1 else _steps_between(previous.element, line.element, window_lines)
     return min(steps, window_lines - bound)
 
@@ -122,5 +162,9 @@ def _is_title(line: Line) -> bool:
     return line.element.heading == "h1"
 
 
+def _is_lead(line: Line) -> bool:
+    return not _LEAD_WORDS.isdisjoint(name_words(f"{line.element.style_name} {line.element.container.style_name}"))
+
+
 def _size(lines: list[Line]) -> int:
     return sum(len(line.text) for line in lines)

@@ -25,7 +25,7 @@ from lodgewatch.llm.hashing import bands_for_recall, mix, permutations, top_half
 from lodgewatch.llm.overlaps import intersection_sizes
 from lodgewatch.llm.stages import staged, task_count
 from lodgewatch.llm.words import Hashes, WordHasher, distinct, shingles
-from lodgewatch.operators.combine import join_lookup
+from lodgewatch.operators.combine import join_lookup, stored_lookup
 from lodgewatch.operators.components import connected_components, least_connected
 from lodgewatch.operators.ranking import first_per_group
 
@@ -124,7 +124,7 @@ class JaccardJoin:
         """
         own = _block_of("blocks")
         inside = self._linked_members(_seats(self._entries, own, own, own)).select("a", "b")
-        components = staged(connected_components(inside), "components")
+        components = stored_lookup(connected_components(inside))
         seats = staged(self._tiles_across_classes(components), "seats")
         if not seats.isEmpty():
             components = connected_components(self._linked_members(seats).select("a", "b").union(components))
@@ -148,7 +148,7 @@ class JaccardJoin:
     @cached_property
     def _candidates(self) -> DataFrame:
         """The originals that share a bucket, with their texts. The corpus is shuffled at most once for them."""
-        ids = staged(self._entries.select("doc_id").distinct(), "candidate-ids")
+        ids = stored_lookup(self._entries.select("doc_id").distinct())
         texts = first_per_group(self._texts.join(ids, "doc_id", "left_semi"), ["doc_id"], ["version"])
         return staged(texts.join(self._originals, "doc_id").select("doc_id", "copies", "bands", "text"), "candidates")
 
@@ -191,7 +191,7 @@ class JaccardJoin:
         return dealt.mapInArrow(partial(_verify_tiles, settings=self._settings, to_rows=to_rows), schema)
 
     def _with_class(self, components: DataFrame) -> DataFrame:
-        components = staged(components.toDF("original_id", "component"), "components")
+        components = stored_lookup(components.toDF("original_id", "component"))
         names = components.groupBy("component").agg(F.min("original_id").alias("class_id"))
         members = join_lookup(self.membership(), join_lookup(components, names, ["component"]), ["original_id"], "left")
         return members.withColumn("class_id", F.coalesce("class_id", "original_id"))
@@ -202,7 +202,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     dropped = JaccardJoin(docs, settings).class_ids().where("doc_id != class_id").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
     documents = first_per_group(rows.where(F.isnotnull("doc_id")), ["doc_id"], ["version"])
-    kept = documents.join(staged(dropped, "duplicates"), "doc_id", "left_anti")
+    kept = documents.join(stored_lookup(dropped), "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 

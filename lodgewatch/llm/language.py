@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.batches import TextFunction, run_offsets, strings, text_column, text_runs
+from lodgewatch.llm.batches import TextFunction, owners_of, run_offsets, strings, text_column, text_runs
 from lodgewatch.llm.hashing import permutations
-from lodgewatch.llm.words import folded_blocks, folding_table, joined
+from lodgewatch.llm.words import BLOCK_CHARS, folded, folding_table, joined
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -93,10 +93,11 @@ def _ngram_blocks(texts: Sequence[str], letters: np.ndarray) -> Iterator[tuple[n
     """Block by block, the text number and slot of each n-gram of each word, a boundary mark on either side included."""
     text, offsets = joined(texts)
     multipliers = permutations(LONGEST_NGRAM)
-    for start, codes in folded_blocks(text, letters):
-        size = len(codes)
-        owners = np.repeat(np.arange(len(texts)), np.diff(np.clip(offsets, start, start + size)))
-        codes = np.pad(codes, (1, LONGEST_NGRAM))
+    for start in range(0, len(text), BLOCK_CHARS):
+        size = min(BLOCK_CHARS, len(text) - start)
+        owners = owners_of(np.clip(offsets, start, start + size))
+        before = text[start - 1] if start else " "
+        codes = folded(before + text[start : start + size + LONGEST_NGRAM].ljust(size + LONGEST_NGRAM), letters)
         hashes = codes[:size] * multipliers[0]
         in_word = codes[:size] != 0
         found = [(owners[in_word], hashes[in_word])]

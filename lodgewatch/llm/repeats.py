@@ -4,9 +4,8 @@ The corpus is cut into overlapping segments, dealt out so that equal windows of
 `segments`). Each task builds the enhanced suffix array of its different segments and reads the maximal repeats off
 it, each with all its occurrences in the corpus (see `suffix_array`). Hashes only route the work; bytes decide.
 
-A repeat is maximal within the segments that hold it, which are shorter than twice `min_length`. A longer passage
-comes out as a chain of overlapping groups. That keeps the output linear: n near copies, each edited somewhere else,
-have on the order of n² unbounded maximal repeats with up to n occurrences each.
+Those repeats are maximal within their segments, which are shorter than twice `min_length`. That decides what to
+remove. To report them, they are widened to the whole passages that they belong to (see `passages`).
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,6 +26,7 @@ from lodgewatch.llm.batches import (
     text_slices,
     whole_groups,
 )
+from lodgewatch.llm.passages import whole_passages
 from lodgewatch.llm.segments import repeatable_segments
 from lodgewatch.llm.stages import staged
 from lodgewatch.llm.suffix_array import enhanced_suffix_array, maximal_repeat_groups
@@ -47,20 +47,30 @@ _CLEANED = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<sta
 def maximal_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, segments_per_anchor: int = SEGMENTS_PER_ANCHOR
 ) -> DataFrame:
-    """One row per occurrence of each maximal repeat of at least `min_length` UTF-8 bytes in `docs` (doc_id, text).
+    """One row per occurrence of the maximal repeats of at least `min_length` UTF-8 bytes in `docs` (doc_id, text).
 
-    The group is given by its bytes `repeat`, its number of `occurrences` and its `first_doc_id`; the occurrence by
-    `doc_id` and the byte offset `start`. Repeats inside one text and in repeated rows count. See `remove_repeats` for
-    odd rows.
+    The group is given by its bytes `repeat`, of any length, its number of `occurrences` and its `first_doc_id`; the
+    occurrence by `doc_id` and the byte offset `start`. No group can be extended to either side without losing an
+    occurrence, and every repeated string of `min_length` bytes lies in a group that occurs exactly where it does.
+
+    A long repeat need not be listed if each such string in it is more frequent than the whole. Otherwise n near copies,
+    each edited somewhere else, would give on the order of n² groups. Repeats inside one text and in repeated rows
+    count. See `remove_repeats` for odd rows.
     """
-    pieces = _pieces(_texts(docs), min_length, segments_per_anchor)
+    texts = _texts(docs)
+    pieces = _pieces(texts, min_length, segments_per_anchor)
     found = pieces.join(staged(_members(pieces, min_length), "repeats"), ["bucket", "piece_key"])
-    return found.select(
-        F.substring("piece", F.col("offset") + 1, F.col("length")).alias("repeat"),
+    seeds = found.select(
+        F.xxhash64(F.substring("piece", F.col("offset") + 1, F.col("length"))).alias("seed"),
+        "row",
+        (F.col("start") + F.col("offset")).alias("start"),
+        "length",
         "occurrences",
         F.nullif("first_doc", F.lit(_LAST_ID)).alias("first_doc_id"),
         "doc_id",
-        (F.col("start") + F.col("offset")).cast("bigint").alias("start"),
+    )
+    return whole_passages(seeds, texts).selectExpr(
+        "passage AS repeat", "occurrences", "first_doc_id", "doc_id", "bigint(start) AS start"
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lodgewatch.llm.batches import flat_bytes, owners_of, strings, text_column, text_slices
 from lodgewatch.llm.stages import bounded_sample, staged
+from lodgewatch.llm.words import BLOCK_CHARS
 
 # Each kind's pattern, the group that is the secret, and the least length of that group.
 PATTERNS = {
@@ -92,8 +93,10 @@ class SecretModel:
 
     def log_likelihood_ratios(self, tokens: Sequence[str]) -> np.ndarray:
         """How much likelier each token is as a secret than as an identifier, in nats."""
-        owners, transitions = _transitions(pa.array(tokens, pa.string()))
-        return np.bincount(owners, self.log_ratios[transitions], len(tokens))
+        ratios = np.zeros(len(tokens))
+        for owners, transitions in _transitions(pa.array(tokens, pa.string())):
+            ratios += np.bincount(owners, self.log_ratios[transitions], len(tokens))
+        return ratios
 
     def _find(self, column: pa.Array) -> list[list[Span]]:
         texts = strings(column)
@@ -177,23 +180,25 @@ def _encodings(digest: Column) -> Column:
     return F.array(digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), F.upper(base62), F.lower(base62))
 
 
-def _transitions(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each character of the alphabet in the tokens: its token, and its cell in a table by the two before it."""
+def _transitions(tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, for each character of the alphabet: its token, and its cell in a table by the two before it."""
     data, offsets = flat_bytes(tokens)
-    numbers = np.zeros(256, np.int64)
+    numbers = np.zeros(256, np.uint8)
     numbers[list(ALPHABET.encode())] = np.arange(1, _SYMBOLS)
-    symbols = np.insert(numbers[data], np.repeat(offsets[:-1], 2), 0)
-    owners = owners_of(offsets + 2 * np.arange(len(offsets)))
-    known = symbols[2:] > 0
-    return owners[2:][known], ((symbols[:-2] * _SYMBOLS + symbols[1:-1]) * _SYMBOLS + symbols[2:])[known]
+    padded = np.insert(numbers[data], np.repeat(offsets[:-1], 2), 0)
+    offsets = offsets + 2 * np.arange(len(offsets))
+    for start in range(2, len(padded), BLOCK_CHARS):
+        symbols = padded[start - 2 : start + BLOCK_CHARS].astype(np.int64)
+        owners, known = owners_of(np.clip(offsets, start, start + BLOCK_CHARS)), symbols[2:] > 0
+        yield owners[known], ((symbols[:-2] * _SYMBOLS + symbols[1:-1]) * _SYMBOLS + symbols[2:])[known]
 
 
 def _count_transitions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 * _SYMBOLS**3, np.int64)
     for batch in text_slices(batches):
-        owners, transitions = _transitions(batch["text"])
         is_secret = batch["is_secret"].to_numpy(zero_copy_only=False)
-        np.add.at(counts, is_secret[owners] * _SYMBOLS**3 + transitions, 1)
+        for owners, transitions in _transitions(batch["text"]):
+            np.add.at(counts, is_secret[owners] * _SYMBOLS**3 + transitions, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 

@@ -3,7 +3,6 @@
 A word is a run of letters, digits and combining marks of any script, compared in lower case.
 """
 
-import re
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -16,7 +15,6 @@ from lodgewatch.llm.hashing import GOLDEN, mix
 
 BLOCK_CHARS = 1 << 17
 
-_SPACE = re.compile(r"\s")
 # Combining marks all lie in the first two planes of Unicode, apart from invisible variation selectors.
 _MARKS_END = 0x20000
 
@@ -44,14 +42,22 @@ def folding_table(digits: bool = True) -> np.ndarray:
     return codes * in_word
 
 
+def folded(text: str, table: np.ndarray) -> np.ndarray:
+    """The entry of a `folding_table` for each character."""
+    return table.take(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+
+
 def folded_blocks(text: str, table: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The start and folded code points of each block of `text`. Blocks end in white space, so no word is cut."""
-    start = 0
-    while start < len(text):
-        space = _SPACE.search(text, start + BLOCK_CHARS)
-        stop = space.end() if space else len(text)
-        yield start, table.take(np.frombuffer(text[start:stop].encode("utf-32-le"), np.uint32))
-        start = stop
+    """The start and folded code points of each block of a `joined` text. A block ends between two words."""
+    start, unfinished = 0, []
+    for position in range(0, len(text), BLOCK_CHARS):
+        codes = folded(text[position : position + BLOCK_CHARS], table)
+        if codes.all():
+            unfinished.append(codes)
+        else:
+            end = len(codes) - int(codes[::-1].argmin())
+            yield start, np.concatenate([*unfinished, codes[:end]])
+            start, unfinished = position + end, [codes[end:]]
 
 
 def joined(texts: Sequence[str]) -> tuple[str, np.ndarray]:

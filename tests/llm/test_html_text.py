@@ -36,6 +36,14 @@ LAYOUTS = {
     "layout table": f"<table><tr><td class=l><p>{CHATTER}</p></td><td>{BODY}</td></tr></table>",
     "links inside": f"<article>{BODY}<p><a href=/s>Tell a friend</a> | <a href=/p>Print this page</a></p></article>",
     "hidden": f"<div>{BODY}<p hidden>No</p><p style='display: none'>No</p></div>",
+    "headed comments": f"<article>{BODY}<section><h2>Comments</h2><h3>Ann</h3><p>{CHATTER}</p></section></article>",
+    "counted comments": f"<div class=x1>{BODY}</div><div class=x2><h3>12 Comments</h3><p>{FIRST * 9}</p></div>",
+    "teasers inside": f"<article>{BODY.replace('<p>End.', '<div><h2>Related posts</h2>Other</div><p>End.')}</article>",
+    "nested comments": f"<article>{BODY}<section><article>{CHATTER}</article></section></article>",
+    "nested text": "<article>" + BODY.replace("</h1>", "</h1><article>") + "</article></article>",
+    "comment as microdata": f"<article>{BODY}<div itemprop=comment>{CHATTER}</div></article>",
+    "labelled advert": f"<article aria-label='A search for words'>{BODY}<p aria-label=Advertisement>Buy</p></article>",
+    "embedded services": f"<article>{BODY}<ins class=adsbygoogle>Buy</ins><div id=disqus_thread>Hi</div></article>",
 }
 
 
@@ -60,6 +68,26 @@ def test_text_is_decoded_and_tidied(page, text):
     assert extract_article(page) == text
 
 
+@pytest.mark.parametrize(
+    ("block", "text"),
+    [
+        ("<pre>x = 1 <span class=hljs-comment># one</span></pre>", "x = 1 # one"),
+        ("<h2 id=related-work>Related work</h2>", "Related work"),
+        ("<h2>Comments on the draft</h2>", "Comments on the draft"),
+        ("<h2>Leave a reply</h2><p>Your name</p><h2>Part two</h2>", "Part two"),
+        ("<p>See <a href=/r>the full report of the council</a>.</p>", "See the full report of the council."),
+        ("<table><tr class=header><th>Year<th>Cost<tr><td>2020<td>5</table>", "Year Cost 2020 5"),
+    ],
+)
+def test_text_that_only_looks_like_furniture_stays(block, text):
+    assert extract_article(f"<article><p>{FIRST}</p>{block}<p>{SECOND}</p></article>") == f"{FIRST} {text} {SECOND}"
+
+
+def test_a_lead_stays_with_its_text():
+    page = f"<div class=lead><p>{CHATTER}</p></div><div class=x1><div><p>{FIRST}</p></div></div>"
+    assert extract_article(page) == f"{CHATTER} {FIRST}"
+
+
 def test_a_body_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [9, 0, 0, 0, 5, 0, 90, 0, 0, 4, 0, 0, 0, 30, 0, 0, 0, 50, 50]
     assert text_bodies(lengths, window_lines=3, surge_chars=80) == [slice(4, 10), slice(17, 19)]

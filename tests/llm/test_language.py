@@ -7,6 +7,7 @@ import pytest
 
 from lodgewatch.llm.jobs import document_languages
 from lodgewatch.llm.language import MAX_LANGUAGES, keep_identified, train_language_model
+from lodgewatch.llm.words import BLOCK_CHARS
 from lodgewatch.sources.tables import read_table
 from tests.llm.corpus import documents
 
@@ -46,6 +47,14 @@ def test_odd_texts(spark):
     assert predictions(spark, [*TRAINING, ("xx", "404")], texts) == [("und", 0.0)] * 3 + [("ru", 1.0)]
 
 
+def test_a_word_scores_the_same_where_a_block_ends_in_it(spark):
+    model = train_language_model(documents(spark, TRAINING, LABELLED))
+    texts = spark.range(6, numPartitions=6).selectExpr(f"repeat(',', {BLOCK_CHARS} - int(id)) || 'Hat' AS text")
+    (lang, score), *others = (found for (found,) in texts.select(model.predict("text")).collect())
+    assert score < 1
+    assert list(map(tuple, others)) == [(lang, pytest.approx(score, rel=1e-12))] * 5
+
+
 def test_ties_and_no_training(spark):
     assert predictions(spark, [("b", "same"), ("a", "same")], ["same"]) == [("a", 0.5)]
     assert predictions(spark, [], ["text"]) == [("und", 0.0)]

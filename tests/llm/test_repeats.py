@@ -110,6 +110,45 @@ def test_every_group_is_complete_within_the_corpus(spark):
         assert [row[1:] for row in group] == [(len(places), places[0][0], *place) for place in places]
 
 
+def repeat_groups(spark, rows: list[tuple], *settings: int) -> dict[bytes, list]:
+    groups = defaultdict(list)
+    for row in maximal_repeats(documents(spark, rows), *settings).orderBy("doc_id", "start").collect():
+        groups[bytes(row.repeat)].append((row.doc_id, row.start))
+    return groups
+
+
+@pytest.mark.parametrize("segments_per_anchor", [1000, 2])
+def test_groups_are_maximal_in_the_corpus_and_account_for_every_window(spark, segments_per_anchor):
+    draw = Random(7)
+    parts = ["".join(draw.choices("abcé\0", k=draw.randrange(3, 40))) for _ in range(6)]
+    texts = ["".join(draw.choices(parts, k=4)) for _ in range(10)] + ["z" * 30]
+    every = plain_maximal_repeats([(text.encode(), 1) for text in texts], 8)
+    found = repeat_groups(spark, list(enumerate(texts)), 8, segments_per_anchor)
+    assert found == {repeat: sorted(every[repeat]) for repeat in found}
+
+    def most_frequent(groups: dict) -> dict[bytes, int]:
+        ascending = sorted(groups, key=lambda repeat: len(groups[repeat]))
+        return {repeat[at : at + 8]: len(groups[repeat]) for repeat in ascending for at in range(len(repeat) - 7)}
+
+    assert most_frequent(found) == most_frequent(every)
+
+
+def test_a_long_passage_is_one_group_even_across_a_more_frequent_part(spark):
+    licence, alone = prose("licence", 200), prose("alone", 30)
+    passage = f"{prose(1, 3000)}[{licence}]{prose(2, 3000)}"
+    rows = [(1, passage), (2, f"é{passage}!"), (None, f"<{licence}>"), (4, alone), (4, alone), (5, None), (6, "")]
+    at = passage.index(licence)
+    assert repeat_groups(spark, rows) == {
+        passage.encode(): [(1, 0), (2, 2)],
+        licence.encode(): [(None, 1), (1, at), (2, at + 2)],
+        alone.encode(): [(4, 0), (4, 0)],
+    }
+
+
+def test_no_documents_have_no_repeats(spark):
+    assert repeat_groups(spark, []) == {}
+
+
 def test_sample_documents(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     expected = [

@@ -63,6 +63,12 @@ def test_the_labels_decide_what_is_secret(spark):
     assert spans(spark, model, ["xyz" * 6, "abc" * 6]) == [[("random", 0, 18)], []]
 
 
+def test_a_token_of_many_blocks_is_scored_whole(spark):
+    model = train_secret_model(documents(spark, [("xyzxyzxyz", True), ("abcabcabc", False)], SAMPLES))
+    once, long, twice = model.log_likelihood_ratios(["xyz", "xyz" * 100_001, "xyz" * 2])
+    assert long == pytest.approx(once + 100_000 * (twice - once), rel=1e-9)
+
+
 def test_redaction_keeps_every_row_and_column(spark, patterns_only):
     rows = [(1, f"é secret={HEX}x, {HEX}", 99), (None, None, 5), (2, "clean", None), (2, "clean", None), (3, "", 0)]
     docs = documents(spark, rows, "doc_id bigint, text string, n_chars bigint")

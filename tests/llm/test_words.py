@@ -1,5 +1,7 @@
 """Hashed words and shingles are equal exactly where the plain ones are, and batches are cut where they should be."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
@@ -25,6 +27,17 @@ def test_a_text_of_many_blocks_gives_the_same_words():
     assert len(set(HASHER.words(words).values.tolist())) == len(set(words))
 
 
+def test_a_long_text_without_white_space_is_read_in_blocks():
+    spaced = prose(2, 500_000)
+    unspaced = spaced.replace(" ", "。")
+    tracemalloc.start()
+    words = HASHER.words([unspaced])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * len(unspaced)
+    assert np.array_equal(words.values, HASHER.words([spaced]).values)
+
+
 def test_combining_marks_stay_in_their_word():
     assert len(HASHER.words(["हिन्दी भाषा"]).values) == 2
 
