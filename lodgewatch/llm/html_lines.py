@@ -49,7 +49,7 @@ class Element:
     """An element of the page.
 
     `outer` is the nearest element around it that groups paragraphs, as a table cell may, and `depth` counts those.
-    `articles` counts the article elements that it is or lies in.
+    `articles` counts the article elements that it is or lies in. Elements are numbered in page order.
     """
 
     tag: str
@@ -62,6 +62,8 @@ class Element:
     code: bool = False
     link: bool = False
     heading: str = ""
+    number: int = 0
+    descendants: int = 0
     chars: int = 0
     holds_title: bool = False
     outer: "Element | None" = field(init=False, default=None)
@@ -78,6 +80,10 @@ class Element:
         """The element itself if it groups paragraphs, and else the one around it that does."""
         return self if self.outer is None or self.tag in _CONTAINERS else self.outer
 
+    def holds(self, other: "Element") -> bool:
+        """Whether `other` is this element or lies in it."""
+        return 0 <= other.number - self.number <= self.descendants
+
 
 @dataclass
 class Line:
@@ -128,6 +134,7 @@ class _Reader:
             self.close(tag)
         if tag not in _VOID and tag not in ("html", "head") and not re.search(r"""(?:^|["'\s])/$""", attributes):
             self._current = _element(tag, attributes, self._current)
+            self._current.number = len(self._elements)
             self._elements.append(self._current)
             self._open_tags[tag] += 1
 
@@ -153,6 +160,7 @@ class _Reader:
     def _spread_marks(self) -> None:
         """Furniture covers all that it holds, unless it turns out to wrap the title and most of the page."""
         for element in reversed(self._elements[1:]):
+            element.parent.descendants += 1 + element.descendants
             element.parent.chars += element.chars
             element.parent.holds_title |= element.holds_title
         title_chars = sum(element.chars for element in self._elements if element.tag == "h1")

@@ -89,7 +89,7 @@ def _outside_comment_sections(lines: list[Line]) -> Iterator[Line]:
     opener = None
     for line in lines:
         place = line.element
-        if opener and ("h1" <= place.heading <= opener.heading or not _lies_in(place, opener.container)):
+        if opener and ("h1" <= place.heading <= opener.heading or not opener.container.holds(place)):
             opener = None
         if not opener and place.heading > "h1" and _FURNITURE_HEADING.fullmatch(line.text.rstrip(":")):
             opener = place
@@ -97,12 +97,6 @@ def _outside_comment_sections(lines: list[Line]) -> Iterator[Line]:
             yield line
 
 
-def _lies_in(element: Element, container: Element) -> bool:
-    while element.depth > container.depth:
-        element = element.outer
-    return element is container
-
-
 def _without_nested_articles(lines: list[Line], surge_chars: int) -> list[Line]:
     """Articles inside one that has a text of its own are comments on it, unless the title is among them."""
     outer = [line for line in lines if line.element.articles < 2]

@@ -83,6 +83,11 @@ def test_text_that_only_looks_like_furniture_stays(block, text):
     assert extract_article(f"<article><p>{FIRST}</p>{block}<p>{SECOND}</p></article>") == f"{FIRST} {text} {SECOND}"
 
 
+def test_a_long_thread_of_unclosed_comments_is_left_out():
+    thread = "<div><p>Me too" * 20_000
+    assert extract_article(f"<article>{BODY}<section><h2>Comments</h2>{thread}</section></article>") == ARTICLE
+
+
 def test_a_lead_stays_with_its_text():
     page = f"<div class=lead><p>{CHATTER}</p></div><div class=x1><div><p>{FIRST}</p></div></div>"
     assert extract_article(page) == f"{CHATTER} {FIRST}"
