@@ -3,7 +3,8 @@
 In each pass every task joins up the nodes of the links it happens to hold, each node follows the leader with the
 lowest draw that any task found for it, and the links are rewritten between leaders. Because draws are pseudo-random,
 the graph is expected to shrink by a constant factor per pass even if it is one long chain (Łącki, Mirrokni and
-Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). A pass takes several shuffles however
+little is left, so one task finishes the graph once it has shrunk to a fixed number of links.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,8 @@ from lodgewatch.scratch import materialize
 
 # A task holds this many Arrow batches of links at a time; a batch has 10,000 rows by default.
 BATCHES_AT_ONCE = 100
+# About 3 MB of links.
+LAST_PASS_LINKS = 100_000
 
 
 def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -32,7 +35,7 @@ def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _local_leaders(batches: Iterable[pa.RecordBatch], batches_at_once: int) -> Iterator[pa.RecordBatch]:
+def _local_leaders(batches: Iterable[pa.RecordBatch], batches_at_once: int | None) -> Iterator[pa.RecordBatch]:
     batches = iter(batches)
     while chunk := list(islice(batches, batches_at_once)):
         a, b, draw_a, draw_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
@@ -44,25 +47,35 @@ def _local_leaders(batches: Iterable[pa.RecordBatch], batches_at_once: int) -> I
         yield pa.record_batch({"node": nodes, "leader": nodes[leaders], "draw": draws[leaders]})
 
 
-def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+def _leaders(links: DataFrame, seed: int, batches_at_once: int | None) -> DataFrame:
+    drawn = links.selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+    find = partial(_local_leaders, batches_at_once=batches_at_once)
+    return drawn.mapInArrow(find, "node bigint, leader bigint, draw bigint")
+
+
+def connected_components(
+    links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE, last_pass_links: int = LAST_PASS_LINKS
+) -> DataFrame:
     """For links between the bigint nodes `a` and `b`: each `node` that is linked to another, and its `component`.
 
     A component is named after one of its nodes. Which one is not defined.
     """
-    links = _between_different_nodes(links)
+    links = materialize(_between_different_nodes(links), "links")
     passes = []
     for seed in count():
-        if links.isEmpty():
+        if not (remaining := links.count()):
+            break
+        if remaining <= last_pass_links:
+            found = _leaders(links.coalesce(1), seed, batches_at_once=None)
+            passes.append(materialize(found.selectExpr("node", "leader AS component"), "leaders"))
             break
-        drawn = links.repartitionByRange("a", "b").selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
-        found = drawn.mapInArrow(
-            partial(_local_leaders, batches_at_once=batches_at_once), "node bigint, leader bigint, draw bigint"
-        )
+        different = links if passes else links.distinct()
+        found = _leaders(different.repartitionByRange("a", "b"), seed, batches_at_once)
         leaders = materialize(found.groupBy("node").agg(F.min_by("leader", "draw").alias("component")), "leaders")
         passes.append(leaders)
         for end in ("a", "b"):
             links = links.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-        links = _between_different_nodes(links)
+        links = materialize(_between_different_nodes(links).distinct(), "links")
 
     components = passes.pop() if passes else links.toDF("node", "component")
     for leaders in reversed(passes):
@@ -78,4 +91,4 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 
 def _between_different_nodes(links: DataFrame) -> DataFrame:
-    return materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

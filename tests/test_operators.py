@@ -146,10 +146,12 @@ def test_large_groups_are_set_apart_whole(spark):
     assert split_by_group_size(rows, ["key"], limit=4).large is None
 
 
-def test_components_follow_long_chains_and_stars(many_tasks):
+@pytest.mark.parametrize("last_pass_links", [0, 3200, 100_000])
+def test_components_follow_long_chains_and_stars(many_tasks, last_pass_links):
     chain, star = Random(1).sample(range(3000), 3000), list(range(5000, 5500))
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), (-1, 2**63 - 1), (9000, 9000)]
-    found = connected_components(frame(many_tasks, "a bigint, b bigint", links)).select("component", "node").collect()
+    repeated = frame(many_tasks, "a bigint, b bigint", [*links, *((b, a) for a, b in links[:100])])
+    found = connected_components(repeated, last_pass_links=last_pass_links).select("component", "node").collect()
     members = [[node for _, node in group] for group in groups(found).values()]
     assert sorted(members) == [[-1, 2**63 - 1], sorted(chain), star]
 
