@@ -4,12 +4,12 @@ The markup is stripped and the text laid out in lines, with blank lines where th
 another. The lengths of the lines are summed over a sliding window. Where that sum surges, a body of text has begun,
 and where it dives to nothing, the body has ended (Chen, "General Web Page Content Extraction Based on the Line Block
 Distribution Function", 2010). Blank lines come from the nesting of elements, not from the line breaks of the source,
-so a minified page reads like an indented one.
+so a minified page reads like an indented one. An article that the page does not mark may span several bodies.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, dropwhile, pairwise, takewhile
 from math import inf
 
 import pyarrow as pa
@@ -20,8 +20,9 @@ from lodgewatch.llm.html_lines import Element, Line, name_words, page_lines
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# Shares of the largest body of text at which the one under the title is preferred, and at which a further one is kept.
+# A title opens the article if the text under it reaches this share of the largest body.
 TITLED_BODY_SHARE = 0.25
+# A separate article element below this share of the main text is a teaser for another page.
 SECOND_BODY_SHARE = 0.6
 # A line with a larger share of link text is an entry of a menu, unless it is a heading or a sentence of the article.
 LINK_SHARE = 0.7
@@ -60,8 +61,11 @@ def extract_article(page: str, window_lines: int = WINDOW_LINES, surge_chars: in
     lengths = [len(line.text) if line else 0 for line in lines]
     # However short a marked article is, it must be able to surge.
     surge_chars = min(surge_chars, max((len(line.text) for line in content if line.element.article), default=inf))
-    bodies = [[line for line in lines[span] if line] for span in text_bodies(lengths, window_lines, surge_chars)]
-    return " ".join(line.text for body in _main_bodies(bodies) for line in body)
+    runs, bodies = (
+        [[line for line in lines[span] if line] for span in text_bodies(lengths, window_lines, least)]
+        for least in (0, surge_chars)
+    )
+    return " ".join(line.text for line in _article_lines(runs, bodies, surge_chars))
 
 
 def text_bodies(lengths: list[int], window_lines: int, surge_chars: int) -> list[slice]:
@@ -139,17 +143,73 @@ def _steps_between(first: Element, second: Element, enough: int) -> int:
     return 0 if alike else steps
 
 
-def _main_bodies(bodies: list[list[Line]]) -> list[list[Line]]:
-    """The body under the title, if it is marked or substantial; else the largest, marked first, and those near it."""
-    marked = [body for body in bodies if body[-1].element.article]
-    largest = max(map(_size, bodies), default=0)
-    titled = [body for body in marked if any(map(_is_title, body))] or [
-        body for body in bodies if any(map(_is_title, body[:-1])) and _size(body) >= TITLED_BODY_SHARE * largest
+def _article_lines(runs: list[list[Line]], bodies: list[list[Line]], surge_chars: int) -> list[Line]:
+    """The marked body with the title; else all that follows the title; else the marked bodies; else all of them.
+
+    `runs` is all text from one dive to the next, and `bodies` those runs that surge.
+    """
+    marked = list(filter(_is_marked, bodies))
+    if titled := [body for body in marked if any(map(_is_title, body))]:
+        return max(titled, key=_size)
+    surged = {id(body[0]) for body in bodies}
+    needs_title = not any(map(_has_title, bodies))
+    # A list or a poem in short lines never surges, and neither does a title with no more than a byline under it.
+    sections = [
+        run for run in runs if id(run[0]) in surged or _size(run) >= surge_chars or (needs_title and _has_title(run))
     ]
-    if titled:
-        return [max(titled, key=_size)]
-    largest = max(map(_size, marked), default=largest)
-    return [body for body in marked or bodies if _size(body) >= SECOND_BODY_SHARE * largest]
+    from_title = list(dropwhile(lambda section: not _has_title(section), sections))
+    under_title = sum(map(_size, takewhile(lambda section: not _is_marked(section), from_title)))
+    if from_title and under_title >= TITLED_BODY_SHARE * max(map(_size, bodies)):
+        return _joined(runs, from_title, under_title)
+    largest = max(map(_size, marked or bodies), default=0)
+    if marked or not bodies:
+        return [line for body in marked if not _is_teaser(body, largest) for line in body]
+    return _joined(runs, sections, largest)
+
+
+def _joined(runs: list[list[Line]], sections: list[list[Line]], main_size: int) -> list[Line]:
+    """The sections as one article, with the lines too short to surge that lie between them or in their containers."""
+    main = max(sections, key=lambda section: (not _is_link_list(section), _size(section)))
+
+    def belongs(run: list[Line]) -> bool:
+        return run is main or _has_title(run) or not (_is_teaser(run, main_size) or _is_link_list(run))
+
+    parts = list(filter(belongs, sections))
+    # After an article that is set in paragraphs, bare text in a nameless container is a note of the page.
+    while not _is_bare(main) and _is_bare(parts[-1]) and not any(line.element.style_name for line in parts[-1]):
+        parts.pop()
+
+    lines = [line for run in filter(belongs, runs) for line in run]
+    homes = {line.element.container for part in parts for line in part}
+    first = next(number for number, line in enumerate(lines) if line is parts[0][0])
+    at_home = [number for number, line in enumerate(lines) if line.element.container in homes]
+    start, stop = first if _has_title(parts[0]) else at_home[0], at_home[-1] + 1
+    open_homes = [home for home in homes if home.tag not in ("html", "body") and home.holds(lines[stop - 1].element)]
+    widest = min(open_homes, key=lambda home: home.number, default=None)
+    return [*lines[start:stop], *takewhile(lambda line: widest and widest.holds(line.element), lines[stop:])]
+
+
+def _has_title(body: list[Line]) -> bool:
+    return any(map(_is_title, body[:-1]))
+
+
+def _is_marked(body: list[Line]) -> bool:
+    return body[-1].element.article
+
+
+def _is_teaser(body: list[Line], main_size: int) -> bool:
+    return body[-1].element.articles > 0 and _size(body) < SECOND_BODY_SHARE * main_size
+
+
+def _is_link_list(body: list[Line]) -> bool:
+    """Entries that are each mostly a link, with a date or the like beside it, and none of them a sentence."""
+    entries = [line for line in body if not line.element.heading]
+    linked = (2 * line.link_chars > len(line.text) and not line.text.endswith(_SENTENCE_ENDS) for line in entries)
+    return len(entries) > 1 and all(linked)
+
+
+def _is_bare(body: list[Line]) -> bool:
+    return all(line.element is line.element.container and not line.element.article for line in body)
 
 
 def _is_title(line: Line) -> bool:

@@ -93,6 +93,38 @@ def test_a_lead_stays_with_its_text():
     assert extract_article(page) == f"{CHATTER} {FIRST}"
 
 
+LONG = prose(4, 180)
+TOP = f"<div class=top><h1>The title</h1><p>{FIRST}</p></div>"
+FIGURE = "<div class=photo><div class=caption>A view</div></div>"
+SPLIT_ARTICLES = {
+    "longer sibling": f"{TOP}<div class=text><p>{LONG}</p></div>",
+    "shorter siblings": f"{TOP}<div class=x1><p>{SECOND}</p></div><section><p>{CHATTER}</p></section>",
+    "short opening": f"<div class=top><h1>The title</h1><p>{CHATTER}</p></div><div class=text><p>{LONG}</p></div>",
+    "bare siblings": f"{TOP}<div>{LONG}</div><div class=more>{CHATTER}</div>",
+    "heading apart": f"{TOP}<div class=x1><h2>Part two</h2></div><div class=x2><p>{SECOND}</p></div>",
+    "byline only": f"<div class=top><h1>The title</h1><p>By me</p></div><div class=text><p>{LONG}</p></div>",
+    "short lines": f"{TOP}<div class=x1><ul>{'<li>Two eggs</li>' * 12}</ul></div>",
+    "two titles": f"{TOP}<div class=text><h1>Part two</h1><p>{LONG}</p></div>",
+    "marked sibling": f"{TOP}<div itemprop=articleBody><p>{LONG}</p></div>",
+    "nested figure": f"<div><h1>The title</h1><p>{FIRST}</p>{FIGURE}<p>{SECOND}</p></div>",
+    "figures at the end": f"<div><h1>The title</h1><p>{FIRST}</p>{FIGURE}<p>End.</p>{FIGURE}</div>",
+    "no title": f"<div class=x1><p>{CHATTER}</p></div><div class=x2><p>{LONG}</p></div><div><p>{SECOND}</p></div>",
+    "no title and figures": f"<div><p>Look.</p>{FIGURE}<p>{LONG}</p>{FIGURE}<p>{SECOND}</p></div>",
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_ARTICLES)
+def test_a_split_article_comes_out_whole(layout):
+    page = f"<body><div>{MENU}</div>{SPLIT_ARTICLES[layout]}<div class=sidebar><p>{CHATTER}</p></div></body>"
+    assert extract_article(page) == " ".join(re.sub("<[^>]*>", " ", SPLIT_ARTICLES[layout]).split())
+
+
+def test_link_lists_and_teasers_between_the_parts_are_left_out():
+    links = "<div class=x1><h2>Most read</h2><ul>" + "<li><a href=/o>Another story</a> on Monday" * 6 + "</ul></div>"
+    page = f"{TOP}{links}<article><p>{CHATTER}</p></article><div class=text><p>{LONG}</p></div>{links}"
+    assert extract_article(page) == f"The title {FIRST} {LONG}"
+
+
 def test_a_body_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [9, 0, 0, 0, 5, 0, 90, 0, 0, 4, 0, 0, 0, 30, 0, 0, 0, 50, 50]
     assert text_bodies(lengths, window_lines=3, surge_chars=80) == [slice(4, 10), slice(17, 19)]
