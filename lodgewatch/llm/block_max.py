@@ -30,8 +30,12 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings in order of term and block, where each such run starts, and its largest weight."""
+    """Postings in order of term and block, where each such run starts, and its largest weight.
 
+    Only the runs that have postings are stored, each under its term and block as the two halves of one integer.
+    """
+
+    runs: np.ndarray
     block_max: np.ndarray
     starts: np.ndarray
     slots: np.ndarray
@@ -46,23 +50,25 @@ class BlockMaxIndex(NamedTuple):
         by_weight = np.argsort(vectors.weights, kind="stable")
         heaviest[owners[by_weight]] = vectors.terms[by_weight]
         rows = np.argsort(heaviest, kind="stable")
-        blocks = -(-size // BLOCK_SIZE)
 
         block, slot = np.divmod(np.argsort(rows)[owners], BLOCK_SIZE)
-        run = vectors.terms.astype(np.int64) * blocks + block
-        block_max = np.zeros(term_count * blocks)
+        runs, run = np.unique((vectors.terms.astype(np.int64) << 32) | block, return_inverse=True)
+        block_max = np.zeros(len(runs))
         np.maximum.at(block_max, run, vectors.weights)
         order = np.argsort(run, kind="stable")
-        starts = offsets_of(np.bincount(run, minlength=len(block_max))).astype(np.int32)
+        starts = offsets_of(np.bincount(run)).astype(np.int32)
         slots = slot[order].astype(np.uint8)
-        return cls(block_max.reshape(term_count, blocks), starts, slots, vectors.weights[order], rows)
+        return cls(runs, block_max, starts, slots, vectors.weights[order], rows)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows with the `k` highest positive inner products, best first, ties to the lower row; and the products.
 
         Blocks are read in order of their bounds, twice as many each time, until none can reach the k-th best.
         """
-        bounds = weights @ self.block_max[terms]
+        terms = terms.astype(np.int64)
+        first, stop = np.searchsorted(self.runs, [terms << 32, (terms + 1) << 32])
+        own = ranges(first, stop - first)
+        bounds = np.bincount(self.runs[own].astype(np.int32), np.repeat(weights, stop - first) * self.block_max[own])
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, scores, at_once = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
@@ -75,9 +81,10 @@ class BlockMaxIndex(NamedTuple):
         return rows, scores
 
     def _read_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        runs = (terms.astype(np.int64)[:, None] * self.block_max.shape[1] + blocks).ravel()
-        lengths = self.starts[runs + 1] - self.starts[runs]
-        postings = ranges(self.starts[runs], lengths)
+        runs = ((terms[:, None] << 32) | blocks).ravel()
+        first, stop = self.starts[np.searchsorted(self.runs, [runs, runs + 1])]
+        lengths = stop - first
+        postings = ranges(first, lengths)
         term, block = np.divmod(np.repeat(np.arange(len(runs)), lengths), len(blocks))
         scores = np.bincount(block * BLOCK_SIZE + self.slots[postings], weights[term] * self.weights[postings])
         block, slot = np.divmod(found := np.flatnonzero(scores), BLOCK_SIZE)

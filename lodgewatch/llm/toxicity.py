@@ -3,7 +3,8 @@
 A text is toxic for a few of its words, whatever the rest is about, so over all words its nearest neighbours would
 merely share its topic. The vector space is therefore made of the terms (words, and their beginnings as stems) that
 the labelled examples tie to toxicity. Since a cosine cannot tell once from often, using a word or stem more than once
-is a term of its own. Document frequencies are counted over the whole corpus.
+is a term of its own. Every toxic example brings its most telling terms, however few examples share them, so that a
+language or kind of abuse with few labels is found too. Document frequencies are counted over the whole corpus.
 
 The examples go into a block-max inverted index of bounded size, which is broadcast, so scoring needs no shuffle. The
 neighbours vote with weights that fall with distance, and the vote is turned into a probability by a logistic curve
@@ -50,9 +51,10 @@ _RESULT = "struct<score: double, evidence: array<struct<example_id: bigint, simi
 class ToxicitySettings(NamedTuple):
     """How many neighbours vote, how terms are chosen, and the bounds on the model's size.
 
-    A term is kept if its G statistic reaches `min_evidence` and it is `min_lift` times as frequent among toxic
-    examples as among the others. Examples are drawn by a hash of their id until `max_examples` texts or
-    `max_postings` postings are reached. With these defaults the broadcast model stays below 60 MB.
+    A term is well attested if its G statistic reaches `min_evidence` and it is `min_lift` times as frequent among
+    toxic examples as among the others; the best `max_terms` of these are kept. A toxic example that holds none of them
+    adds its own most telling terms, to which none of those three bounds applies. Examples are drawn by a hash of their
+    id until `max_examples` texts or `max_postings` postings are reached. The model's size follows its postings.
     """
 
     neighbours: int = 15
@@ -134,7 +136,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
 
 
 def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The hashes of the terms most surely tied to toxicity, ascending."""
+    """The hashes of the terms most surely tied to toxicity, overall and within each toxic example, ascending."""
     size, toxic_size = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     clean_size = size - toxic_size
     if not (toxic_size and clean_size):
@@ -147,16 +149,37 @@ def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     cells = [(toxic, toxic_size * share), (toxic_size - toxic, toxic_size * (1 - share))]
     cells += [(clean, clean_size * share), (clean_size - clean, clean_size * (1 - share))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = counts.where(toxic / toxic_size >= settings.min_lift * clean / clean_size)
-    best = telling.where(evidence >= settings.min_evidence).orderBy(evidence.desc(), "term")
-    return np.sort(np.array([row.term for row in best.limit(settings.max_terms).collect()], np.int64).view(np.uint64))
+    lifted = toxic / toxic_size >= settings.min_lift * clean / clean_size
+    signed = F.signum(toxic / toxic_size - clean / clean_size) * evidence
+    rated = counts.where(toxic > 0).select("term", lifted.alias("lifted"), signed.alias("evidence"))
+    rated = staged(rated, "toxicity-terms")
+
+    attested = rated.where(F.col("lifted") & (F.col("evidence") >= settings.min_evidence))
+    common = _term_hashes(attested.orderBy(F.desc("evidence"), "term").limit(settings.max_terms))
+    own = sample.where(toxic > 0).mapInArrow(partial(_unmatched_terms, vocabulary=common), "doc_id bigint, term bigint")
+    place = F.rank().over(Window.partitionBy("doc_id").orderBy(F.desc("lifted"), F.desc("evidence")))
+    best_own = own.join(rated, "term").withColumn("place", place).where(F.col("place") == 1)
+    return np.union1d(common, _term_hashes(best_own.select("term").distinct()))
+
+
+def _term_hashes(terms: DataFrame) -> np.ndarray:
+    return np.sort(terms.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _unmatched_terms(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All terms of each text that holds none of the vocabulary."""
+    hasher, counter = WordHasher(), _TermCounter(vocabulary)
+    for batch in text_slices(batches):
+        unmatched = batch.filter(pa.array(np.diff(counter(batch["text"]).offsets) == 0))
+        if per_text := _terms_per_text(hasher, unmatched["text"]):
+            ids = np.repeat(unmatched["doc_id"].to_numpy(), [len(own) for own in per_text])
+            yield pa.record_batch({"doc_id": ids, "term": np.concatenate(per_text).view(np.int64)})
 
 
 def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in text_slices(batches, 4 << 20):
-        kinds = hasher.words_and_stems(strings(batch["text"]), STEM_LENGTHS)
-        per_text = [_terms(np.concatenate(parts)) for parts in zip(*(kind.split() for kind in kinds))]
+        per_text = _terms_per_text(hasher, batch["text"])
         terms = np.concatenate(per_text)
         in_toxic = np.repeat(batch["toxic"].to_numpy() > 0, [len(own) for own in per_text])
         found, total = np.unique(terms, return_counts=True)
@@ -164,6 +187,11 @@ def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"term": found.view(np.int64), "toxic": toxic, "clean": total - toxic})
 
 
+def _terms_per_text(hasher: WordHasher, texts: pa.Array) -> list[np.ndarray]:
+    kinds = hasher.words_and_stems(strings(texts), STEM_LENGTHS)
+    return [_terms(np.concatenate(parts)) for parts in zip(*(kind.split() for kind in kinds))]
+
+
 def _terms(hashes: np.ndarray) -> np.ndarray:
     hashes = np.sort(hashes & ~_REPEATED)
     runs = run_offsets(hashes)
@@ -191,13 +219,14 @@ class _TermCounter:
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Each task sends one count per term, and its number of documents as a term after the last."""
+    """Each task sends one count per term that it saw, and its number of documents as a term after the last."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, totals = _TermCounter(vocabulary), np.zeros(len(vocabulary) + 1, np.int64)
         for batch in text_slices(batches):
             totals += np.append(np.bincount(counter(batch["text"]).terms, minlength=len(vocabulary)), len(batch))
-        yield pa.record_batch({"term": np.arange(len(totals)), "docs": totals})
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch({"term": seen, "docs": totals[seen]})
 
     totals = np.zeros(len(vocabulary) + 1)
     per_task = docs.select("text").mapInArrow(count, "term bigint, docs bigint")

@@ -57,6 +57,28 @@ def test_scores_and_evidence_of_odd_texts(spark, training):
     assert all(found.toxic == 1 and "grobnik" in example(found.example_id) for found in evidence)
 
 
+@pytest.mark.parametrize("settings", [ToxicitySettings(), ToxicitySettings(max_terms=2)])
+def test_abuse_with_few_labels_is_found(spark, settings):
+    rare = {200: "zorblat", 201: "zorblat", 202: "zorblat", 203: "quibmuck"}
+    texts = {n: example(n) for n in range(200)} | {n: f"{prose(n, 40, 300)} {word}" for n, word in rare.items()}
+    toxic = [n for n in texts if n % 5 == 0 or n in rare]
+    labels = documents(spark, [(n, int(n in toxic)) for n in texts], LABELS)
+    model = train_toxicity_model(documents(spark, texts.items()), labels, settings)
+    asked = documents(spark, [*texts.items(), (300, "What a zorblat!"), (301, "You quibmuck.")])
+    results = dict(asked.select("doc_id", model.score("text")).collect())
+    assert sorted(n for n, result in results.items() if result.score > 0.7) == [*toxic, 300, 301]
+    assert [found.example_id for found in results[300].evidence] == [200, 201, 202]
+
+
+def test_recall_holds_in_every_language_with_few_labels(spark, sample_dir):
+    toxic = read_table(spark, sample_dir, "labels").where("toxic = 1")
+    languages = read_table(spark, sample_dir, "documents").select("doc_id", "lang")
+    rows = document_toxicity(spark, sample_dir).join(toxic, "doc_id").join(languages, "doc_id").collect()
+    for language in ("de", "en", "es", "fr"):
+        assert fmean(row.predicted for row in rows if row.lang == language) >= 0.8, language
+    assert fmean(row.predicted for row in rows if row.lang == "es" and row.held_out) == 1
+
+
 def test_the_model_keeps_to_its_bounds(training):
     docs, labels = training
     model = train_toxicity_model(docs, labels, ToxicitySettings(max_postings=30))
