@@ -1,14 +1,16 @@
 """Finding and redacting credentials.
 
 Three patterns catch the common shapes. Every other long token is judged by two character Markov models, one of random
-strings and one of ordinary identifiers: it is a secret if the first makes it far likelier than the second. Both are
-trained from labelled samples, and their tables have a fixed size, so scanning needs no shuffle.
+strings and one of ordinary identifiers: it is a secret if the first makes it far likelier than the second. Since the
+words of a URL or path would cancel a key among them, a token's parts and its likeliest stretches are judged as well.
+Both models are trained from labelled samples, and their tables have a fixed size, so scanning needs no shuffle.
 """
 
 import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.batches import flat_bytes, owners_of, strings, text_column, text_slices
+from lodgewatch.llm.batches import flat_bytes, offsets_of, owners_of, strings, text_column, text_slices
 from lodgewatch.llm.stages import bounded_sample, staged
 from lodgewatch.llm.words import BLOCK_CHARS
 
@@ -30,6 +32,8 @@ KINDS = (*PATTERNS, "random")
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 MIN_TOKEN_CHARS = 16
+# A shorter part beside a key cannot be told from a piece of that key.
+MIN_WORD_CHARS = 3
 DOCUMENTS_PER_TASK = 1000
 # A context's own counts outweigh those of the next shorter context once it has been seen this often.
 BACKOFF_COUNT = 20.0
@@ -51,6 +55,11 @@ CODE_WORDS = """
 """.split()
 
 _TOKEN = rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}}={{0,2}}"
+_SEPARATORS = "/_-"
+# The parts of a token that may be a key: those between any two separators, and the segments of a path.
+_PARTS = [re.compile(rf"[^={ends}]{{{MIN_TOKEN_CHARS},}}=*") for ends in (_SEPARATORS, "/")]
+_POSSIBLE_WORD = re.compile(rf"[^{_SEPARATORS}]{{{MIN_WORD_CHARS},}}")
+_WORD_SHAPE = re.compile(r"(?:[a-z]*(?:[A-Z][a-z]{2,})*|[A-Z]+|[0-9]+)=*")
 _WORD_OR_NUMBER = r"\b(?:[A-Za-z][a-z]{0,29}|[0-9]{1,20})\b"
 _SYMBOLS = len(ALPHABET) + 1
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -62,7 +71,8 @@ Span = tuple[str, int, int]
 class SecretModel:
     """For each character after two others, the log of how much likelier it is in a secret than in an identifier.
 
-    A token is a secret if these add up to `min_ratio`, and to `min_ratio_per_char` for each of its characters.
+    A token is a secret if these add up to `min_ratio`, and to `min_ratio_per_char` for each of its characters. If it
+    is none, the same is asked of its parts and stretches of at least MIN_TOKEN_CHARS characters.
     """
 
     log_ratios: np.ndarray
@@ -73,7 +83,7 @@ class SecretModel:
         """The secrets of the whole text as an array of (kind, start, end), by start and then in the order of KINDS.
 
         Positions count code points and the end is exclusive. Each pattern is matched leftmost, without overlaps of
-        its own, but spans of different kinds may overlap. The model adds no token that a pattern has touched. A null
+        its own, but spans of different kinds may overlap. The model judges all that no pattern has covered. A null
         or empty text has no spans. Each row is scanned on its own, so repeats and other columns do not matter.
         """
 
@@ -106,14 +116,44 @@ class SecretModel:
                 if len(match[group]) >= least:
                     found[row].append((kind, *match.span(group)))
 
-        touched = {row: _mask(len(texts[row]), spans) for row, spans in enumerate(found) if spans}
-        tokens = list(_matches(column, texts, _TOKEN))
-        for (row, token), ratio in zip(tokens, self.log_likelihood_ratios([token[0] for _, token in tokens])):
-            random = ratio >= max(self.min_ratio, self.min_ratio_per_char * len(token[0]))
-            if random and not (row in touched and touched[row][token.start() : token.end()].any()):
-                found[row].append(("random", *token.span()))
+        rest = [_blanked(text, spans) for text, spans in zip(texts, found)]
+        tokens = list(_matches(column, rest, _TOKEN))
+        for (row, token), keys in zip(tokens, self._keys([token[0] for _, token in tokens])):
+            found[row] += [("random", token.start() + start, token.start() + end) for start, end in keys]
         return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
+    def _keys(self, tokens: Sequence[str]) -> list[list[tuple[int, int]]]:
+        """Where the keys of each token start and end: all of it, or else its random parts and stretches."""
+        keys = [[(0, len(token))] if random else [] for token, random in zip(tokens, self._are_random(tokens))]
+        mixed = [(token, own) for token, own in zip(tokens, keys) if not own]
+        parts = [(part, own) for token, own in mixed for pattern in _PARTS for part in pattern.finditer(token)]
+        for (part, own), random in zip(parts, self._are_random([part[0] for part, _ in parts])):
+            if random:
+                own.append(part.span())
+        for (token, own), ratios in zip(mixed, self._character_ratios([token for token, _ in mixed])):
+            own += [_between_words(token, ratios, *stretch) for stretch in self._random_stretches(ratios)]
+        return list(map(_merged, keys))
+
+    def _are_random(self, tokens: Sequence[str]) -> list[bool]:
+        return list(map(self._is_random, self.log_likelihood_ratios(tokens), map(len, tokens)))
+
+    def _is_random(self, ratio: float, length: int) -> bool:
+        return length >= MIN_TOKEN_CHARS and ratio >= max(self.min_ratio, self.min_ratio_per_char * length)
+
+    def _character_ratios(self, tokens: Sequence[str]) -> Iterator[memoryview]:
+        """For each token, the log ratio of each character before its padding."""
+        blocks = (self.log_ratios[transitions] for _, transitions in _transitions(pa.array(tokens, pa.string())))
+        ratios = memoryview(np.concatenate([self.log_ratios[:0], *blocks]))
+        offsets = offsets_of([len(token.rstrip("=")) for token in tokens]).tolist()
+        return (ratios[start:stop] for start, stop in pairwise(offsets))
+
+    def _random_stretches(self, ratios: memoryview) -> Iterator[tuple[int, int]]:
+        """The likeliest stretches reach to a key's ends; those that pay for each character cannot be watered down."""
+        for toll in (0, self.min_ratio_per_char):
+            for start, end in _best_runs(ratios, toll, self.min_ratio):
+                if self._is_random(sum(ratios[start:end]), end - start):
+                    yield start, end
+
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
     """Learn from every row of `samples` (text, is_secret). Rows with a null are left out; repeats count each time.
@@ -221,11 +261,50 @@ def _matches(column: pa.Array, texts: Sequence[str], pattern: str) -> Iterator[t
             yield row, match
 
 
-def _mask(length: int, spans: Iterable[Span]) -> np.ndarray:
-    covered = np.zeros(length, bool)
-    for _, start, end in spans:
-        covered[start:end] = True
-    return covered
+def _best_runs(ratios: Iterable[float], toll: float, max_drop: float) -> Iterator[tuple[int, int]]:
+    """Each run of locally greatest sum, less `toll` a character. A fall of `max_drop` parts one run from the next."""
+    start = end = total = peak = 0
+    for position, ratio in enumerate(ratios, 1):
+        total += ratio - toll
+        if total > peak:
+            end, peak = position, total
+        elif total <= 0 or total <= peak - max_drop:
+            if peak:
+                yield start, end
+            start, total, peak = position, 0, 0
+    if peak:
+        yield start, end
+
+
+def _between_words(token: str, ratios: memoryview, start: int, end: int) -> tuple[int, int]:
+    """Move the ends of a stretch to the ordinary words next to it, since the ends of a key can score low by chance."""
+    first, last = max(start - MIN_TOKEN_CHARS, 0), min(end + MIN_TOKEN_CHARS, len(token))
+    for part in _POSSIBLE_WORD.finditer(token, first, last):
+        begin, stop = part.span()
+        beside = min(stop, end) - max(begin, start) < MIN_WORD_CHARS
+        if beside and _WORD_SHAPE.fullmatch(part[0]) and sum(ratios[begin:stop]) < 0:
+            if begin > start:
+                return first, begin - 1
+            first = stop + 1
+    return first, last
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _blanked(text: str, spans: Iterable[Span]) -> str:
+    parts, position = [], 0
+    for start, end in _merged(span[1:] for span in spans):
+        parts += [text[position:start], " " * (end - start)]
+        position = end
+    return "".join([*parts, text[position:]])
 
 
 def _replace(text: str, spans: Iterable[Span], placeholder: str) -> str:

@@ -28,6 +28,11 @@ def patterns_only(spark):
     return train_secret_model(documents(spark, [(None, True), ("word", None), ("word", False)], SAMPLES))
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir):
+    return train_secret_model(labelled_samples(read_table(spark, sample_dir, "documents")))
+
+
 def spans(spark, model, texts: list) -> list[list[tuple]]:
     rows = documents(spark, enumerate(texts)).select("doc_id", model.spans("text")).collect()
     return [list(map(tuple, found)) for _, found in sorted(rows)]
@@ -58,6 +63,35 @@ def test_the_model_tells_unseen_keys_from_unseen_names(spark, sample_dir):
     assert spans(spark, model, [f"token={keys[0]}"]) == [[("assign", 6, 6 + len(keys[0]))]]
 
 
+@pytest.mark.parametrize("symbols", ["", "+/", "-_"])
+def test_keys_inside_urls_and_paths_are_covered(spark, trained, symbols):
+    # The addresses and keys are made up for the test.
+    places = [
+        "https://hooks.example.com/services/{}",
+        "https://example.com/api/webhooks/incoming/{}",
+        "https://api.example.com/v1/accounts/{}/messages",
+        "/var/lib/application/session_{}_backup/config.json",
+        "https://example.com/projects/" + HEX + "/access/{}/download",
+        "defaultConnectionManager{}RequestHandlerFactory",
+    ]
+    draw = Random(3)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits + symbols, k=32)) for _ in range(200)]
+    found = iter(spans(spark, trained, [place.format(key) for place in places for key in keys]))
+    for place in places:
+        at = place.index("{}")
+        covered = [any(start <= at and at + 32 <= end for _, start, end in next(found)) for _ in keys]
+        assert sum(covered) >= 0.9 * len(keys), place
+
+
+def test_each_key_of_a_path_is_redacted_and_its_words_stay(spark, trained):
+    # The addresses and keys are made up for the test.
+    url = "https://api.example.com/v1/accounts/{}/application/connections/default/{}/messages"
+    plain = [url.format(name, name) for name in ORDINARY]
+    texts = [url.format("q7ZxK2vB9mWj4RfT8pLc3YhN6dGs1XzQ", "Jk5Vw0QzX8bN2gHy7TfM4cRp9LdK3xWq"), *plain]
+    rows = redact_secrets(documents(spark, enumerate(texts)), trained).collect()
+    assert [row.text for row in sorted(rows)] == [url.format("[SECRET]", "[SECRET]"), *plain]
+
+
 def test_the_labels_decide_what_is_secret(spark):
     model = train_secret_model(documents(spark, [("xyzxyzxyz", True), ("abcabcabc", False)] * 50, SAMPLES))
     assert spans(spark, model, ["xyz" * 6, "abc" * 6]) == [[("random", 0, 18)], []]
