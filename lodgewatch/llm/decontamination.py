@@ -6,12 +6,12 @@ Between sets of known sizes a containment threshold becomes a chance that two Mi
 partition gets the number of hash functions that reaches the recall wanted (after Zhu et al., "LSH Ensemble:
 Internet-Scale Domain Search", 2016). Each candidate is then verified on the exact shingles of the whole document.
 
-The items are indexed in shards of bounded size. Each shard is broadcast and costs one scan of the documents.
+The executors compute the items' shingles and MinHash keys. An index of bounded size is broadcast and costs one scan of
+the documents. A larger one is joined to the keys of the documents' windows, which costs two scans whatever its size.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -21,23 +21,29 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.batches import bounded_runs, offsets_of, ranges, run_offsets, strings, text_slices
+from lodgewatch.llm.batches import bounded_runs, list_array, offsets_of, ranges, run_offsets, strings, text_slices
 from lodgewatch.llm.hashing import HashSet, bands_for_recall, permutations, top_half
 from lodgewatch.llm.stages import staged
 from lodgewatch.llm.words import Hashes, WordHasher, distinct, shingles
-from lodgewatch.operators.combine import union_all
-from lodgewatch.operators.running import running_sum, with_preceding
 
 SHORTEST_WINDOW = 32
-# What an item's signature takes in the index, beside shingles of about the size of its text.
+# What an item's signature takes in the index, beside eight bytes for each of its shingles.
 SIGNATURE_BYTES = 1000
 VALUES_AT_ONCE = 1 << 20
 
 _HITS = "doc_id bigint, version bigint, item_id bigint, containment double"
+_SHINGLED = "item_id bigint, width bigint, window bigint, shingles array<bigint>"
+_WINDOW_KEYS = "doc_id bigint, version bigint, width bigint, window bigint, key bigint"
+
+# The number of hash functions for each partition's shingle width and window.
+_HashCounts = dict[tuple[int, int], int]
 
 
 class ContainmentSettings(NamedTuple):
-    """The share of an item's shingles that a document must hold, how surely that is found, and a shard's size."""
+    """The share of an item's shingles that a document must hold, and how surely that is found.
+
+    `shard_bytes` is the size of the largest index that is broadcast.
+    """
 
     threshold: float = 0.8
     width: int = 5
@@ -98,50 +104,130 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _hits(docs: DataFrame, items: DataFrame, settings: ContainmentSettings) -> DataFrame:
     spark = docs.sparkSession
     texts = _keyed(docs).select("key.*", "row.text")
-    found = [spark.createDataFrame([], _HITS).limit(0)]
-    for shard in _shards(items, settings.shard_bytes):
-        index = spark.sparkContext.broadcast(cloudpickle.dumps(_partitions(shard, settings)))
-        search = partial(_search, index=index, threshold=settings.threshold)
-        found.append(staged(texts.mapInArrow(search, _HITS), "hits"))
-        index.destroy()
-    return union_all(found)
+    items = items.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
+    shingled = items.mapInArrow(partial(_shingle_items, full_width=settings.width), _SHINGLED)
+    shingled = staged(shingled.withColumn("item", F.monotonically_increasing_id()), "benchmark")
 
+    size = F.size("shingles").cast("bigint")
+    classes = shingled.groupBy("width", "window").agg(F.min(size), F.sum(8 * size + SIGNATURE_BYTES)).collect()
+    hash_counts = {(width, window): _hash_count(smallest, window, settings) for width, window, smallest, _ in classes}
+    sign = partial(_sign_items, hash_counts=hash_counts)
+    signed = shingled.mapInArrow(sign, f"{_SHINGLED}, item bigint, keys array<bigint>")
+    if sum(index_bytes for *_, index_bytes in classes) > settings.shard_bytes:
+        return _joined_hits(texts, staged(signed, "benchmark-keys"), hash_counts, settings)
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The items in tables that pass `shard_bytes` by one item at most, fetched one at a time."""
-    items = items.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
-    weight = running_sum(F.octet_length("text").cast("bigint") + SIGNATURE_BYTES)
-    weighed = with_preceding(items, [], ["item_id", F.xxhash64("text")], {"before": weight})
-    numbered = staged(weighed.selectExpr("item_id", "text", f"before DIV {shard_bytes} AS shard"), "benchmark")
-    for (shard,) in numbered.select("shard").distinct().collect():
-        yield numbered.where(F.col("shard") == shard).toArrow()
-
-
-def _partitions(items: pa.Table, settings: ContainmentSettings) -> list[_Partition]:
-    words = WordHasher().words(strings(items["text"].combine_chunks()))
-    widths = np.minimum(np.diff(words.offsets), settings.width)
-    members: dict[tuple[int, int], dict[int, np.ndarray]] = defaultdict(dict)
-    for width in distinct(widths[widths > 0]).tolist():
-        every_item = shingles(words, width).split()
-        for item in np.flatnonzero(widths == width).tolist():
-            own = distinct(every_item[item])
-            window = max(SHORTEST_WINDOW, 2 << (len(own) - 1).bit_length())
-            members[width, window][item] = own
-    ids = items["item_id"].combine_chunks()
-    return [_partition(*key, ids.take(list(sets)), list(sets.values()), settings) for key, sets in members.items()]
-
-
-def _partition(
-    width: int, window: int, ids: pa.Array, sets: Sequence[np.ndarray], settings: ContainmentSettings
-) -> _Partition:
+    index = spark.sparkContext.broadcast(cloudpickle.dumps(list(_partitions(signed.toArrow(), hash_counts))))
+    found = staged(texts.mapInArrow(partial(_search, index=index, threshold=settings.threshold), _HITS), "hits")
+    index.destroy()
+    return found
+
+
+def _shingle_items(batches: Iterable[pa.RecordBatch], full_width: int) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher()
+    for batch in text_slices(batches):
+        words = hasher.words(strings(batch["text"]))
+        widths = np.minimum(np.diff(words.offsets), full_width)
+        for width in distinct(widths[widths > 0]).tolist():
+            every_item, members = shingles(words, width).split(), np.flatnonzero(widths == width)
+            sets = [distinct(every_item[item]) for item in members]
+            windows = [max(SHORTEST_WINDOW, 2 << (len(own) - 1).bit_length()) for own in sets]
+            lists = list_array(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+            ids = batch["item_id"].take(members)
+            yield pa.record_batch({"item_id": ids, "width": widths[members], "window": windows, "shingles": lists})
+
+
+def _hash_count(smallest: int, window: int, settings: ContainmentSettings) -> int:
     """A shared shingle is the least of both its item and its window with a chance of 1 / (size + window) or more."""
-    smallest = min(map(len, sets))
-    hash_count = bands_for_recall(math.ceil(settings.threshold * smallest) / (smallest + window), 1, settings.recall)
-    item_shingles = Hashes(np.concatenate(sets), offsets_of(list(map(len, sets))))
-    keys = np.concatenate(list(_minhash_keys(item_shingles.values, item_shingles.offsets[:-1], hash_count)))
-    order = np.argsort(keys)
-    key_items = (order % len(sets)).astype(np.int32)
-    return _Partition(width, window, hash_count, HashSet.of(keys[order]), key_items, ids, item_shingles)
+    return bands_for_recall(math.ceil(settings.threshold * smallest) / (smallest + window), 1, settings.recall)
+
+
+def _sign_items(batches: Iterable[pa.RecordBatch], hash_counts: _HashCounts) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for (width, window), hash_count in hash_counts.items():
+            if len(members := _members(batch, width, window)):
+                own = _hashes(members["shingles"])
+                keys = np.column_stack(list(_minhash_keys(own.values, own.offsets[:-1], hash_count)))
+                yield members.append_column("keys", list_array(hash_count * np.arange(len(keys) + 1), keys.ravel()))
+
+
+def _members(items: pa.RecordBatch | pa.Table, width: int, window: int) -> pa.RecordBatch | pa.Table:
+    return items.filter(pa.array((items["width"].to_numpy() == width) & (items["window"].to_numpy() == window)))
+
+
+def _hashes(lists: pa.Array) -> Hashes:
+    return Hashes(lists.flatten().to_numpy().view(np.uint64), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+
+
+def _partitions(signed: pa.Table, hash_counts: _HashCounts) -> Iterator[_Partition]:
+    for (width, window), hash_count in hash_counts.items():
+        members = _members(signed, width, window)
+        ids, sets, signatures = (members[name].combine_chunks() for name in ("item_id", "shingles", "keys"))
+        keys = signatures.flatten().to_numpy()
+        order = np.argsort(keys)
+        key_items = (order // hash_count).astype(np.int32)
+        yield _Partition(width, window, hash_count, HashSet.of(keys[order]), key_items, ids, _hashes(sets))
+
+
+def _joined_hits(
+    texts: DataFrame, signed: DataFrame, hash_counts: _HashCounts, settings: ContainmentSettings
+) -> DataFrame:
+    """A text is sent once, however many candidates it has, and they follow it through the task that verifies them."""
+    item_keys = signed.select("item", "width", "window", F.explode("keys").alias("key"))
+    present = texts.sparkSession.sparkContext.broadcast(_key_bits(item_keys, settings.shard_bytes))
+    window_keys = texts.mapInArrow(partial(_window_keys, hash_counts=hash_counts, present=present), _WINDOW_KEYS)
+    pairs = window_keys.join(item_keys.hint("merge"), ["width", "window", "key"]).select("doc_id", "version", "item")
+    pairs = staged(pairs.distinct(), "candidates")
+    present.destroy()
+
+    asked = pairs.join(signed.hint("merge"), "item").select("doc_id", "version", "item_id", "width", "shingles")
+    rows = texts.join(pairs.hint("merge"), "version", "left_semi").unionByName(asked, allowMissingColumns=True)
+    rows = rows.repartition("doc_id", "version").sortWithinPartitions("doc_id", "version", F.asc_nulls_first("width"))
+    return staged(rows.mapInArrow(partial(_verify, threshold=settings.threshold), _HITS), "hits")
+
+
+def _key_bits(item_keys: DataFrame, max_bytes: int) -> np.ndarray:
+    """A table of bits, set for each item's keys. It keeps most keys that no item has out of the shuffle."""
+    words = np.zeros(1 + max_bytes // 32, np.int64)
+    slots = item_keys.select((F.col("key") % (64 * len(words))).alias("slot"))
+    bits = slots.selectExpr("slot DIV 64 AS word", "shiftleft(1L, int(slot % 64)) AS bit")
+    used = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    words[used["word"].to_numpy()] = used["bits"].to_numpy()
+    return words
+
+
+def _window_keys(
+    batches: Iterable[pa.RecordBatch], hash_counts: _HashCounts, present: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    hasher, bits = WordHasher(), present.value
+    for batch in text_slices(batches):
+        words = hasher.words(strings(batch["text"]))
+        by_width = {width: shingles(words, width) for width in {width for width, _ in hash_counts}}
+        for (width, window), hash_count in hash_counts.items():
+            rows, starts = _windows(by_width[width], window)
+            for keys in _minhash_keys(by_width[width].values, starts, hash_count):
+                word, bit = np.divmod(keys % (64 * len(bits)), 64)
+                if len(likely := np.flatnonzero((bits[word] >> bit) & 1)):
+                    owners = {name: batch[name].take(rows[likely]) for name in ("doc_id", "version")}
+                    sizes = {"width": np.full(len(likely), width), "window": np.full(len(likely), window)}
+                    yield pa.record_batch(owners | sizes | {"key": keys[likely]})
+
+
+def _verify(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The hits among rows that each hold either a text, or an item to look for in the last text before it."""
+    hasher, words, held = WordHasher(), None, {}
+    for batch in text_slices(batches):
+        shares = np.full(len(batch), np.nan)
+        rows = zip(strings(batch["text"]), batch["width"].to_pylist(), _hashes(batch["shingles"]).split())
+        for row, (text, width, asked) in enumerate(rows):
+            if width is None:
+                words, held = hasher.words([text]), {}
+                continue
+            if width not in held:
+                held[width] = np.sort(shingles(words, width).values)
+            shares[row] = _among(held[width], asked).mean()
+        if len(hit := np.flatnonzero(shares >= threshold)):
+            found = batch.select(["doc_id", "version", "item_id"]).take(hit)
+            yield found.append_column("containment", pa.array(shares[hit]))
 
 
 def _minhash_keys(hashes: np.ndarray, starts: np.ndarray, hash_count: int) -> Iterator[np.ndarray]:
@@ -165,11 +251,16 @@ def _search(batches: Iterable[pa.RecordBatch], index: Broadcast, threshold: floa
                 yield found.append_column("containment", pa.array(shares[hit]))
 
 
+def _windows(texts: Hashes, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of the texts, the text that it lies in and its first shingle."""
+    per_text = -(-np.diff(texts.offsets) // window)
+    rows = np.repeat(np.arange(len(per_text)), per_text)
+    return rows, texts.offsets[rows] + window * ranges(np.zeros_like(per_text), per_text)
+
+
 def _candidates(texts: Hashes, partition: _Partition) -> tuple[np.ndarray, np.ndarray]:
     """The different pairs of a text and an item, by text, where a window and the item share a MinHash value."""
-    per_text = -(-np.diff(texts.offsets) // partition.window)
-    rows = np.repeat(np.arange(len(per_text)), per_text)
-    starts = texts.offsets[rows] + partition.window * ranges(np.zeros_like(per_text), per_text)
+    rows, starts = _windows(texts, partition.window)
     pairs = np.empty(0, np.int64)
     for keys in _minhash_keys(texts.values, starts, partition.hash_count):
         window, first, count = partition.keys.find(keys)
@@ -187,6 +278,9 @@ def _containments(texts: Hashes, rows: np.ndarray, item_shingles: Hashes, items:
         first = item_shingles.offsets[items[start:stop]]
         sizes = item_shingles.offsets[items[start:stop] + 1] - first
         asked = item_shingles.values[ranges(first, sizes)]
-        found = held.take(np.searchsorted(held, asked), mode="clip") == asked
-        shares[start:stop] = np.add.reduceat(found, offsets_of(sizes)[:-1]) / sizes
+        shares[start:stop] = np.add.reduceat(_among(held, asked), offsets_of(sizes)[:-1]) / sizes
     return shares
+
+
+def _among(held: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    return held.take(np.searchsorted(held, asked), mode="clip") == asked

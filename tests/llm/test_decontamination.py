@@ -46,6 +46,23 @@ def test_odd_rows(spark):
     assert_same_rows(drop_contaminated(docs, items).collect(), documents(spark, clean).collect())
 
 
+def test_a_large_benchmark_costs_two_scans_and_gives_the_same_hits(spark):
+    items = [(n, prose(f"item {n}", 30)) for n in range(12)] + [(None, "red fox"), (20, None), (21, "?")]
+    texts = [(n, f"{prose(n, 90)} {text}") for n, text in items[:6]]
+    texts += [texts[0], (0, "calm"), (None, f"A red fox {items[7][1]}"), (None, None), (8, "")]
+    docs, rows_read = documents(spark, texts), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    settings = ContainmentSettings(shard_bytes=3000)
+    found = find_items(docs.mapInArrow(counted, docs.schema), documents(spark, items * 2, ITEMS), settings)
+    assert_same_rows(found.collect(), [*((n, n, 1.0) for n in range(6)), (None, 7, 1.0), (None, None, 1.0)])
+    assert rows_read.value / len(texts) == 2
+
+
 def test_tables_without_rows_or_words(spark):
     assert drop_contaminated(documents(spark, [(1, "text")]), documents(spark, [], ITEMS)).count() == 1
     assert drop_contaminated(documents(spark, [(1, None)]), documents(spark, [(1, "text")], ITEMS)).count() == 1
