@@ -28,8 +28,9 @@ from lodgewatch.llm.batches import (
 )
 from lodgewatch.llm.passages import whole_passages
 from lodgewatch.llm.segments import repeatable_segments
-from lodgewatch.llm.stages import staged
+from lodgewatch.llm.stages import staged, staged_result
 from lodgewatch.llm.suffix_array import enhanced_suffix_array, maximal_repeat_groups
+from lodgewatch.operators.combine import union_all
 
 MIN_LENGTH = 50
 # An anchor with more segments than this has its copies merged before they are dealt out. One with more different
@@ -58,7 +59,7 @@ def maximal_repeats(
     count. See `remove_repeats` for odd rows.
     """
     texts = _texts(docs)
-    pieces = _pieces(texts, min_length, segments_per_anchor)
+    pieces = _pieces(union_all(repeatable_segments(texts, min_length)), min_length, segments_per_anchor)
     found = pieces.join(staged(_members(pieces, min_length), "repeats"), ["bucket", "piece_key"])
     seeds = found.select(
         F.xxhash64(F.substring("piece", F.col("offset") + 1, F.col("length"))).alias("seed"),
@@ -85,16 +86,29 @@ def remove_repeats(
     all others. Other columns are ignored, and a table without rows gives none.
     """
     texts = _texts(docs)
-    pieces = _pieces(texts, min_length, segments_per_anchor)
+    spark = docs.sparkSession
+
+    def all_spans() -> DataFrame:
+        parts = repeatable_segments(texts, min_length)
+        steps = (partial(_later_spans, segments, min_length, segments_per_anchor) for segments in parts)
+        return union_all(staged_result(spark, step, "part-spans") for step in steps)
+
+    by_text = staged_result(spark, all_spans, "spans").groupBy("standing", "row")
+    spans = by_text.agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    marked = texts.join(spans.hint("merge"), ["standing", "row"], "left")
+    return marked.select("doc_id", "text", "spans").mapInArrow(_cut, _CLEANED)
+
+
+def _later_spans(segments: DataFrame, min_length: int, segments_per_anchor: int) -> DataFrame:
+    """Per text, the `spans` of these segments that an older text holds too, each as start and length in one integer."""
+    pieces = _pieces(segments, min_length, segments_per_anchor)
     # Part of a piece matters only if it is older than the piece, since later copies of the piece go as a whole.
     deciding = _members(pieces, min_length).where("whole OR first_doc < piece_first_doc")
     deciding = staged(deciding.select("bucket", "piece_key", "offset", "length", "first_doc"), "repeats")
 
     later = pieces.join(deciding, ["bucket", "piece_key"]).where("standing > first_doc")
     span = F.shiftleft((F.col("start") + F.col("offset")).cast("bigint"), 32) + F.col("length")
-    spans = staged(later.groupBy("standing", "row").agg(F.collect_set(span).alias("spans")), "spans")
-    marked = texts.join(spans.hint("merge"), ["standing", "row"], "left")
-    return marked.select("doc_id", "text", "spans").mapInArrow(_cut, _CLEANED)
+    return later.groupBy("standing", "row").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -103,9 +117,9 @@ def _texts(docs: DataFrame) -> DataFrame:
     return texts.withColumns({"row": F.xxhash64("doc_id", "text"), "standing": F.coalesce("doc_id", F.lit(_LAST_ID))})
 
 
-def _pieces(texts: DataFrame, min_length: int, segments_per_anchor: int) -> DataFrame:
+def _pieces(segments: DataFrame, min_length: int, segments_per_anchor: int) -> DataFrame:
     """Each occurrence of a `piece` with its `bucket`: a segment by its anchor, or one window of a crowded anchor."""
-    segments = repeatable_segments(texts, min_length)
+    segments = staged(segments, "segments")
     anchors = segments.groupBy("anchor").agg(
         F.count("*").alias("segments"), F.count_distinct(F.hash("segment")).alias("variants")
     )

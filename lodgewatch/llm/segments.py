@@ -4,10 +4,13 @@ The anchor of a window is its substring of a fixed length with the least hash, s
 (Roberts et al., "Reducing Storage Requirements for Biological Sequence Comparison", 2004). Neighbouring windows
 mostly share their anchor, and together they form a segment. Every window lies in exactly one segment.
 
-A segment whose anchor occurs nowhere else holds no repeat. Hashes of the anchors are therefore shuffled first, and
-only the segments that may repeat are cut out of the texts.
+The core of a window is its anchor, widened on the side where the window has more room, so equal windows have equal
+cores too. A segment whose one or two cores occur nowhere else holds no repeat. Hashes of the cores are therefore
+shuffled first, and only the segments that may repeat are cut out of the texts. Anchors are too short for that test:
+the larger the corpus, the more of them recur by chance.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -16,14 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgewatch.llm.batches import binary_array, flat_bytes, run_offsets, text_slices
+from lodgewatch.llm.batches import binary_array, flat_bytes, list_array, offsets_of, run_offsets, text_slices
 from lodgewatch.llm.hashing import GOLDEN, mix, top_half
-from lodgewatch.llm.stages import staged, task_count
+from lodgewatch.llm.stages import staged, staged_result, task_count
+from lodgewatch.operators.ranking import drop_copies
 
-# One task compares the anchor hashes of this much text, which are about a sixteenth as many.
+# One task compares the core hashes of this much text, which are about a tenth as many.
 BUCKET_BYTES = 16 << 20
 PACKET_SLICE_BYTES = 4 << 20
 
+# A part's segments take at most this share of the bytes of all texts, unless that makes it too small to be worth a job.
+PART_SHARE = 0.6
+MIN_PART_BYTES = 256 << 20
+
+_PACKETS = "bucket bigint, slice bigint, directory binary, cores binary, places binary"
 _BLOCK_BYTES = 1 << 15
 _POSITION_MASK = np.uint64((1 << 17) - 1)
 _HAS_PARTNER = 0
@@ -34,19 +43,21 @@ def anchor_length(window: int) -> int:
     return max(1, 2 * window // 5)
 
 
-def repeatable_segments(texts: DataFrame, window: int) -> DataFrame:
-    """The doc_id, row, start and anchor of each `segment` of `texts` (doc_id, row, text as bytes) that may repeat."""
+def repeatable_segments(texts: DataFrame, window: int) -> list[DataFrame]:
+    """The doc_id, row, start and anchor of each `segment` of `texts` (doc_id, row, text as bytes) that may repeat.
+
+    Segments overlap, so together they can be several times as large as the texts. They come in parts that share no
+    anchor and are cut out only when read, for the caller to work through one at a time.
+    """
     if not 1 <= window < _BLOCK_BYTES:
         raise ValueError(f"The window must have 1 to {_BLOCK_BYTES - 1} bytes.")
     total_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
     buckets = max(task_count(texts.sparkSession), -(-total_bytes // BUCKET_BYTES))
-    packets = texts.select("row", "text").mapInArrow(
-        partial(_packets, window=window, buckets=buckets), "bucket bigint, anchors binary, rows binary, places binary"
-    )
-    partnered = packets.groupBy("bucket").applyInArrow(_with_partner, "row bigint, place bigint")
-    wanted = partnered.groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    marked = staged_result(texts.sparkSession, partial(_with_places, texts, window, buckets), "marked-texts")
+    segment_bytes = 2 * window * marked.agg(F.zeroifnull(F.sum(F.size("places")))).first()[0]
+    parts = max(1, math.ceil(segment_bytes / max(PART_SHARE * total_bytes, MIN_PART_BYTES)))
 
-    places = texts.join(staged(wanted, "places").hint("merge"), "row").withColumn("place", F.explode("places"))
+    places = marked.withColumn("place", F.explode("places"))
     start, windows, anchor_offset = _bits("place", 32, 31), _bits("place", 16, 16), _bits("place", 0, 16)
     segments = places.select(
         "doc_id",
@@ -55,64 +66,125 @@ def repeatable_segments(texts: DataFrame, window: int) -> DataFrame:
         F.xxhash64(F.substring("text", start + anchor_offset + 1, anchor_length(window))).alias("anchor"),
         F.substring("text", start + 1, windows + (window - 1)).alias("segment"),
     )
-    return staged(segments.where(F.length("segment") >= window), "segments")
+    return [segments.where(f"pmod(anchor, {parts}) = {part} AND length(segment) >= {window}") for part in range(parts)]
+
+
+def _with_places(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """The texts that have segments which may repeat, with the `places` of those."""
+    packets = texts.select("row", "text").mapInArrow(partial(_packets, window=window, buckets=buckets), _PACKETS)
+    partnered = packets.groupBy("bucket").applyInArrow(
+        lambda group: _with_partner(group, window), "slice bigint, directory binary, places binary"
+    )
+    wanted = partnered.groupBy("slice").applyInArrow(
+        lambda group: _places_by_text(group, window), "row bigint, places array<bigint>"
+    )
+    return texts.join(drop_copies(staged(wanted, "places"), "row").hint("merge"), "row")
 
 
 def _bits(column: str, lowest: int, count: int) -> Column:
     return F.shiftright(column, lowest).bitwiseAND((1 << count) - 1).cast("int")
 
 
+def _place_type(window: int) -> np.dtype:
+    """A segment's start in its slice, its number of windows and its anchor's offset, in as few bytes as will do."""
+    small = np.min_scalar_type(window)
+    return np.dtype([("start", np.uint32), ("windows", small), ("anchor_offset", small)])
+
+
 def _packets(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per slice and bucket, with the anchor hash, text and place of each of its segments.
+    """One row per slice and bucket, with the hash of each of its cores and the place of that core's segment.
 
-    Of equal anchors in a slice only two go to their own bucket. The others are known to have a partner and are spread
-    over all buckets, so that a passage in every document does not crowd one.
+    Of equal cores in a slice only two go to their own bucket. The others are known to have a partner and are spread
+    over all buckets, so that a passage in every document does not crowd one. A slice's first packet also carries its
+    `directory`: the `row` of each text, and then where each starts.
     """
     for batch in text_slices(batches, PACKET_SLICE_BYTES):
-        hashes, text, places = _segments(*flat_bytes(batch["text"]), window)
-        bucket, anchors = top_half(hashes) % buckets, hashes.astype(np.uint32)
+        data, offsets = flat_bytes(batch["text"])
+        first, stop, anchor = _segments(data, offsets, window)
+        if not len(first):
+            continue
+        hashes, segment = _cores(data, first, stop, anchor, window)
+        bucket, cores = top_half(hashes) % buckets, hashes.astype(np.uint32)
         by_hash = np.argsort(hashes)
         surplus = by_hash[2:][hashes[by_hash[2:]] == hashes[by_hash[:-2]]]
-        bucket[surplus], anchors[surplus] = surplus % buckets, _HAS_PARTNER
+        bucket[surplus], cores[surplus] = surplus % buckets, _HAS_PARTNER
 
-        order = np.argsort((bucket.astype(np.int64) << 32) | np.arange(len(bucket)))
+        order = np.sort((bucket.astype(np.int64) << 32) | np.arange(len(bucket))) & 0xFFFFFFFF
         runs = run_offsets(bucket[order])
-        fields = {"anchors": anchors, "rows": batch["row"].to_numpy()[text], "places": places}
-        packed = {name: binary_array(runs * values.itemsize, values[order]) for name, values in fields.items()}
-        yield pa.record_batch({"bucket": bucket[order[runs[:-1]]].astype(np.int64), **packed})
-
-
-def _with_partner(packets: pa.Table) -> pa.Table:
-    anchors, rows, places = (flat_bytes(packets[name].combine_chunks())[0] for name in ("anchors", "rows", "places"))
-    anchors = anchors.view(np.uint32)
-    order = np.argsort(anchors)
-    equal = np.flatnonzero(anchors[order[1:]] == anchors[order[:-1]])
-    kept = anchors == _HAS_PARTNER
+        places = np.rec.fromarrays([first, stop - first, anchor - first], _place_type(window))
+        directory = np.concatenate([batch["row"].to_numpy(), offsets[:-1]])
+        name = mix(directory.view(np.uint64) + np.arange(len(directory), dtype=np.uint64) * GOLDEN).view(np.int64).sum()
+        yield pa.record_batch(
+            {
+                "bucket": bucket[order[runs[:-1]]].astype(np.int64),
+                "slice": np.full(len(runs) - 1, name),
+                "directory": pa.array([directory.tobytes()] + [None] * (len(runs) - 2)),
+                "cores": binary_array(runs * cores.itemsize, cores[order]),
+                "places": binary_array(runs * places.itemsize, places.take(segment[order]).view(np.uint8)),
+            }
+        )
+
+
+def _with_partner(packets: pa.Table, window: int) -> pa.Table:
+    """The packets of a bucket, with only the places whose core occurs again."""
+    (cores, offsets), (places, _) = (flat_bytes(packets[name].combine_chunks()) for name in ("cores", "places"))
+    cores, places = cores.view(np.uint32), places.view(_place_type(window))
+    order = np.argsort(cores)
+    equal = np.flatnonzero(cores[order[1:]] == cores[order[:-1]])
+    kept = cores == _HAS_PARTNER
     kept[order[equal]] = kept[order[equal + 1]] = True
-    return pa.table({"row": rows.view(np.int64)[kept], "place": places.view(np.int64)[kept]})
+    offsets = offsets_of(kept)[offsets // cores.itemsize] * places.itemsize
+    partnered = binary_array(offsets, places.compress(kept).view(np.uint8))
+    return packets.select(["slice", "directory"]).append_column("places", partnered)
+
+
+def _places_by_text(packets: pa.Table, window: int) -> pa.Table:
+    """Per text of a slice: the start, number of windows and anchor offset of each of its segments as one integer."""
+    rows, offsets = np.frombuffer(packets["directory"].drop_null()[0].as_py(), np.int64).reshape(2, -1)
+    places = flat_bytes(packets["places"].combine_chunks())[0].view(_place_type(window))
+    start, windows, anchor_offset = (places[name].astype(np.int64) for name in places.dtype.names)
+    packed = np.sort((start << 32) | (windows << 16) | anchor_offset)
+    packed = packed[run_offsets(packed)[:-1]]
+    text = np.searchsorted(offsets, packed >> 32, "right") - 1
+    runs = run_offsets(text)
+    return pa.table({"row": rows[text[runs[:-1]]], "places": list_array(runs, packed - (offsets[text] << 32))})
+
+
+def _cores(
+    data: np.ndarray, first: np.ndarray, stop: np.ndarray, anchor: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and segment of each core. A window's anchor is widened to the left if there is room, else the right."""
+    margin = (window - anchor_length(window)) // 2
+    length = anchor_length(window) + margin
+    leftward, rightward = np.flatnonzero(anchor - first >= margin), np.flatnonzero(anchor - (stop - 1) < margin)
+    starts = np.concatenate([anchor[leftward] - margin, anchor[rightward]])
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 7)), strides=1)
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, length - 8, 8), max(length - 8, 0)):
+        hashes = mix(hashes ^ (eights[starts + offset] << np.uint64(8 * max(8 - length, 0))))
+    return hashes, np.concatenate([leftward, rightward])
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per segment: its anchor's hash, its text, and its start, number of windows and anchor offset as one integer."""
+    """Per segment, as positions in `data`: its first window, the one after its last, and its anchor."""
     windows = max(len(data) - window + 1, 0)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for start in range(0, windows, _BLOCK_BYTES):
-        first, anchor, hashes = _anchor_runs(data[start : start + _BLOCK_BYTES + window - 1], window)
-        found.append((first + start, anchor + start, hashes))
-    first, anchor, hashes = map(np.concatenate, zip(*found))
+        first, anchor = _anchor_runs(data[start : start + _BLOCK_BYTES + window - 1], window)
+        found.append((first + start, anchor + start))
+    first, anchor = map(np.concatenate, zip(*found))
     new = run_offsets(anchor)[:-1]
-    first, anchor, hashes = first[new], anchor[new], hashes[new]
+    first, anchor = first[new], anchor[new]
 
     text = np.searchsorted(offsets, anchor, "right") - 1
     stop = np.minimum(np.append(first, windows)[1:], offsets[text + 1] - window + 1)
     first = np.maximum(first, offsets[text])
-    places = ((first - offsets[text]) << 32) | ((stop - first) << 16) | (anchor - first)
     inside = stop > first
-    return mix(hashes[inside]), text[inside], places[inside]
+    return first[inside], stop[inside], anchor[inside]
 
 
-def _anchor_runs(block: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per run of windows that share their anchor: the first window, the anchor's position and its hash."""
+def _anchor_runs(block: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per run of windows that share their anchor: the first window and the anchor's position."""
     length = anchor_length(window)
     eights = np.ndarray(len(block), "<u8", np.pad(block, (0, 7)), strides=1) << np.uint64(8 * max(8 - length, 0))
     hashes = np.zeros(len(block) - length + 1, np.uint64)
@@ -126,5 +198,4 @@ def _anchor_runs(block: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
         step = min(reach, choices - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     first = run_offsets(least)[:-1]
-    anchor = (least[first] & _POSITION_MASK).astype(np.int64)
-    return first, anchor, hashes[anchor]
+    return first, (least[first] & _POSITION_MASK).astype(np.int64)

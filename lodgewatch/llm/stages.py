@@ -1,13 +1,13 @@
 """Tables between the steps of a long job, and samples to train on."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.ranking import first_per_group
-from lodgewatch.scratch import materialize
+from lodgewatch.scratch import materialize, materialize_result
 
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -26,6 +26,12 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label, {"compression": "zstd"})
 
 
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `staged`, for a result of several steps. The tables that `compute` stages on the way are freed too."""
+    with _settings(spark, _WHILE_STAGING):
+        return materialize_result(spark, compute, label, {"compression": "zstd"})
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, prefer: Sequence[Column | str] = ()) -> DataFrame:
     """One row, the first by `prefer`, for each of at most `size` values of `key`, drawn by their hash.
 

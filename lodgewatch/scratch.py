@@ -7,7 +7,7 @@ that folder is ever removed; the folder itself goes when the application ends.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -51,6 +51,17 @@ def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None =
     return spark.read.schema(rows.schema).parquet(store(rows, label, options))
 
 
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], label: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store what `compute` returns, and then remove the tables that it materialized on the way."""
+    path = _new_table(spark, label)
+    with short_lived_tables(spark):
+        rows = compute()
+        rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_parts(rows: DataFrame, column: str) -> list[DataFrame]:
     """Store `rows` in one pass as a table per value of an integer column, and return these in order of that value."""
     spark, schema = rows.sparkSession, rows.drop(column).schema

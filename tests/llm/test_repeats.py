@@ -11,6 +11,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lodgewatch import scratch
+from lodgewatch.llm import segments
 from lodgewatch.llm.batches import flat_bytes
 from lodgewatch.llm.jobs import documents_without_repeats
 from lodgewatch.llm.repeats import maximal_repeats, remove_repeats
@@ -92,6 +94,22 @@ def test_nothing_to_compare(spark, rows):
     assert_removal(spark, rows, 50)
 
 
+def test_phrases_of_half_a_window_make_no_candidates(spark):
+    draw = Random(2)
+    phrases = [draw.randbytes(25) for _ in range(20)]
+    rows = [(n, n, b"".join(draw.randbytes(20) + phrase for phrase in phrases)) for n in range(10)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, row bigint, text binary")
+    assert [part.count() for part in segments.repeatable_segments(texts, 50)] == [0]
+
+
+def test_removal_in_parts_is_exact_and_keeps_only_the_spans_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MIN_PART_BYTES", 50_000)
+    session, usual = spark.newSession(), scratch.shared_root(spark)
+    monkeypatch.setattr(scratch, "shared_root", lambda asking: str(tmp_path) if asking is session else usual)
+    assert_removal(session, [(n, f"{prose(n % 4, 100)} {prose(-n, 10)}") for n in range(20)], 50)
+    assert [path.name.rpartition("-")[0] for path in tmp_path.glob("*/*")] == ["spans"]
+
+
 def test_a_group_lists_all_occurrences_and_not_only_neighbours(spark):
     passage = prose("shared", 30)[:50]
     rows = [(number, f"{'<' * number}{number}{passage}{number}") for number in range(1, 8)]
