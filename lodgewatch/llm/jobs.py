@@ -80,7 +80,8 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: how many each pattern found, a digest of those, and all spans with the model's."""
     docs = read_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", train_secret_model(labelled_samples(docs)).spans("text").alias("found"))
+    model = train_secret_model(labelled_samples(docs))
+    found = docs.select("doc_id", model.spans("text", whole_matches=True).alias("found"))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("found", lambda span: span.kind.isin(*kinds))

@@ -79,16 +79,18 @@ class SecretModel:
     min_ratio: float = 15.0
     min_ratio_per_char: float = 0.6
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, whole_matches: bool = False) -> Column:
         """The secrets of the whole text as an array of (kind, start, end), by start and then in the order of KINDS.
 
         Positions count code points and the end is exclusive. Each pattern is matched leftmost, without overlaps of
         its own, but spans of different kinds may overlap. The model judges all that no pattern has covered. A null
         or empty text has no spans. Each row is scanned on its own, so repeats and other columns do not matter.
+
+        The span of an assignment is its value, or with `whole_matches` all from the name to the end of the value.
         """
 
         def find(texts: pa.Array) -> pa.Array:
-            return pa.array(self._find(texts), pa.list_(_SPAN))
+            return pa.array(self._find(texts, whole_matches), pa.list_(_SPAN))
 
         return text_column(text, lambda: find, "array<struct<kind: string, start: bigint, end: bigint>>")
 
@@ -108,15 +110,17 @@ class SecretModel:
             ratios += np.bincount(owners, self.log_ratios[transitions], len(tokens))
         return ratios
 
-    def _find(self, column: pa.Array) -> list[list[Span]]:
+    def _find(self, column: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         texts = strings(column)
         found: list[list[Span]] = [[] for _ in texts]
+        secrets: list[list[Span]] = [[] for _ in texts]
         for kind, (pattern, group, least) in PATTERNS.items():
             for row, match in _matches(column, texts, pattern):
                 if len(match[group]) >= least:
-                    found[row].append((kind, *match.span(group)))
+                    secrets[row].append((kind, *match.span(group)))
+                    found[row].append((kind, *match.span(0 if whole_matches else group)))
 
-        rest = [_blanked(text, spans) for text, spans in zip(texts, found)]
+        rest = [_blanked(text, spans) for text, spans in zip(texts, secrets)]
         tokens = list(_matches(column, rest, _TOKEN))
         for (row, token), keys in zip(tokens, self._keys([token[0] for _, token in tokens])):
             found[row] += [("random", token.start() + start, token.start() + end) for start, end in keys]

@@ -53,6 +53,15 @@ def test_patterns_worked_out_by_hand(spark, patterns_only):
     assert spans(spark, patterns_only, list(cases)) == list(cases.values())
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, f'é token = "{HEX}"'), (2, "password=short"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 0, 1, "assign:2:43,hex:11:43"), (2, 0, 0, 0, ""), (3, 0, 0, 0, "")]
+    expected = [(*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for *counts, listed in expected]
+    assert_same_rows(document_secrets(spark, str(tmp_path)).collect(), expected)
+
+
 def test_the_model_tells_unseen_keys_from_unseen_names(spark, sample_dir):
     model = train_secret_model(labelled_samples(read_table(spark, sample_dir, "documents")))
     draw, letters = Random(1), [string.ascii_letters, string.ascii_letters + "+/", string.ascii_uppercase, "ABCDEF"]
@@ -125,7 +134,7 @@ def test_sample_documents_give_the_plain_matches_and_no_false_alarm(spark, large
     expected = []
     for doc in read_table(spark, large_sample_dir, "documents").collect():
         found = [
-            [(*match.span(1), kind) for match in re.finditer(pattern, doc.text) if len(match[1]) >= least]
+            [(*match.span(), kind) for match in re.finditer(pattern, doc.text) if len(match[1]) >= least]
             for kind, pattern, least in rules
         ]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(sum(found, []), key=itemgetter(0)))
