@@ -1,22 +1,29 @@
 """The themes of guest comments, by latent Dirichlet allocation with each comment as one document.
 
-The model is a table of how often each word is used for each topic, so it has room for every word. In each pass the
-table is joined to all comments, each comment shares its words out among the topics, and the shares are summed into
-the next table (variational EM; Blei, Ng and Jordan, "Latent Dirichlet Allocation", 2003).
+The model is a table of how often each word is used for each topic, so it has room for every word. In each pass each
+comment shares its words out among the topics, and the shares are summed into the next table (variational EM; Blei, Ng
+and Jordan, "Latent Dirichlet Allocation", 2003).
+
+The comments' words are stored once and read where they lie. The figures of a bounded number of common words are
+broadcast to them, and those of all other words are joined to the comments that use them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.combine import join_lookup
 from lodgewatch.operators.ranking import top_per_group
+from lodgewatch.operators.skew import spread_evenly
 from lodgewatch.plans.inputs import Inputs
 from lodgewatch.scratch import materialize
 
@@ -29,6 +36,11 @@ TOLERANCE = 0.02
 # Within a pass, each comment revises its own mix this often.
 REVISIONS = 12
 
+# The figures of this many words are broadcast, which takes about 10 MB. The result does not depend on the number.
+COMMON_WORDS = 100_000
+# A task works on comments with about this many words at a time.
+WORDS_PER_STEP = 50_000
+
 # Chinese has no spaces, so each of its characters counts as a word.
 _WORD = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]++"
 
@@ -41,17 +53,40 @@ class _Model(NamedTuple):
     fit: float
 
 
-def listing_topics(comments: DataFrame, topics: int = TOPICS, tolerance: float = TOLERANCE) -> DataFrame:
+class _Corpus(NamedTuple):
+    """All `words` and the `common` ones, the texts that are `plain` or `mixed` with rare words, and each `rare` use."""
+
+    words: DataFrame
+    common: DataFrame
+    plain: DataFrame
+    mixed: DataFrame | None = None
+    rare: DataFrame | None = None
+
+
+class _Step(NamedTuple):
+    """Some `texts` and a `vocabulary`. Per different word of each text: their numbers, its uses and its likelihood."""
+
+    texts: pa.RecordBatch
+    vocabulary: pa.Array
+    text: np.ndarray
+    word: np.ndarray
+    uses: np.ndarray
+    likelihood: np.ndarray
+
+
+def listing_topics(
+    comments: DataFrame, topics: int = TOPICS, tolerance: float = TOLERANCE, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Per listing and `topic` of the typed comments: the topic's `keywords` and its mean `share` in their comments.
 
     A listing's shares add up to 1. `comments` counts those with a word other than a stop word; a listing that has none
     of them gets the mix of all comments.
     """
     texts = materialize(comments.select("listing_id", "comments", F.xxhash64("comments").alias("text")), "comments")
-    uses = materialize(_word_uses(texts), "word-uses")
-    model = _train(uses, topics, tolerance)
+    corpus = _corpus(texts, common_words)
+    model = _train(corpus, topics, tolerance)
 
-    mixes = _visit(uses, model).mapInArrow(partial(_mix_rows, totals=model.totals), "text bigint, mix array<double>")
+    mixes = _visit(corpus, model, _mix_rows, "text bigint, mix array<double>")
     listings = join_lookup(texts.drop("comments"), mixes, ["text"], "left").groupBy("listing_id")
     overall = ((model.totals + 1) / (model.totals + 1).sum()).tolist()
     shares = F.array(*(F.coalesce(F.avg(F.col("mix")[at]), F.lit(overall[at])) for at in range(topics)))
@@ -65,17 +100,29 @@ def listing_topics(comments: DataFrame, topics: int = TOPICS, tolerance: float =
     )
 
 
-def _word_uses(texts: DataFrame) -> DataFrame:
-    """Per different `text` and `word` in it: its number of `uses` there, and of `copies` of the text."""
+def _word_bags(texts: DataFrame) -> DataFrame:
+    """Per different `text`: its number of `copies` and its `words`."""
     stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
-    different = texts.groupBy("text", "comments").agg(F.count("*").alias("copies"))
+    different = spread_evenly(texts.groupBy("text", "comments").agg(F.count("*").alias("copies")))
     plain = F.regexp_replace(F.lower("comments"), "<br ?/?>", " ")
-    words = different.withColumn("word", F.explode(F.regexp_extract_all(plain, F.lit(_WORD), 0)))
+    words = different.withColumn("words", F.regexp_extract_all(plain, F.lit(_WORD), 0))
     listed = ", ".join(f"'{word}'" for word in stop_words if word.isalpha())
-    return words.where(f"word NOT IN ({listed})").groupBy("text", "copies", "word").agg(F.count("*").alias("uses"))
+    return words.selectExpr("text", "copies", f"filter(words, word -> word NOT IN ({listed})) AS words")
+
 
+def _corpus(texts: DataFrame, common_words: int) -> _Corpus:
+    bags = materialize(_word_bags(texts), "word-bags").where("size(words) > 0")
+    uses = bags.select("text", F.explode("words").alias("word"))
+    words = materialize(uses.groupBy("word").count(), "vocabulary")
+    if words.count() <= common_words:
+        return _Corpus(words, words, bags)
+    common = materialize(words.orderBy(F.desc("count"), "word").limit(common_words), "common-words")
+    rare = materialize(uses.join(F.broadcast(common), "word", "anti").distinct(), "rare-uses")
+    plain, mixed = (materialize(bags.join(rare, "text", how), "word-bags") for how in ("anti", "semi"))
+    return _Corpus(words, common, plain, mixed, rare)
 
-def _train(uses: DataFrame, topics: int, tolerance: float) -> _Model:
+
+def _train(corpus: _Corpus, topics: int, tolerance: float) -> _Model:
     def stored(words: DataFrame) -> _Model:
         words = materialize(words, "topic-words")
         fit, *totals = words.agg(F.sum("fit"), *summed).fillna(0).first()
@@ -83,44 +130,58 @@ def _train(uses: DataFrame, topics: int, tolerance: float) -> _Model:
 
     summed = [F.sum(F.col("usage")[at]).alias(f"topic_{at}") for at in range(topics)]
     draws = F.array(*(F.expr(f"exp(pmod(xxhash64(word, {at}), 1000) / 500D)") for at in range(topics)))
-    model = stored(uses.select("word").distinct().withColumns({"usage": draws, "fit": F.lit(float("-inf"))}))
+    model = stored(corpus.words.select("word").withColumns({"usage": draws, "fit": F.lit(float("-inf"))}))
     while True:
-        rows = partial(_usage_rows, totals=model.totals)
-        shared = _visit(uses, model).mapInArrow(rows, "word string, usage array<double>, fit double").groupBy("word")
+        shared = _visit(corpus, model, _usage_rows, "word string, usage array<double>, fit double").groupBy("word")
         before, model = model, stored(shared.agg(F.array(*summed).alias("usage"), F.sum("fit").alias("fit")))
         if model.fit - before.fit < tolerance:
             return model
 
 
-def _visit(uses: DataFrame, model: _Model) -> DataFrame:
-    """The word uses with the model's figures, the rows of a text next to each other."""
-    tasks = uses.sparkSession.sparkContext.defaultParallelism
-    return uses.join(model.words.drop("fit"), "word").repartition(tasks, "text").sortWithinPartitions("text")
-
-
-def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        batch = pa.concat_batches([*held, batch])
-        texts = batch["text"].to_numpy()
-        if last := int(np.searchsorted(texts, texts[-1])):
-            yield batch[:last]
-        held = [batch[last:]]
-    yield from held
-
-
-def _share_out(batch: pa.RecordBatch, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The texts of a batch and their mixes; then for each row its uses by topic, and their log-likelihood."""
-    texts, starts, text = np.unique(batch["text"].to_numpy(), return_index=True, return_inverse=True)
-    uses = batch["uses"].to_numpy()
-    likelihood = batch["usage"].flatten().to_numpy().reshape(len(uses), -1) / np.maximum(totals, 1e-100)
-    weights = np.ones((len(texts), len(totals)))
+def _visit(corpus: _Corpus, model: _Model, rows: Callable[[_Step], pa.RecordBatch], schema: str) -> DataFrame:
+    """The `rows` that all texts give under the model."""
+    texts = corpus.plain.withColumn("rare", F.lit(None).cast("array<struct<word: string, usage: array<double>>>"))
+    if corpus.rare is not None:
+        by_text = corpus.rare.join(model.words, "word").groupBy("text")
+        figures = by_text.agg(F.collect_list(F.struct("word", "usage")).alias("rare"))
+        texts = texts.unionByName(corpus.mixed.join(figures, "text"))
+    common = model.words.join(F.broadcast(corpus.common), "word", "semi").select("word", "usage").toArrow()
+    common = texts.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in common.columns])
+    return texts.mapInArrow(partial(_in_steps, rows=rows, common=common, totals=model.totals), schema)
+
+
+def _in_steps(
+    batches: Iterable[pa.RecordBatch], rows: Callable[[_Step], pa.RecordBatch], common: Broadcast, totals: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        steps = np.cumsum(batch["words"].value_lengths().to_numpy()) // WORDS_PER_STEP
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(steps)) + 1), len(batch)]):
+            yield rows(_look_up(batch[start:stop], *common.value, totals))
+
+
+def _look_up(texts: pa.RecordBatch, common_words: pa.Array, common_usage: pa.Array, totals: np.ndarray) -> _Step:
+    words = texts["words"].flatten()
+    rare_words, rare_usage = texts["rare"].flatten().flatten()
+    vocabulary = pa.concat_arrays([common_words.cast(words.type), rare_words])
+    usage = np.concatenate([part.flatten().to_numpy() for part in (common_usage, rare_usage)]).reshape(-1, len(totals))
+    text = np.repeat(np.arange(len(texts)), texts["words"].value_lengths().to_numpy())
+    pairs, uses = np.unique(text * len(vocabulary) + pc.index_in(words, vocabulary).to_numpy(), return_counts=True)
+    text, word = np.divmod(pairs, len(vocabulary))
+    return _Step(texts, vocabulary, text, word, uses, usage[word] / np.maximum(totals, 1e-100))
+
+
+def _share_out(step: _Step) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mix of each text; then for each of their words its uses by topic, and their log-likelihood."""
+    text, uses, likelihood = step.text, step.uses, step.likelihood
+    starts, topics = np.searchsorted(text, np.arange(len(step.texts))), likelihood.shape[1]
+    weights = np.ones((len(starts), topics))
     for _ in range(REVISIONS):
-        shares = likelihood * _exp_digamma(weights)[text]
-        shares *= (uses / shares.sum(axis=1))[:, None]
-        weights = 1 / len(totals) + np.add.reduceat(shares, starts)
+        shares = _exp_digamma(weights).take(text, axis=0)
+        shares *= likelihood
+        shares *= (uses / np.einsum("ij->i", shares))[:, None]
+        weights = 1 / topics + np.add.reduceat(shares, starts)
     mixes = weights / weights.sum(axis=1, keepdims=True)
-    return texts, mixes, shares, uses * np.log((likelihood * mixes[text]).sum(axis=1))
+    return mixes, shares, uses * np.log((likelihood * mixes[text]).sum(axis=1))
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -128,18 +189,16 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
 
 
-def _usage_rows(batches: Iterable[pa.RecordBatch], totals: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_texts(batches):
-        _, _, shares, fit = _share_out(batch, totals)
-        words, copies = batch["word"].dictionary_encode(), batch["copies"].to_numpy()
-        fit, *usage = (np.bincount(words.indices.to_numpy(), copies * column) for column in (fit, *shares.T))
-        yield pa.record_batch({"word": words.dictionary, "usage": list(np.column_stack(usage)), "fit": fit})
+def _usage_rows(step: _Step) -> pa.RecordBatch:
+    _, shares, fit = _share_out(step)
+    words, word = np.unique(step.word, return_inverse=True)
+    copies = step.texts["copies"].to_numpy()[step.text]
+    fit, *usage = (np.bincount(word, copies * column) for column in (fit, *shares.T))
+    return pa.record_batch({"word": step.vocabulary.take(words), "usage": list(np.column_stack(usage)), "fit": fit})
 
 
-def _mix_rows(batches: Iterable[pa.RecordBatch], totals: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_texts(batches):
-        texts, mixes, _, _ = _share_out(batch, totals)
-        yield pa.record_batch({"text": texts, "mix": list(mixes)})
+def _mix_rows(step: _Step) -> pa.RecordBatch:
+    return pa.record_batch({"text": step.texts["text"], "mix": list(_share_out(step)[0])})
 
 
 def _keywords(model: _Model) -> Column:

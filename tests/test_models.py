@@ -161,6 +161,23 @@ def test_every_word_and_every_listing_takes_part_in_the_topics(spark):
     assert_same_rows(totals.collect(), [(1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.0), (4, 0, 1.0), (5, 0, 1.0)])
 
 
+def test_topics_are_the_same_whether_words_are_broadcast_or_joined(spark):
+    draw, words = Random(2), ["".join(letters) for letters in product("xyz", repeat=3)]
+    rows = [(n % 7, " ".join(draw.choices(words[: 3 + n % 25], k=n % 9))) for n in range(80)]
+    comments = frame(spark, "listing_id bigint, comments string", rows)
+
+    def shares(common_words: int) -> list:
+        return listing_topics(comments, topics=2, common_words=common_words).collect()
+
+    assert_same_rows(*run_side_by_side(spark, shares, [10, len(words)]).values())
+
+
+@runs("comment_topics", "awkward")
+def test_a_pass_over_common_words_shuffles_no_comment(result):
+    passes = [plan.partition("MapInArrow")[2] for plan in result.executed_plans if "MapInArrow" in plan]
+    assert passes and not any("Exchange" in plan for plan in passes)
+
+
 def test_months_without_any_report_count_as_zero(spark):
     januaries = [("90001", datetime(year, 1, 9)) for year in range(2020, 2024)] * 30
     rows = forecast_crimes(frame(spark, "zip_code string, occur_timestamp timestamp_ntz", januaries), date(2024, 1, 1))
