@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewatch.operators.combine import join_lookup
+from lodgewatch.operators.combine import join_lookup, stored_lookup, union_all
 from lodgewatch.operators.ranking import top_per_group
 from lodgewatch.operators.running import running_sum, with_preceding
 from lodgewatch.plans.inputs import Inputs
@@ -26,6 +26,11 @@ EXCHANGES = 3
 # A circle's shares are damped as if it had this many more guests.
 PRIOR_GUESTS = 5
 
+# One task chooses among about this many list entries.
+OFFERS_PER_TASK = 500_000
+# A guest's offers are split into one more share for every this many stays.
+STAYS_PER_SHARE = 100
+
 # The list of popular listings. Every other list is named after the listing that its circle grew from.
 _EVERYONE = "everyone"
 
@@ -47,16 +52,30 @@ def recommend(comments: DataFrame, before: date, k: int = RECOMMENDATIONS, excha
         stays.join(listing_circles, "listing_id")
         .selectExpr("reviewer_id", "known", f"explode(array(string(origin), '{_EVERYONE}')) AS list")
         .distinct()
-        .selectExpr("reviewer_id", "list", f"explode(sequence(0, {_section(f'known + {k - 1}')})) AS section")
+        .selectExpr("reviewer_id", "known", "list", f"explode(sequence(0, {_section(f'known + {k - 1}')})) AS section")
     )
     entries = _ranked_lists(stays, guest_circles, popularity).withColumn("section", F.expr(_section("position")))
+    offers = join_lookup(stored_lookup(reading), entries, ["list", "section"])
+    return _best_new(offers.select("reviewer_id", "known", "listing_id", "strength", "guests"), stays, k)
+
+
+def _best_new(offers: DataFrame, stays: DataFrame, k: int) -> DataFrame:
+    """Each guest's `k` best offers among the listings that they have not stayed at.
+
+    The offers are many times the rows that they are joined from, by which Spark would size the tasks. They are
+    therefore counted, and dealt out to as many tasks as they need before anything is held in memory.
+    """
+    tasks = max(offers.sparkSession.sparkContext.defaultParallelism, -(-offers.count() // OFFERS_PER_TASK))
     candidates = (
-        join_lookup(reading, entries, ["list", "section"])
-        .groupBy("reviewer_id", "listing_id")
-        .agg(F.max("strength").alias("strength"), F.max("guests").alias("guests"))
-        .join(stays, ["reviewer_id", "listing_id"], "anti")
+        union_all([offers, stays.withColumn("visited", F.lit(True))])
+        .withColumn("share", F.expr(f"pmod(xxhash64(listing_id), known div {STAYS_PER_SHARE} + 1)"))
+        .repartition(tasks, "reviewer_id", "share")
+        .groupBy("reviewer_id", "share", "listing_id")
+        .agg(*(F.max(name).alias(name) for name in ("strength", "guests", "visited")))
+        .where("visited IS NULL")
     )
-    return top_per_group(candidates, ["reviewer_id"], _best_first(), k).select("reviewer_id", "rank", "listing_id")
+    finalists = top_per_group(candidates, ["reviewer_id", "share"], _best_first(), k).repartition(tasks, "reviewer_id")
+    return top_per_group(finalists, ["reviewer_id"], _best_first(), k).select("reviewer_id", "rank", "listing_id")
 
 
 def _best_first() -> list[Column | str]:

@@ -192,6 +192,18 @@ def test_recommendations_draw_on_stays_that_lie_far_apart(spark):
     assert sorted(row.listing_id for row in offered.where("reviewer_id = 2").collect()) == [3, 4, 5, 6, 7, 8]
 
 
+def test_more_offers_take_more_tasks_and_give_the_same_recommendations(spark, monkeypatch):
+    draw = Random(4)
+    rows = [(guest, home, date(2023, 1, 1)) for guest in range(30) for home in draw.sample(range(40), 2 + guest % 9)]
+    comments = frame(spark, "reviewer_id bigint, listing_id bigint, review_date date", rows)
+    expected = recommend(comments, date.max, exchanges=1).collect()
+    monkeypatch.setattr("lodgewatch.plans.models.recommendations.OFFERS_PER_TASK", 60)
+    monkeypatch.setattr("lodgewatch.plans.models.recommendations.STAYS_PER_SHARE", 2)
+    offered = recommend(comments, date.max, exchanges=1)
+    assert_same_rows(offered.collect(), expected)
+    assert offered.rdd.getNumPartitions() >= 30 * 16 / 60
+
+
 def test_fewer_different_mixes_than_segments(spark):
     crimes = [("3", "a"), ("1", "b"), ("2", "a"), ("2", "a"), ("4", "a"), ("4", "b")]
     rows = segment_zips(frame(spark, "zip_code string, crime_code string", crimes), min_crimes=1)
