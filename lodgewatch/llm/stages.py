@@ -1,13 +1,13 @@
 """Tables between the steps of a long job, and samples to train on."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewatch.operators.ranking import first_per_group
 from lodgewatch.scratch import materialize, materialize_result
+from lodgewatch.session import default_settings
 
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -22,13 +22,13 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     that of its largest step, not the sum of all steps. Arrow batches are kept small, as each lies outside the heap
     several times over.
     """
-    with _settings(rows.sparkSession, _WHILE_STAGING):
+    with default_settings(rows.sparkSession, _WHILE_STAGING):
         return materialize(rows, label, {"compression": "zstd"})
 
 
 def staged_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """Like `staged`, for a result of several steps. The tables that `compute` stages on the way are freed too."""
-    with _settings(spark, _WHILE_STAGING):
+    with default_settings(spark, _WHILE_STAGING):
         return materialize_result(spark, compute, label, {"compression": "zstd"})
 
 
@@ -45,16 +45,3 @@ def bounded_sample(rows: DataFrame, key: str, size: int, prefer: Sequence[Column
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for when rows are small but costly, which adaptive execution would pack into a few."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just for the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgewatch.functions.temporal import DAY, days_between, round_half_up, seconds_between, time_slot
 from lodgewatch.operators.combine import join_lookup, union_all
 from lodgewatch.operators.running import sorted_slices
+from lodgewatch.operators.skew import split_by_group_size
 from lodgewatch.scratch import materialize
 
 # The stretch of one key's events that a task sorts.
@@ -39,14 +40,33 @@ def distinct_times(events: DataFrame, keys: Sequence[str], time: str, *aggregate
     )
 
 
-def with_gaps(events: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
+def with_gaps(events: DataFrame, keys: Sequence[str], time: str, tie_break: str, whole_up_to: int = 0) -> DataFrame:
     """Give each event the `previous_time` of its key, the `gap_days` since then and the key's `mean_gap_days`.
 
     Events are ordered by time, nulls first, then by `tie_break`. Keys must not be null. `events` is computed once.
-    The sorted events are cut into even slices, however they crowd on a key or repeat. Each slice is scanned on its
-    own, after the last time of the slice before it.
+    A key with at most `whole_up_to` events is sorted whole, in a single shuffle. The other events are cut into even
+    slices, however they crowd on a key or repeat. Each slice is scanned on its own, after the last time of the slice
+    before it.
     """
     numbered = materialize(events.withColumn("copy", F.monotonically_increasing_id()), "events")
+    if not whole_up_to:
+        return _gaps_in_slices(numbered, keys, time, tie_break)
+    calm, busy = split_by_group_size(numbered, keys, whole_up_to)
+    spaced = _gaps_of_whole_keys(calm.drop("copy"), keys, time, tie_break)
+    return spaced if busy is None else spaced.unionByName(_gaps_in_slices(busy, keys, time, tie_break))
+
+
+def _gaps_of_whole_keys(events: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(time, tie_break)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        events.withColumn("previous_time", F.lag(time).over(in_order))
+        .withColumn("gap_days", days_between("previous_time", time).cast("double"))
+        .withColumn("mean_gap_days", round_half_up(F.avg("gap_days").over(whole_key)).cast("double"))
+    )
+
+
+def _gaps_in_slices(numbered: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
     sliced = sorted_slices(numbered, [*keys, time, tie_break, "copy"])
     part = [*keys, "slice"]
     lagged = F.lag(time).over(Window.partitionBy(*part).orderBy(time, tie_break))
@@ -54,7 +74,7 @@ def with_gaps(events: DataFrame, keys: Sequence[str], time: str, tie_break: str)
         sliced.join(_slice_openings(half_day_slots(sliced, part, time), keys), part)
         .withColumn("previous_time", F.coalesce(lagged, "carried"))
         .withColumn("gap_days", days_between("previous_time", time).cast("double"))
-        .select(*events.columns, "previous_time", "gap_days", "mean_gap_days")
+        .select(*numbered.drop("copy").columns, "previous_time", "gap_days", "mean_gap_days")
     )
 
 

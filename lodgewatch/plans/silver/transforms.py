@@ -17,6 +17,7 @@ from lodgewatch.operators.cleaning import (
 from lodgewatch.operators.collect import collect_in_order, collect_pages
 from lodgewatch.operators.gaps import gap_statistics, half_day_slots, with_gaps
 from lodgewatch.operators.geocoding import AddressBook, Geocoder
+from lodgewatch.operators.skew import ROWS_PER_TASK
 from lodgewatch.plans.silver.dictionary import COLUMN_COMMENTS
 from lodgewatch.schemas import FEED_COLUMNS
 
@@ -85,7 +86,7 @@ def locate_crimes(trimmed: DataFrame, addresses: AddressBook) -> DataFrame:
 
 def add_crime_gaps(events: DataFrame) -> DataFrame:
     """Complete all the located crimes of some zips with the gap to the crime before and the zip's mean gap."""
-    spaced = with_gaps(events, ["zip_code"], "occur_timestamp", tie_break="id_crime").withColumnsRenamed(
+    spaced = with_gaps(events, ["zip_code"], "occur_timestamp", "id_crime", ROWS_PER_TASK).withColumnsRenamed(
         {"previous_time": "previous_date", "gap_days": "diff_days", "mean_gap_days": "mtbc_in_days"}
     )
     return with_column_comments(spaced, COLUMN_COMMENTS["crimes"])

@@ -31,7 +31,7 @@ class IncrementalSilverCrimes:
         silver = add_crime_gaps(drop_copies(self._locate(crimes), "id_crime"))
         self._table(silver.schema).overwrite(silver)
         files.write_note(self._spark, self.path, _LAYOUT, {"schema": silver.schema.jsonValue()})
-        self._reports.overwrite(as_first_versions(self.read().selectExpr("id_crime AS dr_no", "zip_code")))
+        self._reports.overwrite(as_first_versions(silver.selectExpr("id_crime AS dr_no", "zip_code")))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates. Batches may come in any order, but one that failed must be the next to come again.

@@ -4,11 +4,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lodgewatch.session import default_settings
 from lodgewatch.sources import files
 
+# Left to itself, Spark starts a task for each of up to 10,000 folders whenever it lists a table.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
@@ -24,13 +27,14 @@ class PartitionedTable:
         """The stored rows, or just those of some partitions."""
         rows = self.with_partition_column()
         if partitions is not None:
-            rows = rows.where(F.col(self.column).isin(list(partitions)))
+            rows = rows.where(f"`{self.column}` IN ({', '.join(map(repr, partitions)) or 'NULL'})")
         return rows.drop(self.column)
 
     def with_partition_column(self) -> DataFrame:
         """The stored rows and the partition that each lies in."""
         schema = StructType([*self.schema, StructField(self.column, StringType())])
-        return self.spark.read.schema(schema).parquet(self.path)
+        with default_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return self.spark.read.schema(schema).parquet(self.path)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong in."""

@@ -82,6 +82,18 @@ def test_a_key_with_a_third_of_the_events_makes_no_hot_task(many_tasks, hot_time
     assert re.search(r"lag\(at#\d+, -1, null\) windowspecdefinition\(key#\w+, slice#", physical_plan(spaced))
 
 
+def test_only_busy_keys_are_sliced_and_the_gaps_are_the_same(spark):
+    events = spark.range(60).selectExpr(
+        "if(id < 40, 0, id % 12) AS key",
+        "if(id % 7 = 0, NULL, timestampadd(HOUR, id * id % 500, timestamp_ntz'2021-01-01')) AS at",
+        "id",
+    )
+    spaced = with_gaps(events, ["key"], "at", "id", whole_up_to=10)
+    assert_same_rows(spaced.collect(), with_gaps(events, ["key"], "at", "id").collect())
+    sliced = spark.read.parquet(*(path for path in spaced.inputFiles() if "/slices-" in path))
+    assert sliced.select("key").distinct().collect() == [(0,)]
+
+
 def test_gaps_are_rounded_before_they_are_averaged(any_session):
     events = [("a", START + timedelta(days)) for days in (0, 0.5, 0.9)]
     rows = frame(any_session, "key string, at timestamp_ntz", events)

@@ -16,6 +16,7 @@ from lodgewatch.plans.updates.listings import ListingStore
 from lodgewatch.plans.updates.silver import IncrementalSilverCrimes
 from lodgewatch.sources.append_table import AppendTable
 from lodgewatch.sources.keyed_table import KeyedTable
+from lodgewatch.sources.partitioned_table import PartitionedTable
 from tests.comparison import assert_same_rows, defined, runs, stored
 from tests.tables import HOME, address, crime, frame, listing, north_of, reply, reply_body, update, write_tables
 
@@ -82,6 +83,19 @@ def test_one_update_reads_and_rewrites_only_its_own_zip(spark, tmp_path):
     assert silver.read().count() == 39
 
 
+def test_listing_a_table_takes_no_task_per_folder(spark, tmp_path):
+    rows = frame(spark, PAIR, [(f"{number:05d}", number) for number in range(40)])
+    table = PartitionedTable(spark.newSession(), str(tmp_path), rows.schema, "part", F.col("key"))
+    table.overwrite(rows)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    chosen = table.read(["00007"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert chosen.collect() == [("00007", 7)]
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+
+
 def test_one_update_reads_and_writes_only_its_own_bucket(spark, tmp_path):
     store = CrimeStore(spark, str(tmp_path))
     store.load(frame(spark, "crimes", [crime(number) for number in range(200)]))
